@@ -1,0 +1,30 @@
+"""Telling the first copy of a log from its redeliveries, over all of a stream's history."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chainlog.operators.groups import first_per_key, narrow_to
+from chainlog.schemas import ARRIVAL_ORDER, EVENT_TYPES, LOG_KEY
+from chainlog.sources.folders import AppendTable
+from chainlog.streaming.jobs import Batch
+from chainlog.workspace import checkpoint
+
+
+class SeenKeys:
+    """The keys that a stream has shown so far: the log key, and any further columns given with their types.
+
+    ``dropDuplicates`` would keep an arbitrary copy from within a batch, and copies can differ in content.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, further: Mapping[str, str] | None = None):
+        types = {name: EVENT_TYPES[name] for name in LOG_KEY} | dict(further or {})
+        self.keys = list(types)
+        self._table = AppendTable(spark, path, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+    def first_copies(self, batch: Batch) -> DataFrame:
+        """Record the batch's new keys and return the first message of each."""
+        seen = narrow_to(self._table.read(without=batch.label), batch.rows, self.keys, batch.size)
+        fresh = checkpoint(first_per_key(batch.rows, self.keys, ARRIVAL_ORDER).join(seen, self.keys, "left_anti"))
+        self._table.append(fresh.select(*self.keys), batch.label)
+        return fresh
