@@ -13,7 +13,9 @@ from chainlog.workspace import materialize, materialize_measured
 
 MIN_HUB_PARTNERS = 10
 
-_SWEEPS_PER_LEVEL = 4
+# What the first level joins, no later one can part, so it gets more sweeps to settle.
+_FIRST_LEVEL_SWEEPS = 8
+_LATER_LEVEL_SWEEPS = 4
 _MIN_MODULARITY_GAIN = 0.005
 
 
@@ -54,9 +56,10 @@ def louvain(graph: DataFrame) -> DataFrame:
     """A ``label`` for every ``node``. Communities shrink to single nodes, level by level, while modularity gains."""
     membership = graph.selectExpr("node", "node AS label").distinct()
     nodes, total, modularity = _singletons(graph)
+    sweeps = _FIRST_LEVEL_SWEEPS
     while total:
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            nodes = materialize(_move_nodes(graph, nodes, total, downward=sweep % 2 == 0))
+        for sweep in range(sweeps):
+            nodes = materialize(_move_nodes(graph, nodes, total, to_larger=sweep % 2 == 0))
         labels = nodes.select("node", "label")
         shrunk = _with_labels(graph, labels).selectExpr("label AS node", "neighbour_label AS neighbour", "weight")
         graph = materialize(summarize(shrunk, ["node", "neighbour"], weight="sum(weight)"))
@@ -66,7 +69,7 @@ def louvain(graph: DataFrame) -> DataFrame:
             membership = relabelled.selectExpr("node", "merged AS label")
         if reached - modularity < _MIN_MODULARITY_GAIN:
             break
-        modularity = reached
+        modularity, sweeps = reached, _LATER_LEVEL_SWEEPS
     return membership
 
 
@@ -81,19 +84,20 @@ def _singletons(graph: DataFrame) -> tuple[DataFrame, float, float]:
     return nodes.drop("loops"), measured["total"], measured["modularity"]
 
 
-def _move_nodes(graph: DataFrame, nodes: DataFrame, total: float, downward: bool) -> DataFrame:
+def _move_nodes(graph: DataFrame, nodes: DataFrame, total: float, to_larger: bool) -> DataFrame:
     """Move each node to the neighbouring community where it adds most to modularity.
 
-    One sweep allows only moves to lower labels or only to higher ones, so that no two nodes swap places.
+    One sweep allows only moves to larger communities or only to smaller ones, so that no two nodes swap places.
     """
-    around = nodes.selectExpr("node AS neighbour", "label AS option")
+    volumes = summarize(nodes, ["label"], volume="round(sum(strength), 6)")
+    homes = lookup(nodes, volumes, ["label"]).selectExpr("node", "strength", "struct(volume, label) AS home")
+    around = homes.selectExpr("node AS neighbour", "home AS option")
     ties = lookup(graph.where("node != neighbour"), around, ["neighbour"]).select("node", "option", "weight")
-    options = summarize(ties.union(nodes.selectExpr("node", "label", "0D")), ["node", "option"], tie="sum(weight)")
-    allowed = lookup(options, nodes, ["node"]).where("option <= label" if downward else "option >= label")
-    volumes = summarize(nodes.withColumnRenamed("label", "option"), ["option"], volume="sum(strength)")
-    gain = f"tie - strength * (volume - if(option = label, strength, 0)) / {total}D"
-    best = f"max_by(option, struct(round({gain}, 9), option = label, option))"
-    return summarize(lookup(allowed, volumes, ["option"]), ["node", "strength"], label=best)
+    options = summarize(ties.union(homes.selectExpr("node", "home", "0D")), ["node", "option"], tie="sum(weight)")
+    weighed = derive(lookup(options, homes, ["node"]), stays="option.label = home.label")
+    allowed = weighed.where("stays OR option > home" if to_larger else "stays OR option < home")
+    gain = f"tie - strength * (option.volume - if(stays, strength, 0)) / {total}D"
+    return summarize(allowed, ["node", "strength"], label=f"max_by(option.label, struct(round({gain}, 9), stays, option))")
 
 
 def _with_labels(graph: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,8 +4,27 @@ Jobs that keep tables, checkpoints or models write them to a new folder under ``
 The ``.sql`` files beside the modules state the results of some jobs independently, in DuckDB's dialect.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def stated_sql(name: str) -> str:
     """The SQL that states what the job of this name returns."""
