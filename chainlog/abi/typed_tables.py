@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from chainlog.abi.matching import effective_declarations, join_declarations
@@ -81,8 +82,10 @@ class TypedEventTables:
         split = materialize(join_declarations(events, declarations, "left"), partition_by=["abi_id"])
         with self._versions.committing(unique_label()) as folder, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             CommitFolder(self.spark, f"{folder}/decoded")
+            in_this_job = inheritable_thread_target(self.spark)
             for tables in batched(_tables(split, abis), 4 * _PARALLEL_WRITES):
-                for write in [pool.submit(rows.write.parquet, f"{folder}/{name}") for name, rows in tables]:
+                writes = [pool.submit(in_this_job(rows.write.parquet), f"{folder}/{name}") for name, rows in tables]
+                for write in writes:
                     write.result()
 
     def read(self, abi_id: int) -> DataFrame:

@@ -13,6 +13,11 @@ def struct(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
 
 
+def byte_range(text: str, start: int, length: int) -> str:
+    """Part of an ASCII text. Unlike ``substr`` on a string, this does not walk over the characters before it."""
+    return f"CAST(substr(CAST({text} AS BINARY), {start}, {length}) AS STRING)"
+
+
 def floor_div(number: str, divisor: int) -> str:
     """Integer division towards minus infinity; ``floor(a / b)`` would lose digits beyond 2^53."""
     return f"(({number}) DIV {divisor} - if(({number}) % {divisor} < 0, 1, 0))"

@@ -77,7 +77,7 @@ def signed(digits: str) -> str:
 def amount_fault(data: str) -> str:
     """Why data cannot be read as a 256-bit integer; null if it can, or if there is no data."""
     return f"""CASE WHEN {data} IN ('', '0x') THEN NULL
-        WHEN substr({data}, 3) RLIKE '[^0-9a-fA-F]' THEN 'not_hex'
+        WHEN NOT {matches(f"substr({data}, 3)", "[0-9a-fA-F]*+")} THEN 'not_hex'
         WHEN length(substr({data}, 3)) % 2 = 1 THEN 'odd_length'
         WHEN length({data}) < {2 + WORD_DIGITS} THEN 'too_short' END"""
 

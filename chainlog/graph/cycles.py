@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from chainlog.operators.decoding import payments, transfers
 from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.operators.sizing import split_by_size
 from chainlog.workspace import materialize, materialize_measured
 
 # The functions that run in tasks travel with them, so executors need not have this package installed.
@@ -53,13 +54,11 @@ def strong_components(arrows: DataFrame, max_task_arrows: int) -> DataFrame:
     """
     found = []
     for attempt in count():
-        sizes = summarize(arrows, ["piece"], arrows="count(*)").where(f"arrows > {max_task_arrows}")
-        large, measured = materialize_measured(sizes, pieces="count(*)")
-        small = lookup(arrows, large, ["piece"], "left_anti")
+        small, large = split_by_size(arrows, "piece", max_task_arrows)
         found.append(small.groupBy("piece").applyInPandas(_solve_piece, "node STRING, leader STRING"))
-        if not measured["pieces"]:
+        if large is None:
             break
-        settled, arrows = _split(_trim(lookup(arrows, large, ["piece"], "left_semi")), seed=attempt)
+        settled, arrows = _split(_trim(large), seed=attempt)
         found.append(settled)
     return reduce(DataFrame.unionByName, found)
 

@@ -1,11 +1,11 @@
 """What share of each holding stems from some wallets, if funds mix in proportion wherever they meet.
 
-The definition is a replay of each token's transfers in order, but a large token's history fits no
-task. So the history is cut into slices of bounded size, which are all replayed at once from estimated
-opening accounts. Each wallet's slices are then chained to give better openings, and slices whose
-openings changed are replayed again. Holdings are exact after one pass. Every further pass carries
-shares over one more change of hands between slices, so there are never more passes than the largest
-token has slices.
+The definition is a replay of each token's transfers in order. Most tokens fit one slice of bounded
+size, which a task replays once. A larger token's history is cut into several slices, which are all
+replayed at the same time from estimated opening accounts. Each wallet's slices are then chained to give
+better openings, and the slices whose openings changed are replayed again. Holdings are exact after one
+pass. Every further pass carries shares over one more change of hands between slices, and there are
+never more passes than slices.
 """
 
 import math
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 
 from chainlog.operators.decoding import transfers
 from chainlog.operators.directory import flag_members
-from chainlog.operators.groups import derive, first_per_key
-from chainlog.operators.ordered import POSITION, with_positions
+from chainlog.operators.groups import derive, first_per_key, lookup
+from chainlog.operators.ordered import number_rows
+from chainlog.operators.sizing import split_by_size
 from chainlog.protocol import ZERO_ADDRESS
 from chainlog.schemas import CHAIN_ORDER
-from chainlog.workspace import materialize_measured
+from chainlog.workspace import materialize, materialize_measured
 
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +35,7 @@ SLICE_TRANSFERS = 500_000
 # A share that moves by less than this, relative to its size, is rounding noise and causes no replay.
 _SHARE_TOLERANCE = 1e-13
 
+_SLICE = ("token", "slice")
 _EFFECT_TYPES = {
     "token": "STRING",
     "address": "STRING",
@@ -54,25 +56,34 @@ def tainted_holdings(events: DataFrame, sources: DataFrame, slice_transfers: int
     Unlike a balance, a holding never falls below zero when incomplete history has it overspent.
     """
     moves = transfers(events).where("has_value AND sender != recipient")
-    flagged = flag_members(moves.select("token", *CHAIN_ORDER, "sender", "recipient", "amount"), sources, dirty="sender")
-    history = derive(with_positions(flagged, ["token", *CHAIN_ORDER]), slice=f"{POSITION} DIV {slice_transfers}")
-    history = history.drop(*CHAIN_ORDER)
+    moves = moves.select("token", *CHAIN_ORDER, "sender", "recipient", "amount")
+    history = materialize(flag_members(moves, sources, dirty="sender"))
+    small, large = split_by_size(history, "token", slice_transfers)
+    accounts = _replay_from_empty(derive(small, slice="0L"))
+    if large is not None:
+        numbered = number_rows(large, ["token", *CHAIN_ORDER], "number", after=-1)
+        accounts = accounts.unionByName(_settle(derive(numbered, slice=f"number DIV {slice_transfers}")))
+    share = "least(kept * opening_share + added, 1) AS tainted_share"
+    return accounts.where("holding != '0'").selectExpr("token", "address", "holding", share)
 
-    effects = history.groupBy("slice").applyInPandas(lambda moves: _replay(moves, pd.DataFrame()), _EFFECT_SCHEMA)
+
+def _replay_from_empty(history: DataFrame) -> DataFrame:
+    return history.groupBy(*_SLICE).applyInPandas(lambda moves: _replay(moves, pd.DataFrame()), _EFFECT_SCHEMA)
+
+
+def _settle(history: DataFrame) -> DataFrame:
+    """Replay and chain the slices until no opening changes, and return each wallet's last effect."""
+    effects = _replay_from_empty(history)
     while True:
         ordered = effects.repartition("token", "address").sortWithinPartitions("token", "address", "slice")
         chained = ordered.mapInPandas(_chain, f"{_EFFECT_SCHEMA}, stale BOOLEAN")
         ledger, progress = materialize_measured(chained, stale="count_if(stale)")
         if not progress["stale"]:
-            break
-        stale = ledger.where("stale").select("slice").distinct()
-        slices = history.join(stale, "slice", "left_semi").groupBy("slice")
-        openings = ledger.join(stale, "slice", "left_semi").groupBy("slice")
+            return first_per_key(ledger.drop("stale"), ["token", "address"], ["slice DESC"])
+        stale = materialize(ledger.where("stale").select(*_SLICE).distinct())
+        slices, openings = (lookup(rows, stale, _SLICE, "left_semi").groupBy(*_SLICE) for rows in (history, ledger))
         replayed = slices.cogroup(openings).applyInPandas(_replay, _EFFECT_SCHEMA)
-        effects = replayed.unionByName(ledger.join(stale, "slice", "left_anti").drop("stale"))
-
-    final = first_per_key(ledger, ["token", "address"], ["slice DESC"]).where("holding != '0'")
-    return final.selectExpr("token", "address", "holding", "least(kept * opening_share + added, 1) AS tainted_share")
+        effects = replayed.unionByName(lookup(ledger, stale, _SLICE, "left_anti").drop("stale"))
 
 
 @dataclass(slots=True)
@@ -108,7 +119,7 @@ def _replay(moves: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
     for row in openings.itertuples():
         holding = int(row.opening_holding)
         accounts[row.token, row.address] = _Account(holding, row.opening_share, holding)
-    for move in moves.sort_values(POSITION).itertuples():
+    for move in moves.sort_values(list(CHAIN_ORDER)).itertuples():
         amount, carried = int(move.amount), 0.0
         if move.sender != ZERO_ADDRESS:
             share = accounts[move.token, move.sender].spend(amount)

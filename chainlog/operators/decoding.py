@@ -1,9 +1,11 @@
 """Typed views of the stored events for the event types that the analytics use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chainlog.functions import clock, exact, topics, words
-from chainlog.functions.expressions import struct
+from chainlog.functions.expressions import byte_range, struct
 from chainlog.operators.groups import derive
 from chainlog.protocol import SWAPPED, TRANSFER, ZERO_ADDRESS
 from chainlog.schemas import CHAIN_ORDER
@@ -33,22 +35,33 @@ def lower_cased(events: DataFrame) -> DataFrame:
 
 def well_formed(events: DataFrame, *signatures: str, topic_count: int, slots: int | None = None) -> DataFrame:
     """The lower-cased events of some signatures that have exactly that many topic words and data slots."""
-    pattern = f"(?:{'|'.join(signatures)})" + f",{words.WORD}" * (topic_count - 1)
-    condition = words.matches("topics", pattern)
+    sized = events.where(f"octet_length(topics) = {topic_count * _TOPIC_WIDTH - 1}")
+    return lower_cased(sized).where(_has_shape(signatures, topic_count, slots))
+
+
+def _has_shape(signatures: Sequence[str], topic_count: int, slots: int | None) -> str:
+    condition = words.matches("topics", f"(?:{'|'.join(signatures)})" + f",{words.WORD}" * (topic_count - 1))
     if slots is not None:
         condition += " AND " + words.matches("raw_data", f"0x[0-9a-f]{{{slots * words.WORD_DIGITS}}}")
-    sized = events.where(f"octet_length(topics) = {topic_count * _TOPIC_WIDTH - 1}")
-    return lower_cased(sized).where(condition)
+    return condition
 
 
 def topic_digits(position: int) -> str:
     """The 64 digits of a well-formed event's topic at a 1-based position."""
-    return f"substr(topics, {(position - 1) * _TOPIC_WIDTH + 3}, {words.WORD_DIGITS})"
+    return byte_range("topics", (position - 1) * _TOPIC_WIDTH + 3, words.WORD_DIGITS)
 
 
 def topic_address(position: int) -> str:
     """The address in a well-formed event's topic at a 1-based position."""
-    return f"'0x' || substr(topics, {position * _TOPIC_WIDTH - 40}, 40)"
+    return f"'0x' || {byte_range('topics', position * _TOPIC_WIDTH - 40, 40)}"
+
+
+_TRANSFER_FIELDS = {
+    "token": "contract_address",
+    "sender": topic_address(2),
+    "recipient": topic_address(3),
+    "amount": words.unsigned(byte_range("raw_data", 3, words.WORD_DIGITS)),
+}
 
 
 def transfers(events: DataFrame) -> DataFrame:
@@ -58,15 +71,19 @@ def transfers(events: DataFrame) -> DataFrame:
     """
     return derive(
         well_formed(events, TRANSFER, topic_count=3, slots=1),
-        token="contract_address",
-        sender=topic_address(2),
-        recipient=topic_address(3),
-        amount=words.unsigned(words.slot("raw_data", 0)),
+        **_TRANSFER_FIELDS,
         has_value=f"raw_data != '0x{ZERO_SLOT}'",
         block_day=clock.block_day(),
     ).drop("contract_address", "event_signature", "topics", "raw_data")
 
 
+def with_transfer(logs: DataFrame) -> DataFrame:
+    """Keep all logs and add the struct ``transfer``, null for those that are none. Their keys keep their case."""
+    lowered = derive(logs, contract_address="lower(contract_address)", topics="lower(topics)", raw_data="lower(raw_data)")
+    fields = struct(f"{value} AS {name}" for name, value in _TRANSFER_FIELDS.items())
+    return derive(lowered, transfer=f"if({_has_shape([TRANSFER], topic_count=3, slots=1)}, {fields}, NULL)")
+
+
 def payments(moves: DataFrame) -> DataFrame:
     """The transfers that carry value from one wallet to another: no mints, burns or self-transfers."""
     return moves.where(f"has_value AND sender != recipient AND '{ZERO_ADDRESS}' NOT IN (sender, recipient)")

@@ -1,0 +1,15 @@
+"""Telling the groups that one task may hold from those that need a distributed method."""
+
+from pyspark.sql import DataFrame
+
+from chainlog.operators.groups import lookup, summarize
+from chainlog.workspace import materialize_measured
+
+
+def split_by_size(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``max_rows``, and those of the larger groups if there are any."""
+    oversized = summarize(rows, [key], size="count(*)").where(f"size > {max_rows}")
+    oversized, found = materialize_measured(oversized, groups="count(*)")
+    if not found["groups"]:
+        return rows, None
+    return lookup(rows, oversized, [key], "left_anti"), lookup(rows, oversized, [key], "left_semi")

@@ -9,6 +9,11 @@ SETTINGS = {
     # Joins on hot tokens and addresses count on adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams that remember every key keep their state on the executors' disks, not in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream that runs for weeks must not keep the checkpoints of its finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, microsecond timestamps carry statistics that scans can prune by.

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlog.operators.groups import derive, summarize
+from chainlog.functions.expressions import struct
+from chainlog.operators.groups import derive, summarize_sets
 from chainlog.operators.ordered import max_before, scan
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, LOG_KEY
 from chainlog.sources.folders import AppendTable
+from chainlog.streaming.first_copies import IS_NEW, earliest, with_batch_time
 from chainlog.streaming.jobs import Batch, StreamJob
-from chainlog.streaming.seen_keys import SeenKeys
 from chainlog.workspace import checkpoint
 
 _KEY = [*LOG_KEY, "block_hash"]
@@ -24,39 +25,48 @@ class ConfirmedLogs(StreamJob):
     the head at the retraction's own arrival, so the result does not depend on where batches end.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, depth: int = 64):
         super().__init__(f"{folder}/checkpoint")
         self.depth = depth
-        self._seen = SeenKeys(spark, f"{folder}/seen", {"block_hash": "STRING"})
         self._head = AppendTable(spark, f"{folder}/head", "head BIGINT")
         self._pending = AppendTable(spark, f"{folder}/pending", _SCHEMA)
         self.table = AppendTable(spark, f"{folder}/confirmed", _SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        logs = derive(valid_messages(stream), block_hash="coalesce(block_hash, '')")
-        return logs.select(*_COLUMNS, *ARRIVAL_ORDER, "removed")
+        """Reduce the messages to a row per log and a row per block ``height``, each with its first arrival."""
+        logs = derive(valid_messages(stream), block_hash="coalesce(block_hash, '')", height="block_number")
+        return summarize_sets(
+            with_batch_time(logs),
+            [_KEY, ["height"]],
+            message=earliest(["contract_address", "block_number", "removed"]),
+            retraction=f"{earliest()} FILTER (WHERE removed)",
+            is_new=IS_NEW,
+        )
 
     def apply(self, batch: Batch) -> None:
-        blocks = batch.rows.select("block_number")
-        heads = self._head.read_latest(without=batch.label).unionByName(blocks, allowMissingColumns=True)
-        old_head, highest = heads.selectExpr(f"coalesce(max(head), {_NO_HEAD})", "max(block_number)").first()
+        heights = batch.rows.select("height")
+        heads = self._head.read_latest(without=batch.label).unionByName(heights, allowMissingColumns=True)
+        old_head, highest = heads.selectExpr(f"coalesce(max(head), {_NO_HEAD})", "max(height)").first()
         head = max(old_head, highest)
 
-        arrived = self._seen.first_copies(batch).where("NOT removed").select(*_COLUMNS)
-        waiting = arrived.unionByName(self._pending.read_latest(without=batch.label))
-        judged = waiting.join(self._retractions(batch.rows, old_head), _KEY, "left")
-        standing = judged.where(f"retracted_at IS NULL OR retracted_at - {self.depth} >= block_number")
-        standing = checkpoint(standing.select(*_COLUMNS))
+        arrived = batch.rows.where("height IS NULL AND is_new AND NOT message.removed").select(*_KEY, "message.*")
+        waiting = arrived.select(*_COLUMNS).unionByName(self._pending.read_latest(without=batch.label))
+        judged = waiting.join(_heads_at_retraction(batch.rows, old_head), _KEY, "left")
+        standing = checkpoint(judged.where(f"head IS NULL OR head - {self.depth} >= block_number").select(*_COLUMNS))
 
         self.table.append(standing.where(f"block_number <= {head - self.depth}"), batch.label)
         self._pending.append(standing.where(f"block_number > {head - self.depth}"), batch.label)
         self._head.append(batch.rows.sparkSession.sql(f"SELECT {head}L AS head"), batch.label)
 
-    @staticmethod
-    def _retractions(messages: DataFrame, old_head: int) -> DataFrame:
-        """For each retracted log, ``retracted_at``: the head just before its first retraction in the batch."""
-        retracts = f"if(removed, struct({', '.join(_KEY)}), NULL) AS retracts"
-        timeline = messages.selectExpr(*ARRIVAL_ORDER, "block_number", retracts)
-        with_head = scan(timeline, [], ARRIVAL_ORDER, head=max_before("block_number"))
-        retractions = with_head.where("retracts IS NOT NULL").select("retracts.*", "head")
-        return summarize(retractions, _KEY, retracted_at=f"min(greatest(head, {old_head}))")
+
+def _heads_at_retraction(rows: DataFrame, old_head: int) -> DataFrame:
+    """For each retracted log, the ``head`` just before its first retraction arrived."""
+    blocks = rows.where("height IS NOT NULL").select(*(f"message.{name}" for name in ARRIVAL_ORDER), "height")
+    retracted = rows.where("height IS NULL AND retraction IS NOT NULL")
+    retractions = retracted.selectExpr("retraction.*", f"{struct(_KEY)} AS log")
+    # A retraction that itself raises the head comes before that rise, because null heights sort first.
+    timeline = blocks.unionByName(retractions, allowMissingColumns=True)
+    with_head = scan(timeline, [], [*ARRIVAL_ORDER, "height"], head=max_before("height"))
+    return with_head.where("log IS NOT NULL").selectExpr("log.*", f"greatest(head, {old_head}) AS head")

@@ -5,36 +5,41 @@ from pyspark.sql import functions as F
 
 from chainlog.functions import exact
 from chainlog.functions.expressions import struct
-from chainlog.operators.decoding import transfers, wallet_legs
+from chainlog.operators.decoding import wallet_legs, with_transfer
 from chainlog.operators.directory import flag_members
 from chainlog.operators.groups import derive, summarize
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, LOG_KEY
 from chainlog.sources.folders import AppendTable, KeyedTable
+from chainlog.streaming.first_copies import first_copies
 from chainlog.streaming.jobs import Batch, StreamJob
-from chainlog.streaming.seen_keys import SeenKeys
 from chainlog.workspace import checkpoint
 
-_MESSAGE = (*ARRIVAL_ORDER, "contract_address", "block_number", "topics", "raw_data")
+
+def _first_transfers(messages: DataFrame) -> DataFrame:
+    """The logs whose first valid message is a transfer."""
+    firsts = first_copies(with_transfer(valid_messages(messages)), ["transfer"])
+    return firsts.where("transfer IS NOT NULL").select(*LOG_KEY, "msg_time", "transfer.*")
 
 
 class SlidingVolume(StreamJob):
     """Keeps each token's transfer count and exact volume in sliding windows, counting every log once."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, window_minutes: int = 60, slide_minutes: int = 15):
         super().__init__(f"{folder}/checkpoint")
         self.window_minutes = window_minutes
         self.slide_minutes = slide_minutes
-        self._seen = SeenKeys(spark, f"{folder}/seen")
         schema = "token STRING, window_start TIMESTAMP, transfers BIGINT, volume STRING"
         self.table = KeyedTable(spark, f"{folder}/volumes", schema, ["token", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_messages(stream).select(*LOG_KEY, *_MESSAGE)
+        return _first_transfers(stream)
 
     def apply(self, batch: Batch) -> None:
         window = F.window("msg_time", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
-        moves = transfers(self._seen.first_copies(batch)).select("token", window.start.alias("window_start"), "amount")
+        moves = batch.rows.select("token", window.start.alias("window_start"), "amount")
         added = checkpoint(summarize(moves, self.table.keys, transfers="count(*)", volume=exact.total("amount")))
         windows_per_message = self.window_minutes // self.slide_minutes + 1
         both = self.table.read_touched(added, batch.size * windows_per_message, batch.label).unionByName(added)
@@ -53,7 +58,7 @@ class LiveBalances(StreamJob):
         super().__init__(f"{folder}/checkpoint")
         log_schema = """transaction_hash STRING, log_index INT, block STRING, retracted BOOLEAN,
             message STRUCT<msg_time: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT,
-                contract_address: STRING, block_number: BIGINT, topics: STRING, raw_data: STRING>"""
+                transfer: STRUCT<token: STRING, sender: STRING, recipient: STRING, amount: STRING>>"""
         self._logs = KeyedTable(spark, f"{folder}/logs", log_schema, [*LOG_KEY, "block"])
         schema = "token STRING, wallet STRING, balance STRING"
         self.table = KeyedTable(spark, f"{folder}/balances", schema, ["token", "wallet"])
@@ -61,8 +66,8 @@ class LiveBalances(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The prefix makes the block hash a non-null key that still tells an absent hash from an empty one.
         block = "coalesce('#' || block_hash, '') AS block"
-        message = f"{struct(_MESSAGE)} AS message"
-        return valid_messages(stream).selectExpr(*LOG_KEY, block, "removed AS retracted", message)
+        message = f"{struct([*ARRIVAL_ORDER, 'transfer'])} AS message"
+        return with_transfer(valid_messages(stream)).selectExpr(*LOG_KEY, block, "removed AS retracted", message)
 
     def apply(self, batch: Batch) -> None:
         keys = list(self._logs.keys)
@@ -73,9 +78,9 @@ class LiveBalances(StreamJob):
         self._logs.upsert(merged.drop("old"), batch.label)
 
         effects = """inline(array(
-            struct(if(retracted, NULL, message) AS message, 1 AS weight),
-            struct(if(old.retracted, NULL, old.message) AS message, -1 AS weight)))"""
-        sides = wallet_legs(transfers(merged.selectExpr(effects).select("message.*", "weight")))
+            struct(if(retracted, NULL, message.transfer) AS transfer, 1 AS weight),
+            struct(if(old.retracted, NULL, old.message.transfer) AS transfer, -1 AS weight)))"""
+        sides = wallet_legs(merged.selectExpr(effects).where("transfer IS NOT NULL").select("transfer.*", "weight"))
         change = exact.total("change", weight="weight")
         changes = checkpoint(summarize(derive(sides, wallet="address"), self.table.keys, balance=change))
         both = self.table.read_touched(changes, 4 * batch.size, batch.label).unionByName(changes)
@@ -86,20 +91,20 @@ class LiveBalances(StreamJob):
 class WalletAlerts(StreamJob):
     """Appends one alert for each transfer that touches a wallet in ``flagged``, a table of distinct ``address``."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, flagged: DataFrame):
         super().__init__(f"{folder}/checkpoint")
         self.flagged = flagged
-        self._seen = SeenKeys(spark, f"{folder}/seen")
         schema = """transaction_hash STRING, log_index INT, msg_time TIMESTAMP, token STRING, sender STRING,
             recipient STRING, amount STRING, flagged_side STRING"""
         self.table = AppendTable(spark, f"{folder}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_messages(stream).select(*LOG_KEY, *_MESSAGE)
+        return _first_transfers(stream)
 
     def apply(self, batch: Batch) -> None:
-        moves = transfers(self._seen.first_copies(batch))
-        marked = flag_members(moves, self.flagged, from_flagged="sender", to_flagged="recipient")
+        marked = flag_members(batch.rows, self.flagged, from_flagged="sender", to_flagged="recipient")
         side = "CASE WHEN NOT to_flagged THEN 'sender' WHEN NOT from_flagged THEN 'recipient' ELSE 'both' END"
         alerts = marked.where("from_flagged OR to_flagged").selectExpr(
             *LOG_KEY, "msg_time", "token", "sender", "recipient", "amount", f"{side} AS flagged_side"
