@@ -59,6 +59,8 @@ def busiest_addresses(events: DataFrame, min_share: float = 0.0015) -> DataFrame
     appearances = derive(legs(transfers(events)), merge_group=f"spark_partition_id() % {_MERGE_GROUPS}")
     sketch = f"approx_top_k_accumulate(address, {_TRACKED_ADDRESSES})"
     partial = summarize(appearances, ["merge_group"], sketch=sketch, total="count(*)")
-    merged = summarize(partial, [], sketch=f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES})", total="sum(total)")
+    # One constant group, because an aggregate without keys would fail on the empty sketch of an empty partition.
+    combined = f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES})"
+    merged = summarize(derive(partial, merge_group="0"), ["merge_group"], sketch=combined, total="sum(total)")
     tracked = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {_TRACKED_ADDRESSES}))")
     return tracked.where(f"count >= {min_share}D * total").selectExpr("item AS address", "count AS appearances")

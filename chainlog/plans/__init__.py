@@ -26,6 +26,9 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def stated_sql(name: str) -> str:
-    """The SQL that states what the job of this name returns."""
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def stated_sql(name: str) -> str | None:
+    """The SQL that states what the job of this name returns, if there is any, over views named as the tables."""
+    statement, terms = (files(__name__) / f"{stem}.sql" for stem in (name, "shared_terms"))
+    if not statement.is_file():
+        return None
+    return f"{terms.read_text(encoding='utf-8')}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"

@@ -63,7 +63,7 @@ def test_amount_quantiles(spark, ledger):
             assert_quantile(estimate, [move.amount for move in moves[row.token]], fraction)
 
 
-def test_busiest_addresses(spark, ledger):
+def test_busiest_addresses(spark, ledger, many_partitions):
     exact = Counter(party for move in transfers(ledger) for party in move.parties)
     reported, tolerance = dict(tuples(wallets.approx_busiest_addresses(spark, ledger.folder))), exact.total() / 1000
     assert reported.keys() >= {address for address, count in exact.items() if count >= 2 * tolerance}

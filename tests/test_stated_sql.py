@@ -1,0 +1,23 @@
+"""The jobs whose result is also stated in SQL, against DuckDB."""
+
+import duckdb
+import pytest
+
+from chainlog.plans import all_jobs, stated_sql
+from chainlog.sources.tables import TABLE_SCHEMAS
+from tests.support.compare import assert_rows
+
+
+@pytest.fixture(scope="module")
+def database(sample):
+    with duckdb.connect() as connection:
+        for table in TABLE_SCHEMAS:
+            connection.read_parquet(f"{sample.folder}/{table}.parquet").create_view(table)
+        yield connection
+
+
+@pytest.mark.parametrize("name", list(filter(stated_sql, all_jobs())))
+def test_job_matches_its_sql(spark, sample, database, name):
+    result, stated = all_jobs()[name](spark, sample.folder), database.sql(stated_sql(name))
+    assert result.columns == stated.columns
+    assert_rows(result, stated.fetchall())
