@@ -22,16 +22,13 @@ def effective_declarations(abis: DataFrame) -> DataFrame:
     return first_per_key(shaped, _SHAPE, ["abi_id"])
 
 
-def join_declarations(events: DataFrame, declarations: DataFrame, how: str = "inner") -> DataFrame:
-    """Join events to rows of ``effective_declarations``. Only events made of whole words and slots match."""
-    first_topic = topics.at("topics", 1)
+def join_declarations(events: DataFrame, declarations: DataFrame, keep_undecodable: bool = False) -> DataFrame:
+    """Join events to rows of ``effective_declarations``; only those made of whole words and slots get an ``abi_id``."""
+    shaped = derive(events, signature=f"lower({topics.at('topics', 1)})", topic_count=topics.count("topics"))
+    joined = lookup(shaped, declarations, _SHAPE, "left" if keep_undecodable else "inner").drop(*_SHAPE)
     all_words = words.matches("lower(topics)", f"{words.WORD}(?:,{words.WORD})*+")
-    shaped = derive(
-        events,
-        signature=f"if({all_words} AND {words.is_whole_slots('lower(raw_data)')}, lower({first_topic}), NULL)",
-        topic_count=topics.count("topics"),
-    )
-    return lookup(shaped, declarations, _SHAPE, how).drop(*_SHAPE)
+    judged = derive(joined, abi_id=f"if({all_words} AND {words.is_whole_slots('lower(raw_data)')}, abi_id, NULL)")
+    return judged if keep_undecodable else judged.where("abi_id IS NOT NULL")
 
 
 def census(events: DataFrame, abis: DataFrame) -> DataFrame:

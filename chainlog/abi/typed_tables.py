@@ -79,7 +79,7 @@ class TypedEventTables:
     def rebuild(self, events: DataFrame, abis: DataFrame) -> None:
         """Replace all tables. The events are split by declaration in one pass, so each table reads only its own."""
         declarations = effective_declarations(abis).drop("event_name", "inputs")
-        split = materialize(join_declarations(events, declarations, "left"), partition_by=["abi_id"])
+        split = materialize(join_declarations(events, declarations, keep_undecodable=True), partition_by=["abi_id"])
         with self._versions.committing(unique_label()) as folder, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             CommitFolder(self.spark, f"{folder}/decoded")
             in_this_job = inheritable_thread_target(self.spark)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from chainlog.analytics.holders import holdings
 from chainlog.functions import exact, words
 from chainlog.functions.expressions import struct
 from chainlog.operators.decoding import ZERO_SLOT, legs, topic_address, transfers, well_formed
@@ -95,3 +96,17 @@ def open_allowances(events: DataFrame) -> DataFrame:
         "latest.block_number AS approved_block",
         "approvals",
     )
+
+
+def spender_exposure(events: DataFrame) -> DataFrame:
+    """What each spender could take of each token right now: per owner, the allowance or the balance if that is less."""
+    held = holdings(events).withColumnRenamed("address", "owner_address")
+    covered = lookup(open_allowances(events), held, ["token", "owner_address"])
+    within_reach = f"if({exact.sort_key('allowance')} < {exact.sort_key('balance')}, allowance, balance)"
+    return summarize(
+        derive(covered, within_reach=within_reach),
+        ["token", "spender"],
+        owners="count(*)",
+        unlimited_owners="count_if(is_unlimited)",
+        exposed_amount=exact.total("within_reach"),
+    )

@@ -53,11 +53,21 @@ def merge_reorgs(site: Deployment, args: Namespace) -> None:
     merge_reorganizations(site.parquet_events(), read_table(site.spark, args.data_dir, "topic_messages"))
 
 
+def import_events(site: Deployment, args: Namespace) -> None:
+    """Make the raw_events of a data folder, with their ids, the content of the Parquet events table."""
+    site.parquet_events().replace(read_table(site.spark, args.data_dir, "raw_events"))
+
+
+def compact(site: Deployment, args: Namespace) -> None:
+    """Rewrite the small files of the Parquet events table as large ones. Stop the consumer first."""
+    site.parquet_events().compact()
+
+
 def publish_subscriptions(site: Deployment, args: Namespace) -> None:
-    """Publish the matching logs in the subscription_frames of a data folder."""
+    """Stream the matching logs of the subscription_frames that land in a data folder to the topic."""
     folder, log_filter = f"{site.state_folder()}/subscriptions", LogFilter(args.address, args.topics)
     producer = producers.SubscriptionProducer(site.spark, folder, site.topic(args.topic), log_filter)
-    producer.publish(read_table(site.spark, args.data_dir, "subscription_frames"), unique_label())
+    _run_stream(producer, stream_table(site.spark, args.data_dir, "subscription_frames"), args)
 
 
 def publish_webhooks(site: Deployment, args: Namespace) -> None:
@@ -71,9 +81,14 @@ def republish(site: Deployment, args: Namespace) -> None:
     producers.republish(site.events().read(), site.topic(args.topic), unique_label())
 
 
+def redrive(site: Deployment, args: Namespace) -> None:
+    """Publish the logs that were quarantined for coming in arrays or envelopes, one message each."""
+    producers.redrive(site.quarantine().read(), site.topic(args.topic), unique_label())
+
+
 def dataflow(site: Deployment, args: Namespace) -> None:
     """Run both feeds of a data folder through the topic into the events table, and decode that table."""
-    frames = read_table(site.spark, args.data_dir, "subscription_frames")
+    frames = stream_table(site.spark, args.data_dir, "subscription_frames")
     bodies = stream_table(site.spark, args.data_dir, "webhook_bodies")
     loader, log_filter = site.loader(args.strict, args.lookback_blocks), LogFilter(args.address, args.topics)
     run_dataflow(frames, bodies, log_filter, site.topic(args.topic), loader, site.state_folder())
@@ -156,13 +171,18 @@ def build_parser() -> ArgumentParser:
         for argument in names:
             subparser.add_argument(argument, **arguments[argument])
 
-    loading, filtering, streaming = ("--strict", "--lookback-blocks"), ("--address", "--topics"), ("--interval", "--once")
+    loading = ("--strict", "--lookback-blocks")
+    filtering = ("--address", "--topics")
+    streaming = ("--interval", "--once")
     offer(consume, "--topic", *loading, *streaming)
     offer(backfill, "data_dir", *loading)
     offer(merge_reorgs, "data_dir")
-    offer(publish_subscriptions, "data_dir", "--topic", *filtering)
+    offer(import_events, "data_dir")
+    offer(compact)
+    offer(publish_subscriptions, "data_dir", "--topic", *filtering, *streaming)
     offer(publish_webhooks, "data_dir", "--topic", *streaming)
     offer(republish, "--topic")
+    offer(redrive, "--topic")
     offer(dataflow, "data_dir", "--topic", *filtering, *loading, "--output")
     offer(monitor, "view", "--topic", *streaming)
     offer(alert, "data_dir", "--topic", *streaming)

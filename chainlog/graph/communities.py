@@ -97,7 +97,8 @@ def _move_nodes(graph: DataFrame, nodes: DataFrame, total: float, to_larger: boo
     weighed = derive(lookup(options, homes, ["node"]), stays="option.label = home.label")
     allowed = weighed.where("stays OR option > home" if to_larger else "stays OR option < home")
     gain = f"tie - strength * (option.volume - if(stays, strength, 0)) / {total}D"
-    return summarize(allowed, ["node", "strength"], label=f"max_by(option.label, struct(round({gain}, 9), stays, option))")
+    best = f"max_by(option.label, struct(round({gain}, 9), stays, option))"
+    return summarize(allowed, ["node", "strength"], label=best)
 
 
 def _with_labels(graph: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame
 from chainlog.ingest.loader import Loader
 from chainlog.ingest.producers import SubscriptionProducer, WebhookProducer
 from chainlog.operators.filters import LogFilter
-from chainlog.sources.folders import unique_label
 from chainlog.sources.topic import Topic
 from chainlog.streaming.consumer import Consumer
 
 
 def run_dataflow(
-    frames: DataFrame, body_stream: DataFrame, log_filter: LogFilter, topic: Topic, loader: Loader, folder: str
+    frames: DataFrame, bodies: DataFrame, log_filter: LogFilter, topic: Topic, loader: Loader, folder: str
 ) -> None:
-    """Publish both feeds to the topic and consume it to its end. Checkpoints and refusals go to ``folder``."""
+    """Publish what is new in the streams of frames and bodies, then consume the topic to its end.
+
+    The three checkpoints are kept in ``folder``, so another call takes up where this one stopped.
+    """
     spark = frames.sparkSession
-    SubscriptionProducer(spark, f"{folder}/subscriptions", topic, log_filter).publish(frames, unique_label())
-    WebhookProducer(spark, f"{folder}/webhooks", topic).catch_up(body_stream)
+    SubscriptionProducer(spark, f"{folder}/subscriptions", topic, log_filter).catch_up(frames)
+    WebhookProducer(spark, f"{folder}/webhooks", topic).catch_up(bodies)
     Consumer(loader, f"{folder}/consumer").catch_up(topic.read_stream())

@@ -1,4 +1,4 @@
-"""The jobs that publish to the topic: the two feeds, and a replay of the stored history."""
+"""The jobs that publish to the topic: the two feeds, and replays of the stored history and of the quarantine."""
 
 import logging
 
@@ -7,46 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlog.functions import strict_json
 from chainlog.operators import feeds, wire
 from chainlog.operators.filters import LogFilter
-from chainlog.operators.groups import derive_once, first_per_key
+from chainlog.operators.groups import derive, derive_once, first_per_key, lookup
+from chainlog.schemas import ARRIVAL_ORDER
 from chainlog.sources.folders import AppendTable
 from chainlog.sources.topic import Topic
+from chainlog.streaming.connections import Connections, on_connections
 from chainlog.streaming.jobs import Batch, StreamJob
-from chainlog.workspace import cached
+from chainlog.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
 _ERRORS_TO_LOG = 20
 
 
-class SubscriptionProducer:
-    """Publishes the whole log of every notification that passes a filter.
+class SubscriptionProducer(StreamJob):
+    """Publishes the whole log of every notification in a stream of frames that passes a filter.
 
-    Subscriptions that the node refused go to the table ``refusals`` in ``folder``.
+    A notification without its connection's subscription id is held back, in case the true response is
+    still to come. ``connections.table`` lists every connection's response, with the error if refused.
+    Copies of a frame count once within a batch; across batches the loader drops them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic, log_filter: LogFilter):
+        super().__init__(f"{folder}/checkpoint")
         self.topic = topic
         self.log_filter = log_filter
-        schema = "connection_id BIGINT, subscriber_id BIGINT, error_message STRING"
-        self.refusals = AppendTable(spark, f"{folder}/refusals", schema)
-
-    def publish(self, frames: DataFrame, label: str) -> int:
-        """Publish from the frames of whole connections, in order of receipt, and return the number delivered."""
-        with cached(feeds.responses(frames)) as answers:
-            self._report_refusals(answers, label)
-            wanted = wire.parse_logs(feeds.parse_notifications(frames), "log").where(self.log_filter.condition())
-            logs = feeds.subscribed(wanted.select(*feeds.FRAME_KEY, "received_at", "claimed_id", "log"), answers)
-            messages = first_per_key(logs, feeds.FRAME_KEY, ["received_at"]).selectExpr(
-                *feeds.FRAME_KEY, "received_at AS msg_time", "log AS msg_value"
-            )
-            return self.topic.publish(messages.orderBy("msg_time", *feeds.FRAME_KEY), label)
-
-    def _report_refusals(self, answers: DataFrame, label: str) -> None:
-        refused = answers.where("status = 'error'").select("connection_id", "subscriber_id", "error_message")
-        self.refusals.append(refused, label)
-        commonest = refused.groupBy("error_message").count().orderBy("count", ascending=False).take(_ERRORS_TO_LOG)
-        for message, connections in commonest:
-            logger.warning("%d subscriptions refused: %s", connections, message)
+        self.connections = Connections(spark, f"{folder}/connections")
+        schema = "connection_id BIGINT, frame_no BIGINT, received_at TIMESTAMP, claimed_id STRING, log STRING"
+        self._held = AppendTable(spark, f"{folder}/held", schema)
+
+    def apply(self, batch: Batch) -> None:
+        responses = self.connections.update(batch.rows, batch)
+        _log_refusals(responses)
+
+        held = self._held.read(without=batch.label)
+        wanted = wire.parse_logs(feeds.parse_notifications(batch.rows), "log").where(self.log_filter.condition())
+        candidates = wanted.select(*held.columns).unionByName(on_connections(held, responses, batch))
+        answers = self.connections.table.read_near(batch.rows, batch.size)
+        paired = lookup(first_per_key(candidates, feeds.FRAME_KEY, ["received_at"]), answers, ["connection_id"])
+        judged = checkpoint(paired.selectExpr(*held.columns, f"({feeds.IS_NOTIFICATION}) IS TRUE AS subscribed"))
+
+        self._held.append(judged.where("NOT subscribed").drop("subscribed"), batch.label)
+        delivered = judged.where("subscribed").orderBy("received_at", *feeds.FRAME_KEY)
+        messages = delivered.selectExpr(*feeds.FRAME_KEY, "received_at AS msg_time", "log AS msg_value")
+        self.topic.publish(messages, batch.label)
+
+
+def _log_refusals(responses: DataFrame) -> None:
+    errors = responses.where("status = 'error'").groupBy("error_message").count()
+    for message, connections in errors.orderBy("count", ascending=False).take(_ERRORS_TO_LOG):
+        logger.warning("%d subscriptions refused: %s", connections, message)
 
 
 class WebhookProducer(StreamJob):
@@ -69,3 +79,10 @@ class WebhookProducer(StreamJob):
 def republish(events: DataFrame, topic: Topic, label: str) -> int:
     """Publish stored events as JSON logs, so that a new consumer can replay history; return how many."""
     return topic.publish(wire.serialize(events).select("id", "msg_value"), label)
+
+
+def redrive(quarantined: DataFrame, topic: Topic, label: str) -> int:
+    """Publish, one by one, the logs that were refused for coming in an array or an envelope; return how many."""
+    unreadable = derive(quarantined.where("reason IN ('not_object', 'missing_field')"), body=wire.MESSAGE_TEXT)
+    logs = feeds.unpack_bodies(unreadable.select(*ARRIVAL_ORDER, "body"))
+    return topic.publish(logs.orderBy(*ARRIVAL_ORDER, "log_no").selectExpr("log AS msg_value"), label)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from chainlog.functions.clock import MICROS_PER_SECOND
 from chainlog.functions.expressions import struct
 from chainlog.operators.constraints import as_new_events
-from chainlog.operators.groups import derive, summarize
+from chainlog.operators.groups import derive, lookup, summarize
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, LOG_COLUMNS, LOG_KEY
 from chainlog.sources.event_store import ParquetEvents
@@ -25,6 +26,32 @@ def surviving_versions(messages: DataFrame) -> DataFrame:
     return per_key.selectExpr(*LOG_KEY, *(f"live.{name}" for name in _CONTENT), "live IS NOT NULL AS is_live")
 
 
+def orphaned_blocks(messages: DataFrame) -> DataFrame:
+    """Each block with retracted logs: how many, how many of their transactions came back, and how late the news was.
+
+    A transaction has come back if it has a log that was not retracted. ``exposed_seconds`` runs from
+    the block's first message to its last retraction, which shows how long logs should be held back.
+    """
+    block = ["block_number", "block_hash"]
+    logs = summarize(
+        valid_messages(messages),
+        [*block, *LOG_KEY],
+        first_seen="min(msg_time)",
+        retracted_at="max(msg_time) FILTER (WHERE removed)",
+    )
+    logs = checkpoint(logs)
+    standing = logs.where("retracted_at IS NULL").selectExpr("transaction_hash", "true AS came_back").distinct()
+    blocks = summarize(
+        lookup(logs, standing, ["transaction_hash"], "left"),
+        block,
+        retracted_logs="count(retracted_at)",
+        retracted_transactions="count(DISTINCT transaction_hash) FILTER (WHERE retracted_at IS NOT NULL)",
+        returned_transactions="count(DISTINCT transaction_hash) FILTER (WHERE retracted_at IS NOT NULL AND came_back)",
+        exposed_seconds=f"(unix_micros(max(retracted_at)) - unix_micros(min(first_seen))) / {MICROS_PER_SECOND}",
+    )
+    return blocks.where("retracted_logs > 0")
+
+
 def merge_reorganizations(table: ParquetEvents, messages: DataFrame) -> DataFrame:
     """Delete retracted logs from the table and upsert the live ones; return it with each row's ``outcome``.
 

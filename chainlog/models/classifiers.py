@@ -39,10 +39,9 @@ def score_spam(events: DataFrame, contracts: DataFrame, model_path: str) -> Data
 
 def score(model_path: str, features: DataFrame) -> DataFrame:
     """Add a saved model's ``predicted_label``, and its ``probabilities`` as a map from label."""
-    model = PipelineModel.load(model_path)
-    names = F.lit(model.stages[0].labels)
-    scored = model.transform(features.withColumnRenamed("label", "_withheld")).withColumnRenamed("_withheld", "label")
-    return scored.select(
+    indexer, assembler, forest = PipelineModel.load(model_path).stages
+    names = F.lit(indexer.labels)
+    return forest.transform(assembler.transform(features)).select(
         *features.columns,
         F.get(names, F.col("prediction").cast("int")).alias("predicted_label"),
         F.map_from_arrays(names, vector_to_array(F.col("probability"))).alias("probabilities"),

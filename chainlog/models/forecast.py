@@ -16,7 +16,8 @@ _RHYTHM_PRIOR_LOGS = 200
 def backtest(events: DataFrame) -> DataFrame:
     """Hold out the last week, forecast it from the days before, and set forecast and actual counts side by side."""
     days = events.selectExpr("lower(contract_address) AS contract_address", f"{clock.block_day()} AS block_day")
-    counts, span = materialize_measured(summarize(days, days.columns, logs="count(*)"), end="coalesce(max(block_day), 0)")
+    counts = summarize(days, days.columns, logs="count(*)")
+    counts, span = materialize_measured(counts, end="coalesce(max(block_day), 0)")
     last_known = span["end"] - WEEK_DAYS
     predicted = forecast_week(counts.where(f"block_day <= {last_known}"), last_known)
     compared = predicted.join(counts.where(f"block_day > {last_known}"), days.columns, "left")

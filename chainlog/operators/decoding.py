@@ -14,6 +14,7 @@ from chainlog.schemas import CHAIN_ORDER
 CHAIN_POSITION = struct(CHAIN_ORDER)
 ZERO_SLOT = "0" * words.WORD_DIGITS
 
+_TEXT_COLUMNS = ("contract_address", "transaction_hash", "event_signature", "topics", "raw_data")
 _TOPIC_WIDTH = len("0x,") + words.WORD_DIGITS
 
 
@@ -27,10 +28,9 @@ def decode_as_transfers(events: DataFrame) -> DataFrame:
     )
 
 
-def lower_cased(events: DataFrame) -> DataFrame:
-    """The events with all their text in lower case, since hex digits mean the same in either."""
-    text = ("contract_address", "transaction_hash", "event_signature", "topics", "raw_data")
-    return derive(events, **{name: f"lower({name})" for name in text if name in events.columns})
+def lower_cased(events: DataFrame, columns: Sequence[str] = _TEXT_COLUMNS) -> DataFrame:
+    """The events with their text in lower case, since hex digits mean the same in either."""
+    return derive(events, **{name: f"lower({name})" for name in events.columns if name in columns})
 
 
 def well_formed(events: DataFrame, *signatures: str, topic_count: int, slots: int | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def transfers(events: DataFrame) -> DataFrame:
 
 def with_transfer(logs: DataFrame) -> DataFrame:
     """Keep all logs and add the struct ``transfer``, null for those that are none. Their keys keep their case."""
-    lowered = derive(logs, contract_address="lower(contract_address)", topics="lower(topics)", raw_data="lower(raw_data)")
+    lowered = lower_cased(logs, ["contract_address", "topics", "raw_data"])
     fields = struct(f"{value} AS {name}" for name, value in _TRANSFER_FIELDS.items())
     return derive(lowered, transfer=f"if({_has_shape([TRANSFER], topic_count=3, slots=1)}, {fields}, NULL)")
 

@@ -51,11 +51,10 @@ def parse_notifications(frames: DataFrame) -> DataFrame:
     return derive(parsed, claimed_id="_frame.params.subscription", log="_frame.params.result").drop("_frame", "frame")
 
 
-def subscribed(notifications: DataFrame, answers: DataFrame) -> DataFrame:
-    """Keep the parsed notifications that follow their connection's acknowledgement and carry its id."""
-    acknowledged = answers.select("connection_id", "response_no", "subscription_id")
-    matched = lookup(notifications, acknowledged, ["connection_id"]).where(IS_NOTIFICATION)
-    return matched.select(*notifications.columns)
+def notification_logs(frames: DataFrame) -> DataFrame:
+    """The parsed logs of the frames that follow their connection's acknowledgement and carry its id, each once."""
+    matched = lookup(parse_notifications(frames), responses(frames).drop("subscriber_id"), ["connection_id"])
+    return parse_logs(first_per_key(matched.where(IS_NOTIFICATION), FRAME_KEY, ["received_at"]), "log")
 
 
 def unpack_bodies(bodies: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, tile_sets: int = T
     questions = """inline_outer(concat(
         transform(aside_a, member -> struct(set_b AS set_id, member AS member)),
         transform(array_except(aside_b, aside_a), member -> struct(set_a AS set_id, member AS member))))"""
-    answers = lookup(pairs.selectExpr(*pair, questions), derive(memberships, found="true"), ["set_id", "member"], "left")
+    facts = derive(memberships, found="true")
+    answers = lookup(pairs.selectExpr(*pair, questions), facts, ["set_id", "member"], "left")
     counted = derive(summarize(answers, pair, found="count(found)"), shared="proposed + found")
     return counted.where(f"shared >= {min_shared}").select("set_a", "set_b", "shared", "size_a", "size_b")
 

@@ -68,6 +68,12 @@ def route_logs_to_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.route(read_table(spark, data_dir, "raw_events"), read_table(spark, data_dir, "log_filters"))
 
 
+def unwrap_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log that a subscription delivered, watched or not, in the columns of the events table."""
+    logs = feeds.notification_logs(read_table(spark, data_dir, "subscription_frames"))
+    return logs.select(*feeds.FRAME_KEY, "received_at", *LOG_COLUMNS, "removed")
+
+
 def unpack_webhook_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs in webhook bodies, including the batched ones that the loader would refuse."""
     logs = feeds.unpack_bodies(read_table(spark, data_dir, "webhook_bodies"))
@@ -80,8 +86,8 @@ def subscription_feed_to_topic(
     """Publish the watched logs of the captured subscriptions, and return the messages from the topic."""
     folder = new_folder(spark, "subscriptions")
     topic = FolderTopic(spark, f"{folder}/topic")
-    frames = read_table(spark, data_dir, "subscription_frames")
-    SubscriptionProducer(spark, folder, topic, log_filter).publish(frames, unique_label())
+    frames = stream_table(spark, data_dir, "subscription_frames")
+    SubscriptionProducer(spark, folder, topic, log_filter).catch_up(frames)
     published = _as_text(wire.parse_messages(topic.read("connection_id BIGINT", "frame_no BIGINT")))
     return published.select(*feeds.FRAME_KEY, "msg_topic", "msg_value", "transaction_hash", "raw_data")
 
@@ -117,7 +123,7 @@ def feeds_to_decoded_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "dataflow")
     events = ParquetEvents(spark, f"{folder}/events")
     run_dataflow(
-        read_table(spark, data_dir, "subscription_frames"),
+        stream_table(spark, data_dir, "subscription_frames"),
         stream_table(spark, data_dir, "webhook_bodies"),
         WATCHLIST,
         FolderTopic(spark, f"{folder}/topic"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlog.ingest import feed_checks, store_checks
+from chainlog.ingest import feed_checks, reorgs, store_checks
 from chainlog.sources.tables import read_table
 
 
@@ -36,6 +36,11 @@ def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.latency_quantiles(read_table(spark, data_dir, "topic_messages"))
 
 
+def orphaned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that reorganizations retracted, and for how long their logs had looked final."""
+    return reorgs.orphaned_blocks(read_table(spark, data_dir, "topic_messages"))
+
+
 def audit_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in stored events that the table's constraints let through."""
     return store_checks.audit(read_table(spark, data_dir, "raw_events"))

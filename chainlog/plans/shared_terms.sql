@@ -39,11 +39,13 @@ responses AS (
 ),
 decoded_events AS (
     SELECT *,
-        if(length(split_part(topics, ',', 2)) >= 42, '0x' || right(split_part(topics, ',', 2), 40), NULL) AS from_address,
-        if(length(split_part(topics, ',', 3)) >= 42, '0x' || right(split_part(topics, ',', 3), 40), NULL) AS to_address,
+        string_split(topics, ',') AS topic_list,
+        if(length(topic_list[2]) >= 42, '0x' || right(topic_list[2], 40), NULL) AS from_address,
+        if(length(topic_list[3]) >= 42, '0x' || right(topic_list[3], 40), NULL) AS to_address,
         -- Wide integers can only be added, so the word is read bit by bit.
         CASE WHEN regexp_full_match(raw_data[3:], '([0-9a-fA-F]{2}){32,}') THEN list_reduce(
-            string_split(unhex(raw_data[3:66])::BIT::VARCHAR, '')::BIGNUM[], lambda number, digit: number + number + digit
+            string_split(unhex(raw_data[3:66])::BIT::VARCHAR, '')::BIGNUM[],
+            lambda number, digit: number + number + digit
         ) END AS amount
     FROM raw_events
 ),
@@ -61,7 +63,8 @@ transfers AS (
     )
 ),
 legs AS (
-    SELECT *, sender AS address, recipient AS counterparty, false AS incoming, 0::BIGNUM - amount AS change FROM transfers
+    SELECT *, sender AS address, recipient AS counterparty, false AS incoming, 0::BIGNUM - amount AS change
+    FROM transfers
     UNION ALL
     SELECT *, recipient, sender, true, amount FROM transfers
 )

@@ -69,6 +69,11 @@ def open_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.open_allowances(read_table(spark, data_dir, "raw_events"))
 
 
+def spender_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each token would be at risk if a spender were compromised."""
+    return tokens.spender_exposure(read_table(spark, data_dir, "raw_events"))
+
+
 def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest holders of every token."""
     return holders.largest(read_table(spark, data_dir, "raw_events"))

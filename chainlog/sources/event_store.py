@@ -1,9 +1,10 @@
 """The events table as Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chainlog.operators.constraints import as_new_events
-from chainlog.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from chainlog.schemas import CHAIN_ORDER, EVENT_COLUMNS, EVENT_SCHEMA
 from chainlog.sources import catalog
 from chainlog.sources.folders import AppendTable, CommitFolder, unique_label
 
@@ -24,34 +25,45 @@ class ParquetEvents:
                 AppendTable(spark, folder, EVENT_SCHEMA)
         self._register()
 
-    def read(self) -> DataFrame:
-        """All stored events, including any that were inserted through the catalog."""
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(self._current().path, recursiveFileLookup=True)
+    def read(self, from_block: int | None = None) -> DataFrame:
+        """The stored events, with any inserted through the catalog. Loads below ``from_block`` are not even listed."""
+        current = self._current()
+        loads = [commit.path for commit in current.commits() if from_block is None or int(commit.label) >= from_block]
+        events = current.read_paths(loads + current.loose_files())
+        return events if from_block is None else events.where(f"block_number >= {from_block}")
 
     def highest_id(self) -> int:
-        """The highest stored id, 0 for an empty table.
-
-        Ids rise from load to load, so only the newest load is read, with the loose files of direct inserts.
-        """
+        """The highest stored id, 0 for an empty table. Ids rise from load to load, so only the newest is read."""
         current = self._current()
-        folders = [current.path, *(commit.path for commit in current.commits()[-1:])]
-        return self.spark.read.schema("id BIGINT").parquet(*folders).selectExpr("coalesce(max(id), 0)").first()[0]
+        newest = current.read_paths([commit.path for commit in current.commits()[-1:]] + current.loose_files())
+        return newest.selectExpr("coalesce(max(id), 0)").first()[0]
 
-    def append(self, logs: DataFrame, label: str) -> None:
-        """Store logs whose keys are new, numbered on from the highest id."""
-        self._current().append(as_new_events(logs, self.highest_id()), label)
+    def append(self, logs: DataFrame) -> None:
+        """Store some logs whose keys are new, numbered on from the highest id."""
+        _commit(self._current(), as_new_events(logs, self.highest_id()))
         if self.table_name:
             self.spark.catalog.refreshTable(self.table_name)
 
     def replace(self, events: DataFrame) -> None:
         """Make complete rows, ids included, the table's whole content: imported history or a corrected copy."""
         with self._generations.committing(unique_label()) as folder:
-            AppendTable(self.spark, folder, EVENT_SCHEMA).append(events.select(*EVENT_COLUMNS), "history")
+            _commit(AppendTable(self.spark, folder, EVENT_SCHEMA), events.select(*EVENT_COLUMNS))
         self._register()
 
+    def compact(self) -> None:
+        """Rewrite the many small loads that a stream leaves as one, in chain order."""
+        self.replace(self.read().orderBy(*CHAIN_ORDER))
+
     def _current(self) -> AppendTable:
         return AppendTable(self.spark, self._generations.current_path(), EVENT_SCHEMA)
 
     def _register(self) -> None:
         if self.table_name:
             catalog.register_events(self.spark, self.table_name, self._current().path)
+
+
+def _commit(table: AppendTable, events: DataFrame) -> None:
+    """Add a load, labelled with its highest block."""
+    written, folder = Observation(), table.pending_path()
+    events.observe(written, F.expr("coalesce(max(block_number), 0) AS highest_block")).write.parquet(folder)
+    table.commit(folder, str(written.get["highest_block"]))

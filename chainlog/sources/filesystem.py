@@ -7,6 +7,8 @@ class FileSystem:
     """The Hadoop file system that holds a path."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -15,10 +17,13 @@ class FileSystem:
         return self._files.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        if not self._files.exists(self._path(folder)):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        """The sorted names in a folder.
+
+        The listing leaves the JVM as one text, since a call for each entry would take longer than a batch.
+        """
+        paths = self._file_util.stat2Paths(self._files.listStatus(self._path(folder)))
+        entries = self._arrays.toString(paths)[1:-1].split(f",{self._files.getUri().getScheme()}:")
+        return sorted(entry.rpartition("/")[2] for entry in entries if entry)
 
     def create(self, folder: str) -> None:
         """Create a folder and its parents if they are absent."""

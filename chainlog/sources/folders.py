@@ -47,6 +47,10 @@ class CommitFolder:
         names = filter(None, map(_COMMIT_NAME.fullmatch, self._files.names(self.path)))
         return [Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name[2] != without]
 
+    def loose_files(self) -> list[str]:
+        """The Parquet files that other writers have put directly into the folder."""
+        return [f"{self.path}/{name}" for name in self._files.names(self.path) if name.endswith(".parquet")]
+
     def latest(self) -> Commit | None:
         """The newest finished write."""
         return max(self.commits(), default=None)
@@ -67,13 +71,21 @@ class CommitFolder:
         latest = self.latest()
         return latest.number + 1 if latest else 0
 
+    def pending_path(self) -> str:
+        """A new path to write to, which readers do not see."""
+        return f"{self.path}/_pending-{unique_label()}"
+
+    def commit(self, pending: str, label: str) -> None:
+        """Make what was written to a pending path the newest commit."""
+        self._files.create(pending)
+        self._files.rename(pending, f"{self.path}/{self.next_number():010d}-{label}")
+
     @contextmanager
     def committing(self, label: str) -> Iterator[str]:
-        """Yield a path to write to, which becomes a commit if the block ends without an error."""
-        hidden = f"{self.path}/_pending-{unique_label()}"
-        yield hidden
-        self._files.create(hidden)
-        self._files.rename(hidden, f"{self.path}/{self.next_number():010d}-{label}")
+        """Yield a pending path, and commit it if the block ends without an error."""
+        pending = self.pending_path()
+        yield pending
+        self.commit(pending, label)
 
 
 class AppendTable(CommitFolder):
@@ -99,7 +111,13 @@ class AppendTable(CommitFolder):
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits."""
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+        return self.read_paths([commit.path for commit in commits])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some folders or files of the table."""
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
         """All rows, present and future, as a stream."""
@@ -136,6 +154,11 @@ class KeyedTable:
         versions = self._since_snapshot(without)
         return self._newest(keep(versions) if keep else versions).drop("_deleted", "_version")
 
+    def read_last_upsert(self) -> DataFrame:
+        """The rows that the newest write inserted or replaced."""
+        written = self.changes.read_latest().where(f"_version = {self.changes.next_number() - 1} AND NOT _deleted")
+        return written.drop("_deleted", "_version")
+
     def read_near(self, batch: DataFrame, batch_rows: int, without: str | None = None) -> DataFrame:
         """The current rows of the keys in a batch of at most ``batch_rows``, and perhaps of other keys."""
         return self.read(without, lambda versions: narrow_to(versions, batch, self.keys, batch_rows))

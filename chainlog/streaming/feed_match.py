@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlog.operators import feeds
-from chainlog.operators.groups import derive, first_per_key, lookup, narrow_to, summarize
+from chainlog.operators.groups import derive, lookup, narrow_to, summarize
 from chainlog.operators.wire import IS_VALID, parse_logs
 from chainlog.schemas import LOG_KEY
 from chainlog.sources.folders import AppendTable, KeyedTable
+from chainlog.streaming.connections import Connections, on_connections
 from chainlog.streaming.jobs import Batch, StreamJob
 from chainlog.workspace import checkpoint
 
-_ANSWER = ("connection_id", "response_no", "subscription_id")
-
 
 def both_feeds(frames: DataFrame, bodies: DataFrame) -> DataFrame:
     """One stream of frames and bodies; the rows of bodies have no ``connection_id``."""
@@ -28,8 +27,7 @@ class FeedMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(f"{folder}/checkpoint")
-        answers = "connection_id BIGINT, response_no BIGINT, subscription_id STRING"
-        self._answers = KeyedTable(spark, f"{folder}/answers", answers, ["connection_id"])
+        self._connections = Connections(spark, f"{folder}/connections")
         key = "transaction_hash STRING, log_index INT"
         sightings = f"{key}, received_at TIMESTAMP, connection_id BIGINT, frame_no BIGINT, claimed_id STRING"
         self._sightings = AppendTable(spark, f"{folder}/sightings", sightings)
@@ -39,24 +37,15 @@ class FeedMatch(StreamJob):
     def apply(self, batch: Batch) -> None:
         frames = batch.rows.where("connection_id IS NOT NULL").drop("request_id", "body")
         bodies = batch.rows.where("connection_id IS NULL").select("received_at", "body")
-        new_answers = checkpoint(self._new_answers(frames, batch))
-        self._answers.upsert(new_answers, batch.label)
+        responses = self._connections.update(frames, batch)
         self._sightings.append(_sightings(frames, bodies), batch.label)
 
-        earlier = narrow_to(self._sightings.read(without=batch.label), new_answers, ["connection_id"], batch.size)
-        reopened = lookup(earlier, new_answers, ["connection_id"], "left_semi")
+        reopened = on_connections(self._sightings.read(without=batch.label), responses, batch)
         touched = checkpoint(self._sightings.read_latest().unionByName(reopened).select(*LOG_KEY).distinct())
         nearby = narrow_to(self._sightings.read(), touched, LOG_KEY, touched.count())
-        matches = _matches(lookup(nearby, touched, LOG_KEY, "left_semi"), self._answers.read())
+        matches = _matches(lookup(nearby, touched, LOG_KEY, "left_semi"), self._connections.table.read())
         self.table.upsert(matches, batch.label, delete_where="subscription_at IS NULL AND webhook_at IS NULL")
 
-    def _new_answers(self, frames: DataFrame, batch: Batch) -> DataFrame:
-        """The responses of new connections, and of those for which the batch has a lower frame than any before."""
-        arrived = feeds.responses(frames).selectExpr(*_ANSWER, "true AS is_new")
-        known = self._answers.read_near(frames, batch.size, batch.label).selectExpr(*_ANSWER, "false AS is_new")
-        lowest = first_per_key(arrived.unionByName(known), ["connection_id"], ["response_no", "is_new"])
-        return lowest.where("is_new").drop("is_new")
-
 
 def _sightings(frames: DataFrame, bodies: DataFrame) -> DataFrame:
     columns = ("lower(transaction_hash) AS transaction_hash", "log_index", "received_at")

@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chainlog.workspace import cached
@@ -50,13 +51,20 @@ class StreamJob:
         """Run a batch every ``interval`` until stopped or, without one, until the present input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._on_batch).start(checkpointLocation=self.checkpoint)
+        on_batch = partial(self._on_batch, stream.sparkSession)
+        return writer.foreachBatch(on_batch).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the checkpoint, then stop."""
         self.start(stream, interval=None).awaitTermination()
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint; the query id is stored in it and tells them apart.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.handle(rows, f"{query_id}-{batch_id}")
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful stream's own session has adaptive execution off, so the batch is handed to the caller's.
+        view = f"batch_{query_id.replace('-', '_')}"
+        rows.createOrReplaceGlobalTempView(view)
+        try:
+            self.handle(spark.table(f"global_temp.{view}"), f"{query_id}-{batch_id}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)

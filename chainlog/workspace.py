@@ -13,13 +13,18 @@ from chainlog.sources.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chainlog-"))
     return context.getCheckpointDir()

@@ -109,15 +109,18 @@ def connections(data):
         yield SimpleNamespace(id=connection_id, frames=frames, response=response, acknowledged=acknowledged, logs=logs)
 
 
+def candidates(value):
+    """The shape of a payload and the values in it that may be logs."""
+    if isinstance(value, list):
+        return "array", value
+    enclosed = as_object(as_object(value).get("event")).get("logs")
+    return ("envelope", enclosed) if isinstance(enclosed, list) else ("flat", [value])
+
+
 def webhook_logs(data):
     for row in data.webhook_bodies:
-        value = load_json(row.body)
-        enclosed = as_object(as_object(value).get("event")).get("logs")
-        if isinstance(value, list):
-            shape, candidates = "array", value
-        else:
-            shape, candidates = ("envelope", enclosed) if isinstance(enclosed, list) else ("flat", [value])
-        for number, candidate in enumerate(candidates, 1):
+        shape, values = candidates(load_json(row.body))
+        for number, candidate in enumerate(values, 1):
             log = parse_log(candidate, time=row.received_at, place=(row.request_id, number, shape))
             if log.valid:
                 yield log

@@ -19,11 +19,8 @@ def sql_decode_functions(data):
 
 
 def _declaration(data, signature, topic_count):
-    fitting = [
-        abi
-        for abi in data.event_abis
-        if abi.event_signature.lower() == signature and sum(bool(i["is_indexed"]) for i in abi.inputs) == topic_count - 1
-    ]
+    named = [abi for abi in data.event_abis if abi.event_signature.lower() == signature]
+    fitting = [abi for abi in named if sum(bool(item["is_indexed"]) for item in abi.inputs) == topic_count - 1]
     return min(fitting, key=lambda abi: abi.abi_id, default=None)
 
 

@@ -62,6 +62,23 @@ def quarantine_rejected_messages(data):
             seen.add(key(log))
 
 
+def recover_batched_logs(data):
+    known = {key(row) for row in data.raw_events + valid_messages(data)}
+    unpacked = [basics.parse_log(c) for log in messages(data) if not log.valid for c in basics.candidates(log.value)[1]]
+    return [columns(log) for log in first_copies(unpacked) if key(log) not in known]
+
+
+def orphaned_blocks(data):
+    logs = grouped(valid_messages(data), lambda log: (log.block_number, log.block_hash, *key(log)))
+    retracted = {place for place, copies in logs.items() if any(copy.removed for copy in copies)}
+    standing = {transaction for _, _, transaction, _ in logs.keys() - retracted}
+    for block, places in grouped(retracted, lambda place: place[:2]).items():
+        copies = [copy for place, some in logs.items() if place[:2] == block for copy in some]
+        exposure = max(copy.time for copy in copies if copy.removed) - min(copy.time for copy in copies)
+        transactions = {place[2] for place in places}
+        yield *block, len(places), len(transactions), len(transactions & standing), exposure.total_seconds()
+
+
 def merge_reorg_retractions(data):
     table = {key(row): (*columns(row), "kept") for row in data.raw_events}
     for log_key, copies in grouped(valid_messages(data), key).items():
@@ -104,13 +121,18 @@ def route_logs_to_filters(data):
                 yield rule.filter_id, row.id, row.block_number
 
 
+def unwrap_notifications(data):
+    return [(*log.place, log.time, *columns(log), log.removed) for c in basics.connections(data) for log in c.logs]
+
+
 def unpack_webhook_batches(data):
     return [(*log.place, *columns(log), log.removed) for log in basics.webhook_logs(data)]
 
 
 def feeds_to_decoded_transfers(data):
     notified = [((log.time, 0, log.place), log) for c in basics.connections(data) for log in c.logs if is_watched(log)]
-    posted = [((r.received_at, 1, r.request_id), basics.parse_log(basics.load_json(r.body))) for r in data.webhook_bodies]
+    bodies = data.webhook_bodies
+    posted = [((row.received_at, 1, row.request_id), basics.parse_log(basics.load_json(row.body))) for row in bodies]
     for log in first_copies(log for _, log in sorted(notified + posted)):
         yield *key(log), log.contract_address, log.block_number, *basics.decoded(log)
 
@@ -185,7 +207,8 @@ def undecodable_amounts(data):
     for row in data.raw_events:
         if row.raw_data not in (None, "", "0x") and basics.decode_amount(row.raw_data) is None:
             digits = row.raw_data[2:]
-            reason = "not_hex" if re.search("[^0-9a-fA-F]", digits) else "odd_length" if len(digits) % 2 else "too_short"
+            length_fault = "odd_length" if len(digits) % 2 else "too_short"
+            reason = "not_hex" if re.search("[^0-9a-fA-F]", digits) else length_fault
             yield row.id, row.contract_address, reason, len(row.raw_data)
 
 

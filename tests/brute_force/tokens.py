@@ -115,6 +115,14 @@ def open_allowances(data):
             yield *grant, str(allowance), allowance == 2**256 - 1, logs[-1].block, len(logs)
 
 
+def spender_exposure(data):
+    held = _holders(transfers(data))
+    covered = [grant for grant in open_allowances(data) if grant[1] in held[grant[0]]]
+    for (token, spender), grants in grouped(covered, lambda grant: (grant[0], grant[2])).items():
+        exposed = sum(min(int(allowance), held[token][owner]) for _, owner, _, allowance, *_ in grants)
+        yield token, spender, len(grants), sum(grant[4] for grant in grants), str(exposed)
+
+
 def nft_current_owners(data):
     moves = typed_events(in_chain_order(data), [protocol.TRANSFER], 4)
     for item, logs in grouped(moves, lambda log: (log.token, str(int(log.topics[3], 16)))).items():

@@ -130,7 +130,7 @@ def _log(random, events):
                 ("blockNumber", quantities[:7] + quantities[8:]),
                 ("logIndex", quantities),
                 ("transactionHash", [None, "", " ", _shouted(log["transactionHash"]), True]),
-                ("topics", [None, [], [None], [None, *topics], [*topics[:1], None, *topics[2:]], json.dumps(topics), 3]),
+                ("topics", [None, [], [None], [None, *topics], [topics[0], None, *topics[2:]], json.dumps(topics), 3]),
                 ("data", [None, "", "0x", data + "0", data.upper()]),
             ]
         )
@@ -156,7 +156,8 @@ def _messages(random, events):
         payload = _payload(random, events)
         if isinstance(payload, dict) and payload.get("blockNumber") and random.random() < 0.9:
             payload["blockNumber"] = hex(90_000 + number + random.randrange(-70, 5))
-        rows.append(builders.message(offsets[partition], payload, number // 4 * 60 + random.choice([0, 300]), partition))
+        seconds = number // 4 * 60 + random.choice([0, 300])
+        rows.append(builders.message(offsets[partition], payload, seconds, partition))
     return [*rows, builders.message(offsets[0] + 1, b'{"address": "\xff"}', 5)]
 
 

@@ -16,8 +16,13 @@ def tuples(frame):
 
 
 def assert_rows(frame, expected):
+    """``assert_same`` for a DataFrame."""
+    assert_same(tuples(frame), expected)
+
+
+def assert_same(actual, expected):
     """Require the same rows, as often each. Floats may differ by rounding, but zero must be exactly zero."""
-    actual, expected = _split_floats(tuples(frame)), _split_floats(expected)
+    actual, expected = _split_floats(actual), _split_floats(expected)
     found, wanted = (Counter(exact for exact, _ in rows) for rows in (actual, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     if surplus or missing:

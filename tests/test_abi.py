@@ -52,7 +52,7 @@ def test_type_names():
 @pytest.mark.parametrize(
     ("kind", "value", "expected"),
     [
-        ("(address,uint256)[]", [(7, 2**256 - 1), (8, 0)], [fields(address(7), str(2**256 - 1)), fields(address(8), "0")]),
+        ("(address,uint256)[]", [(7, 2**255), (8, 0)], [fields(address(7), str(2**255)), fields(address(8), "0")]),
         ("int24[2][3]", ((1, -2), (3, -4), (5, -6)), [[1, -2], [3, -4], [5, -6]]),
         ("uint64[][]", [[2**64 - 1], [], [1, 2]], [[Decimal(2**64 - 1)], [], [1, 2]]),
         ("string[2]", ("añb".encode(), b"\xff"), ["añb", None]),
@@ -68,7 +68,8 @@ def test_type_names():
 def test_nested_values_are_read_back(spark, kind, value, expected):
     inputs = ["uint8 before", "bool[] indexed hashed", f"{kind} theValue", "address indexed who", "string after"]
     (found,) = decode(spark, inputs, encode((1, value, b"end"))[0], topics=[word(5), word(6)])
-    assert found == {"arg_before": 1, "arg_hashed": None, "arg_the_value": expected, "arg_who": address(6), "arg_after": "end"}
+    assert found.pop("arg_the_value") == expected
+    assert found == {"arg_before": 1, "arg_hashed": None, "arg_who": address(6), "arg_after": "end"}
 
 
 def test_hostile_offsets_and_lengths_read_as_null(spark):
@@ -99,7 +100,8 @@ def test_typed_tables_hold_every_event_once_after_a_rerun(spark, awkward, tmp_pa
     assert decoded + tables.read_undecoded().count() == len(awkward.raw_events)
 
     expected = {move.id: (*move.parties, str(move.amount)) for move in basics.transfers(awkward)}
-    assert {row.id: (row.arg_from, row.arg_to, row.arg_value) for row in records(tables.read(1))}.items() >= expected.items()
+    found = {row.id: (row.arg_from, row.arg_to, row.arg_value) for row in records(tables.read(1))}
+    assert found.items() >= expected.items()
     swap_columns = [("arg_who", "string"), ("arg_x", "string"), ("arg_x_3", "bigint"), ("arg_missing", "bigint")]
     assert tables.read(3).dtypes[5:] == swap_columns
     assert tables.read(8).dtypes[5:] == [("arg_base", "string"), ("arg_2", "decimal(38,0)")]

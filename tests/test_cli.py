@@ -10,7 +10,7 @@ from chainlog.settings import Deployment, database_from_environment
 from chainlog.sources.topic import KafkaTopic
 from chainlog.streaming.feed_match import FeedMatch
 from chainlog.streaming.traffic import WindowCounts
-from tests.support.builders import address, body, frame, log, message, notification, transfer
+from tests.support.builders import address, body, frame, log, message, notification, transfer, word
 from tests.support.compare import assert_rows
 from tests.support.datasets import Dataset
 
@@ -22,7 +22,7 @@ def landed(tmp_path):
         tmp_path / "landed",
         subscription_frames=[frame(1, *pair) for pair in enumerate(frames)],
         webhook_bodies=[body(5, log(1, amount=99)), body(6, log(3, amount=33)), body(7, "not json")],
-        topic_messages=[message(0, log(4, amount=44)), message(1, log(3, removed=True))],
+        topic_messages=[message(0, log(4, amount=44)), message(1, log(3, removed=True)), message(2, [log(5)])],
         raw_events=[transfer(1, 0, 2, 7)],
         wallet_labels=[{"wallet_address": address(1), "wallet_label": "phishing"}],
     ).folder
@@ -38,7 +38,8 @@ def site(spark, tmp_path, monkeypatch):
 
 
 def test_from_the_feeds_to_the_staging_view(spark, site, landed):
-    main(["publish-subscriptions", landed, "--address", address(0xAA), "--topics", json.dumps([TRANSFER, None])])
+    watched = ["--address", address(0xAA), "--topics", json.dumps([TRANSFER, None])]
+    main(["publish-subscriptions", landed, *watched, "--once"])
     main(["publish-webhooks", landed, "--once"])
     main(["consume", "--once"])
     main(["publish-view"])
@@ -52,6 +53,14 @@ def test_from_the_feeds_to_the_staging_view(spark, site, landed):
     assert site.topic("history").read().count() == 2
 
 
+def test_importing_redriving_and_compacting(site, landed):
+    for command in (["import-events", landed], ["backfill", landed], ["redrive"], ["consume", "--once"], ["compact"]):
+        main(command)
+    events = site.events().read()
+    assert_rows(events.select("id", "transaction_hash"), enumerate(map(word, [1, 3, 4, 5]), 1))
+    assert len(events.inputFiles()) == 1
+
+
 def test_the_dataflow_and_the_live_tables(spark, site, landed, tmp_path, capsys):
     main(["dataflow", landed, "--output", str(tmp_path / "decoded")])
     assert_rows(spark.read.parquet(str(tmp_path / "decoded")).select("amount"), [("11",), ("5",), ("33",)])

@@ -84,7 +84,8 @@ def test_feed_latency(spark, data):
 
 
 def test_key_screen_misses_no_stored_key(spark, data):
-    stored, rows = {basics.key(row) for row in data.raw_events}, records(loading.approx_stored_key_screen(spark, data.folder))
+    stored = {basics.key(row) for row in data.raw_events}
+    rows = records(loading.approx_stored_key_screen(spark, data.folder))
     assert len(rows) == len(basics.valid_messages(data))
     assert all(row.maybe_stored for row in rows if basics.key(row) in stored)
     absent = {basics.key(row): row.maybe_stored for row in rows if basics.key(row) not in stored}
@@ -148,7 +149,8 @@ def test_spam_outscores_other_held_out_tokens(spark, sample):
 
     rows = records(scored)
     assert all(0 <= row.spam_score <= 1 for row in rows)
-    spam, sound = ([r.spam_score for r in rows if r.split_name == "test" and r.is_spam is kind] for kind in (True, False))
+    held_out = [row for row in rows if row.split_name == "test"]
+    spam, sound = ([row.spam_score for row in held_out if row.is_spam is kind] for kind in (True, False))
     assert np.mean([(a > b) + (a == b) / 2 for a in spam for b in sound]) >= 0.9
 
 
@@ -190,4 +192,5 @@ def test_forecast_ignores_the_held_out_week(spark, sample):
     events = read_table(spark, sample.folder, "raw_events")
     last_day = max(row.block_number for row in sample.raw_events) // 7200
     thinned = events.where(f"block_number DIV 7200 NOT BETWEEN {last_day - 6} AND {last_day - 1}")
-    assert_rows(forecast.backtest(thinned).drop("actual_events"), tuples(forecast.backtest(events).drop("actual_events")))
+    from_all, from_thinned = (forecast.backtest(rows).drop("actual_events") for rows in (events, thinned))
+    assert_rows(from_thinned, tuples(from_all))

@@ -76,7 +76,7 @@ def test_a_crash_before_the_checkpoint_loses_and_doubles_nothing(events, quarant
 def test_a_crash_between_the_two_writes_is_completed_by_the_replay(parquet, quarantine, messages, monkeypatch):
     loader, batch = Loader(parquet, quarantine), messages(log(1), log(1), log(2))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(parquet, "append", lambda logs, label: 1 / 0)
+        patch.setattr(parquet, "append", lambda logs: 1 / 0)
         loader.load(batch, "batch")
     loader.load(batch, "batch")
     assert (parquet.read().count(), quarantine.read().count()) == (2, 1)

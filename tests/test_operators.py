@@ -18,10 +18,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_scan_carries_folds_across_the_ranges_of_a_hot_group(spark):
     random = Random(3)
-    rows = [
-        (random.choices("abcde", [1, 1, 20, 1, 1])[0], step, random.randrange(-9, 9), random.choice([None] * 60 + [step]))
-        for step in range(600)
-    ]
+    keys = enumerate(random.choices("abcde", [1, 1, 20, 1, 1], k=600))
+    rows = [(key, step, random.randrange(-9, 9), random.choice([None] * 60 + [step])) for step, key in keys]
     frame = groups.derive(spark.createDataFrame(rows, "key STRING, step INT, n INT, rare INT"), text="string(n)")
     scanned = ordered.scan(
         frame,

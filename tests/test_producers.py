@@ -1,13 +1,15 @@
 """Publishing to the topic: what is sent is the same JSON value that came in."""
 
 import json
+import logging
 
 from chainlog.ingest.producers import SubscriptionProducer, WebhookProducer
 from chainlog.operators.filters import LogFilter
 from chainlog.plans import feeds
-from chainlog.schemas import BODY_SCHEMA, MESSAGE_SCHEMA
+from chainlog.schemas import BODY_SCHEMA, FRAME_SCHEMA, MESSAGE_SCHEMA
 from chainlog.sources.folders import AppendTable
 from chainlog.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
+from chainlog.streaming.replay import rehearse_crash
 from tests.brute_force import basics
 from tests.brute_force.ingestion import is_watched
 from tests.support.builders import body, frame, log, notification
@@ -53,19 +55,32 @@ def test_republished_events_parse_back_to_themselves(spark, data):
         }
 
 
-def test_refused_subscriptions_are_reported_and_deliveries_counted(spark, tmp_path, caplog):
-    rows = [frame(1, 0, {"result": "s"}), frame(1, 1, notification("s", log(1))), frame(1, 2, notification("t", log(2)))]
-    rows += [frame(2, 0, {"error": {"message": "over quota"}}), frame(2, 1, notification("s", log(3)))]
+def test_the_subscription_feed_remembers_connections_and_waits_for_late_responses(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "chainlog")
+    landed = AppendTable(spark, str(tmp_path / "frames"), FRAME_SCHEMA)
     topic = FolderTopic(spark, str(tmp_path / "topic"), "logs")
+
+    def published_after(*rows):
+        landed.append(frame_of(spark, "subscription_frames", rows), str(landed.next_number()))
+        rehearse_crash(producer, landed.read_stream())
+        producer.catch_up(landed.read_stream())
+        return topic.read("connection_id BIGINT", "frame_no BIGINT").select("connection_id", "frame_no")
+
     producer = SubscriptionProducer(spark, str(tmp_path), topic, LogFilter())
-    assert [producer.publish(frame_of(spark, "subscription_frames", rows), "capture") for _ in range(2)] == [1, 0]
-    assert_rows(topic.read().select("msg_topic"), [("logs",)])
-    assert_rows(producer.refusals.read(), [(2, 1, "over quota")])
-    assert "over quota" in caplog.text
+    acknowledged = [frame(1, 0, {"result": "s"}), frame(1, 1, notification("s", log(1)))]
+    refused = [frame(2, 0, {"error": {"message": "over quota"}}), frame(2, 1, notification("s", log(2)))]
+    overtaking = [frame(3, 1, notification("t", log(3))), frame(3, 2, notification("stale", log(4)))]
+    assert_rows(published_after(*acknowledged, *refused, *overtaking), [(1, 1)])
+    assert "1 subscriptions refused: over quota" in caplog.text
+    assert "delivered 1 messages to logs" in caplog.text
+
+    later = [frame(1, 2, notification("s", log(5))), frame(3, 0, {"result": "t"})]
+    assert_rows(published_after(*later), [(1, 1), (1, 2), (3, 1)])
 
 
 def test_the_webhook_feed_continues_from_its_checkpoint(spark, tmp_path):
-    landed, topic = AppendTable(spark, str(tmp_path / "bodies"), BODY_SCHEMA), FolderTopic(spark, str(tmp_path / "topic"))
+    landed = AppendTable(spark, str(tmp_path / "bodies"), BODY_SCHEMA)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
     for part, payloads in enumerate([["1", "x"], ["y"], ["2", "3"]]):
         rows = [body(10 * part + place, payload) for place, payload in enumerate(payloads)]
         landed.append(frame_of(spark, "webhook_bodies", rows), f"part-{part}")
@@ -84,4 +99,5 @@ def test_kafka_is_read_from_the_start_and_as_messages(spark):
         "maxOffsetsPerTrigger": "500",
     }
     kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT"
-    assert from_kafka_records(spark.createDataFrame([], kafka)).schema == spark.createDataFrame([], MESSAGE_SCHEMA).schema
+    messages = from_kafka_records(spark.createDataFrame([], kafka))
+    assert messages.schema == spark.createDataFrame([], MESSAGE_SCHEMA).schema

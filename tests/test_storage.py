@@ -52,7 +52,7 @@ def test_the_staging_view_follows_its_source(spark, tmp_path):
     view = [catalog.publish_transfers_view(spark, "vault.events", "vault_staging") for _ in range(2)][-1]
     assert spark.table(view).count() == 0
 
-    events.append(frame_of(spark, "raw_events", [transfer(1, 1, 2, 2**256 - 1)]), "loaded")
+    events.append(frame_of(spark, "raw_events", [transfer(1, 1, 2, 2**256 - 1)]))
     assert_rows(spark.table(view), [(address(1), address(2), str(2**256 - 1))])
 
     spark.sql("INSERT INTO vault.events (id, contract_address, block_number, transaction_hash) VALUES (7, 'a', 1, 'h')")

@@ -121,7 +121,8 @@ def test_feeds_are_judged_again_when_a_response_comes_late(spark, tmp_path):
         job.catch_up(stream)
         return job.table.read().select("transaction_hash", "status")
 
-    early = [frame(1, 5, {"result": "a"}), frame(1, 6, notification("a", log(1))), frame(1, 7, notification("b", log(2)))]
+    payloads = [{"result": "a"}, notification("a", log(1)), notification("b", log(2))]
+    early = [frame(1, number, payload) for number, payload in enumerate(payloads, 5)]
     bodies.append(frame_of(spark, "webhook_bodies", [body(7, log(2))]), "posted")
     assert_rows(statuses_after(*early), [(word(1), "subscription_only"), (word(2), "webhook_only")])
     assert_rows(statuses_after(frame(1, 0, {"result": "b"})), [(word(2), "subscription_first")])
