@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from chainlog.operators.decoding import CHAIN_POSITION, legs, payments, transfers, wallet_legs
+from chainlog.operators.decoding import CHAIN_POSITION, between_wallets, legs, payments, transfers, wallet_legs
 from chainlog.operators.groups import derive, lookup, summarize, summarize_sets
-from chainlog.operators.ordered import first_after, scan
+from chainlog.operators.ordered import first_after, scan, sum_through
 from chainlog.operators.similarity import most_similar_sets
 from chainlog.protocol import BLOCKS_PER_DAY, ZERO_ADDRESS
 from chainlog.schemas import CHAIN_ORDER
@@ -61,7 +61,7 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
 
 def similar_payers(events: DataFrame, min_payees: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """For each wallet, another that pays nearly the same addresses, which hints at a common owner."""
-    moves = transfers(events).where(f"sender != recipient AND '{ZERO_ADDRESS}' NOT IN (sender, recipient)")
+    moves = between_wallets(transfers(events))
     payees = moves.selectExpr("sender AS set_id", "recipient AS member").distinct()
     similar = most_similar_sets(payees, min_payees, min_similarity)
     return similar.selectExpr("set_id AS address", "partner AS similar_address", "similarity")
@@ -100,23 +100,32 @@ def poisoned_payees(events: DataFrame) -> DataFrame:
     """Addresses that first dealt with a wallet after it had paid another with the same first and last four digits.
 
     Wallet apps show only those digits, so the victim may later copy the imitation from its history.
+    Payees that look the same are numbered in the order in which they were first paid. A new contact
+    then imitates exactly the numbers so far, and no pair is formed that is not part of the result.
     """
-    moves = transfers(events).where(f"sender != recipient AND '{ZERO_ADDRESS}' NOT IN (sender, recipient)")
-    sides = derive(legs(moves), victim="address", pays="has_value AND NOT incoming")
+    look = ["victim", "shown"]
+    moments = """inline(filter(array(
+        struct(first_contact AS moment, false AS is_payment), struct(first_payment AS moment, true AS is_payment)
+    ), entry -> entry.moment IS NOT NULL))"""
+    timeline = _confusable_contacts(events).selectExpr(*look, "counterparty", "payments", moments)
+    counted = scan(timeline, look, ["moment", "is_payment"], payees=sum_through("if(is_payment, 1, 0)"))
+    genuine = counted.where("is_payment").selectExpr(*look, "payees AS payee_no", "counterparty AS genuine")
+    contacts = derive(counted.where("NOT is_payment AND payees > 0"), payee_no="explode(sequence(1L, payees))")
+    return lookup(contacts, genuine, [*look, "payee_no"]).selectExpr(
+        "victim", "genuine", "counterparty AS lookalike", "moment.id AS contact_id", "payments AS mistaken_payments"
+    )
+
+
+def _confusable_contacts(events: DataFrame) -> DataFrame:
+    """The counterparties of each ``victim`` that are ``shown`` the same as another of them."""
+    moves = between_wallets(transfers(events))
     contacts = summarize(
-        sides,
+        derive(legs(moves), victim="address", pays="has_value AND NOT incoming"),
         ["victim", "counterparty"],
         first_contact=f"min({CHAIN_POSITION})",
         first_payment=f"min({CHAIN_POSITION}) FILTER (WHERE pays)",
         payments="count_if(pays)",
     )
-    shown = checkpoint(derive(contacts, shown="substr(counterparty, 3, 4) || substr(counterparty, -4)"))
-    genuine = shown.where("payments > 0").selectExpr("victim", "shown", "counterparty AS genuine", "first_payment")
-    imitations = lookup(shown.drop("first_payment"), genuine, ["victim", "shown"])
-    return imitations.where("first_payment < first_contact").selectExpr(
-        "victim",
-        "genuine",
-        "counterparty AS lookalike",
-        "first_contact.id AS contact_id",
-        "payments AS mistaken_payments",
-    )
+    contacts = checkpoint(derive(contacts, shown="substr(counterparty, 3, 4) || substr(counterparty, -4)"))
+    shared = summarize(contacts, ["victim", "shown"], contacts="count(*)").where("contacts > 1")
+    return lookup(contacts, shared, ["victim", "shown"], "left_semi")

@@ -1,5 +1,5 @@
 """The graph that payments draw between wallets.
 
-Iterations keep their state in written tables, which survive the loss of executors. Every join on a
-wallet is a ``lookup``, so that Spark can split the edges of a hub over many tasks.
+Iterations keep their state in written tables, which survive the loss of executors. Joins on a wallet
+are sharded, or are a ``lookup`` that Spark can split, so that the edges of a hub go to many tasks.
 """

@@ -37,10 +37,15 @@ def wallet_communities(events: DataFrame, hub_partners: int | None = None) -> Da
     dealings = materialize(flag_members(dealings, hubs, is_hub="node", with_hub="neighbour"))
 
     # The logarithm keeps two bots that trade all day from outweighing everything around them.
-    graph = dealings.where("NOT is_hub AND NOT with_hub").selectExpr("node", "neighbour", "1 + ln(payments) AS weight")
+    # Digests are a fifth the size of addresses; should two collide, those wallets merely share a community.
+    graph = dealings.where("NOT is_hub AND NOT with_hub").selectExpr(
+        "xxhash64(node) AS node", "xxhash64(neighbour) AS neighbour", "1 + ln(payments) AS weight"
+    )
+    found = louvain(materialize(graph)).withColumnRenamed("node", "digest")
     wallets = summarize(dealings, ["node", "is_hub"], closest="min_by(neighbour, struct(-payments, neighbour))")
-    placed = wallets.join(louvain(graph), "node", "left")
-    labels = materialize(placed.selectExpr("node", "is_hub", "coalesce(label, if(is_hub, node, closest)) AS label"))
+    placed = derive(wallets, digest="xxhash64(node)").join(found, "digest", "left")
+    label = "coalesce(label, if(is_hub, digest, xxhash64(closest))) AS label"
+    labels = materialize(placed.selectExpr("node", "is_hub", label))
 
     names = summarize(labels, ["label"], community="min(node)", community_size="count(*)")
     cohesion = summarize(

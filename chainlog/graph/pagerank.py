@@ -3,28 +3,39 @@
 from pyspark.sql import DataFrame
 
 from chainlog.operators.decoding import payments, transfers
-from chainlog.operators.groups import lookup, summarize
-from chainlog.workspace import materialize, materialize_measured
+from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.workspace import cached, materialize, materialize_measured
 
+SHARD_EDGES = 100_000
 
-def pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+_SHARD = ["address", "shard"]
+
+
+def pagerank(
+    events: DataFrame, iterations: int = 20, damping: float = 0.85, shard_edges: int = SHARD_EDGES
+) -> DataFrame:
     """Each wallet's ``score``, which it passes on in proportion to its numbers of payments; scores sum to 1.
 
-    Wallets that pay nobody spread their score over all. That amount is whatever an iteration did not
-    deliver along edges, and is measured while the iteration is written.
+    The edges are partitioned once, a hub's in shards of about ``shard_edges``, and only scores travel
+    to them. Wallets that pay nobody spread their score over all. That amount is whatever an iteration
+    did not deliver along edges, and is measured while the iteration is written.
     """
     counts = materialize(summarize(payments(transfers(events)), ["sender", "recipient"], payments="count(*)"))
-    weighted = lookup(counts, summarize(counts, ["sender"], total="sum(payments)"), ["sender"])
-    edges = materialize(weighted.selectExpr("sender AS address", "recipient", "payments / total AS share"))
-    ends = counts.selectExpr("explode(array(sender, recipient)) AS address", "0D AS received").distinct()
-    wallets, size = materialize_measured(ends, wallets="count(*)")
-    wallet_count = max(size["wallets"], 1)
-
-    scores = wallets.selectExpr("address", f"{1 / wallet_count}D AS score")
-    for _ in range(iterations):
-        passed = lookup(edges, scores, ["address"]).selectExpr("recipient AS address", "score * share AS received")
-        totals = summarize(passed.union(wallets), ["address"], received="sum(received)")
-        totals, mass = materialize_measured(totals, delivered="coalesce(sum(received), 0)")
-        base = (1 - damping * mass["delivered"]) / wallet_count
-        scores = totals.selectExpr("address", f"{base}D + {damping}D * received AS score")
-    return scores
+    ends = counts.selectExpr("stack(2, sender, payments, recipient, NULL) AS (address, sent)")
+    wallets = summarize(ends, ["address"], sent="sum(sent)", shards=f"count(sent) DIV {shard_edges} + 1")
+    wallets, size = materialize_measured(wallets, wallets="greatest(count(*), 1)")
+    edges = lookup(counts.withColumnRenamed("sender", "address"), wallets, ["address"]).selectExpr(
+        "address", "pmod(xxhash64(recipient), shards) AS shard", "recipient", "payments / sent AS share"
+    )
+
+    everyone = wallets.selectExpr("address", "0D AS received", "shards")
+    scores = derive(everyone, score=f"{1 / size['wallets']}D")
+    with cached(edges.repartition(*_SHARD).sortWithinPartitions(*_SHARD)) as placed:
+        for _ in range(iterations):
+            sent = placed.join(derive(scores, shard="explode(sequence(0L, shards - 1))"), _SHARD)
+            passed = sent.selectExpr("recipient", "score * share", "NULL")
+            totals = summarize(everyone.union(passed), ["address"], received="sum(received)", shards="max(shards)")
+            totals, mass = materialize_measured(totals, delivered="coalesce(sum(received), 0)")
+            base = (1 - damping * mass["delivered"]) / size["wallets"]
+            scores = derive(totals, score=f"{base}D + {damping}D * received")
+    return scores.select("address", "score")

@@ -9,7 +9,7 @@ from chainlog.operators.groups import derive, lookup, summarize
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, LOG_COLUMNS, LOG_KEY
 from chainlog.sources.event_store import ParquetEvents
-from chainlog.workspace import checkpoint
+from chainlog.workspace import checkpoint, materialize
 
 _CONTENT = tuple(name for name in LOG_COLUMNS if name not in LOG_KEY)
 
@@ -59,7 +59,7 @@ def merge_reorganizations(table: ParquetEvents, messages: DataFrame) -> DataFram
     """
     key = list(LOG_KEY)
     stored = table.read()
-    changes = checkpoint(surviving_versions(messages).join(stored.select(*key, "id", "ingested_at"), key, "left"))
+    changes = materialize(surviving_versions(messages).join(stored.select(*key, "id", "ingested_at"), key, "left"))
     kept = stored.join(changes.select(*key), key, "left_anti")
     updated = changes.where("is_live AND id IS NOT NULL").select(*EVENT_COLUMNS)
     inserted = as_new_events(changes.where("is_live AND id IS NULL"), table.highest_id())

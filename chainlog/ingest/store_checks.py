@@ -10,6 +10,7 @@ from chainlog.operators.ordered import max_before, scan
 from chainlog.operators.wire import valid_messages
 from chainlog.protocol import MAX_TOPICS
 from chainlog.schemas import LOG_KEY
+from chainlog.workspace import materialize
 
 # What must be true of every lower-cased row, by the name of the fault.
 _ROW_RULES = {
@@ -31,12 +32,13 @@ def audit(events: DataFrame) -> DataFrame:
     verdicts = ", ".join(f"if({rule}, NULL, '{fault}')" for fault, rule in _ROW_RULES.items())
     malformed = rows.selectExpr("id", f"explode(array({verdicts})) AS check_name").where("check_name IS NOT NULL")
 
+    # Offending keys are few. Once written their size is known, and Spark finds their rows without a second shuffle.
     copied = summarize(rows, LOG_KEY, first_id="min(id)", copies="count(*)").where("copies > 1")
-    duplicates = lookup(rows.select("id", *LOG_KEY), copied, LOG_KEY).where("id > first_id")
+    duplicates = lookup(rows.select("id", *LOG_KEY), materialize(copied), LOG_KEY).where("id > first_id")
 
     place = ["block_number", "log_index"]
     contested = summarize(rows, place, transactions="count(DISTINCT transaction_hash)").where("transactions > 1")
-    clashes = lookup(rows.select("id", *place), contested, place, "left_semi")
+    clashes = lookup(rows.select("id", *place), materialize(contested), place, "left_semi")
 
     return malformed.union(duplicates.selectExpr("id", "'case_duplicate'")).union(
         clashes.selectExpr("id", "'position_clash'")

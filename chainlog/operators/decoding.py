@@ -84,9 +84,14 @@ def with_transfer(logs: DataFrame) -> DataFrame:
     return derive(lowered, transfer=f"if({_has_shape([TRANSFER], topic_count=3, slots=1)}, {fields}, NULL)")
 
 
+def between_wallets(moves: DataFrame) -> DataFrame:
+    """The transfers from one wallet to another: no mints, burns or self-transfers."""
+    return moves.where(f"sender != recipient AND '{ZERO_ADDRESS}' NOT IN (sender, recipient)")
+
+
 def payments(moves: DataFrame) -> DataFrame:
-    """The transfers that carry value from one wallet to another: no mints, burns or self-transfers."""
-    return moves.where(f"has_value AND sender != recipient AND '{ZERO_ADDRESS}' NOT IN (sender, recipient)")
+    """The transfers between wallets whose amount is not zero."""
+    return between_wallets(moves).where("has_value")
 
 
 def legs(moves: DataFrame) -> DataFrame:

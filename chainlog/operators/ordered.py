@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlog.functions import exact
 from chainlog.operators.groups import derive, summarize
-from chainlog.workspace import checkpoint
+from chainlog.workspace import cached, checkpoint
 
 POSITION = "_position"
 
@@ -97,10 +97,12 @@ def first_from(value: str) -> Fold:
 def with_positions(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into ranges and give each row a ``POSITION`` that rises with the order.
 
-    Range bounds come from a sample, so the result is checkpointed: all readers must see the same ones.
+    Range bounds come from a sample. The input is cached so that sampling does not compute it a second
+    time, and the result is checkpointed because all its readers must see the same bounds.
     """
-    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
+    with cached(frame):
+        ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+        return checkpoint(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
 
 
 def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold | ExactSum) -> DataFrame:

@@ -24,7 +24,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, tile_sets: int = T
     )
     profiles = materialize(derive(profiles, aside="coalesce(aside, array())").where(f"size >= {min_shared}"))
 
-    proposers = lookup(spread, profiles, ["set_id"]).where("NOT array_contains(aside, member)")
+    proposers = lookup(spread.where("sets > 1"), profiles, ["set_id"]).where("NOT array_contains(aside, member)")
     pairs = _count_proposals(proposers, tile_sets)
     for side in "ab":
         profile = profiles.selectExpr(f"set_id AS set_{side}", f"size AS size_{side}", f"aside AS aside_{side}")
@@ -44,13 +44,11 @@ def _count_proposals(proposers: DataFrame, tile_sets: int) -> DataFrame:
     """How many members propose each pair.
 
     A member's sets are packed into tiles of about ``tile_sets``, and each pair of tiles is a row of its
-    own. No task therefore gets more than a bounded piece of one member's work, and pairs are counted
-    where they arise, before any shuffle.
+    own, so that no row stands for more than a bounded piece of one member's work. Equal rows, as the
+    wallets of an airdrop have, are expanded once, and pairs are counted where they arise.
     """
-    tiled = derive(proposers, tiles=f"sets DIV {tile_sets} + 1")
-    tiles = summarize(
-        derive(tiled, tile="pmod(xxhash64(set_id), tiles)"), ["member", "tiles", "tile"], ids="collect_list(set_id)"
-    )
+    tiled = derive(derive(proposers, tiles=f"sets DIV {tile_sets} + 1"), tile="pmod(xxhash64(set_id), tiles)")
+    tiles = summarize(tiled, ["member", "tiles", "tile"], ids="sort_array(collect_list(set_id))")
     meetings = derive(tiles, other="explode(sequence(0, tiles - 1))")
     blocks = summarize(
         derive(meetings, low="least(tile, other)", high="greatest(tile, other)"),
@@ -59,9 +57,10 @@ def _count_proposals(proposers: DataFrame, tile_sets: int) -> DataFrame:
         seconds="any_value(ids) FILTER (WHERE tile = high)",
     )
     proposals = (
-        blocks.selectExpr("low = high AS same_tile", "seconds", "explode(firsts) AS first")
-        .selectExpr("same_tile", "first", "explode(seconds) AS second")
+        summarize(derive(blocks, same_tile="low = high"), ["same_tile", "firsts", "seconds"], members="count(*)")
+        .selectExpr("same_tile", "members", "seconds", "explode(firsts) AS first")
+        .selectExpr("same_tile", "members", "first", "explode(seconds) AS second")
         .where("NOT same_tile OR first < second")
-        .selectExpr("least(first, second) AS set_a", "greatest(first, second) AS set_b")
+        .selectExpr("least(first, second) AS set_a", "greatest(first, second) AS set_b", "members")
     )
-    return summarize(proposals, ["set_a", "set_b"], proposed="count(*)")
+    return summarize(proposals, ["set_a", "set_b"], proposed="sum(members)")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chainlog.operators.groups import named_columns
@@ -37,7 +38,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep a frame on the executors for the length of a block, unless it is there already. Lost parts are redone."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     try:
         yield frame.persist()
     finally:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from chainlog.graph import communities, cycles, forests, taint
+from chainlog.graph import communities, cycles, forests, pagerank, taint
 from chainlog.operators.directory import reported_as
 from chainlog.sources.tables import read_table
 from tests.brute_force import basics, louvain
@@ -38,6 +38,10 @@ def test_tokens_too_large_for_a_task_are_split_by_joins(spark, tmp_path, max_tas
     assert_rows(cycles.circular_groups(events_of(spark, data), max_task_arrows), brute_force.circular_flow_groups(data))
 
 
+def test_pagerank_with_hubs_cut_into_shards(spark, awkward):
+    assert_rows(pagerank.pagerank(events_of(spark, awkward), shard_edges=3), brute_force.wallet_pagerank(awkward))
+
+
 def test_taint_is_carried_from_slice_to_slice(spark, awkward):
     phishers = reported_as(read_table(spark, awkward.folder, "wallet_labels"), "phishing")
     sliced = taint.tainted_holdings(events_of(spark, awkward), phishers, slice_transfers=12)
