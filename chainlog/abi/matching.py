@@ -27,8 +27,8 @@ def join_declarations(events: DataFrame, declarations: DataFrame, keep_undecodab
     shaped = derive(events, signature=f"lower({topics.at('topics', 1)})", topic_count=topics.count("topics"))
     joined = lookup(shaped, declarations, _SHAPE, "left" if keep_undecodable else "inner").drop(*_SHAPE)
     all_words = words.matches("lower(topics)", f"{words.WORD}(?:,{words.WORD})*+")
-    judged = derive(joined, abi_id=f"if({all_words} AND {words.is_whole_slots('lower(raw_data)')}, abi_id, NULL)")
-    return judged if keep_undecodable else judged.where("abi_id IS NOT NULL")
+    checked = derive(joined, abi_id=f"if({all_words} AND {words.is_whole_slots('lower(raw_data)')}, abi_id, NULL)")
+    return checked if keep_undecodable else checked.where("abi_id IS NOT NULL")
 
 
 def census(events: DataFrame, abis: DataFrame) -> DataFrame:

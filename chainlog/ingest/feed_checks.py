@@ -81,9 +81,9 @@ def batch_verdicts(messages: DataFrame, batch_seconds: int = 10) -> DataFrame:
         invalid_count="sum(total - valid)",
         duplicate_count="sum(valid) - count(debut)",
     )
-    judged = checkpoint(derive(counts, clean="invalid_count = 0 AND duplicate_count = 0"))
-    first_fault = judged.where("NOT clean").agg(F.min("batch_start")).scalar()
-    return judged.withColumn("loaded", F.coalesce(F.col("batch_start") < first_fault, F.lit(True)))
+    checked = checkpoint(derive(counts, clean="invalid_count = 0 AND duplicate_count = 0"))
+    first_fault = checked.where("NOT clean").agg(F.min("batch_start")).scalar()
+    return checked.withColumn("loaded", F.coalesce(F.col("batch_start") < first_fault, F.lit(True)))
 
 
 def field_drift(messages: DataFrame) -> DataFrame:

@@ -45,10 +45,10 @@ class SubscriptionProducer(StreamJob):
         candidates = wanted.select(*held.columns).unionByName(on_connections(held, responses, batch))
         answers = self.connections.table.read_near(batch.rows, batch.size)
         paired = lookup(first_per_key(candidates, feeds.FRAME_KEY, ["received_at"]), answers, ["connection_id"])
-        judged = checkpoint(paired.selectExpr(*held.columns, f"({feeds.IS_NOTIFICATION}) IS TRUE AS subscribed"))
+        checked = checkpoint(paired.selectExpr(*held.columns, f"({feeds.IS_NOTIFICATION}) IS TRUE AS subscribed"))
 
-        self._held.append(judged.where("NOT subscribed").drop("subscribed"), batch.label)
-        delivered = judged.where("subscribed").orderBy("received_at", *feeds.FRAME_KEY)
+        self._held.append(checked.where("NOT subscribed").drop("subscribed"), batch.label)
+        delivered = checked.where("subscribed").orderBy("received_at", *feeds.FRAME_KEY)
         messages = delivered.selectExpr(*feeds.FRAME_KEY, "received_at AS msg_time", "log AS msg_value")
         self.topic.publish(messages, batch.label)
 

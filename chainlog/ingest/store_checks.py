@@ -48,8 +48,8 @@ def audit(events: DataFrame) -> DataFrame:
 def undecodable_amounts(events: DataFrame) -> DataFrame:
     """The events on which a strict amount decode would fail, with the ``reason``."""
     reason = f"{words.amount_fault('raw_data')} AS reason"
-    judged = events.selectExpr("id", "contract_address", reason, "length(raw_data) AS data_length")
-    return judged.where("reason IS NOT NULL")
+    checked = events.selectExpr("id", "contract_address", reason, "length(raw_data) AS data_length")
+    return checked.where("reason IS NOT NULL")
 
 
 def late_events(events: DataFrame) -> DataFrame:

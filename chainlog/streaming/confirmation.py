@@ -53,8 +53,8 @@ class ConfirmedLogs(StreamJob):
 
         arrived = batch.rows.where("height IS NULL AND is_new AND NOT message.removed").select(*_KEY, "message.*")
         waiting = arrived.select(*_COLUMNS).unionByName(self._pending.read_latest(without=batch.label))
-        judged = waiting.join(_heads_at_retraction(batch.rows, old_head), _KEY, "left")
-        standing = checkpoint(judged.where(f"head IS NULL OR head - {self.depth} >= block_number").select(*_COLUMNS))
+        checked = waiting.join(_heads_at_retraction(batch.rows, old_head), _KEY, "left")
+        standing = checkpoint(checked.where(f"head IS NULL OR head - {self.depth} >= block_number").select(*_COLUMNS))
 
         self.table.append(standing.where(f"block_number <= {head - self.depth}"), batch.label)
         self._pending.append(standing.where(f"block_number > {head - self.depth}"), batch.label)

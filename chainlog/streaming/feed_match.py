@@ -22,7 +22,7 @@ class FeedMatch(StreamJob):
 
     A stream-stream join would have to give up on a partner after some time; here copies match however
     far apart they come. Frames can also overtake their connection's response, so every sighting of a
-    log is kept, and those of a connection are judged again when its response changes.
+    log is kept, and those of a connection are checked again when its response changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -110,7 +110,7 @@ def test_old_keys_are_forgotten(spark, tmp_path, deliver):
     assert_rows(deliver(job, message(3601, log(1))).select("msg_offset"), [(0,), (3600,), (3601,)])
 
 
-def test_feeds_are_judged_again_when_a_response_comes_late(spark, tmp_path):
+def test_feeds_are_checked_again_when_a_response_comes_late(spark, tmp_path):
     frames = AppendTable(spark, str(tmp_path / "frames"), FRAME_SCHEMA)
     bodies = AppendTable(spark, str(tmp_path / "bodies"), BODY_SCHEMA)
     job, stream = FeedMatch(spark, str(tmp_path)), both_feeds(frames.read_stream(), bodies.read_stream())
