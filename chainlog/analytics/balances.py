@@ -87,6 +87,7 @@ class BalanceTable:
 
     It advances by id, so rows stored late for old blocks are not missed. The highest merged id is the
     label of the run's write and is committed along with it, so no crash can count an event twice.
+    It does not notice changes to merged rows; build a new one after merging reorganizations.
     """
 
     def __init__(self, spark: SparkSession, path: str):

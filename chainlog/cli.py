@@ -54,8 +54,11 @@ def merge_reorgs(site: Deployment, args: Namespace) -> None:
 
 
 def import_events(site: Deployment, args: Namespace) -> None:
-    """Make the raw_events of a data folder, with their ids, the content of the Parquet events table."""
-    site.parquet_events().replace(read_table(site.spark, args.data_dir, "raw_events"))
+    """Fill the empty Parquet events table with the raw_events of a data folder, keeping their ids."""
+    events = site.parquet_events()
+    if not events.read().isEmpty():
+        raise SystemExit("the events table is not empty; nothing was imported")
+    events.replace(read_table(site.spark, args.data_dir, "raw_events"))
 
 
 def compact(site: Deployment, args: Namespace) -> None:
@@ -92,7 +95,7 @@ def dataflow(site: Deployment, args: Namespace) -> None:
     bodies = stream_table(site.spark, args.data_dir, "webhook_bodies")
     loader, log_filter = site.loader(args.strict, args.lookback_blocks), LogFilter(args.address, args.topics)
     run_dataflow(frames, bodies, log_filter, site.topic(args.topic), loader, site.state_folder())
-    _deliver(decode_as_transfers(loader.events.read()), args)
+    _deliver(decode_as_transfers(loader.events.read()).drop("event_signature", "topics", "raw_data"), args)
 
 
 def monitor(site: Deployment, args: Namespace) -> None:

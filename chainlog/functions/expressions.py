@@ -13,6 +13,11 @@ def struct(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a constant. It is spelled in hex, so that nothing in it can be taken for SQL."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
 def byte_range(text: str, start: int, length: int) -> str:
     """Part of an ASCII text. Unlike ``substr`` on a string, this does not walk over the characters before it."""
     return f"CAST(substr(CAST({text} AS BINARY), {start}, {length}) AS STRING)"

@@ -38,8 +38,8 @@ def derive_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
 def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of every key, numbered from 1 in the column ``rank``.
 
-    Spark plans this shape as a group limit on both sides of the shuffle: each map task sends at
-    most ``limit`` rows per key, however hot the key is.
+    Up to a limit of 1000, Spark plans this shape as a group limit on both sides of the shuffle: each
+    map task sends at most ``limit`` rows per key, however hot the key is.
     """
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     return frame.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {limit}")

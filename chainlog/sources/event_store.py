@@ -1,12 +1,25 @@
 """The events table as Parquet files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from chainlog.operators.constraints import as_new_events
+from chainlog.operators.groups import named_columns
 from chainlog.schemas import CHAIN_ORDER, EVENT_COLUMNS, EVENT_SCHEMA
 from chainlog.sources import catalog
-from chainlog.sources.folders import AppendTable, CommitFolder, unique_label
+from chainlog.sources.folders import AppendTable, Commit, CommitFolder, unique_label
+
+
+class _Reach(NamedTuple):
+    """What the label of a load records: its highest block, and the highest id given out so far."""
+
+    block: int
+    id: int
+
+    @classmethod
+    def of(cls, load: Commit) -> "_Reach":
+        return cls(*map(int, load.label.split("_")))
 
 
 class ParquetEvents:
@@ -21,49 +34,54 @@ class ParquetEvents:
         self.table_name = table_name
         self._generations = CommitFolder(spark, path)
         if self._generations.latest() is None:
-            with self._generations.committing("created") as folder:
-                AppendTable(spark, folder, EVENT_SCHEMA)
+            self._generations.commit(self._generations.pending_path(), "created")
         self._register()
 
     def read(self, from_block: int | None = None) -> DataFrame:
         """The stored events, with any inserted through the catalog. Loads below ``from_block`` are not even listed."""
         current = self._current()
-        loads = [commit.path for commit in current.commits() if from_block is None or int(commit.label) >= from_block]
+        loads = [load.path for load in current.commits() if from_block is None or _Reach.of(load).block >= from_block]
         events = current.read_paths(loads + current.loose_files())
         return events if from_block is None else events.where(f"block_number >= {from_block}")
 
     def highest_id(self) -> int:
-        """The highest stored id, 0 for an empty table. Ids rise from load to load, so only the newest is read."""
-        current = self._current()
-        newest = current.read_paths([commit.path for commit in current.commits()[-1:]] + current.loose_files())
-        return newest.selectExpr("coalesce(max(id), 0)").first()[0]
+        """The highest id that the table has ever held, 0 if none. The ids of deleted rows are not given out again."""
+        return max(self._high_ids(), default=0)
 
     def append(self, logs: DataFrame) -> None:
         """Store some logs whose keys are new, numbered on from the highest id."""
-        _commit(self._current(), as_new_events(logs, self.highest_id()))
+        self._add_load(self._current(), as_new_events(logs, self.highest_id()))
         if self.table_name:
             self.spark.catalog.refreshTable(self.table_name)
 
     def replace(self, events: DataFrame) -> None:
         """Make complete rows, ids included, the table's whole content: imported history or a corrected copy."""
         with self._generations.committing(unique_label()) as folder:
-            _commit(AppendTable(self.spark, folder, EVENT_SCHEMA), events.select(*EVENT_COLUMNS))
+            self._add_load(CommitFolder(self.spark, folder), events.select(*EVENT_COLUMNS))
         self._register()
 
     def compact(self) -> None:
         """Rewrite the many small loads that a stream leaves as one, in chain order."""
         self.replace(self.read().orderBy(*CHAIN_ORDER))
 
+    def _add_load(self, generation: CommitFolder, events: DataFrame) -> None:
+        written, folder = Observation(), generation.pending_path()
+        highest_id = f"array_max(array({', '.join(['max(id)', *map(str, self._high_ids())])}))"
+        reach = {"block": "coalesce(max(block_number), 0)", "id": f"coalesce({highest_id}, 0)"}
+        events.observe(written, *named_columns(reach)).write.parquet(folder)
+        generation.commit(folder, "{block}_{id}".format(**written.get))
+
+    def _high_ids(self) -> list[int]:
+        """The highest id of the loads and that of the direct inserts, as far as there are any."""
+        current = self._current()
+        ids = [_Reach.of(load).id for load in current.commits()[-1:]]
+        if inserted := current.loose_files():
+            ids.append(current.read_paths(inserted).selectExpr("coalesce(max(id), 0)").first()[0])
+        return ids
+
     def _current(self) -> AppendTable:
         return AppendTable(self.spark, self._generations.current_path(), EVENT_SCHEMA)
 
     def _register(self) -> None:
         if self.table_name:
-            catalog.register_events(self.spark, self.table_name, self._current().path)
-
-
-def _commit(table: AppendTable, events: DataFrame) -> None:
-    """Add a load, labelled with its highest block."""
-    written, folder = Observation(), table.pending_path()
-    events.observe(written, F.expr("coalesce(max(block_number), 0) AS highest_block")).write.parquet(folder)
-    table.commit(folder, str(written.get["highest_block"]))
+            catalog.register_events(self.spark, self.table_name, self._generations.current_path())

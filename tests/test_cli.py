@@ -59,6 +59,8 @@ def test_importing_redriving_and_compacting(site, landed):
     events = site.events().read()
     assert_rows(events.select("id", "transaction_hash"), enumerate(map(word, [1, 3, 4, 5]), 1))
     assert len(events.inputFiles()) == 1
+    with pytest.raises(SystemExit, match="not empty"):
+        main(["import-events", landed])
 
 
 def test_the_dataflow_and_the_live_tables(spark, site, landed, tmp_path, capsys):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from chainlog.ingest.loader import ConstraintViolation, Loader, LoadReport, Quarantine
+from chainlog.ingest.loader import ConstraintViolation, Loader, LoadReport, Quarantine, keys_near
 from chainlog.operators import wire
 from chainlog.schemas import MESSAGE_SCHEMA
 from chainlog.sources.database import Database, DatabaseEvents
@@ -15,7 +15,7 @@ from chainlog.sources.folders import AppendTable
 from chainlog.streaming.consumer import Consumer
 from chainlog.streaming.replay import rehearse_crash
 from tests.support.builders import log, message, word
-from tests.support.compare import assert_rows, records, tuples
+from tests.support.compare import assert_rows, final_plan, records, tuples
 from tests.support.datasets import frame_of
 
 
@@ -138,6 +138,15 @@ def test_only_a_lookback_lets_a_far_moved_log_in_again(parquet, quarantine, mess
     assert loader.load(messages(log(1, block=1000)), "moved").stored == stored
 
 
+def test_a_small_batch_looks_its_hashes_up_in_the_source(parquet, quarantine, messages):
+    # The first hash is made up to look like SQL.
+    batch = messages(log(1, transactionHash="') OR ${x} \\ é"), log(2))
+    Loader(parquet, quarantine).load(batch.union(messages(log(3), first_offset=9)), "all")
+    near = keys_near(parquet.read(), wire.parse_messages(batch), 2)
+    assert near.count() == 2
+    assert "PushedFilters: [In(transaction_hash" in final_plan(near)
+
+
 def test_an_insert_that_fails_halfway_is_completed(database, quarantine, messages, monkeypatch):
     insert = database._insert
 

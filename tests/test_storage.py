@@ -78,6 +78,15 @@ def test_merging_reorganizations_keeps_ids_and_can_be_repeated(spark, tmp_path):
     assert_rows(events.read(), once)
 
 
+def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, tmp_path):
+    events = ParquetEvents(spark, str(tmp_path))
+    events.replace(frame_of(spark, "raw_events", payments([(1, 2)] * 2)))
+    merge_reorganizations(events, frame_of(spark, "topic_messages", [message(0, log(2, removed=True))]))
+    events.append(frame_of(spark, "raw_events", [transfer(50, 1, 2)]))
+    assert_rows(events.read().select("id"), [(1,), (3,)])
+    assert all("-50_3/" in file for file in events.read(from_block=2).inputFiles())
+
+
 def test_the_archive_is_replaced_by_a_rerun_and_pruned_by_block(spark, tmp_path):
     events = frame_of(spark, "raw_events", [transfer(block, 1, 2) for block in (1, 7200, 7300, 15_000)])
     archive = EventArchive(spark, str(tmp_path))
