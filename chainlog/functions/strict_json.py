@@ -69,6 +69,11 @@ def unmark(value: str) -> str:
     return f"if(startswith({value}, '{MARK}'), substr({value}, 2), {nested})"
 
 
+def unmark_if(value: str, json_type: str) -> str:
+    """``unmark`` for a value of the given JSON type, and null for any other."""
+    return f"if({marked_type(value)} = '{json_type}', {unmark(value)}, NULL)"
+
+
 def marked_json(value: str) -> str:
     """A value from a marked document as compact JSON text, strings in their quotes."""
     quoted = f"to_json(CAST({unmark(value)} AS VARIANT))"

@@ -94,7 +94,8 @@ def field_drift(messages: DataFrame) -> DataFrame:
     objects = derive_once(marked, "members", f"reverse({strict_json.parse_members('marked')})")
     named = derive(objects.where("members IS NOT NULL"), names="transform(members, member -> member.key)")
     # A repeated name counts by its last value. The null member stands for the object itself.
-    final_members = "filter(members, (member, i) -> array_position(names, member.key) = i + 1)"
+    final_members = """if(array_distinct(names) = names, members,
+        filter(members, (member, i) -> array_position(names, member.key) = i + 1))"""
     fields = named.selectExpr("msg_date", f"inline(array_append({final_members}, NULL))").selectExpr(
         "msg_date", "substr(key, 2) AS field_name", f"{strict_json.marked_type('value')} AS json_type"
     )

@@ -23,11 +23,13 @@ class WalletSegments:
     def fit(self, activity: DataFrame, segments: int = 8) -> None:
         """Find and store the centres. Most wallets share their few small counts, so equal points are weighted once."""
         points, size = materialize_measured(summarize(activity, _MEASURES, wallets="count(*)"), points="count(*)")
-        centres = []
-        if size["points"]:
+        if size["points"] <= segments:
+            centres = sorted(point for (point,) in points.selectExpr(_POINT).collect())
+        else:
             search = KMeans(k=segments, weightCol="wallets", maxIter=100, tol=1e-3, seed=1)
-            centres = search.fit(points.withColumn("features", array_to_vector(F.expr(_POINT)))).clusterCenters()
-        listed = F.lit([centre.tolist() for centre in centres]).cast("ARRAY<ARRAY<DOUBLE>>")
+            model = search.fit(points.withColumn("features", array_to_vector(F.expr(_POINT))))
+            centres = [centre.tolist() for centre in model.clusterCenters()]
+        listed = F.lit(centres).cast("ARRAY<ARRAY<DOUBLE>>")
         self.centres.append(self.spark.tvf.posexplode(listed).toDF("segment", "centre"), unique_label())
 
     def assign(self, activity: DataFrame) -> DataFrame:

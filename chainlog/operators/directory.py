@@ -17,7 +17,7 @@ def reported_as(labels: DataFrame, *names: str) -> DataFrame:
     return labels.where(F.col("wallet_label").isin(*names)).selectExpr("lower(wallet_address) AS address").distinct()
 
 
-def flag_members(rows: DataFrame, addresses: DataFrame, **flags: str) -> DataFrame:
+def flag_members(rows: DataFrame, addresses: DataFrame, /, **flags: str) -> DataFrame:
     """Add boolean columns: ``flag=column`` says whether that column holds one of the distinct addresses."""
     for flag, column in flags.items():
         members = addresses.selectExpr(f"address AS {column}", f"true AS {flag}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chainlog.functions import strict_json
-from chainlog.functions.strict_json import MARK, mark_strings, marked_json, marked_type, unmark
+from chainlog.functions.strict_json import MARK, mark_strings, marked_json, marked_type, unmark, unmark_if
 from chainlog.operators.groups import derive, derive_once, first_per_key, lookup
 from chainlog.operators.wire import IS_VALID, parse_logs
 
@@ -45,10 +45,14 @@ def _last_member(members: str, name: str) -> str:
 
 
 def parse_notifications(frames: DataFrame) -> DataFrame:
-    """Replace ``frame`` by the subscription id that it claims and by its ``log`` as JSON text, null if absent."""
-    members = {"params": "STRUCT<subscription: STRING, result: STRING>"}
-    parsed = derive_once(frames, "_frame", strict_json.parse_object("frame", members))
-    return derive(parsed, claimed_id="_frame.params.subscription", log="_frame.params.result").drop("_frame", "frame")
+    """Replace ``frame`` by the string ``claimed_id`` of its subscription and by its ``log`` object as JSON text."""
+    members = {f"{MARK}params": f"STRUCT<{MARK}subscription: STRING, {MARK}result: STRING>"}
+    marked = derive(frames, frame=mark_strings("frame"))
+    return derive(
+        derive_once(marked, "params", f"{strict_json.parse_object('frame', members)}.{MARK}params"),
+        claimed_id=unmark_if(f"params.{MARK}subscription", "string"),
+        log=unmark_if(f"params.{MARK}result", "object"),
+    ).drop("params", "frame")
 
 
 def notification_logs(frames: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def unpack_bodies(bodies: DataFrame) -> DataFrame:
     envelope = strict_json.parse_object("_marked", {f"{MARK}event": f"STRUCT<{MARK}logs: ARRAY<STRING>>"})
     marked = derive(bodies, _marked=mark_strings("body"), _is_array=r"body RLIKE r'\A\s*+\['")
     elements = f"if(_is_array, {strict_json.parse_array('_marked')}, {envelope}.{MARK}event.{MARK}logs)"
-    objects = f"transform(_batch, element -> if({marked_type('element')} = 'object', {unmark('element')}, NULL))"
+    objects = f"transform(_batch, element -> {unmark_if('element', 'object')})"
     candidates = derive_once(marked, "_batch", elements).selectExpr(
         *(name for name in bodies.columns if name != "body"),
         "CASE WHEN _batch IS NULL THEN 'flat' WHEN _is_array THEN 'array' ELSE 'envelope' END AS shape",

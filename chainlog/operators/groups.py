@@ -14,18 +14,18 @@ def named_columns(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def summarize(frame: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per key, with a column for each SQL aggregate."""
     return frame.groupBy(*keys).agg(*named_columns(aggregates))
 
 
-def summarize_sets(frame: DataFrame, key_sets: Sequence[Sequence[str]], **aggregates: str) -> DataFrame:
+def summarize_sets(frame: DataFrame, key_sets: Sequence[Sequence[str]], /, **aggregates: str) -> DataFrame:
     """``summarize`` for several sets of keys in one pass; a row's other keys are null."""
     keys = dict.fromkeys(key for key_set in key_sets for key in key_set)
     return frame.groupingSets(key_sets, *keys).agg(*named_columns(aggregates))
 
 
-def derive(frame: DataFrame, **expressions: str) -> DataFrame:
+def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace a column for each SQL expression."""
     return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 

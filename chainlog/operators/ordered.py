@@ -105,7 +105,7 @@ def with_positions(frame: DataFrame, order: Sequence[str]) -> DataFrame:
         return checkpoint(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
 
 
-def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold | ExactSum) -> DataFrame:
+def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold | ExactSum) -> DataFrame:
     """Add a column for each fold, taken in ``order`` within each group of the non-null ``keys``.
 
     Without keys the whole frame is one group. Rows that tie in the order stay in one range, so the

@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from chainlog.operators.groups import derive
 from chainlog.sources.folders import AppendTable
 from chainlog.streaming.jobs import StreamJob
 
@@ -19,19 +19,21 @@ def slice_count(*archives: DataFrame) -> int:
     return max(MIN_SLICES, math.ceil(sum(archive.count() for archive in archives) / SLICE_ROWS))
 
 
-def time_slices(archive: DataFrame, time_column: str, slices: int) -> list[DataFrame]:
-    """Cut an archive into consecutive periods of about equal size. Some may be empty."""
-    fractions = ", ".join(f"{step / slices}D" for step in range(1, slices + 1))
-    ends = archive.selectExpr(f"percentile_approx(unix_micros({time_column}), array({fractions}))").first()[0]
-    through = [f"{time_column} <= timestamp_micros({end})" for end in (ends or [0] * slices)[:-1]]
-    return [archive.where(f"NOT ({earlier}) AND {later}") for earlier, later in pairwise(["false", *through, "true"])]
+def arrivals(archive: DataFrame, time_column: str, folder: str, slices: int | None = None) -> Iterator[DataFrame]:
+    """Land an archive in a folder, one period of about equal size at a time, and yield the folder's stream after each.
 
+    All periods are written in a single pass and only become visible in turn. Some may be empty.
+    """
+    slices, micros = slices or slice_count(archive), f"unix_micros({time_column})"
+    fractions = ", ".join(f"{step / slices}D" for step in range(1, slices + 1))
+    ends = archive.selectExpr(f"percentile_approx({micros}, array({fractions}))").first()[0] or []
+    period = f"array_size(filter(array({', '.join(f'{end}L' for end in ends[:-1])}), cut -> cut < {micros}))"
 
-def arrivals(archive: DataFrame, time_column: str, folder: str, slices: int | None = None) -> Iterator[DataFrame]:
-    """Land an archive in a folder one period at a time, and yield the folder's stream after each."""
     landing = AppendTable(archive.sparkSession, folder, archive.schema.toDDL())
-    for number, period in enumerate(time_slices(archive, time_column, slices or slice_count(archive))):
-        landing.append(period, f"period-{number}")
+    pending = landing.pending_path()
+    derive(archive, period=period).write.partitionBy("period").parquet(pending)
+    for number in range(slices):
+        landing.commit(f"{pending}/period={number}", f"period-{number}")
         yield landing.read_stream()
 
 

@@ -69,7 +69,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialize_measured(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of some SQL aggregates taken during the same pass."""
     observation = Observation()
     return materialize(frame.observe(observation, *named_columns(aggregates))), observation.get

@@ -185,7 +185,9 @@ def _frames(random, events):
         for number, payload in enumerate(payloads, first):
             row = builders.frame(connection, number, payload, random.randrange(12) * 600, subscriber)
             rows += [row] * random.choice([1, 1, 1, 2])
-    return rows
+    watched = builders.log(0xFEED, address=WATCHLIST.addresses[0])
+    mistyped = [{"result": "7"}, builders.notification(7, watched), builders.notification("7", json.dumps(watched))]
+    return rows + [builders.frame(99, number, payload) for number, payload in enumerate(mistyped)]
 
 
 def _bodies(random, events):

@@ -175,6 +175,11 @@ def test_segments_are_compact(spark, data):
     assert own.sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_equal_wallets_make_one_segment(spark, tmp_path):
+    data = Dataset.write(tmp_path, raw_events=builders.payments([(1, 2), (2, 1)]))
+    assert_rows(learning.wallet_segments(spark, data.folder).select("segment"), [(0,), (0,)])
+
+
 def test_forecast_beats_repeating_the_last_known_day(spark, sample):
     counts = Counter((row.contract_address.lower(), row.block_number // 7200) for row in sample.raw_events)
     last_known = max(day for _, day in counts) - 7
