@@ -97,12 +97,11 @@ def first_from(value: str) -> Fold:
 def with_positions(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into ranges and give each row a ``POSITION`` that rises with the order.
 
-    Range bounds come from a sample. The input is cached so that sampling does not compute it a second
-    time, and the result is checkpointed because all its readers must see the same bounds.
+    Range bounds come from a sample, so the input is read twice, and the result is checkpointed: all
+    its readers must see the same bounds.
     """
-    with cached(frame):
-        ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-        return checkpoint(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
 
 
 def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold | ExactSum) -> DataFrame:
@@ -120,7 +119,8 @@ def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds
         else:
             simple[name] = fold
 
-    rows = derive(with_positions(frame, [*keys, *order]), _range=_RANGE)
+    with cached(frame):
+        rows = derive(with_positions(frame, [*keys, *order]), _range=_RANGE)
     near = [
         f"{fold.within(fold.value, [*keys, '_range'], POSITION, fold.inclusive)} AS _near_{name}"
         for name, fold in simple.items()

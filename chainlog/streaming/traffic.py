@@ -52,6 +52,8 @@ class RecentDuplicateFilter(StreamJob):
     """
 
     _SPREAD = 64
+    # A watermark starts at 1970 and would drop what is stamped earlier, so it follows the time since year 1.
+    _CLOCK = "timestamp_micros(unix_micros(msg_time) - unix_micros(TIMESTAMP '0001-01-01 00:00:00Z'))"
 
     def __init__(self, spark: SparkSession, folder: str, memory: str = "10 minutes"):
         super().__init__(f"{folder}/checkpoint")
@@ -62,9 +64,9 @@ class RecentDuplicateFilter(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         logs = valid_messages(stream).select("msg_partition", "msg_offset", "msg_time", *LOG_COLUMNS)
         # Streaming deduplication has no map-side step, so a salted pass first thins out a flood of one key.
-        salted = derive(logs, salt=f"pmod(xxhash64(msg_partition, msg_offset), {self._SPREAD})")
-        thinned = salted.withWatermark("msg_time", self.memory).dropDuplicatesWithinWatermark([*LOG_KEY, "salt"])
-        return thinned.dropDuplicatesWithinWatermark(list(LOG_KEY)).drop("salt")
+        salted = derive(logs, salt=f"pmod(xxhash64(msg_partition, msg_offset), {self._SPREAD})", clock=self._CLOCK)
+        thinned = salted.withWatermark("clock", self.memory).dropDuplicatesWithinWatermark([*LOG_KEY, "salt"])
+        return thinned.dropDuplicatesWithinWatermark(list(LOG_KEY)).drop("salt", "clock")
 
     def apply(self, batch: Batch) -> None:
         self.table.append(batch.rows, batch.label)

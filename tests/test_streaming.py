@@ -110,6 +110,13 @@ def test_old_keys_are_forgotten(spark, tmp_path, deliver):
     assert_rows(deliver(job, message(3601, log(1))).select("msg_offset"), [(0,), (3600,), (3601,)])
 
 
+def test_messages_stamped_before_the_epoch_are_not_taken_for_late(spark, tmp_path, deliver):
+    job, epoch = RecentDuplicateFilter(spark, str(tmp_path)), -at(0).timestamp()
+    deliver(job, message(0, log(1), epoch - 1))
+    table = deliver(job, message(1, log(1), epoch), message(2, log(2), epoch))
+    assert_rows(table.select("msg_offset"), [(0,), (2,)])
+
+
 def test_feeds_are_checked_again_when_a_response_comes_late(spark, tmp_path):
     frames = AppendTable(spark, str(tmp_path / "frames"), FRAME_SCHEMA)
     bodies = AppendTable(spark, str(tmp_path / "bodies"), BODY_SCHEMA)
