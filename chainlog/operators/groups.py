@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # At eight bytes each, this many key digests make a broadcast of some tens of megabytes.
 MAX_BROADCAST_DIGESTS = 2_000_000
 
+# Shares of a hot key are smaller than a partition, so that the few that hash to the same one do not overload it.
+_SHARES_PER_PARTITION = 8
+
 
 def named_columns(expressions: Mapping[str, str]) -> list[Column]:
     """A column for each name and SQL expression."""
@@ -63,6 +66,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_digest")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` that splits hot keys itself, whether or not adaptive execution would.
+
+    The rows of a key that outweighs an average partition are dealt out by the SQL expressions ``spread``,
+    and the table's rows are copied to each share. There are fewer such keys than partitions, which bounds
+    their broadcast. Counting them reads the keys of ``rows`` once more.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    rows, table = (frame.selectExpr("*", _digest(keys)) for frame in (rows, table))
+    sizes = summarize(rows, ["_digest"], size="count(*)")
+    load = F.col("size") * partitions / sizes.agg(F.sum("size")).scalar()
+    hot = sizes.select("_digest", F.ceil(load * _SHARES_PER_PARTITION).alias("_shares"))
+    hot = F.broadcast(hot.where(f"_shares > {_SHARES_PER_PARTITION}"))
+    dealt = derive(rows.join(hot, "_digest", "left"), _salt=f"pmod(xxhash64({spread}), coalesce(_shares, 1))")
+    copied = derive(table.join(hot, "_digest", "left"), _salt="explode(sequence(0, coalesce(_shares, 1) - 1))")
+    joined = dealt.drop("_shares").join(copied.drop("_shares"), ["_digest", "_salt", *keys], how)
+    return joined.drop("_digest", "_salt")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
     """Drop history that shares no key with a batch, so that joining the two does not shuffle all of it.
 
