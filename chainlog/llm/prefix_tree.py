@@ -84,13 +84,11 @@ class _PrefixTree:
         bits = self._holders[edge].take(probes >> 3, axis=1) >> (probes & 7).astype(np.uint8)
         return (bits & 1).sum(axis=0, dtype=np.int32)
 
-    def remaining(self, first: int, end: int, depth: int, probes: np.ndarray) -> np.ndarray | int:
+    def remaining(self, first: int, end: int, depth: int, probes: np.ndarray) -> np.ndarray:
         """The most that each probe can still gain below a depth: the shorter of its own rest and the longest path's."""
-        longest = self._lengths[first:end].max() - depth
-        if not longest:
-            return 0
-        passed = np.searchsorted(self._entries, probes * self._elements + self.paths[first][depth])
-        return np.minimum(self._ends[probes] - passed, longest)
+        next_rank = self.paths[first][depth - 1] + 1 if depth else 0
+        passed = np.searchsorted(self._entries, probes * self._elements + next_rank)
+        return np.minimum(self._ends[probes] - passed, self._lengths[first:end].max() - depth)
 
 
 def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
