@@ -2,19 +2,22 @@
 
 A window sends each group to one task, which fails when one token or wallet holds a third of the
 rows. Here the rows are cut into ranges of about equal size along (group, order), so that a hot group
-spans many ranges. Each range is windowed on its own and then corrected by what the other ranges of
-its group contribute. Those corrections number at most two per range, whatever the data.
+spans many ranges. Each range is windowed on its own, in the one shuffle that rows go through, and then
+corrected by what the other ranges of its group contribute.
+Those corrections number at most two per range, whatever the data.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chainlog.functions import exact
-from chainlog.operators.groups import derive, summarize
-from chainlog.workspace import cached, checkpoint
+from chainlog.functions.expressions import struct
+from chainlog.operators.groups import derive, shuffle_partitions, summarize
+from chainlog.workspace import checkpoint
 
 POSITION = "_position"
 
@@ -23,6 +26,9 @@ _PLACE_BITS = 33
 _RANGE = f"shiftright({POSITION}, {_PLACE_BITS})"
 _PLACE = f"({POSITION} & {2**_PLACE_BITS - 1})"
 
+_RANGES_PER_PARTITION = 2
+_SAMPLED_PER_RANGE = 16
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -33,20 +39,20 @@ class Fold:
     inclusive: bool
     backward: bool = False
 
-    def within(self, value: str, keys: Sequence[str], order: str, inclusive: bool) -> str:
+    def within(self, value: str, keys: Sequence[str], order: Sequence[str], inclusive: bool) -> str:
         """The fold as a window function."""
         call = f"last({value}, true)" if self.function == "nearest" else f"{self.function}({value})"
         partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-        direction = "DESC" if self.backward else "ASC"
+        directed = ", ".join(f"{name} {'DESC' if self.backward else 'ASC'}" for name in order)
         end = "CURRENT ROW" if inclusive else "1 PRECEDING"
-        return f"{call} OVER ({partition} ORDER BY {order} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        return f"{call} OVER ({partition} ORDER BY {directed} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
-    def summary(self) -> str:
+    def summary(self, order: Sequence[str]) -> str:
         """The fold of a whole range, as an aggregate."""
         if self.function != "nearest":
             return f"{self.function}({self.value})"
         pick = "min_by" if self.backward else "max_by"
-        return f"{pick}({self.value}, {POSITION}) FILTER (WHERE ({self.value}) IS NOT NULL)"
+        return f"{pick}({self.value}, {struct(order)}) FILTER (WHERE ({self.value}) IS NOT NULL)"
 
     def merge(self, near: str, far: str) -> str:
         """Combine the result within a row's range with that of the other ranges."""
@@ -107,8 +113,7 @@ def with_positions(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold | ExactSum) -> DataFrame:
     """Add a column for each fold, taken in ``order`` within each group of the non-null ``keys``.
 
-    Without keys the whole frame is one group. Rows that tie in the order stay in one range, so the
-    order should end in a column that tells rows apart.
+    Without keys the whole frame is one group. Ties are broken arbitrarily, but alike for all folds.
     """
     simple, joined_limbs = {}, {}
     for name, fold in folds.items():
@@ -119,30 +124,54 @@ def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds
         else:
             simple[name] = fold
 
-    with cached(frame):
-        rows = derive(with_positions(frame, [*keys, *order]), _range=_RANGE)
-    near = [
-        f"{fold.within(fold.value, [*keys, '_range'], POSITION, fold.inclusive)} AS _near_{name}"
-        for name, fold in simple.items()
-    ]
-    both = rows.selectExpr("*", *near).join(F.broadcast(_corrections(rows, keys, simple)), [*keys, "_range"], "left")
+    counted, order = Observation(), [*order, POSITION]
+    distinct = frame.withColumn(POSITION, F.monotonically_increasing_id())
+    rows = checkpoint(distinct.observe(counted, F.expr("count(*) AS rows")))
+    bounds = _range_bounds(rows, counted.get["rows"], [*keys, *order])
+    in_range = _bounds_below(bounds, F.struct(*keys, *order), _range_count(rows))
+    # A group is split only if a bound lies within it.
+    split_groups = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(bounds)).select(*keys)
+    split = rows.join(F.broadcast(split_groups), list(keys), "left_semi") if keys else rows
+    corrections = _corrections(split.withColumn("_range", in_range), keys, order, simple)
+
+    part = [*keys, "_range"]
+    near = {f"_near_{name}": fold.within(fold.value, part, order, fold.inclusive) for name, fold in simple.items()}
+    both = derive(rows.withColumn("_range", in_range), **near).join(F.broadcast(corrections), part, "left")
     merged = derive(both, **{name: fold.merge(f"_near_{name}", f"_far_{name}") for name, fold in simple.items()})
     return derive(merged, **joined_limbs).select(*frame.columns, *folds)
 
 
-def _corrections(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """What the other ranges contribute to each part of a split group. Such a group opens some range."""
-    if keys:
-        opening_groups = rows.where(f"{_PLACE} = 0").select(*keys)
-        rows = rows.join(F.broadcast(opening_groups), list(keys), "left_semi")
-    parts = summarize(rows, [*keys, "_range"], **{name: fold.summary() for name, fold in folds.items()})
-    far = [f"{fold.within(name, keys, '_range', inclusive=False)} AS _far_{name}" for name, fold in folds.items()]
+def _range_count(rows: DataFrame) -> int:
+    return _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _range_bounds(rows: DataFrame, size: int, order: Sequence[str]) -> Column:
+    """A constant, sorted array of places that cut so many rows into about equal ranges. Only speed depends on it."""
+    fraction = min(_range_count(rows) * _SAMPLED_PER_RANGE / max(size, 1), 1.0)
+    sample = rows.selectExpr(f"{struct(order)} AS place").sample(fraction, seed=0)
+    picked = f"filter(sort_array(collect_list(place)), (place, rank) -> (rank + 1) % {_SAMPLED_PER_RANGE} = 0)"
+    listed = sample.selectExpr(f"to_json({picked})").first()[0]
+    return F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema["place"].dataType)))
+
+
+def _bounds_below(bounds: Column, place: Column, expected: int) -> Column:
+    """How many of the bounds lie below a place, by binary search."""
+    steps = F.lit([1 << power for power in reversed(range(expected.bit_length() + 1))])
+    return F.aggregate(
+        steps, F.lit(0), lambda low, step: F.when(F.get(bounds, low + step - 1) < place, low + step).otherwise(low)
+    )
+
+
+def _corrections(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """What the other ranges contribute to each part of the groups."""
+    parts = summarize(rows, [*keys, "_range"], **{name: fold.summary(order) for name, fold in folds.items()})
+    far = [f"{fold.within(name, keys, ['_range'], inclusive=False)} AS _far_{name}" for name, fold in folds.items()]
     return parts.selectExpr(*keys, "_range", *far)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows consecutively in ``order``, starting at ``after + 1``, with a single shuffle."""
     rows = derive(with_positions(frame, order), _range=_RANGE)
-    earlier = _corrections(rows, [], {"rows": sum_through("1")})
+    earlier = _corrections(rows, [], order, {"rows": sum_through("1")})
     number = f"{after} + coalesce(_far_rows, 0) + {_PLACE} + 1 AS {name}"
     return rows.join(F.broadcast(earlier), "_range").selectExpr(number, *frame.columns)

@@ -48,6 +48,13 @@ def test_a_hot_group_is_spread_over_ranges(spark):
     assert max(size["count"] for size in sizes) < 1000
 
 
+def test_a_scan_shuffles_its_rows_once_and_splits_a_hot_group(spark):
+    scanned = ordered.scan(spark.range(4000).selectExpr("0 AS key", "id"), ["key"], ["id"], n=ordered.sum_through("1"))
+    tasks = scanned.selectExpr("n", "spark_partition_id() AS task")
+    assert final_plan(tasks).split("BroadcastQueryStage")[0].count("Exchange") == 1
+    assert max(map(len, grouped(records(tasks), lambda row: row.task).values())) < 1600
+
+
 def test_rows_are_numbered_consecutively(spark):
     numbered = ordered.number_rows(spark.range(500).selectExpr("-id AS x").repartition(5), ["x"], "n", after=2**40)
     assert_rows(numbered, [(2**40 + 500 - number, -number) for number in range(500)])
