@@ -4,106 +4,114 @@ This is the Louvain method (Blondel et al., 2008) with all nodes moving at once.
 every edge in both directions, as ``node``, ``neighbour`` and ``weight``.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 
 from chainlog.operators.decoding import legs, payments, transfers
 from chainlog.operators.directory import flag_members
 from chainlog.operators.groups import derive, lookup, summarize
-from chainlog.workspace import materialize, materialize_measured
+from chainlog.operators.ordered import number_rows
+from chainlog.workspace import materialize, materialize_measured, release
 
-MIN_HUB_PARTNERS = 10
+HUB_PARTNERS = 100
 
-# What the first level joins, no later one can part, so it gets more sweeps to settle.
-_FIRST_LEVEL_SWEEPS = 8
-_LATER_LEVEL_SWEEPS = 4
-_MIN_MODULARITY_GAIN = 0.005
+# Modularity is a sum of doubles, so a change this small is rounding.
+_ROUNDING = 1e-12
 
 
-def wallet_communities(events: DataFrame, hub_partners: int | None = None) -> DataFrame:
+def wallet_communities(events: DataFrame, hub_partners: int = HUB_PARTNERS) -> DataFrame:
     """Give every wallet a ``community``, named by its smallest address, with ``community_size`` and ``is_hub``.
 
     Exchanges and pools deal with everybody and would pull unrelated wallets together. So a hub, a wallet
     with more than ``hub_partners`` partners, takes no part in the search. It gets a community of its
-    own, with the wallets that deal with hubs only, and most with this one. By default the bound is
-    the root of the sum of all wallets' partners, above which two wallets are expected to meet by chance.
+    own, with the wallets that deal with hubs only, and most with this one.
     ``internal_share`` is the part of a wallet's payments that stays inside its community.
     """
     sides = legs(payments(transfers(events))).selectExpr("address AS node", "counterparty AS neighbour")
-    dealings, size = materialize_measured(summarize(sides, sides.columns, payments="count(*)"), ends="count(*)")
-    if hub_partners is None:
-        hub_partners = max(MIN_HUB_PARTNERS, int(size["ends"] ** 0.5))
+    dealings = materialize(summarize(sides, sides.columns, payments="count(*)"))
     partners = summarize(dealings, ["node"], partners="count(*)")
     hubs = partners.where(f"partners > {hub_partners}").selectExpr("node AS address")
-    dealings = materialize(flag_members(dealings, hubs, is_hub="node", with_hub="neighbour"))
+    # Numbers are a fifth the size of addresses, and the search shuffles them many times.
+    numbers = number_rows(partners.select("node"), ["node"], "label")
+    numbered = _with_labels(flag_members(dealings, hubs, is_hub="node", with_hub="neighbour"), numbers).selectExpr(
+        "node AS address", "label AS node", "neighbour_label AS neighbour", "payments", "is_hub", "with_hub"
+    )
+    dealings = materialize(numbered)
 
     # The logarithm keeps two bots that trade all day from outweighing everything around them.
-    # Digests are a fifth the size of addresses; should two collide, those wallets merely share a community.
-    graph = dealings.where("NOT is_hub AND NOT with_hub").selectExpr(
-        "xxhash64(node) AS node", "xxhash64(neighbour) AS neighbour", "1 + ln(payments) AS weight"
-    )
-    found = louvain(materialize(graph)).withColumnRenamed("node", "digest")
-    wallets = summarize(dealings, ["node", "is_hub"], closest="min_by(neighbour, struct(-payments, neighbour))")
-    placed = derive(wallets, digest="xxhash64(node)").join(found, "digest", "left")
-    label = "coalesce(label, if(is_hub, digest, xxhash64(closest))) AS label"
-    labels = materialize(placed.selectExpr("node", "is_hub", label))
+    graph = dealings.where("NOT is_hub AND NOT with_hub").selectExpr("node", "neighbour", "1 + ln(payments) AS weight")
+    closest = "min_by(neighbour, struct(-payments, neighbour))"
+    wallets = summarize(dealings, ["address", "node", "is_hub"], closest=closest)
+    placed = wallets.join(louvain(materialize(graph)), "node", "left")
+    labels = materialize(placed.selectExpr("address", "node", "coalesce(label, if(is_hub, node, closest)) AS label"))
 
-    names = summarize(labels, ["label"], community="min(node)", community_size="count(*)")
+    names = summarize(labels, ["label"], community="min(address)", community_size="count(*)")
     cohesion = summarize(
-        _with_labels(dealings, labels.drop("is_hub")),
-        ["node", "label", "is_hub"],
+        _with_labels(dealings, labels.drop("address")),
+        ["address", "label", "is_hub"],
         internal_share="sum(if(label = neighbour_label, payments, 0)) / sum(payments)",
     )
     named = lookup(cohesion, names, ["label"])
-    return named.selectExpr("node AS address", "community", "community_size", "is_hub", "internal_share")
+    return named.select("address", "community", "community_size", "is_hub", "internal_share")
 
 
 def louvain(graph: DataFrame) -> DataFrame:
-    """A ``label`` for every ``node``. Communities shrink to single nodes, level by level, while modularity gains."""
+    """A ``label`` for every ``node``. Communities shrink to single nodes, level by level, while modularity rises."""
     membership = graph.selectExpr("node", "node AS label").distinct()
-    nodes, total, modularity = _singletons(graph)
-    sweeps = _FIRST_LEVEL_SWEEPS
-    while total:
-        for sweep in range(sweeps):
-            nodes = materialize(_move_nodes(graph, nodes, total, to_larger=sweep % 2 == 0))
-        labels = nodes.select("node", "label")
+    while (labels := _settle(graph)) is not None:
+        relabelled = lookup(membership, labels.selectExpr("node AS label", "label AS merged"), ["label"])
+        membership = relabelled.selectExpr("node", "merged AS label")
         shrunk = _with_labels(graph, labels).selectExpr("label AS node", "neighbour_label AS neighbour", "weight")
         graph = materialize(summarize(shrunk, ["node", "neighbour"], weight="sum(weight)"))
-        nodes, total, reached = _singletons(graph)
-        if reached > modularity:
-            relabelled = lookup(membership, labels.selectExpr("node AS label", "label AS merged"), ["label"])
-            membership = relabelled.selectExpr("node", "merged AS label")
-        if reached - modularity < _MIN_MODULARITY_GAIN:
-            break
-        modularity, sweeps = reached, _LATER_LEVEL_SWEEPS
     return membership
 
 
-def _singletons(graph: DataFrame) -> tuple[DataFrame, float, float]:
-    """Every node as a community of its own, with its ``strength``; the total strength; and that split's modularity."""
-    nodes = summarize(graph, ["node"], strength="sum(weight)", loops="sum(if(node = neighbour, weight, 0))")
-    nodes, measured = materialize_measured(
-        derive(nodes, label="node"),
-        total="sum(strength)",
-        modularity="sum(loops) / sum(strength) - sum(strength * strength) / pow(sum(strength), 2)",
-    )
-    return nodes.drop("loops"), measured["total"], measured["modularity"]
-
-
-def _move_nodes(graph: DataFrame, nodes: DataFrame, total: float, to_larger: bool) -> DataFrame:
-    """Move each node to the neighbouring community where it adds most to modularity.
+def _settle(graph: DataFrame) -> DataFrame | None:
+    """Sweep from single nodes until neither direction raises modularity. Return the labels, unless it never rose.
 
-    One sweep allows only moves to larger communities or only to smaller ones, so that no two nodes swap places.
+    Moves that each gain can lose together, so a sweep that does not raise modularity is undone.
+    """
+    singles = derive(summarize(graph, ["node"], strength="sum(weight)"), label="node")
+    singles, measured = materialize_measured(singles, total="sum(strength)")
+    if not (total := measured["total"]):
+        return None
+    start, highest = _weigh_moves(graph, singles, total)
+    best, failures = start, 0
+    for direction in cycle(["to_larger", "to_smaller"]):
+        moved, modularity = _weigh_moves(graph, best.selectExpr("node", "strength", f"{direction} AS label"), total)
+        if modularity > highest + _ROUNDING:
+            release(best)
+            best, highest, failures = moved, modularity, 0
+        else:
+            release(moved)
+            failures += 1
+        if failures == 2:
+            return None if best is start else best.select("node", "label")
+
+
+def _weigh_moves(graph: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """Where each node would add most to modularity; and the present modularity, but for what loops always add.
+
+    A sweep takes only the moves ``to_larger`` communities or only those ``to_smaller``, so no two nodes swap places.
     """
     volumes = summarize(nodes, ["label"], volume="round(sum(strength), 6)")
     homes = lookup(nodes, volumes, ["label"]).selectExpr("node", "strength", "struct(volume, label) AS home")
     around = homes.selectExpr("node AS neighbour", "home AS option")
     ties = lookup(graph.where("node != neighbour"), around, ["neighbour"]).select("node", "option", "weight")
     options = summarize(ties.union(homes.selectExpr("node", "home", "0D")), ["node", "option"], tie="sum(weight)")
-    weighed = derive(lookup(options, homes, ["node"]), stays="option.label = home.label")
-    allowed = weighed.where("stays OR option > home" if to_larger else "stays OR option < home")
+    weighed = derive(lookup(options, homes, ["node"]), stays="option.label = home.label", label="home.label")
     gain = f"tie - strength * (option.volume - if(stays, strength, 0)) / {total}D"
     best = f"max_by(option.label, struct(round({gain}, 9), stays, option))"
-    return summarize(allowed, ["node", "strength"], label=best)
+    moves = summarize(
+        weighed,
+        ["node", "strength", "label"],
+        to_larger=f"{best} FILTER (WHERE stays OR option > home)",
+        to_smaller=f"{best} FILTER (WHERE stays OR option < home)",
+        part=f"sum(tie - strength * home.volume / {total}D) FILTER (WHERE stays)",
+    )
+    moves, measured = materialize_measured(moves, modularity=f"sum(part) / {total}D")
+    return moves, measured["modularity"]
 
 
 def _with_labels(graph: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,35 +1,20 @@
 """Groups of wallets among which a token flows in circles: strongly connected components."""
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import count
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from chainlog.operators.decoding import payments, transfers
 from chainlog.operators.groups import derive, lookup, summarize
-from chainlog.operators.sizing import split_by_size
-from chainlog.workspace import materialize, materialize_measured
+from chainlog.workspace import materialize, materialize_measured, release
 
-# The functions that run in tasks travel with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_TASK_ARROWS = 500_000
-
-
-def circular_groups(events: DataFrame, max_task_arrows: int = MAX_TASK_ARROWS) -> DataFrame:
+def circular_groups(events: DataFrame) -> DataFrame:
     """Per token, the wallets that can all reach each other by payments, named by the smallest of them."""
     flows = summarize(payments(transfers(events)), ["token", "sender", "recipient"], transfers="count(*)")
-    arrows = materialize(
-        flows.selectExpr(
-            "xxhash64(token) AS piece", "sender || token AS source", "recipient || token AS target", "transfers"
-        )
-    )
-    members = materialize(strong_components(arrows.drop("transfers"), max_task_arrows))
+    arrows = materialize(flows.selectExpr("sender || token AS source", "recipient || token AS target", "transfers"))
+    members = materialize(strong_components(arrows.drop("transfers")))
     inside = _with_ends(arrows, members.withColumnRenamed("leader", "label")).where("source_label = target_label")
     groups = summarize(
         inside.withColumnRenamed("source_label", "leader"),
@@ -46,32 +31,29 @@ def circular_groups(events: DataFrame, max_task_arrows: int = MAX_TASK_ARROWS) -
     )
 
 
-def strong_components(arrows: DataFrame, max_task_arrows: int) -> DataFrame:
+def strong_components(arrows: DataFrame) -> DataFrame:
     """Every ``node`` on a cycle of the ``source``-``target`` arrows, with the smallest of its component as ``leader``.
 
-    Arrows come in ``piece``s that no cycle leaves. Pieces of at most ``max_task_arrows`` are each solved
-    within a task. Larger ones are trimmed and split by joins until their parts are that small.
+    The graph is trimmed and split by joins until no arrow is left, so no token has to fit into a task.
     """
-    found = []
+    found = [arrows.selectExpr("source AS node", "source AS leader").limit(0)]
     for attempt in count():
-        small, large = split_by_size(arrows, "piece", max_task_arrows)
-        found.append(small.groupBy("piece").applyInPandas(_solve_piece, "node STRING, leader STRING"))
-        if large is None:
-            break
-        settled, arrows = _split(_trim(large), seed=attempt)
+        arrows, left = materialize_measured(_trim(arrows), arrows="count(*)")
+        if not left["arrows"]:
+            return reduce(DataFrame.unionByName, found)
+        settled, arrows = _split(arrows, seed=attempt)
         found.append(settled)
-    return reduce(DataFrame.unionByName, found)
 
 
 def _trim(arrows: DataFrame) -> DataFrame:
     """Drop the arrows of nodes that only send or only receive, which in a token's graph are most."""
     ends = arrows.selectExpr("posexplode(array(source, target)) AS (side, node)")
     through = summarize(ends, ["node"], label="min(side) < max(side)").where("label")
-    return materialize(_with_ends(arrows, materialize(through)).select("source", "target"))
+    return _with_ends(arrows, materialize(through)).select("source", "target")
 
 
 def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Return some finished components, and the remaining arrows in smaller pieces.
+    """Return some finished components, and the arrows that can still lie on a cycle.
 
     Nodes get random ranks. All nodes of a component have the same best-ranked ancestor and the same
     best-ranked descendant, so arrows between nodes that differ in these lie on no cycle. Where the two
@@ -90,7 +72,7 @@ def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     remaining = _with_ends(arrows, unsettled).where("source_label = target_label")
     return (
         lookup(closed, leaders, ["ancestor"]).select("node", "leader"),
-        materialize(remaining.selectExpr("source_label AS piece", "source", "target")),
+        materialize(remaining.select("source", "target")),
     )
 
 
@@ -109,10 +91,12 @@ def _best_reaching(arrows: DataFrame, seed: int) -> DataFrame:
         passed = lookup(steps, state.where("improved"), key).unionByName(lookup(shortcuts, state, key))
         offers = passed.selectExpr("forward", "onward AS node", "best AS offer")
         chosen = summarize(state.unionByName(offers, allowMissingColumns=True), key, old="min(best)", new="min(offer)")
+        earlier = state
         state, progress = materialize_measured(
             chosen.selectExpr(*key, "least(old, new) AS best", "(new < old) IS TRUE AS improved"),
             improved="count_if(improved)",
         )
+        release(earlier)
         if not progress["improved"]:
             return state
 
@@ -122,34 +106,3 @@ def _with_ends(arrows: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         arrows = lookup(arrows, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), [end])
     return arrows
-
-
-def _solve_piece(arrows: pd.DataFrame) -> pd.DataFrame:
-    """Kosaraju's algorithm: walk against the arrows, starting from the nodes that a forward walk left last."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for source, target in zip(arrows["source"], arrows["target"], strict=True):
-        successors[source].append(target)
-        predecessors[target].append(source)
-    visited, assigned, members = set(), set(), []
-    finished = [node for start in successors for node in _walk(start, successors, visited)]
-    for start in reversed(finished):
-        component = list(_walk(start, predecessors, assigned))
-        if len(component) > 1:
-            leader = min(component)
-            members.extend((node, leader) for node in component)
-    return pd.DataFrame(members, columns=["node", "leader"])
-
-
-def _walk(start: str, neighbours: Mapping[str, list[str]], visited: set[str]) -> Iterator[str]:
-    """Visit the new nodes that ``start`` reaches, depth first, and yield each when it is left."""
-    path = [(None, iter([start]))]
-    while path:
-        node, untried = path[-1]
-        onward = next((other for other in untried if other not in visited), None)
-        if onward is not None:
-            visited.add(onward)
-            path.append((onward, iter(neighbours.get(onward, ()))))
-        else:
-            path.pop()
-            if path:
-                yield node

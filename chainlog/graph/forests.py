@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from chainlog.operators.decoding import legs, payments, transfers
 from chainlog.operators.groups import derive, first_per_key, lookup, summarize
 from chainlog.schemas import CHAIN_ORDER
-from chainlog.workspace import materialize, materialize_measured
+from chainlog.workspace import materialize, materialize_measured, release
 
 _JUMPS_PER_PASS = 3
 
@@ -19,12 +19,13 @@ def find_roots(parents: DataFrame) -> DataFrame:
     """
     pointers = materialize(parents.selectExpr("node", "parent AS root", "1 AS depth"))
     while True:
-        onward = pointers.selectExpr("node AS root", "root AS further", "depth AS steps")
+        earlier, onward = pointers, pointers.selectExpr("node AS root", "root AS further", "depth AS steps")
         for _ in range(_JUMPS_PER_PASS):
             pointers = lookup(pointers, onward, ["root"], "left").selectExpr(
                 "node", "coalesce(further, root) AS root", "depth + coalesce(steps, 0) AS depth", "steps > 0 AS moved"
             )
         pointers, progress = materialize_measured(pointers, moved="count_if(moved)")
+        release(earlier)
         if not progress["moved"]:
             return pointers.drop("moved")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chainlog.operators.decoding import payments, transfers
 from chainlog.operators.groups import derive, lookup, summarize
-from chainlog.workspace import cached, materialize, materialize_measured
+from chainlog.workspace import cached, materialize, materialize_measured, release
 
 SHARD_EDGES = 100_000
 
@@ -29,13 +29,14 @@ def pagerank(
     )
 
     everyone = wallets.selectExpr("address", "0D AS received", "shards")
-    scores = derive(everyone, score=f"{1 / size['wallets']}D")
+    totals, scores = everyone, derive(everyone, score=f"{1 / size['wallets']}D")
     with cached(edges.repartition(*_SHARD).sortWithinPartitions(*_SHARD)) as placed:
         for _ in range(iterations):
             sent = placed.join(derive(scores, shard="explode(sequence(0L, shards - 1))"), _SHARD)
             passed = sent.selectExpr("recipient", "score * share", "NULL")
-            totals = summarize(everyone.union(passed), ["address"], received="sum(received)", shards="max(shards)")
-            totals, mass = materialize_measured(totals, delivered="coalesce(sum(received), 0)")
+            summed = summarize(everyone.union(passed), ["address"], received="sum(received)", shards="max(shards)")
+            earlier, (totals, mass) = totals, materialize_measured(summed, delivered="coalesce(sum(received), 0)")
+            release(earlier)
             base = (1 - damping * mass["delivered"]) / size["wallets"]
             scores = derive(totals, score=f"{base}D + {damping}D * received")
     return scores.select("address", "score")

@@ -1,53 +1,39 @@
 """What share of each holding stems from some wallets, if funds mix in proportion wherever they meet.
 
-The definition is a replay of each token's transfers in order. Most tokens fit one slice of bounded
-size, which a task replays once. A larger token's history is cut into several slices, which are all
-replayed at the same time from estimated opening accounts. Each wallet's slices are then chained to give
-better openings, and the slices whose openings changed are replayed again. Holdings are exact after one
-pass. Every further pass carries shares over one more change of hands between slices, and there are
-never more passes than slices.
+Holdings do not depend on shares, so scans compute them, and with them the proportions in which each
+transfer mixes. Only the shares need a replay in order. A token's history from its first tainted payment
+on is cut into slices of bounded size, and round ``n`` replays slice ``n`` of all tokens at once. A wallet's
+closing share is filed under the next slice that it appears in. Every transfer is thus replayed at most
+once, and a round reads nothing but its own slices and what was filed for them.
 """
 
-import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from chainlog.operators.decoding import transfers
+from chainlog.functions import exact
+from chainlog.operators.decoding import transfers, wallet_legs
 from chainlog.operators.directory import flag_members
-from chainlog.operators.groups import derive, first_per_key, lookup
-from chainlog.operators.ordered import number_rows
-from chainlog.operators.sizing import split_by_size
+from chainlog.operators.groups import derive
+from chainlog.operators.ordered import exact_sum_through, first_after, max_before, scan, sum_through
 from chainlog.protocol import ZERO_ADDRESS
 from chainlog.schemas import CHAIN_ORDER
-from chainlog.workspace import materialize, materialize_measured
+from chainlog.sources.filesystem import FileSystem
+from chainlog.workspace import materialize, new_folder
 
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLICE_TRANSFERS = 500_000
 
-# A share that moves by less than this, relative to its size, is rounding noise and causes no replay.
-_SHARE_TOLERANCE = 1e-13
+_WALLET = ["token", "address"]
+_SHARES = "token STRING, address STRING, share DOUBLE"
 
-_SLICE = ("token", "slice")
-_EFFECT_TYPES = {
-    "token": "STRING",
-    "address": "STRING",
-    "slice": "BIGINT",
-    "opening_holding": "STRING",
-    "opening_share": "DOUBLE",
-    "net": "STRING",
-    "holding": "STRING",
-    "kept": "DOUBLE",
-    "added": "DOUBLE",
-}
-_EFFECT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _EFFECT_TYPES.items())
+# In place of a slice: before a token's first tainted payment, and after a wallet's last transfer.
+_BEFORE, _AFTER = -1, -2
 
 
 def tainted_holdings(events: DataFrame, sources: DataFrame, slice_transfers: int = SLICE_TRANSFERS) -> DataFrame:
@@ -57,98 +43,61 @@ def tainted_holdings(events: DataFrame, sources: DataFrame, slice_transfers: int
     """
     moves = transfers(events).where("has_value AND sender != recipient")
     moves = moves.select("token", *CHAIN_ORDER, "sender", "recipient", "amount")
-    history = materialize(flag_members(moves, sources, dirty="sender"))
-    small, large = split_by_size(history, "token", slice_transfers)
-    accounts = _replay_from_empty(derive(small, slice="0L"))
-    if large is not None:
-        numbered = number_rows(large, ["token", *CHAIN_ORDER], "number", after=-1)
-        accounts = accounts.unionByName(_settle(derive(numbered, slice=f"number DIV {slice_transfers}")))
-    share = "least(kept * opening_share + added, 1) AS tainted_share"
-    return accounts.where("holding != '0'").selectExpr("token", "address", "holding", share)
-
-
-def _replay_from_empty(history: DataFrame) -> DataFrame:
-    return history.groupBy(*_SLICE).applyInPandas(lambda moves: _replay(moves, pd.DataFrame()), _EFFECT_SCHEMA)
-
-
-def _settle(history: DataFrame) -> DataFrame:
-    """Replay and chain the slices until no opening changes, and return each wallet's last effect."""
-    effects = _replay_from_empty(history)
-    while True:
-        ordered = effects.repartition("token", "address").sortWithinPartitions("token", "address", "slice")
-        chained = ordered.mapInPandas(_chain, f"{_EFFECT_SCHEMA}, stale BOOLEAN")
-        ledger, progress = materialize_measured(chained, stale="count_if(stale)")
-        if not progress["stale"]:
-            return first_per_key(ledger.drop("stale"), ["token", "address"], ["slice DESC"])
-        stale = materialize(ledger.where("stale").select(*_SLICE).distinct())
-        slices, openings = (lookup(rows, stale, _SLICE, "left_semi").groupBy(*_SLICE) for rows in (history, ledger))
-        replayed = slices.cogroup(openings).applyInPandas(_replay, _EFFECT_SCHEMA)
-        effects = replayed.unionByName(lookup(ledger, stale, _SLICE, "left_anti").drop("stale"))
-
-
-@dataclass(slots=True)
-class _Account:
-    """A wallet during a slice. Its share is ``kept * opening_share + added``."""
-
-    opening_holding: int = 0
-    opening_share: float = 0.0
-    holding: int = 0
-    net: int = 0
-    kept: float = 1.0
-    added: float = 0.0
-
-    def spend(self, amount: int) -> float:
-        """Pay an amount and return the share that it carries."""
-        self.net -= amount
-        self.holding = max(self.holding - amount, 0)
-        return self.kept * self.opening_share + self.added
-
-    def receive(self, amount: int, carried: float) -> None:
-        """Mix an amount into the holding."""
-        total = self.holding + amount
-        old_part = self.holding / total
-        self.kept *= old_part
-        self.added = self.added * old_part + carried * (amount / total)
-        self.net += amount
-        self.holding = total
-
-
-def _replay(moves: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
-    """The effect of one slice on each wallet in it."""
-    accounts = defaultdict(_Account)
-    for row in openings.itertuples():
-        holding = int(row.opening_holding)
-        accounts[row.token, row.address] = _Account(holding, row.opening_share, holding)
-    for move in moves.sort_values(list(CHAIN_ORDER)).itertuples():
-        amount, carried = int(move.amount), 0.0
-        if move.sender != ZERO_ADDRESS:
-            share = accounts[move.token, move.sender].spend(amount)
-            carried = 1.0 if move.dirty else share
-        if move.recipient != ZERO_ADDRESS:
-            accounts[move.token, move.recipient].receive(amount, carried)
-    number = moves["slice"].iloc[0]
-    effects = [
-        (*wallet, number, str(a.opening_holding), a.opening_share, str(a.net), str(a.holding), a.kept, a.added)
-        for wallet, a in accounts.items()
-    ]
-    return pd.DataFrame(effects, columns=list(_EFFECT_TYPES))
-
-
-def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Open each of a wallet's slices with what the one before leaves, and mark those replayed from other openings.
-
-    A slice ends at the opening plus its net change or, if spending hit zero on the way, where any
-    lower opening would have ended too; whichever is more.
-    """
-    wallet, holding, share = None, 0, 0.0
-    for effects in batches:
-        updates = []
-        for row in effects.itertuples():
-            if (row.token, row.address) != wallet:
-                wallet, holding, share = (row.token, row.address), 0, 0.0
-            same_share = math.isclose(share, row.opening_share, rel_tol=_SHARE_TOLERANCE)
-            closing = max(holding + int(row.net), int(row.holding))
-            updates.append((str(holding), share, str(closing), holding != int(row.opening_holding) or not same_share))
-            holding, share = closing, row.kept * share + row.added
-        columns = ["opening_holding", "opening_share", "holding", "stale"]
-        yield effects.assign(**pd.DataFrame(updates, columns=columns, index=effects.index))
+    flagged = flag_members(moves, sources.where(f"address != '{ZERO_ADDRESS}'"), dirty="sender")
+    history = scan(flagged, ["token"], CHAIN_ORDER, step=sum_through("1"), taints=sum_through("int(dirty)"))
+    sliced = derive(history, slice=f"if(taints > 0, (step - 1) DIV {slice_transfers}, {_BEFORE})")
+    sides = _with_holdings(wallet_legs(sliced.drop(*CHAIN_ORDER, "taints")))
+    mixing = derive(
+        sides,
+        kept=f"if(incoming, {exact.ratio(exact.subtract('holding', 'amount'), 'holding')}, NULL)",
+        added=f"if(incoming, {exact.ratio('amount', 'holding')}, NULL)",
+    )
+    ledger = materialize(mixing, partition_by=["slice"])
+    holdings = ledger.where(f"next_slice = {_AFTER} AND holding != '0'").join(_final_shares(ledger), _WALLET, "left")
+    return holdings.selectExpr(*_WALLET, "holding", "least(coalesce(share, 0), 1) AS tainted_share")
+
+
+def _with_holdings(sides: DataFrame) -> DataFrame:
+    """Add the ``holding`` after each step, the balance plus its deepest debt so far, and the ``next_slice``."""
+    running = scan(sides, _WALLET, ["step"], balance=exact_sum_through("change"), next_slice=first_after("slice"))
+    debt = exact.magnitude("balance")
+    debts = f"if({exact.is_negative('balance')}, struct(length({debt}) AS digits, {debt} AS amount), NULL)"
+    return derive(
+        scan(running.drop("change"), _WALLET, ["step"], deepest=max_before(debts)),
+        holding=f"greatest(if(deepest IS NULL, balance, {exact.add('balance', 'deepest.amount')}), '0')",
+        next_slice=f"coalesce(next_slice, {_AFTER})",
+    ).drop("balance", "deepest")
+
+
+def _final_shares(ledger: DataFrame) -> DataFrame:
+    """Replay the slices in turn, and return the shares above zero that wallets end with."""
+    spark, folder = ledger.sparkSession, new_folder(ledger.sparkSession, "shares")
+    files = FileSystem(spark, folder)
+    files.create(folder)
+    files.delete_on_exit(folder)
+
+    def filed_for(number: int) -> DataFrame:
+        files.create(f"{folder}/next_slice={number}")
+        return spark.read.schema(_SHARES).parquet(f"{folder}/next_slice={number}")
+
+    first, last = ledger.where("slice >= 0").selectExpr("coalesce(min(slice), 0)", "coalesce(max(slice), -1)").first()
+    for number in range(first, last + 1):
+        sides = ledger.where(f"slice = {number}").drop("amount", "holding").groupBy("token")
+        shares = sides.cogroup(filed_for(number).groupBy("token")).applyInPandas(_replay, f"{_SHARES}, next_slice LONG")
+        shares.write.partitionBy("next_slice").parquet(folder, mode="append")
+    return filed_for(_AFTER)
+
+
+def _replay(sides: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
+    """The shares with which wallets leave one slice of one token. Each step needs the last, hence the loop."""
+    sides = sides.sort_values("step")
+    closing = sides.drop_duplicates("address", keep="last")
+    wallets, receipts = pd.Index(closing["address"]), sides[sides["incoming"]]
+    # Two more accounts follow the wallets. A tainted sender pays from the first, the zero address from the last.
+    shares = [*openings.set_index("address")["share"].reindex(wallets, fill_value=0.0), 1.0, 0.0]
+    senders = np.where(receipts["dirty"], -2, wallets.get_indexer(receipts["counterparty"]))
+    steps = (senders, wallets.get_indexer(receipts["address"]), receipts["kept"], receipts["added"])
+    for sender, recipient, kept, added in zip(*(column.tolist() for column in steps), strict=True):
+        shares[recipient] = kept * shares[recipient] + added * shares[sender]
+    closing = closing[[*_WALLET, "next_slice"]].assign(share=shares[:-2])
+    return closing[closing["share"] > 0]

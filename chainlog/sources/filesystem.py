@@ -30,10 +30,21 @@ class FileSystem:
         self._files.mkdirs(self._path(folder))
 
     def rename(self, source: str, target: str) -> None:
-        """Give a folder a name that is not taken yet."""
+        """Give a file or folder a name that is not taken yet."""
         if self._files.exists(self._path(target)) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def hide(self, path: str) -> None:
+        """Give a replaced file a name that readers skip, unless that has been done."""
+        folder, _, name = path.rpartition("/")
+        if self._files.exists(self._path(path)):
+            self.rename(path, f"{folder}/_replaced-{name}")
+
+    def delete_scratch(self, folder: str) -> None:
+        """Remove a folder now that this run has marked with ``delete_on_exit``. Any other is left alone."""
+        if self._files.cancelDeleteOnExit(self._path(folder)):
+            self._files.delete(self._path(folder), True)
+
     def delete_on_exit(self, folder: str) -> None:
         """Have a scratch folder that this run created removed when the application ends."""
         self._files.deleteOnExit(self._path(folder))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from chainlog.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -66,7 +69,16 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     folder = new_folder(spark, "scratch")
     frame.write.partitionBy(*partition_by).parquet(folder)
     FileSystem(spark, folder).delete_on_exit(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Frames that ``materialize`` did not return are ignored."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            FileSystem(table.sparkSession, folder).delete_scratch(folder)
 
 
 def materialize_measured(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:

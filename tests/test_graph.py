@@ -28,14 +28,13 @@ def test_long_chains_and_stars_are_traced_to_their_ends(spark, tmp_path):
     assert_rows(forests.funding_families(events_of(spark, data)), brute_force.first_funder_roots(data))
 
 
-@pytest.mark.parametrize("max_task_arrows", [0, 12])
-def test_tokens_too_large_for_a_task_are_split_by_joins(spark, tmp_path, max_task_arrows):
+def test_linked_rings_are_told_apart(spark, tmp_path):
     rings = [range(1, 9), range(20, 23), range(30, 32), range(40, 44)]
     arrows = [pair for ring in rings for pair in pairwise([*ring, ring[0]])]
     arrows += [(3, 15), (15, 20), (21, 30), (40, 30), (50, 1), (31, 51), (1, 2), (5, 2)]
     events = builders.payments(arrows) + builders.payments([(1, 2), (2, 1)], token=0xBB, first_id=100)
     data = Dataset.write(tmp_path, raw_events=events)
-    assert_rows(cycles.circular_groups(events_of(spark, data), max_task_arrows), brute_force.circular_flow_groups(data))
+    assert_rows(cycles.circular_groups(events_of(spark, data)), brute_force.circular_flow_groups(data))
 
 
 def test_pagerank_with_hubs_cut_into_shards(spark, awkward):
@@ -48,6 +47,23 @@ def test_taint_is_carried_from_slice_to_slice(spark, awkward):
     assert_rows(sliced, brute_force.proportional_taint(awkward))
 
 
+def test_each_transfer_of_a_well_mixed_token_is_replayed_once(spark, tmp_path, monkeypatch):
+    random, replay, replayed = Random(2), taint._replay, spark.sparkContext.accumulator(0)
+    moves = [(*random.sample(range(2, 9), 2), random.randrange(1, 10**70)) for _ in range(79)]
+    labels = [{"wallet_address": builders.address(1), "wallet_label": "phishing"}]
+    events = builders.payments([*moves[:10], (1, 2, 10**69), *moves]) + builders.payments(moves, 0xBB, 1000)
+    data = Dataset.write(tmp_path, raw_events=events, wallet_labels=labels)
+
+    def counting(sides, openings):
+        replayed.add(int(sides["incoming"].sum()))
+        return replay(sides, openings)
+
+    monkeypatch.setattr(taint, "_replay", counting)
+    phishers = reported_as(read_table(spark, data.folder, "wallet_labels"), "phishing")
+    assert_rows(taint.tainted_holdings(events_of(spark, data), phishers, 10), brute_force.proportional_taint(data))
+    assert replayed.value == 80
+
+
 def test_a_hub_does_not_merge_planted_communities(spark):
     circles = [range(start, start + 6) for start in range(100, 700, 100)]
     inside = [pair for circle in circles for pair in combinations(circle, 2)]
@@ -57,7 +73,7 @@ def test_a_hub_does_not_merge_planted_communities(spark):
     expected = [(wallet, circle[0], 6, False) for circle in circles for wallet in circle]
     expected += [(7, 7, 2, True), (900, 7, 2, False)]
     assert_rows(
-        communities.wallet_communities(events).drop("internal_share"),
+        communities.wallet_communities(events, hub_partners=20).drop("internal_share"),
         [(builders.address(wallet), builders.address(name), *rest) for wallet, name, *rest in expected],
     )
 
