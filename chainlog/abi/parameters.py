@@ -1,27 +1,43 @@
-"""Decoded parameters as one text row each.
+"""Decoded parameters, one in each row.
 
-These jobs join events to their declarations, so the ABI table can be of any size. They give every
-input that is not indexed one data slot; ``typed_tables`` also knows inputs that take several.
+These jobs join events to their declarations, so the ABI table can be of any size and the result
+always has the same columns.
 """
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from chainlog.abi.matching import effective_declarations, join_declarations
+from chainlog.abi.types import parse_type
 from chainlog.functions import slots, topics, words
+from chainlog.functions.expressions import let, text_literal
 from chainlog.operators.decoding import lower_cased
 from chainlog.operators.groups import derive, derive_once
+from chainlog.workspace import materialize
+
+TYPES_PER_PASS = 50
 
 _STATIC_TYPES = "address|bool|(?:u?int|bytes)[0-9]+"
 _DYNAMIC_TYPES = r"string|bytes|(?:uint256|address)\[\]"
+_TRUE_WIDTH = slots.width("input.param_type")
+
 
+def _parameter_words(events: DataFrame, abis: DataFrame, wanted: str, width: str = _TRUE_WIDTH) -> DataFrame:
+    """One row per event and ``input`` that meets the condition, with the ``word`` that starts or points to it.
 
-def _parameter_words(events: DataFrame, abis: DataFrame, wanted: str) -> DataFrame:
-    """One row per event and ``input`` that meets the condition, with the ``word`` that holds or points to it."""
-    placed = """transform(inputs, (input, i) -> struct(
-        i + 1 AS param_no, input.param_name, input.param_type, input.is_indexed IS TRUE AS is_indexed,
-        array_size(filter(slice(inputs, 1, i),
-            other -> (other.is_indexed IS TRUE) = (input.is_indexed IS TRUE))) AS place))"""
-    declarations = derive(effective_declarations(abis), inputs=f"filter({placed}, input -> {wanted})")
+    ``place`` counts the topics or the data slots of the inputs before it, of which each takes ``width``.
+    """
+    indexed = "input.is_indexed IS TRUE"
+    sized = f"""transform(inputs, input -> struct(
+        input.param_name, input.param_type, {indexed} AS is_indexed, if({indexed}, 1, {width}) AS width))"""
+    earlier = "filter(slice(inputs, 1, i), other -> other.is_indexed = input.is_indexed)"
+    placed = f"""transform(inputs, (input, i) -> struct(
+        i + 1 AS param_no, input.param_name, input.param_type, input.is_indexed,
+        aggregate({earlier}, 0, (taken, other) -> least(taken + other.width, {slots.BEYOND_ANY_LOG})) AS place))"""
+    declarations = derive(effective_declarations(abis), inputs=sized)
+    declarations = derive(declarations, inputs=f"filter({placed}, input -> {wanted})")
     matched = lower_cased(join_declarations(events.select("id", "topics", "raw_data"), declarations))
     parameters = matched.selectExpr("id", "event_name", "topics", "raw_data", "inline(inputs)")
     word = f"if(is_indexed, substr({topics.at('topics', 'place + 2')}, 3), {words.slot('raw_data', 'place')})"
@@ -41,7 +57,10 @@ def static_parameters(events: DataFrame, abis: DataFrame) -> DataFrame:
 
 
 def dynamic_parameters(events: DataFrame, abis: DataFrame) -> DataFrame:
-    """The strings, bytes and flat arrays in the data of every decodable event; null where they cannot be read."""
+    """The strings, bytes and flat arrays in the data of every decodable event; null where they cannot be read.
+
+    Here every input counts as one slot. Behind a static tuple or array, use ``nested_parameters`` or typed tables.
+    """
     wanted = f"NOT input.is_indexed AND {words.matches('input.param_type', _DYNAMIC_TYPES)}"
     item_bytes = f"if(endswith(param_type, '[]'), {slots.SLOT_BYTES}, 1)"
     content = slots.counted(slots.from_offset("substr(raw_data, 3)", "word"), item_bytes)
@@ -49,5 +68,30 @@ def dynamic_parameters(events: DataFrame, abis: DataFrame) -> DataFrame:
     value = f"""CASE param_type WHEN 'string' THEN {slots.text("content")}
         WHEN 'bytes' THEN '0x' || content
         ELSE array_join(transform({slots.chunks("content")}, element -> {element}), ',') END"""
-    parameters = derive_once(_parameter_words(events, abis, wanted), "content", content)
+    parameters = derive_once(_parameter_words(events, abis, wanted, width="1"), "content", content)
     return parameters.selectExpr("id", "param_no", "param_name", "param_type", f"{value} AS param_value")
+
+
+def nested_parameters(events: DataFrame, abis: DataFrame, types_per_pass: int = TYPES_PER_PASS) -> DataFrame:
+    """The tuples and arrays in the data of every decodable event, each as the typed ``parts`` that it consists of.
+
+    A part has its ``path`` of 1-based places, its ``kind``, and its ``size``, ``text``, ``number`` or ``flag``,
+    which are null if it cannot be read. Each type name in use gets an expression of its own, however many
+    declarations share it, and ``types_per_pass`` of those are planned at a time.
+    """
+    found = _parameter_words(events, abis, r"NOT input.is_indexed AND input.param_type RLIKE r'[(\[]'")
+    in_place = f"substr(raw_data, 3 + {words.WORD_DIGITS} * place)"
+    encoding = f"if({slots.is_dynamic('param_type')}, {slots.from_offset('substr(raw_data, 3)', 'word')}, {in_place})"
+    found = found.selectExpr("id", "param_no", "event_name", "param_name", "param_type", f"{encoding} AS encoding")
+    found = materialize(found.sortWithinPartitions("param_type"))
+
+    def parts(name: str) -> str:
+        return let("decoded", parse_type(name).decode("encoding"), parse_type(name).parts("decoded"))
+
+    passes = [derive(found.limit(0), parts=parts("")).drop("encoding")]
+    in_use = found.select("param_type").distinct().orderBy("param_type").toLocalIterator()
+    for names in batched((row.param_type for row in in_use), types_per_pass):
+        cases = " ".join(f"WHEN {text_literal(name)} THEN {parts(name)}" for name in names)
+        rows = found.where(found["param_type"].between(names[0], names[-1]))
+        passes.append(materialize(derive(rows, parts=f"CASE param_type {cases} END").drop("encoding")))
+    return reduce(DataFrame.unionByName, passes)

@@ -17,8 +17,6 @@ from chainlog.schemas import EVENT_SCHEMA
 from chainlog.sources.folders import CommitFolder, unique_label
 from chainlog.workspace import materialize
 
-MAX_NESTED_COLUMNS = 500
-
 _IDENTITY = ("id", "contract_address", "block_number", "transaction_hash", "log_index")
 _PARALLEL_WRITES = 8
 
@@ -51,24 +49,6 @@ def _identifier(name: str | None) -> str:
     return re.sub(r"[^a-z0-9]+", "_", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name or "").lower()).strip("_")
 
 
-def nested_parameters(events: DataFrame, abis: DataFrame) -> DataFrame:
-    """The events whose declarations have a tuple or an array, with one struct column per such declaration.
-
-    The column is named after the event and its ``abi_id``, and is null in the rows of other declarations.
-    """
-    nested = effective_declarations(abis).where(r"exists(inputs, input -> input.param_type RLIKE r'[(\[]')")
-    declarations = nested.orderBy("abi_id").take(MAX_NESTED_COLUMNS + 1)
-    if len(declarations) > MAX_NESTED_COLUMNS:
-        raise ValueError(f"over {MAX_NESTED_COLUMNS} nested declarations do not fit one table; use TypedEventTables")
-    columns = []
-    for declaration in declarations:
-        fields = ", ".join(f"'{name}', {value}" for name, value in input_columns(declaration).items())
-        column = f"{_identifier(declaration.event_name)}_{declaration.abi_id}"
-        columns.append(f"if(abi_id = {declaration.abi_id}, named_struct({fields}), NULL) AS `{column}`")
-    matched = lower_cased(join_declarations(events, nested.drop("inputs")))
-    return matched.selectExpr("id", "contract_address", "block_number", "abi_id", "event_name", *columns)
-
-
 class TypedEventTables:
     """One decoded table per declaration in use, and one for the events that no declaration fits."""
 

@@ -14,7 +14,10 @@ from chainlog.functions.expressions import let
 from chainlog.functions.words import WORD_DIGITS
 
 _SCALAR = re.compile(r"(address|bool|string)|(u?int|bytes)([0-9]{0,3})")
-_ARRAY = re.compile(r"(.+)\[([1-9][0-9]{0,5})?\]")
+_ARRAY = re.compile(r"(.+)\[([1-9][0-9]*)?\]")
+
+# One value inside a nested one. Tuples and arrays have a size; an integer has text, and a number if it fits.
+_PART_FIELDS = {"size": "INT", "text": "STRING", "number": "DECIMAL(38, 0)", "flag": "BOOLEAN"}
 
 
 class AbiType(ABC):
@@ -29,9 +32,13 @@ class AbiType(ABC):
     def _decode(self, encoded: str) -> str:
         """The value whose encoding starts the digits that ``encoded`` names."""
 
+    @abstractmethod
+    def parts(self, value: str, path: tuple[str, ...] = ()) -> str:
+        """A decoded value and all that it holds, depth first, as an array whose type is the same for all types."""
+
     def decode(self, digits: str) -> str:
         """The value whose encoding starts the lower-case hex digits of any expression."""
-        complete = f"octet_length(encoded) >= {(self.static_slots or 1) * WORD_DIGITS}"
+        complete = f"octet_length(encoded) >= {_digits(self.static_slots or 1)}"
         return let("encoded", digits, f"if({complete}, {self._decode('encoded')}, NULL)")
 
 
@@ -65,6 +72,12 @@ class Scalar(AbiType):
                 return self._narrowed(words.signed(word))
         return "CAST(NULL AS STRING)"
 
+    def parts(self, value: str, path: tuple[str, ...] = ()) -> str:
+        fields = {"flag" if self.kind == "bool" else "text": value}
+        if self.kind in ("uint", "int"):
+            fields["number"] = value
+        return _part(path, f"{self.kind}{self.size or ''}", **fields)
+
     def _narrowed(self, number: str) -> str:
         bits = self.size or 256
         if bits > 120:
@@ -87,6 +100,12 @@ class Tuple(AbiType):
         fields = (f"'field_{number}', {value}" for number, value in enumerate(decode_each(self.members, encoded), 1))
         return f"named_struct({', '.join(fields)})"
 
+    def parts(self, value: str, path: tuple[str, ...] = ()) -> str:
+        own = _part(path, "tuple", size=f"if({value} IS NULL, NULL, {len(self.members)})")
+        members = enumerate(self.members, 1)
+        inner = (kind.parts(f"{value}.field_{place}", (*path, str(place))) for place, kind in members)
+        return f"if({value} IS NULL, {own}, concat({own}, {', '.join(inner)}))"
+
 
 @dataclass(frozen=True)
 class Array(AbiType):
@@ -102,17 +121,31 @@ class Array(AbiType):
         return self.length * self.element.static_slots
 
     def _decode(self, encoded: str) -> str:
-        width = self.element.static_slots or 1
+        width = min(self.element.static_slots or 1, slots.BEYOND_ANY_LOG)
         if self.length is None:
             body, heads = f"substr({encoded}, {WORD_DIGITS + 1})", slots.counted(encoded, width * slots.SLOT_BYTES)
         else:
-            digits = self.length * width * WORD_DIGITS
+            digits = _digits(self.length * width)
             body, heads = encoded, f"if(octet_length({encoded}) >= {digits}, substr({encoded}, 1, {digits}), NULL)"
         pieces = slots.chunks(heads, width)
         if self.element.static_slots is None:
             pieces = _pieces_behind(pieces, body)
         return f"transform({pieces}, piece -> {self.element.decode('piece')})"
 
+    def parts(self, value: str, path: tuple[str, ...] = ()) -> str:
+        item, place = f"item_{len(path)}", f"place_{len(path)}"
+        inner = f"transform({value}, ({item}, {place}) -> {self.element.parts(item, (*path, f'{place} + 1'))})"
+        return f"concat({_part(path, 'array', size=f'array_size({value})')}, coalesce(flatten({inner}), array()))"
+
+
+def _digits(slot_count: int) -> int:
+    return min(slot_count, slots.BEYOND_ANY_LOG) * WORD_DIGITS
+
+
+def _part(path: tuple[str, ...], kind: str, **values: str) -> str:
+    fields = (f"try_cast({values.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in _PART_FIELDS.items())
+    return f"array(struct(CAST(array({', '.join(path)}) AS ARRAY<INT>) AS path, '{kind}' AS kind, {', '.join(fields)}))"
+
 
 def _pieces_behind(pointers: str, body: str) -> str:
     """Cut the body at the offsets in an array of slots; null unless they rise and stay inside it.
@@ -131,10 +164,10 @@ def _pieces_behind(pointers: str, body: str) -> str:
 
 def decode_each(types: Sequence[AbiType], digits: str) -> list[str]:
     """Decode values that are encoded side by side, as a tuple's members or an event's data are."""
-    values, start = [], 1
+    values, start = [], 0
     for kind in types:
-        width = (kind.static_slots or 1) * WORD_DIGITS
-        head = f"substr({digits}, {start}, {width})"
+        width = kind.static_slots or 1
+        head = f"substr({digits}, {_digits(start) + 1}, {_digits(width)})"
         values.append(kind.decode(head if kind.static_slots else slots.from_offset(digits, head)))
         start += width
     return values

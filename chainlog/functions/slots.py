@@ -8,6 +8,32 @@ from chainlog.functions.words import WORD_DIGITS
 
 SLOT_BYTES = 32
 
+# Half a gigabyte of slots. Declared widths above it are all alike out of reach, and would overflow a position.
+BEYOND_ANY_LOG = 2**24 - 1
+
+
+def is_dynamic(type_name: str) -> str:
+    """Whether values of the ABI type with this name lie behind an offset."""
+    return rf"({type_name} RLIKE r'\b(string|bytes)\b|\[\]')"
+
+
+def width(type_name: str) -> str:
+    """How many slots an input of the type with this name takes in place.
+
+    The name is read from left to right, keeping the ``latest`` width and the sums of the ``open`` tuples.
+    """
+    tokens = rf"regexp_extract_all({type_name}, r'\[[0-9]+\]|[(),]|[^(),\[\s]+', 0)"
+    added = "(get(state.open, 0) + state.latest)"
+    outer = "slice(state.open, 2, array_size(state.open))"
+    step = f"""CASE left(token, 1)
+        WHEN '(' THEN struct(array_prepend(state.open, 0D) AS open, 0D AS latest)
+        WHEN ',' THEN struct(array_prepend({outer}, {added}) AS open, 0D AS latest)
+        WHEN ')' THEN struct({outer} AS open, {added} AS latest)
+        WHEN '[' THEN struct(state.open AS open, state.latest * double(btrim(token, '[]')) AS latest)
+        ELSE struct(state.open AS open, 1D AS latest) END"""
+    total = f"aggregate({tokens}, struct(array(0D) AS open, 1D AS latest), (state, token) -> {step}).latest"
+    return f"if({is_dynamic(type_name)}, 1, CAST(least(coalesce({total}, 1), {BEYOND_ANY_LOG}) AS INT))"
+
 
 def size_value(digits: str) -> str:
     """A slot as an offset or a length; null if it is cut short or too large for any log."""

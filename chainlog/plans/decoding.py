@@ -50,8 +50,8 @@ def abi_decode_dynamic_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abi_decode_nested_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events with tuples or arrays, decoded into nested typed columns."""
-    return typed_tables.nested_parameters(*_events_and_abis(spark, data_dir))
+    """The tuple and array parameters of every event, each as a list of its typed parts."""
+    return parameters.nested_parameters(*_events_and_abis(spark, data_dir))
 
 
 def abi_typed_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:

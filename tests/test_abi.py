@@ -4,14 +4,17 @@ from decimal import Decimal
 
 import pytest
 
-from chainlog.abi.typed_tables import TypedEventTables, nested_parameters
+from chainlog.abi.parameters import nested_parameters, static_parameters
+from chainlog.abi.typed_tables import TypedEventTables, input_columns
 from chainlog.abi.types import Array, Scalar, Tuple, parse_type
+from chainlog.functions import slots
+from chainlog.operators.decoding import lower_cased
 from chainlog.plans import decoding
 from chainlog.sources.tables import read_table
 from tests.brute_force import basics
 from tests.brute_force.decoding import decodable
 from tests.support.builders import address, declaration, event, slot, word
-from tests.support.compare import records
+from tests.support.compare import assert_rows, records
 from tests.support.datasets import frame_of
 
 SIGNATURE = word(0xE1)
@@ -33,10 +36,25 @@ def encode(value):
     return heads + tails, any(dynamic for _, dynamic in parts)
 
 
-def decode(spark, inputs, *data, topics=()):
+def declared(spark, inputs, *data, topics=()):
     events = [event(number, [SIGNATURE, *topics], "0x" + digits.upper()) for number, digits in enumerate(data)]
     abis = frame_of(spark, "event_abis", [declaration(1, SIGNATURE, "Made", *inputs)])
-    return [row.made_1 for row in records(nested_parameters(frame_of(spark, "raw_events", events), abis).orderBy("id"))]
+    return frame_of(spark, "raw_events", events), abis
+
+
+def decode(spark, inputs, *data, topics=()):
+    events, abis = declared(spark, inputs, *data, topics=topics)
+    columns = (f"{value} AS {name}" for name, value in input_columns(abis.first()).items())
+    return list(map(vars, records(lower_cased(events).orderBy("id").selectExpr(*columns))))
+
+
+def reassembled(parts, path=()):
+    """The nested value that a list of parts spells out."""
+    (part,) = (part for part in parts if tuple(part["path"]) == path)
+    if part["size"] is None:
+        return next((part[name] for name in ("flag", "number", "text") if part[name] is not None), None)
+    members = [reassembled(parts, (*path, place + 1)) for place in range(part["size"])]
+    return members if part["kind"] == "array" else tuple(members)
 
 
 def fields(*values):
@@ -75,20 +93,44 @@ def test_nested_values_are_read_back(spark, kind, value, expected):
 def test_hostile_offsets_and_lengths_read_as_null(spark):
     # Made-up data: cut short, pointing outside, announcing too much, and two elements sharing their bytes.
     hostile = [(), (2**255,), (64, 0), (32, 2**32 - 1), (32, 1, 2**200, 0), (32, 2, 64, 64, 1, 7)]
-    found = decode(spark, ["uint8[][] rows"], *(word(*slots)[2:] for slots in hostile), word(32, 1, 32, 9, 7)[2:])
+    found = decode(spark, ["uint8[][] rows"], *(word(*numbers)[2:] for numbers in hostile), word(32, 1, 32, 9, 7)[2:])
     assert [row["arg_rows"] for row in found] == [None] * len(hostile) + [[None]]
 
 
 def test_the_sample_orders_are_decoded(spark, sample):
     orders = {row.id: basics.data_slots(row) for row, abi in decodable(sample) if abi.event_name == "OrderFilled"}
     decoded = decoding.abi_decode_nested_params(spark, sample.folder).where("event_name = 'OrderFilled'")
-    rows = records(decoded.select("id", "order_filled_15.*"))
-    assert orders and {row.id for row in rows} == orders.keys()
-    readable = [row for row in rows if row.arg_legs is not None]
-    assert len(readable) > len(rows) / 2
-    for row in readable:
-        legs = [(int(leg["field_1"], 16), int(leg["field_2"])) for leg in row.arg_legs]
-        assert word(*orders[row.id]).startswith("0x" + encode((legs, row.arg_fee_bps))[0])
+    legs = {row.id: reassembled(row.parts) for row in records(decoded.where("param_name = 'legs'"))}
+    assert orders and legs.keys() == orders.keys()
+    readable = {order: pairs for order, pairs in legs.items() if pairs is not None}
+    assert len(readable) > len(legs) / 2
+    for order, pairs in readable.items():
+        value = ([(int(party, 16), int(amount)) for party, amount in pairs], orders[order][1])
+        assert word(*orders[order]).startswith("0x" + encode(value)[0])
+
+
+def test_parameters_lie_behind_the_true_widths_of_those_before(spark):
+    inputs = ["(bool,int8[2]) a", "uint8[] indexed b", "(bytes,uint[][])[] c", "uint8 d", "uint8[1234567] e", "bool f"]
+    value = ((1, (-1, 2)), [(b"\x01", [[2**200], []])], 7)
+    events, abis = declared(spark, inputs, encode(value)[0], topics=[word(0)])
+    nested = {row.param_name: reassembled(row.parts) for row in records(nested_parameters(events, abis, 2))}
+    assert nested == {"a": (True, [-1, 2]), "c": [("0x01", [[str(2**200)], []])], "e": None}
+    assert_rows(static_parameters(events, abis).select("param_name", "param_value"), [("d", "7"), ("f", None)])
+
+
+def test_widths_in_sql_agree_with_the_parsed_types(spark):
+    names = ["uint8", "bytes32[3]", "bytes[3]", "(bool,(int,bytes4[2])[3],address)[2]"]
+    names += ["(string,bool)", "uint[][4]", "x"]
+    found = spark.createDataFrame([(name,) for name in names], ["name"]).selectExpr("name", slots.width("name"))
+    assert_rows(found, [(name, parse_type(name).static_slots or 1) for name in names])
+
+
+def test_any_number_of_nested_declarations_decodes(spark):
+    abis = [declaration(number, word(number), "Made", f"uint16[{1 + number % 3}] x") for number in range(600)]
+    events = [event(number, [word(number)], word(number, 1, 2)) for number in range(600)]
+    decoded = nested_parameters(frame_of(spark, "raw_events", events), frame_of(spark, "event_abis", abis))
+    expected = {number: [number, 1, 2][: 1 + number % 3] for number in range(600)}
+    assert {row.id: reassembled(row.parts) for row in records(decoded)} == expected
 
 
 def test_typed_tables_hold_every_event_once_after_a_rerun(spark, awkward, tmp_path):
