@@ -15,7 +15,7 @@ from chainlog.operators.directory import reported_as
 from chainlog.operators.filters import LogFilter
 from chainlog.plans import all_jobs
 from chainlog.session import build_session
-from chainlog.settings import Deployment, MissingSetting
+from chainlog.settings import Deployment, MissingSetting, catalog_settings
 from chainlog.sources import catalog
 from chainlog.sources.folders import unique_label
 from chainlog.sources.tables import read_table, stream_table
@@ -26,6 +26,8 @@ from chainlog.streaming.jobs import DEFAULT_INTERVAL, StreamJob
 from chainlog.streaming.tokens import LiveBalances, SlidingVolume, WalletAlerts
 from chainlog.streaming.traffic import ContractSessions, RecentDuplicateFilter, WindowCounts
 
+logger = logging.getLogger(__name__)
+
 _MONITORS = {
     "window-counts": WindowCounts,
     "sessions": ContractSessions,
@@ -38,14 +40,14 @@ _MONITORS = {
 
 def consume(site: Deployment, args: Namespace) -> None:
     """Stream the topic into the events table."""
-    consumer = Consumer(site.loader(args.strict, args.lookback_blocks), f"{site.state_folder()}/consumer")
+    consumer = Consumer(site.loader(args.strict), f"{site.state_folder()}/consumer")
     _run_stream(consumer, site.topic(args.topic).read_stream(), args)
 
 
 def backfill(site: Deployment, args: Namespace) -> None:
     """Load the archived topic_messages of a data folder into the events table as one batch."""
     messages = read_table(site.spark, args.data_dir, "topic_messages")
-    site.loader(args.strict, args.lookback_blocks).load(messages, unique_label())
+    site.loader(args.strict).load(messages, unique_label())
 
 
 def merge_reorgs(site: Deployment, args: Namespace) -> None:
@@ -93,7 +95,7 @@ def dataflow(site: Deployment, args: Namespace) -> None:
     """Run both feeds of a data folder through the topic into the events table, and decode that table."""
     frames = stream_table(site.spark, args.data_dir, "subscription_frames")
     bodies = stream_table(site.spark, args.data_dir, "webhook_bodies")
-    loader, log_filter = site.loader(args.strict, args.lookback_blocks), LogFilter(args.address, args.topics)
+    loader, log_filter = site.loader(args.strict), LogFilter(args.address, args.topics)
     run_dataflow(frames, bodies, log_filter, site.topic(args.topic), loader, site.state_folder())
     _deliver(decode_as_transfers(loader.events.read()).drop("event_signature", "topics", "raw_data"), args)
 
@@ -118,12 +120,16 @@ def match_feeds(site: Deployment, args: Namespace) -> None:
 
 
 def publish_view(site: Deployment, args: Namespace) -> None:
-    """Store the decoding functions and the transfers view over the Parquet events table in the catalog."""
-    print(catalog.publish_transfers_view(site.spark, site.parquet_events().table_name, args.schema))
+    """Store the events table, the decoding functions and the transfers view over that table in the catalog."""
+    if not catalog.is_lasting(site.spark):
+        logger.warning("the catalog ends with this process; set CATALOG_LOCATION or use a metastore to keep the view")
+    print(_publish_view(site, args.schema))
 
 
 def sql(site: Deployment, args: Namespace) -> None:
-    """Run a query on the views events and transfers, with decode_uint256 and decode_address_topic at hand."""
+    """Run a query on the catalog, or on the views events and transfers, with both decoding functions at hand."""
+    if not catalog.is_lasting(site.spark):
+        _publish_view(site, args.schema)
     events = site.events().read()
     events.createOrReplaceTempView("events")
     decode_as_transfers(events).createOrReplaceTempView("transfers")
@@ -136,6 +142,12 @@ def run(site: Deployment, args: Namespace) -> None:
     _deliver(all_jobs()[args.job](site.spark, args.data_dir), args)
 
 
+def _publish_view(site: Deployment, schema: str) -> str:
+    events = site.events()
+    events.register()
+    return catalog.publish_transfers_view(site.spark, events.table_name, schema)
+
+
 def _run_stream(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     job.start(stream, None if args.once else args.interval).awaitTermination()
 
@@ -158,7 +170,6 @@ def build_parser() -> ArgumentParser:
         "--address": {"action": "append", "help": "keep logs of this contract; may be repeated"},
         "--topics": {"type": json.loads, "help": 'positional topic filter as JSON, like [["0x..", "0x.."], null]'},
         "--strict": {"action": "store_true", "help": "fail on a refused message instead of quarantining it"},
-        "--lookback-blocks": {"type": int, "help": "check keys only against this many blocks below each batch"},
         "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches (default: %(default)s)"},
         "--once": {"action": "store_true", "help": "stop when the present input is used up"},
         "--schema": {"default": catalog.STAGING_SCHEMA, "help": "schema of the view (default: %(default)s)"},
@@ -174,11 +185,10 @@ def build_parser() -> ArgumentParser:
         for argument in names:
             subparser.add_argument(argument, **arguments[argument])
 
-    loading = ("--strict", "--lookback-blocks")
     filtering = ("--address", "--topics")
     streaming = ("--interval", "--once")
-    offer(consume, "--topic", *loading, *streaming)
-    offer(backfill, "data_dir", *loading)
+    offer(consume, "--topic", "--strict", *streaming)
+    offer(backfill, "data_dir", "--strict")
     offer(merge_reorgs, "data_dir")
     offer(import_events, "data_dir")
     offer(compact)
@@ -186,12 +196,12 @@ def build_parser() -> ArgumentParser:
     offer(publish_webhooks, "data_dir", "--topic", *streaming)
     offer(republish, "--topic")
     offer(redrive, "--topic")
-    offer(dataflow, "data_dir", "--topic", *filtering, *loading, "--output")
+    offer(dataflow, "data_dir", "--topic", *filtering, "--strict", "--output")
     offer(monitor, "view", "--topic", *streaming)
     offer(alert, "data_dir", "--topic", *streaming)
     offer(match_feeds, "data_dir", *streaming)
     offer(publish_view, "--schema")
-    offer(sql, "query", "--output")
+    offer(sql, "query", "--schema", "--output")
     offer(run, "job", "data_dir", "--output")
     return parser
 
@@ -203,6 +213,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.command(Deployment(build_session(f"chainlog {args.command.__name__}")), args)
-    except MissingSetting as error:
+        args.command(Deployment(build_session(f"chainlog {args.command.__name__}", catalog_settings())), args)
+    except (MissingSetting, catalog.NameTaken) as error:
         parser.error(str(error))

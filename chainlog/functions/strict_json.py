@@ -1,7 +1,12 @@
 """JSON reading that accepts exactly one standard value and can tell a string from other values.
 
-``from_json`` alone falls short in two ways. It ignores whatever follows the first value, and in a
-string field it returns the same text for ``"[1]"`` as for ``[1]``.
+``from_json`` alone falls short in three ways. It ignores whatever follows the first value. In a
+string field it returns the same text for ``"[1]"`` as for ``[1]``. And it writes such text anew, which
+takes every fraction through a double.
+
+The limits of Spark's parser remain, as the JSON standard allows. A document nested more than ``MAX_DEPTH``
+levels deep counts as not JSON, as may one with a longer member name than ``MAX_NAME_LENGTH`` or a string of
+twenty million characters. Numbers can be of any length.
 """
 
 from collections.abc import Mapping
@@ -11,8 +16,17 @@ from chainlog.functions.expressions import let
 _STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
-# The character that ``mark_strings`` puts at the start of every JSON string, member names included.
+# Finds every number that the parser would round, respell or find too long, and some text inside strings.
+_FRAGILE_NUMBER = r"r'(?:\A|[:,\[])\s*+(?:-0|-?\d++[.eE]|-?\d{100})'"
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"?|[^"\d-]++)*+)'
+_NUMBER = r"(-?(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+
+# The character that ``mark_values`` puts at the start of every JSON string, member names included.
 MARK = "s"
+_NUMBER_MARK = "#"
+
+MAX_DEPTH = 999
+MAX_NAME_LENGTH = 49_999
 
 
 def _parse_sealed(text: str, kind: str, seal_prefix: str, seal_suffix: str, seal_path: str) -> str:
@@ -29,7 +43,7 @@ def _parse_sealed(text: str, kind: str, seal_prefix: str, seal_suffix: str, seal
 
 def is_json(text: str) -> str:
     """Whether the text is one JSON value of any kind. Never null."""
-    return f"({_parse_sealed(text, 'STRING', '', '', '')} IS NOT NULL)"
+    return let("document", _quote_numbers(text), f"{_parse_sealed('document', 'STRING', '', '', '')} IS NOT NULL")
 
 
 def parse_object(text: str, members: Mapping[str, str]) -> str:
@@ -41,6 +55,19 @@ def parse_object(text: str, members: Mapping[str, str]) -> str:
     return _parse_sealed(text, f"STRUCT<{fields}>", '{"_seal":', "}", "._seal") + "[0]"
 
 
+def parse_exact_object(text: str, members: Mapping[str, str]) -> str:
+    """``parse_object`` for scalars and string arrays, in which a number that is read as text keeps its spelling.
+
+    Only the rare documents with a fragile number take the detour over ``mark_values``.
+    """
+    plain = ", ".join(f"parsed.{name} AS {name}" for name in members)
+    restored = ", ".join(f"{_unmark_as(f'parsed.{MARK}{name}', kind)} AS {name}" for name, kind in members.items())
+    parsed = parse_object("document", {**members, **{MARK + name: kind for name, kind in members.items()}})
+    chosen = f"CASE WHEN parsed IS NULL THEN NULL WHEN fragile THEN struct({restored}) ELSE struct({plain}) END"
+    document = f"if(fragile, {mark_values(text)}, {text})"
+    return let("fragile", f"{text} RLIKE {_FRAGILE_NUMBER}", let("document", document, let("parsed", parsed, chosen)))
+
+
 def parse_array(text: str) -> str:
     """The elements as text, or null unless the text is one JSON array."""
     return _parse_sealed(text, "ARRAY<STRING>", "[", "]", "[0]") + "[0]"
@@ -51,9 +78,15 @@ def parse_members(text: str) -> str:
     return "map_entries(" + _parse_sealed(text, "MAP<STRING, STRING>", '{"_seal":', "}", "['_seal']") + "[0])"
 
 
-def mark_strings(text: str) -> str:
-    """Start every string of a document with ``MARK``, so that values read as text keep their type."""
-    return f"""regexp_replace({text}, r'"{_STRING_REST}', '"{MARK}$1')"""
+def mark_values(text: str) -> str:
+    """Start every string of a document with ``MARK``, so that values read as text keep their type and spelling."""
+    return let("marked", f"""regexp_replace({text}, r'"{_STRING_REST}', '"{MARK}$1')""", _quote_numbers("marked"))
+
+
+def _quote_numbers(text: str) -> str:
+    """If any number is fragile, turn all into strings with a mark of their own. Broken JSON stays broken."""
+    quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"{_NUMBER_MARK}$2"')"""
+    return f"if({text} RLIKE {_FRAGILE_NUMBER}, {quoted}, {text})"
 
 
 def marked_type(value: str) -> str:
@@ -65,8 +98,14 @@ def marked_type(value: str) -> str:
 
 def unmark(value: str) -> str:
     """What a value from a marked document would have read as: a string's content, else JSON text."""
-    nested = f"""regexp_replace({value}, r'"{MARK}{_STRING_REST}', '"$1')"""
-    return f"if(startswith({value}, '{MARK}'), substr({value}, 2), {nested})"
+    nested = f"""regexp_replace({value}, r'"{_NUMBER_MARK}([^"]*+)"|("){MARK}{_STRING_REST}', '$1$2$3')"""
+    return f"if(left({value}, 1) IN ('{MARK}', '{_NUMBER_MARK}'), substr({value}, 2), {nested})"
+
+
+def _unmark_as(value: str, kind: str) -> str:
+    if kind == "ARRAY<STRING>":
+        return f"transform({value}, element -> {unmark('element')})"
+    return unmark(value) if kind == "STRING" else value
 
 
 def unmark_if(value: str, json_type: str) -> str:

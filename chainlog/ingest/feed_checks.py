@@ -19,7 +19,7 @@ def connection_outcomes(frames: DataFrame) -> DataFrame:
     """Each connection's response, and how many of its later frames were notifications or were dropped."""
     claims = feeds.parse_notifications(frames).select(*feeds.FRAME_KEY, "claimed_id").distinct()
     return summarize(
-        lookup(claims, feeds.responses(frames), ["connection_id"]),
+        feeds.with_responses(claims, feeds.responses(frames), frames),
         ["connection_id", "subscriber_id", "status", "subscription_id", "error_message"],
         notifications=f"count_if({feeds.IS_NOTIFICATION})",
         dropped_frames=f"count_if(frame_no > response_no) - count_if({feeds.IS_NOTIFICATION})",
@@ -31,7 +31,7 @@ def refetch_ranges(frames: DataFrame) -> DataFrame:
     parsed = parse_logs(feeds.parse_notifications(frames), "log")
     blocks = parsed.select(*feeds.FRAME_KEY, "received_at", "claimed_id", "block_number")
     connections = summarize(
-        lookup(blocks, feeds.responses(frames), ["connection_id"]),
+        feeds.with_responses(blocks, feeds.responses(frames), frames),
         ["connection_id", "subscriber_id", "started_at"],
         lowest_block=f"min(block_number) FILTER (WHERE {feeds.IS_NOTIFICATION})",
         highest_block=f"max(block_number) FILTER (WHERE {feeds.IS_NOTIFICATION})",
@@ -89,7 +89,7 @@ def batch_verdicts(messages: DataFrame, batch_seconds: int = 10) -> DataFrame:
 def field_drift(messages: DataFrame) -> DataFrame:
     """By UTC date, the share of JSON objects that carry each top-level member with each type."""
     marked = messages.selectExpr(
-        f"{clock.utc_date('msg_time')} AS msg_date", f"{strict_json.mark_strings(MESSAGE_TEXT)} AS marked"
+        f"{clock.utc_date('msg_time')} AS msg_date", f"{strict_json.mark_values(MESSAGE_TEXT)} AS marked"
     )
     objects = derive_once(marked, "members", f"reverse({strict_json.parse_members('marked')})")
     named = derive(objects.where("members IS NOT NULL"), names="transform(members, member -> member.key)")

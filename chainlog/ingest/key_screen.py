@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.operators.groups import derive, salted_lookup, summarize
 from chainlog.schemas import LOG_KEY
 from chainlog.sources.folders import CommitFolder
 
@@ -28,9 +28,10 @@ class KeyScreen:
             summary.sortWithinPartitions("cell").write.option("parquet.writer.version", "v2").parquet(folder)
 
     def screen(self, logs: DataFrame) -> DataFrame:
-        """Add ``maybe_stored``, which is false only for keys that are certainly not stored."""
+        """Add to messages ``maybe_stored``, which is false only for keys that are certainly not stored."""
         summary = self.spark.read.schema("cell BIGINT, bits BIGINT").parquet(self._versions.current_path())
-        probed = lookup(_locate(logs, int(self._versions.latest().label)), summary, ["cell"], "left")
+        located = _locate(logs, int(self._versions.latest().label))
+        probed = salted_lookup(located, summary, ["cell"], "msg_partition, msg_offset", "left")
         return probed.selectExpr(*logs.columns, "(bits & pattern) <=> pattern AS maybe_stored")
 
 

@@ -7,47 +7,57 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlog.functions import strict_json
 from chainlog.operators import feeds, wire
 from chainlog.operators.filters import LogFilter
-from chainlog.operators.groups import derive, derive_once, first_per_key, lookup
+from chainlog.operators.groups import derive, derive_once
 from chainlog.schemas import ARRIVAL_ORDER
-from chainlog.sources.folders import AppendTable
+from chainlog.sources.folders import AppendTable, KeyedTable
 from chainlog.sources.topic import Topic
-from chainlog.streaming.connections import Connections, on_connections
+from chainlog.streaming.connections import FrameBatch, with_lowest_frames
 from chainlog.streaming.jobs import Batch, StreamJob
-from chainlog.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
 _ERRORS_TO_LOG = 20
+_NOTIFICATION = (*feeds.FRAME_KEY, "received_at", "claimed_id", "log")
 
 
 class SubscriptionProducer(StreamJob):
     """Publishes the whole log of every notification in a stream of frames that passes a filter.
 
-    A notification without its connection's subscription id is held back, in case the true response is
-    still to come. ``connections.table`` lists every connection's response, with the error if refused.
-    Copies of a frame count once within a batch; across batches the loader drops them.
+    Spark's state store remembers each connection's response and the numbers of its wanted frames, so that copies
+    count once in whichever batch they come. A notification without its connection's subscription id is ``held``
+    back, in case the true response is still to come; only a batch with such a response reads that table, and
+    takes out what it publishes. ``connections`` lists every connection's response, with the error if refused.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, topic: Topic, log_filter: LogFilter):
         super().__init__(f"{folder}/checkpoint")
         self.topic = topic
         self.log_filter = log_filter
-        self.connections = Connections(spark, f"{folder}/connections")
+        self.connections = KeyedTable(spark, f"{folder}/connections", feeds.RESPONSE_SCHEMA, ["connection_id"])
         schema = "connection_id BIGINT, frame_no BIGINT, received_at TIMESTAMP, claimed_id STRING, log STRING"
-        self._held = AppendTable(spark, f"{folder}/held", schema)
-
-    def apply(self, batch: Batch) -> None:
-        responses = self.connections.update(batch.rows, batch)
-        _log_refusals(responses)
+        self.held = KeyedTable(spark, f"{folder}/held", schema, feeds.FRAME_KEY)
 
-        held = self._held.read(without=batch.label)
-        wanted = wire.parse_logs(feeds.parse_notifications(batch.rows), "log").where(self.log_filter.condition())
-        candidates = wanted.select(*held.columns).unionByName(on_connections(held, responses, batch))
-        answers = self.connections.table.read_near(batch.rows, batch.size)
-        paired = lookup(first_per_key(candidates, feeds.FRAME_KEY, ["received_at"]), answers, ["connection_id"])
-        checked = checkpoint(paired.selectExpr(*held.columns, f"({feeds.IS_NOTIFICATION}) IS TRUE AS subscribed"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        wanted = wire.parse_logs(feeds.parse_notifications(stream), "log").where(self.log_filter.condition())
+        notifications = wanted.where("claimed_id IS NOT NULL").select(*_NOTIFICATION)
+        return with_lowest_frames(notifications.dropDuplicates(list(feeds.FRAME_KEY)), stream)
 
-        self._held.append(checked.where("NOT subscribed").drop("subscribed"), batch.label)
+    def apply(self, batch: Batch) -> None:
+        frames = FrameBatch(batch)
+        self.connections.upsert(frames.changed_responses(), batch.label)
+        _log_refusals(frames.changed_responses())
+
+        candidates = derive(frames.rows, was_held="false")
+        if frames.has_corrections():
+            held = self.held.read(batch.label, frames.on_corrected)
+            candidates = candidates.unionByName(derive(held, was_held="true"))
+        paired = frames.with_responses(candidates)
+        checked = derive(paired, subscribed=f"({feeds.IS_NOTIFICATION}) IS TRUE")
+
+        changes = checked.where("subscribed = was_held").select(*_NOTIFICATION, "was_held")
+        self.held.upsert(changes, batch.label, delete_where="was_held")
         delivered = checked.where("subscribed").orderBy("received_at", *feeds.FRAME_KEY)
         messages = delivered.selectExpr(*feeds.FRAME_KEY, "received_at AS msg_time", "log AS msg_value")
         self.topic.publish(messages, batch.label)
@@ -55,8 +65,11 @@ class SubscriptionProducer(StreamJob):
 
 def _log_refusals(responses: DataFrame) -> None:
     errors = responses.where("status = 'error'").groupBy("error_message").count()
-    for message, connections in errors.orderBy("count", ascending=False).take(_ERRORS_TO_LOG):
+    commonest = errors.orderBy("count", ascending=False).take(_ERRORS_TO_LOG + 1)
+    for message, connections in commonest[:_ERRORS_TO_LOG]:
         logger.warning("%d subscriptions refused: %s", connections, message)
+    if len(commonest) > _ERRORS_TO_LOG:
+        logger.warning("more subscriptions were refused with other errors; the connections table lists them all")
 
 
 class WebhookProducer(StreamJob):

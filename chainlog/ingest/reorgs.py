@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from chainlog.functions.clock import MICROS_PER_SECOND
 from chainlog.functions.expressions import struct
 from chainlog.operators.constraints import as_new_events
-from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.operators.groups import derive, lookup, narrow_to, summarize
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, LOG_COLUMNS, LOG_KEY
 from chainlog.sources.event_store import ParquetEvents
-from chainlog.workspace import checkpoint, materialize
+from chainlog.workspace import checkpoint, materialize_measured
 
 _CONTENT = tuple(name for name in LOG_COLUMNS if name not in LOG_KEY)
 
@@ -55,15 +55,20 @@ def orphaned_blocks(messages: DataFrame) -> DataFrame:
 def merge_reorganizations(table: ParquetEvents, messages: DataFrame) -> DataFrame:
     """Delete retracted logs from the table and upsert the live ones; return it with each row's ``outcome``.
 
-    Stored rows keep their id and ingestion time, so repeating a merge changes nothing.
+    Stored rows keep their id and ingestion time. One scan finds the files with a row that really changes, and
+    only those are rewritten, so repeating a merge writes nothing.
     """
-    key = list(LOG_KEY)
-    stored = table.read()
-    changes = materialize(surviving_versions(messages).join(stored.select(*key, "id", "ingested_at"), key, "left"))
-    kept = stored.join(changes.select(*key), key, "left_anti")
-    updated = changes.where("is_live AND id IS NOT NULL").select(*EVENT_COLUMNS)
-    inserted = as_new_events(changes.where("is_live AND id IS NULL"), table.highest_id())
-    table.replace(kept.unionByName(updated).unionByName(inserted))
+    key, content = list(LOG_KEY), struct(_CONTENT)
+    versions, found = materialize_measured(surviving_versions(messages), keys="count(*)")
+    stored = narrow_to(table.read_for_correction(), versions, key, found["keys"])
+    paired = versions.join(stored.selectExpr(*key, "id", "ingested_at", "file", f"{content} AS stored"), key, "left")
+    changes, found = materialize_measured(
+        derive(paired, differs=f"NOT if(is_live, {content}, NULL) <=> stored").drop("stored"), rows="count_if(differs)"
+    )
+    if found["rows"]:
+        outdated = changes.where("differs AND id IS NOT NULL")
+        inserted = as_new_events(changes.where("is_live AND id IS NULL"), table.highest_id())
+        table.correct(outdated, outdated.where("is_live").select(*EVENT_COLUMNS).unionByName(inserted))
 
     outcomes = changes.selectExpr(*key, "if(id IS NULL, 'inserted', 'updated') AS outcome")
     return derive(table.read().join(outcomes, key, "left"), outcome="coalesce(outcome, 'kept')")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from chainlog.functions import strict_json
-from chainlog.functions.strict_json import MARK, mark_strings, marked_json, marked_type, unmark, unmark_if
-from chainlog.operators.groups import derive, derive_once, first_per_key, lookup
+from chainlog.functions.strict_json import MARK, mark_values, marked_json, marked_type, unmark, unmark_if
+from chainlog.operators.groups import derive, derive_once, first_per_key, salted_lookup
 from chainlog.operators.wire import IS_VALID, parse_logs
 
 FRAME_KEY = ("connection_id", "frame_no")
+RESPONSE_SCHEMA = """connection_id BIGINT, subscriber_id BIGINT, response_no BIGINT, started_at TIMESTAMP,
+    status STRING, subscription_id STRING, error_message STRING"""
 
 # Whether a row of ``parse_notifications``, joined to its connection's response, belongs to the subscription.
 IS_NOTIFICATION = "frame_no > response_no AND claimed_id = subscription_id"
@@ -19,8 +21,12 @@ def responses(frames: DataFrame) -> DataFrame:
     ``status`` is ``error`` if the frame has an error member, even beside a result; ``ack`` if its
     result is a string, the ``subscription_id``; and ``none`` otherwise.
     """
-    first = first_per_key(frames, ["connection_id"], ["frame_no"])
-    parsed = derive_once(derive(first, marked=mark_strings("frame")), "members", strict_json.parse_members("marked"))
+    return read_responses(first_per_key(frames, ["connection_id"], ["frame_no"]))
+
+
+def read_responses(first: DataFrame, *carried: str) -> DataFrame:
+    """``responses`` for frames that are known to be the lowest-numbered, with some further columns of theirs."""
+    parsed = derive_once(derive(first, marked=mark_values("frame")), "members", strict_json.parse_members("marked"))
     named = derive(parsed, error=_last_member("members", "error"), result=_last_member("members", "result"))
     message = f"{strict_json.parse_object('error.value', {f'{MARK}message': 'STRING'})}.{MARK}message"
     classified = derive(
@@ -37,9 +43,18 @@ def responses(frames: DataFrame) -> DataFrame:
         "status",
         f"if(status = 'ack', {unmark('result.value')}, NULL) AS subscription_id",
         f"if(status = 'error', coalesce({unmark('message')}, {marked_json('error.value')}), NULL) AS error_message",
+        *carried,
     )
 
 
+def with_responses(rows: DataFrame, answers: DataFrame, frames: DataFrame | None = None) -> DataFrame:
+    """Join rows of frames to their connection's response. One long connection is usual, so it is split.
+
+    If the rows are costly to compute, pass the ``frames`` that they stem from, to be counted instead.
+    """
+    return salted_lookup(rows, answers, ["connection_id"], "frame_no", sized_by=frames)
+
+
 def _last_member(members: str, name: str) -> str:
     return f"try_element_at(filter({members}, member -> member.key = '{MARK}{name}'), -1)"
 
@@ -47,7 +62,7 @@ def _last_member(members: str, name: str) -> str:
 def parse_notifications(frames: DataFrame) -> DataFrame:
     """Replace ``frame`` by the string ``claimed_id`` of its subscription and by its ``log`` object as JSON text."""
     members = {f"{MARK}params": f"STRUCT<{MARK}subscription: STRING, {MARK}result: STRING>"}
-    marked = derive(frames, frame=mark_strings("frame"))
+    marked = derive(frames, frame=mark_values("frame"))
     return derive(
         derive_once(marked, "params", f"{strict_json.parse_object('frame', members)}.{MARK}params"),
         claimed_id=unmark_if(f"params.{MARK}subscription", "string"),
@@ -57,7 +72,7 @@ def parse_notifications(frames: DataFrame) -> DataFrame:
 
 def notification_logs(frames: DataFrame) -> DataFrame:
     """The parsed logs of the frames that follow their connection's acknowledgement and carry its id, each once."""
-    matched = lookup(parse_notifications(frames), responses(frames).drop("subscriber_id"), ["connection_id"])
+    matched = with_responses(parse_notifications(frames), responses(frames).drop("subscriber_id"), frames)
     return parse_logs(first_per_key(matched.where(IS_NOTIFICATION), FRAME_KEY, ["received_at"]), "log")
 
 
@@ -68,7 +83,7 @@ def unpack_bodies(bodies: DataFrame) -> DataFrame:
     ``event.logs`` (``envelope``).
     """
     envelope = strict_json.parse_object("_marked", {f"{MARK}event": f"STRUCT<{MARK}logs: ARRAY<STRING>>"})
-    marked = derive(bodies, _marked=mark_strings("body"), _is_array=r"body RLIKE r'\A\s*+\['")
+    marked = derive(bodies, _marked=mark_values("body"), _is_array=r"body RLIKE r'\A\s*+\['")
     elements = f"if(_is_array, {strict_json.parse_array('_marked')}, {envelope}.{MARK}event.{MARK}logs)"
     objects = f"transform(_batch, element -> {unmark_if('element', 'object')})"
     candidates = derive_once(marked, "_batch", elements).selectExpr(

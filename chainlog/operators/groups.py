@@ -67,17 +67,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` that splits hot keys itself, whether or not adaptive execution would.
 
     The rows of a key that outweighs an average partition are dealt out by the SQL expressions ``spread``,
     and the table's rows are copied to each share. There are fewer such keys than partitions, which bounds
-    their broadcast. Counting them reads the keys of ``rows`` once more.
+    their broadcast. Counting them reads the keys of ``rows`` once more, or those of ``sized_by``.
     """
     partitions = shuffle_partitions(rows.sparkSession)
+    sizes = summarize((rows if sized_by is None else sized_by).selectExpr(_digest(keys)), ["_digest"], size="count(*)")
     rows, table = (frame.selectExpr("*", _digest(keys)) for frame in (rows, table))
-    sizes = summarize(rows, ["_digest"], size="count(*)")
     load = F.col("size") * partitions / sizes.agg(F.sum("size")).scalar()
     hot = sizes.select("_digest", F.ceil(load * _SHARES_PER_PARTITION).alias("_shares"))
     hot = F.broadcast(hot.where(f"_shares > {_SHARES_PER_PARTITION}"))

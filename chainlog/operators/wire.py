@@ -18,7 +18,7 @@ def parse_logs(frame: DataFrame, text: str) -> DataFrame:
 
     No row is dropped: anything but a JSON object reads as an empty one.
     """
-    parsed = derive_once(frame, "_log", strict_json.parse_object(text, WIRE_MEMBERS | _REORG_MEMBERS))
+    parsed = derive_once(frame, "_log", strict_json.parse_exact_object(text, WIRE_MEMBERS | _REORG_MEMBERS))
     return derive(
         parsed,
         contract_address="_log.address",

@@ -15,6 +15,7 @@ from chainlog.sources.event_store import ParquetEvents
 from chainlog.sources.folders import unique_label
 from chainlog.sources.tables import read_table, stream_table
 from chainlog.sources.topic import FolderTopic
+from chainlog.streaming.replay import arrivals
 from chainlog.workspace import new_folder
 
 # Transfer logs of the three watched token contracts.
@@ -44,7 +45,8 @@ _DECODED = ("from_address", "to_address", "amount")
 
 def watchlist_transfers(spark: SparkSession, data_dir: str, log_filter: filters.LogFilter = WATCHLIST) -> DataFrame:
     """Who sent how much to whom on the watched token contracts."""
-    stored_topics = f"concat(array(event_signature), slice(coalesce({topics.split('topics')}, array()), 2, 3))"
+    later_topics = f"filter(coalesce({topics.split('topics')}, array()), (topic, place) -> place > 0)"
+    stored_topics = f"array_prepend({later_topics}, event_signature)"
     watched = read_table(spark, data_dir, "raw_events").where(log_filter.condition(topic_array=stored_topics))
     return decode_as_transfers(watched).select("id", "contract_address", "block_number", *_DECODED)
 
@@ -83,11 +85,15 @@ def unpack_webhook_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_feed_to_topic(
     spark: SparkSession, data_dir: str, log_filter: filters.LogFilter = WATCHLIST
 ) -> DataFrame:
-    """Publish the watched logs of the captured subscriptions, and return the messages from the topic."""
+    """Publish the watched logs of the captured subscriptions, and return the messages from the topic.
+
+    The frames are replayed in several batches, in the order in which each connection sent them.
+    """
     folder = new_folder(spark, "subscriptions")
     topic = FolderTopic(spark, f"{folder}/topic")
-    frames = stream_table(spark, data_dir, "subscription_frames")
-    SubscriptionProducer(spark, folder, topic, log_filter).catch_up(frames)
+    producer = SubscriptionProducer(spark, folder, topic, log_filter)
+    for frames in arrivals(read_table(spark, data_dir, "subscription_frames"), "frame_no", f"{folder}/frames"):
+        producer.catch_up(frames)
     published = _as_text(wire.parse_messages(topic.read("connection_id BIGINT", "frame_no BIGINT")))
     return published.select(*feeds.FRAME_KEY, "msg_topic", "msg_value", "transaction_hash", "raw_data")
 

@@ -1,87 +1,153 @@
 """The events table as Parquet files."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from chainlog.functions import clock
 from chainlog.operators.constraints import as_new_events
-from chainlog.operators.groups import named_columns
-from chainlog.schemas import CHAIN_ORDER, EVENT_COLUMNS, EVENT_SCHEMA
+from chainlog.operators.groups import derive, named_columns
+from chainlog.schemas import CHAIN_ORDER, EVENT_COLUMNS, EVENT_SCHEMA, LOG_KEY
 from chainlog.sources import catalog
-from chainlog.sources.folders import AppendTable, Commit, CommitFolder, unique_label
+from chainlog.sources.filesystem import FileSystem
+from chainlog.sources.folders import AppendTable, CommitFolder, unique_label
+from chainlog.sources.key_index import KeyIndex, Load
 
-
-class _Reach(NamedTuple):
-    """What the label of a load records: its highest block, and the highest id given out so far."""
-
-    block: int
-    id: int
-
-    @classmethod
-    def of(cls, load: Commit) -> "_Reach":
-        return cls(*map(int, load.label.split("_")))
+_CORRECTION = "_correction-"
 
 
 class ParquetEvents:
     """An events table in a folder, created if absent, and listed in the catalog if it is given a name.
 
-    Loads append to the current generation of the table. A job that has to change stored rows writes
-    the next generation and leaves the earlier ones for readers that are still running.
+    Loads append to the current generation of the table, and a correction replaces single files of it. Replacing
+    the whole table writes the next generation and leaves the earlier ones for readers that are still running.
     """
 
+    unstorable = "false"
+
     def __init__(self, spark: SparkSession, path: str, table_name: str | None = None):
         self.spark = spark
         self.table_name = table_name
         self._generations = CommitFolder(spark, path)
         if self._generations.latest() is None:
             self._generations.commit(self._generations.pending_path(), "created")
-        self._register()
+        self.register()
 
-    def read(self, from_block: int | None = None) -> DataFrame:
-        """The stored events, with any inserted through the catalog. Loads below ``from_block`` are not even listed."""
+    def register(self) -> None:
+        """List the table in the catalog under its name, unless it has none or is listed already."""
+        if self.table_name:
+            location = self._generations.current_path()
+            catalog.register_events(self.spark, self.table_name, location, versions=self._generations.path)
+
+    def read(self) -> DataFrame:
+        """The stored events, with any inserted through the catalog."""
         current = self._current()
-        loads = [load.path for load in current.commits() if from_block is None or _Reach.of(load).block >= from_block]
-        events = current.read_paths(loads + current.loose_files())
-        return events if from_block is None else events.where(f"block_number >= {from_block}")
+        if current.corrections:
+            raise RuntimeError("a correction of the events table is under way; if it crashed, the next write ends it")
+        return current.read_all()
 
     def highest_id(self) -> int:
         """The highest id that the table has ever held, 0 if none. The ids of deleted rows are not given out again."""
-        return max(self._high_ids(), default=0)
+        return max(self._for_writing().high_ids(), default=0)
+
+    def stored_keys(self, keys: DataFrame, count: int) -> DataFrame:
+        """Those of at most ``count`` keys that are stored, and perhaps others."""
+        current = self._for_writing()
+        index = KeyIndex(self.spark, f"{current.path}/_keys", current.read_paths)
+        found = index.keys_near(current.loads, keys, count)
+        return found.union(current.read_paths(current.inserted).select(*LOG_KEY)) if current.inserted else found
 
     def append(self, logs: DataFrame) -> None:
         """Store some logs whose keys are new, numbered on from the highest id."""
-        self._add_load(self._current(), as_new_events(logs, self.highest_id()))
-        if self.table_name:
-            self.spark.catalog.refreshTable(self.table_name)
+        current = self._for_writing()
+        high_ids, folder = current.high_ids(), current.pending_path()
+        current.commit(folder, _write_load(as_new_events(logs, max(high_ids, default=0)), folder, high_ids))
+        self._refresh()
 
     def replace(self, events: DataFrame) -> None:
-        """Make complete rows, ids included, the table's whole content: imported history or a corrected copy."""
+        """Make complete rows, ids included, the table's whole content. No file holds more than one block day."""
+        days = derive(events.select(*EVENT_COLUMNS), block_day=clock.block_day()).hint("rebalance", "block_day")
         with self._generations.committing(unique_label()) as folder:
-            self._add_load(CommitFolder(self.spark, folder), events.select(*EVENT_COLUMNS))
-        self._register()
+            generation = CommitFolder(self.spark, folder)
+            load, rows = generation.pending_path(), days.sortWithinPartitions("block_day", *CHAIN_ORDER)
+            generation.commit(load, _write_load(rows, load, self._for_writing().high_ids(), ["block_day"]))
+        self.register()
 
     def compact(self) -> None:
-        """Rewrite the many small loads that a stream leaves as one, in chain order."""
-        self.replace(self.read().orderBy(*CHAIN_ORDER))
+        """Rewrite the many small loads that a stream leaves as one, for the sake of scans."""
+        self.replace(self._for_writing().read_all())
+
+    def read_for_correction(self) -> DataFrame:
+        """The stored events, each with the ``file`` that holds it."""
+        return derive(self._for_writing().read_all(), file="input_file_name()")
+
+    def correct(self, outdated: DataFrame, events: DataFrame) -> None:
+        """Remove some rows of ``read_for_correction`` and add complete events. Only the files of the former change.
+
+        What stays of those files is written first, with the new events and the list of the files. One rename
+        then decides the correction. Hiding the files and showing the new load can be done again after a crash.
+        """
+        current = self._for_writing()
+        files, folder = outdated.select("file").distinct(), current.pending_path()
+        paths = [unquote(row.file) for row in files.collect()]
+        kept = current.read_paths(paths).join(outdated.select(*LOG_KEY), list(LOG_KEY), "left_anti")
+        rows = kept.unionByName(events.select(*EVENT_COLUMNS)).select(*EVENT_COLUMNS)
+        days = derive(rows, block_day=clock.block_day()).orderBy("block_day", *CHAIN_ORDER)
+        label = _write_load(days, folder, current.high_ids(), ["block_day"])
+        files.write.parquet(f"{folder}/_replaces/files")
+        homes = {f"{current.path}/{path.rpartition(current.name)[2].split('/')[1]}" for path in paths}
+        changed = [str(load.number) for load in current.loads if load.path in homes][:1]
+        FileSystem(self.spark, folder).rename(folder, f"{current.path}/{_CORRECTION}{'_'.join([label, *changed])}")
+        self._for_writing()
+
+    def _current(self) -> "_Generation":
+        return _Generation(self.spark, self._generations.current_path())
+
+    def _for_writing(self) -> "_Generation":
+        """The current generation, after ending any correction that has been decided."""
+        current = self._current()
+        if not current.corrections:
+            return current
+        files = FileSystem(self.spark, current.path)
+        for name in current.corrections:
+            for row in self.spark.read.parquet(f"{current.path}/{name}/_replaces/files").toLocalIterator():
+                files.hide(unquote(row.file))
+            current.commit(f"{current.path}/{name}", name.removeprefix(_CORRECTION))
+        self._refresh()
+        return self._current()
+
+    def _refresh(self) -> None:
+        if self.table_name:
+            self.spark.catalog.refreshTable(self.table_name)
+
 
-    def _add_load(self, generation: CommitFolder, events: DataFrame) -> None:
-        written, folder = Observation(), generation.pending_path()
-        highest_id = f"array_max(array({', '.join(['max(id)', *map(str, self._high_ids())])}))"
-        reach = {"block": "coalesce(max(block_number), 0)", "id": f"coalesce({highest_id}, 0)"}
-        events.observe(written, *named_columns(reach)).write.parquet(folder)
-        generation.commit(folder, "{block}_{id}".format(**written.get))
+class _Generation(AppendTable):
+    """A generation as one listing found it: its ``loads``, the files ``inserted`` by SQL, and open ``corrections``."""
 
-    def _high_ids(self) -> list[int]:
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, EVENT_SCHEMA)
+        names = self.names()
+        self.name = self.path.rpartition("/")[2]
+        self.loads = [Load.of(commit) for commit in self.commits_among(names)]
+        self.inserted = [f"{self.path}/{name}" for name in names if name.endswith(".parquet") and name[0] not in "_."]
+        self.corrections = [name for name in names if name.startswith(_CORRECTION)]
+
+    def read_all(self) -> DataFrame:
+        return self.read_paths([load.path for load in self.loads] + self.inserted)
+
+    def high_ids(self) -> list[int]:
         """The highest id of the loads and that of the direct inserts, as far as there are any."""
-        current = self._current()
-        ids = [_Reach.of(load).id for load in current.commits()[-1:]]
-        if inserted := current.loose_files():
-            ids.append(current.read_paths(inserted).selectExpr("coalesce(max(id), 0)").first()[0])
+        ids = [load.highest_id for load in self.loads[-1:]]
+        if self.inserted:
+            ids.append(self.read_paths(self.inserted).selectExpr("coalesce(max(id), 0)").first()[0])
         return ids
 
-    def _current(self) -> AppendTable:
-        return AppendTable(self.spark, self._generations.current_path(), EVENT_SCHEMA)
 
-    def _register(self) -> None:
-        if self.table_name:
-            catalog.register_events(self.spark, self.table_name, self._generations.current_path())
+def _write_load(events: DataFrame, folder: str, high_ids: Sequence[int], partition_by: Sequence[str] = ()) -> str:
+    """Write events and return their label as a load."""
+    written = Observation()
+    highest_id = f"array_max(array({', '.join(['max(id)', *map(str, high_ids)])}))"
+    measured = events.observe(written, *named_columns({"rows": "count(*)", "id": f"coalesce({highest_id}, 0)"}))
+    measured.write.partitionBy(*partition_by).parquet(folder)
+    return "{rows}_{id}".format(**written.get)

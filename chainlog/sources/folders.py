@@ -8,13 +8,13 @@ one writer per table at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlog.operators.groups import derive, first_per_key, narrow_to
+from chainlog.operators.groups import derive, first_per_key, narrow_to, summarize
 from chainlog.sources.filesystem import FileSystem
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(.+)")
@@ -42,14 +42,18 @@ class CommitFolder:
         self.path = self._files.qualified(path)
         self._files.create(self.path)
 
+    def names(self) -> list[str]:
+        """Everything in the folder."""
+        return self._files.names(self.path)
+
+    def commits_among(self, names: Sequence[str]) -> list[Commit]:
+        """The finished writes in a listing."""
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, names))
+        return [Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in matches]
+
     def commits(self, without: str | None = None) -> list[Commit]:
         """The finished writes, oldest first. A batch passes its label as ``without``, to see the same on a replay."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self._files.names(self.path)))
-        return [Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name[2] != without]
-
-    def loose_files(self) -> list[str]:
-        """The Parquet files that other writers have put directly into the folder."""
-        return [f"{self.path}/{name}" for name in self._files.names(self.path) if name.endswith(".parquet")]
+        return [commit for commit in self.commits_among(self.names()) if commit.label != without]
 
     def latest(self) -> Commit | None:
         """The newest finished write."""
@@ -117,7 +121,7 @@ class AppendTable(CommitFolder):
         """The rows in some folders or files of the table."""
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
         """All rows, present and future, as a stream."""
@@ -127,22 +131,40 @@ class AppendTable(CommitFolder):
 class KeyedTable:
     """A table with one row per key, stored as the changes of each batch.
 
-    A batch writes only the keys that it touches. Every ``snapshot_every``-th write holds the whole
-    table instead, so that a read never merges more than that many.
+    A batch writes only the keys that it touches. Every ``fan_in``-th write takes in those since the last such,
+    every ``fan_in``-th of these does the same, and so on. So a read merges, and a row is rewritten, a
+    logarithmic number of times. With ``combine``, a SQL aggregate for each other column, rows can be added to
+    without reading them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 64):
-        self.changes = AppendTable(spark, path, f"{schema}, _deleted BOOLEAN, _version BIGINT")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        empty_where: str = "false",
+        fan_in: int = 16,
+    ):
+        self.changes = AppendTable(spark, path, f"{schema}, _deleted BOOLEAN, _version BIGINT, _added BOOLEAN")
         self.keys = tuple(keys)
-        self._snapshot_every = snapshot_every
+        self._combine = combine
+        self._empty_where = empty_where
+        self._fan_in = fan_in
 
-    def upsert(self, rows: DataFrame, label: str, delete_where: str = "false") -> None:
-        """Replace or insert one row per key; those matching ``delete_where`` remove their key instead."""
+    def upsert(self, rows: DataFrame, label: str, delete_where: str = "false", add_where: str = "false") -> None:
+        """Replace or insert one row per key.
+
+        Rows matching ``delete_where`` remove their key instead, and those matching ``add_where`` are combined
+        with its row. A combined row that matches the table's ``empty_where`` is gone.
+        """
         version = self.changes.next_number()
-        changed = derive(rows, _deleted=delete_where, _version=f"{version}L")
-        if version and version % self._snapshot_every == 0:
-            earlier = self._since_snapshot(label)
-            changed = self._newest(earlier.unionByName(changed.select(*earlier.columns)))
+        changed = derive(rows, _deleted=delete_where, _version=f"{version}L", _added=add_where)
+        if (first := self._first_within(version)) < version:
+            earlier = self.changes.read_commits([commit for commit in self._cover(label) if commit.number >= first])
+            merged = self._merged(earlier.unionByName(changed.select(*earlier.columns)))
+            changed = merged if first else self._present(merged)
         self.changes.append(changed, label)
 
     def read(self, without: str | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -151,26 +173,38 @@ class KeyedTable:
         ``keep`` may filter the stored versions before they are merged, provided that it never keeps
         an old version of a key while dropping a newer one.
         """
-        versions = self._since_snapshot(without)
-        return self._newest(keep(versions) if keep else versions).drop("_deleted", "_version")
-
-    def read_last_upsert(self) -> DataFrame:
-        """The rows that the newest write inserted or replaced."""
-        written = self.changes.read_latest().where(f"_version = {self.changes.next_number() - 1} AND NOT _deleted")
-        return written.drop("_deleted", "_version")
-
-    def read_near(self, batch: DataFrame, batch_rows: int, without: str | None = None) -> DataFrame:
-        """The current rows of the keys in a batch of at most ``batch_rows``, and perhaps of other keys."""
-        return self.read(without, lambda versions: narrow_to(versions, batch, self.keys, batch_rows))
-
-    def read_touched(self, batch: DataFrame, batch_rows: int, without: str | None = None) -> DataFrame:
-        """The current rows of exactly the keys in a batch that has one row per key."""
-        return self.read_near(batch, batch_rows, without).join(batch.select(*self.keys), list(self.keys), "left_semi")
-
-    def _since_snapshot(self, without: str | None) -> DataFrame:
-        commits = self.changes.commits(without)
-        snapshot = commits[-1].number // self._snapshot_every * self._snapshot_every if commits else 0
-        return self.changes.read_commits([commit for commit in commits if commit.number >= snapshot])
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, ["_version DESC"]).where("NOT _deleted")
+        versions = self.changes.read_commits(self._cover(without))
+        return self._present(self._merged(keep(versions) if keep else versions)).drop("_deleted", "_version", "_added")
+
+    def read_touched(self, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """The current rows of the keys in a batch that has one row per key, and at most ``batch_rows``."""
+        nearby = self.read(keep=lambda versions: narrow_to(versions, batch, self.keys, batch_rows))
+        return nearby.join(batch.select(*self.keys), list(self.keys), "left_semi")
+
+    def _first_within(self, version: int) -> int:
+        """The earliest write whose changes the write with this number includes."""
+        span = 1
+        while (version + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return version + 1 - span
+
+    def _cover(self, without: str | None) -> list[Commit]:
+        """The writes that no later one includes."""
+        cover = []
+        for commit in reversed(self.changes.commits(without)):
+            if not cover or commit.number < self._first_within(cover[-1].number):
+                cover.append(commit)
+        return cover
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        """One version per key that has the effect of all its versions."""
+        if not self._combine:
+            return first_per_key(versions, self.keys, ["_version DESC"])
+        replaced = f"max(if(_added, -1, _version)) OVER (PARTITION BY {', '.join(self.keys)})"
+        standing = derive(versions, _replaced=replaced).where("_version >= _replaced")
+        values = derive(standing, **{name: f"if(_deleted, NULL, {name})" for name in self._combine})
+        marks = {"_deleted": "bool_and(_deleted)", "_version": "max(_version)", "_added": "bool_and(_added IS TRUE)"}
+        return summarize(values, self.keys, **self._combine, **marks)
+
+    def _present(self, merged: DataFrame) -> DataFrame:
+        return merged.where(f"NOT _deleted AND NOT ({self._empty_where})")

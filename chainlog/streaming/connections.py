@@ -1,32 +1,61 @@
-"""The subscription id of every connection, remembered from batch to batch."""
+"""The subscription id of every connection, remembered in Spark's state store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainlog.operators import feeds
-from chainlog.operators.groups import derive, first_per_key, lookup, narrow_to
-from chainlog.sources.folders import KeyedTable
+from chainlog.operators.groups import narrow_to, salted_lookup, summarize
+from chainlog.streaming.first_copies import IS_NEW, with_batch_time
 from chainlog.streaming.jobs import Batch
 
-_SCHEMA = """connection_id BIGINT, subscriber_id BIGINT, response_no BIGINT, started_at TIMESTAMP, status STRING,
-    subscription_id STRING, error_message STRING"""
-
-
-class Connections:
-    """A table of ``feeds.responses``. Frames can overtake their response, so a later batch may correct it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, ["connection_id"])
-
-    def update(self, frames: DataFrame, batch: Batch) -> DataFrame:
-        """Take in a batch's frames; return the responses that are new or have a lower number than any before."""
-        arrived = derive(feeds.responses(frames), is_new="true")
-        known = derive(self.table.read_near(frames, batch.size, batch.label), is_new="false")
-        lowest = first_per_key(arrived.unionByName(known), self.table.keys, ["response_no", "is_new"])
-        self.table.upsert(lowest.where("is_new").drop("is_new"), batch.label)
-        return self.table.read_last_upsert()
-
-
-def on_connections(history: DataFrame, responses: DataFrame, batch: Batch) -> DataFrame:
-    """The rows of a history that belong to the connections of some responses from the batch."""
-    nearby = narrow_to(history, responses, ["connection_id"], batch.size)
-    return lookup(nearby, responses, ["connection_id"], "left_semi")
+MAX_BROADCAST_CONNECTIONS = 100_000
+
+_IS_CORRECTED = "is_changed AND NOT is_new"
+
+
+def with_lowest_frames(rows: DataFrame, frames: DataFrame) -> DataFrame:
+    """For a stream in update mode: the rows, and a further one for every connection that has frames in a batch.
+
+    Only those have ``lowest``, the connection's lowest-numbered frame so far. Frames can overtake their
+    response, so a later batch may bring a lower one.
+    """
+    lowest = "min(struct(frame_no, batch_time, subscriber_id, received_at, frame))"
+    connections = summarize(
+        with_batch_time(frames),
+        ["connection_id"],
+        lowest=lowest,
+        is_changed=f"{lowest}.batch_time = max(batch_time)",
+        is_new=IS_NEW,
+    )
+    return rows.unionByName(connections, allowMissingColumns=True)
+
+
+class FrameBatch:
+    """A batch of ``with_lowest_frames``, taken apart into the ``rows`` and their connections' ``responses``."""
+
+    def __init__(self, batch: Batch):
+        self.rows = batch.rows.where("lowest IS NULL").drop("lowest", "is_changed", "is_new")
+        first = batch.rows.where("lowest IS NOT NULL").select("connection_id", "lowest.*", "is_changed", "is_new")
+        self.responses = feeds.read_responses(first, "is_changed")
+        self._corrected = first.where(_IS_CORRECTED).select("connection_id")
+        self._connections, self._corrections = first.selectExpr("count(*)", f"count_if({_IS_CORRECTED})").first()
+
+    def with_responses(self, rows: DataFrame) -> DataFrame:
+        """Join rows on the batch's connections to their responses, without a shuffle if those are few."""
+        answers = self.responses.select("connection_id", "response_no", "subscription_id")
+        if self._connections <= MAX_BROADCAST_CONNECTIONS:
+            return rows.join(F.broadcast(answers), "connection_id")
+        return feeds.with_responses(rows, answers)
+
+    def changed_responses(self) -> DataFrame:
+        """The responses that this batch brought."""
+        return self.responses.where("is_changed").drop("is_changed")
+
+    def has_corrections(self) -> bool:
+        """Whether a response came after other frames of its connection. Only then do earlier batches matter."""
+        return self._corrections > 0
+
+    def on_corrected(self, history: DataFrame) -> DataFrame:
+        """The rows of a history that belong to such connections."""
+        nearby = narrow_to(history, self._corrected, ["connection_id"], self._corrections)
+        return salted_lookup(nearby, self._corrected, ["connection_id"], "frame_no", "left_semi")

@@ -1,16 +1,27 @@
 """Comparing the two feeds live: which logs each misses, and which is faster."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlog.operators import feeds
-from chainlog.operators.groups import derive, lookup, narrow_to, summarize
+from chainlog.operators.groups import derive, narrow_to, salted_lookup, summarize
 from chainlog.operators.wire import IS_VALID, parse_logs
 from chainlog.schemas import LOG_KEY
 from chainlog.sources.folders import AppendTable, KeyedTable
-from chainlog.streaming.connections import Connections, on_connections
+from chainlog.streaming.connections import FrameBatch, with_lowest_frames
 from chainlog.streaming.jobs import Batch, StreamJob
 from chainlog.workspace import checkpoint
 
+_EARLIEST = {
+    "subscription_at": "min(subscription_at)",
+    "webhook_at": "min(webhook_at)",
+    "status": """CASE WHEN min(webhook_at) IS NULL THEN 'subscription_only'
+        WHEN min(subscription_at) IS NULL THEN 'webhook_only'
+        WHEN min(webhook_at) < min(subscription_at) THEN 'webhook_first'
+        ELSE 'subscription_first' END""",
+}
+
 
 def both_feeds(frames: DataFrame, bodies: DataFrame) -> DataFrame:
     """One stream of frames and bodies; the rows of bodies have no ``connection_id``."""
@@ -21,30 +32,45 @@ class FeedMatch(StreamJob):
     """Keeps, for every log in the stream of ``both_feeds``, when each feed first delivered it.
 
     A stream-stream join would have to give up on a partner after some time; here copies match however
-    far apart they come. Frames can also overtake their connection's response, so every sighting of a
-    log is kept, and those of a connection are checked again when its response changes.
+    far apart they come. A batch adds its own earliest times to the table, which keeps the minimum, and
+    takes the connections' responses from Spark's state store, so it reads no history. The exception is a response
+    that comes after other frames of its connection: then that connection's logs are judged anew from all sightings.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(f"{folder}/checkpoint")
-        self._connections = Connections(spark, f"{folder}/connections")
+        self._connections = KeyedTable(spark, f"{folder}/connections", feeds.RESPONSE_SCHEMA, ["connection_id"])
         key = "transaction_hash STRING, log_index INT"
         sightings = f"{key}, received_at TIMESTAMP, connection_id BIGINT, frame_no BIGINT, claimed_id STRING"
         self._sightings = AppendTable(spark, f"{folder}/sightings", sightings)
         matches = f"{key}, subscription_at TIMESTAMP, webhook_at TIMESTAMP, status STRING"
-        self.table = KeyedTable(spark, f"{folder}/matches", matches, LOG_KEY)
+        unseen = "subscription_at IS NULL AND webhook_at IS NULL"
+        self.table = KeyedTable(spark, f"{folder}/matches", matches, LOG_KEY, combine=_EARLIEST, empty_where=unseen)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        frames = stream.where("connection_id IS NOT NULL").drop("request_id", "body")
+        bodies = stream.where("connection_id IS NULL").select("received_at", "body")
+        return with_lowest_frames(_sightings(frames, bodies), frames)
 
     def apply(self, batch: Batch) -> None:
-        frames = batch.rows.where("connection_id IS NOT NULL").drop("request_id", "body")
-        bodies = batch.rows.where("connection_id IS NULL").select("received_at", "body")
-        responses = self._connections.update(frames, batch)
-        self._sightings.append(_sightings(frames, bodies), batch.label)
+        frames = FrameBatch(batch)
+        self._connections.upsert(frames.changed_responses(), batch.label)
+        self._sightings.append(frames.rows, batch.label)
+        deliveries = derive(_deliveries(frames.rows, frames.with_responses), is_complete="false")
+        if frames.has_corrections():
+            deliveries = deliveries.unionByName(derive(self._judged_anew(frames, batch.label), is_complete="true"))
+        matches = summarize(deliveries, LOG_KEY, **_EARLIEST, is_complete="bool_or(is_complete)")
+        self.table.upsert(matches, batch.label, add_where="NOT is_complete")
 
-        reopened = on_connections(self._sightings.read(without=batch.label), responses, batch)
-        touched = checkpoint(self._sightings.read_latest().unionByName(reopened).select(*LOG_KEY).distinct())
-        nearby = narrow_to(self._sightings.read(), touched, LOG_KEY, touched.count())
-        matches = _matches(lookup(nearby, touched, LOG_KEY, "left_semi"), self._connections.table.read())
-        self.table.upsert(matches, batch.label, delete_where="subscription_at IS NULL AND webhook_at IS NULL")
+    def _judged_anew(self, frames: FrameBatch, label: str) -> DataFrame:
+        """The earlier deliveries, by either feed, of the logs that the corrected connections have shown."""
+        history = self._sightings.read(without=label)
+        logs = checkpoint(frames.on_corrected(history).select(*LOG_KEY).distinct())
+        nearby = checkpoint(narrow_to(history, logs, LOG_KEY, logs.count()))
+        sightings = salted_lookup(nearby, logs, LOG_KEY, "received_at, frame_no", "left_semi")
+        return _deliveries(checkpoint(sightings), lambda rows: feeds.with_responses(rows, self._connections.read()))
 
 
 def _sightings(frames: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -54,15 +80,9 @@ def _sightings(frames: DataFrame, bodies: DataFrame) -> DataFrame:
     return notified.selectExpr(*columns, *feeds.FRAME_KEY, "claimed_id").unionByName(posted, allowMissingColumns=True)
 
 
-def _matches(sightings: DataFrame, answers: DataFrame) -> DataFrame:
-    earliest = summarize(
-        lookup(sightings, answers, ["connection_id"], "left"),
-        LOG_KEY,
-        subscription_at=f"min(received_at) FILTER (WHERE {feeds.IS_NOTIFICATION})",
-        webhook_at="min(received_at) FILTER (WHERE connection_id IS NULL)",
-    )
-    status = """CASE WHEN webhook_at IS NULL THEN 'subscription_only'
-        WHEN subscription_at IS NULL THEN 'webhook_only'
-        WHEN webhook_at < subscription_at THEN 'webhook_first'
-        ELSE 'subscription_first' END"""
-    return derive(earliest, status=status)
+def _deliveries(sightings: DataFrame, with_responses: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each sighting's time in the column of its feed. A frame outside its connection's subscription has neither."""
+    posted = sightings.where("connection_id IS NULL").selectExpr(*LOG_KEY, "received_at AS webhook_at")
+    framed = with_responses(sightings.where("connection_id IS NOT NULL"))
+    notified = framed.selectExpr(*LOG_KEY, f"if({feeds.IS_NOTIFICATION}, received_at, NULL) AS subscription_at")
+    return notified.unionByName(posted, allowMissingColumns=True)

@@ -19,15 +19,17 @@ def slice_count(*archives: DataFrame) -> int:
     return max(MIN_SLICES, math.ceil(sum(archive.count() for archive in archives) / SLICE_ROWS))
 
 
-def arrivals(archive: DataFrame, time_column: str, folder: str, slices: int | None = None) -> Iterator[DataFrame]:
+def arrivals(archive: DataFrame, order_column: str, folder: str, slices: int | None = None) -> Iterator[DataFrame]:
     """Land an archive in a folder, one period of about equal size at a time, and yield the folder's stream after each.
 
-    All periods are written in a single pass and only become visible in turn. Some may be empty.
+    Periods are ranges of a timestamp or integer column. All are written in a single pass and only become
+    visible in turn. Some may be empty.
     """
-    slices, micros = slices or slice_count(archive), f"unix_micros({time_column})"
+    slices = slices or slice_count(archive)
+    place = f"unix_micros({order_column})" if (order_column, "timestamp") in archive.dtypes else order_column
     fractions = ", ".join(f"{step / slices}D" for step in range(1, slices + 1))
-    ends = archive.selectExpr(f"percentile_approx({micros}, array({fractions}))").first()[0] or []
-    period = f"array_size(filter(array({', '.join(f'{end}L' for end in ends[:-1])}), cut -> cut < {micros}))"
+    ends = archive.selectExpr(f"percentile_approx({place}, array({fractions}))").first()[0] or []
+    period = f"array_size(filter(array({', '.join(f'{end}L' for end in ends[:-1])}), cut -> cut < {place}))"
 
     landing = AppendTable(archive.sparkSession, folder, archive.schema.toDDL())
     pending = landing.pending_path()

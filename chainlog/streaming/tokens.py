@@ -11,9 +11,8 @@ from chainlog.operators.groups import derive, summarize
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, LOG_KEY
 from chainlog.sources.folders import AppendTable, KeyedTable
-from chainlog.streaming.first_copies import first_copies
+from chainlog.streaming.first_copies import earliest, first_copies, with_batch_time
 from chainlog.streaming.jobs import Batch, StreamJob
-from chainlog.workspace import checkpoint
 
 
 def _first_transfers(messages: DataFrame) -> DataFrame:
@@ -32,7 +31,8 @@ class SlidingVolume(StreamJob):
         self.window_minutes = window_minutes
         self.slide_minutes = slide_minutes
         schema = "token STRING, window_start TIMESTAMP, transfers BIGINT, volume STRING"
-        self.table = KeyedTable(spark, f"{folder}/volumes", schema, ["token", "window_start"])
+        totals = {"transfers": "sum(transfers)", "volume": exact.total("volume")}
+        self.table = KeyedTable(spark, f"{folder}/volumes", schema, ["token", "window_start"], combine=totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _first_transfers(stream)
@@ -40,52 +40,73 @@ class SlidingVolume(StreamJob):
     def apply(self, batch: Batch) -> None:
         window = F.window("msg_time", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
         moves = batch.rows.select("token", window.start.alias("window_start"), "amount")
-        added = checkpoint(summarize(moves, self.table.keys, transfers="count(*)", volume=exact.total("amount")))
-        windows_per_message = self.window_minutes // self.slide_minutes + 1
-        both = self.table.read_touched(added, batch.size * windows_per_message, batch.label).unionByName(added)
-        totals = summarize(both, self.table.keys, transfers="sum(transfers)", volume=exact.total("volume"))
-        self.table.upsert(totals, batch.label)
+        added = summarize(moves, self.table.keys, transfers="count(*)", volume=exact.total("amount"))
+        self.table.upsert(added, batch.label, add_where="true")
 
 
 class LiveBalances(StreamJob):
     """Keeps the balances that the topic's transfers add up to, undoing those that a reorganization retracts.
 
-    For every log and block it remembers the first message and whether any retracted it. A batch
-    changes balances by the difference between what its logs count for now and what they did before.
+    For every log and block, Spark's state store remembers the first message, the first retraction, and the
+    batches that brought them. A batch adds to the balances the difference between what its logs count for now
+    and what they did before, so it reads neither earlier logs nor balances.
     """
 
+    output_mode = "update"
+
+    _LOG = (*LOG_KEY, "block")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(f"{folder}/checkpoint")
-        log_schema = """transaction_hash STRING, log_index INT, block STRING, retracted BOOLEAN,
-            message STRUCT<msg_time: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT,
-                transfer: STRUCT<token: STRING, sender: STRING, recipient: STRING, amount: STRING>>"""
-        self._logs = KeyedTable(spark, f"{folder}/logs", log_schema, [*LOG_KEY, "block"])
-        schema = "token STRING, wallet STRING, balance STRING"
-        self.table = KeyedTable(spark, f"{folder}/balances", schema, ["token", "wallet"])
+        disputed = """transaction_hash STRING, log_index INT, block STRING,
+            counted STRUCT<transfer: STRUCT<token: STRING, sender: STRING, recipient: STRING, amount: STRING>>"""
+        self._disputed = KeyedTable(spark, f"{folder}/disputed", disputed, self._LOG)
+        self.table = KeyedTable(
+            spark,
+            f"{folder}/balances",
+            "token STRING, wallet STRING, balance STRING",
+            ["token", "wallet"],
+            combine={"balance": exact.total("balance")},
+            empty_where="balance = '0'",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The prefix makes the block hash a non-null key that still tells an absent hash from an empty one.
-        block = "coalesce('#' || block_hash, '') AS block"
-        message = f"{struct([*ARRIVAL_ORDER, 'transfer'])} AS message"
-        return with_transfer(valid_messages(stream)).selectExpr(*LOG_KEY, block, "removed AS retracted", message)
+        logs = derive(with_transfer(valid_messages(stream)), block="coalesce('#' || block_hash, '')")
+        return summarize(
+            with_batch_time(logs),
+            self._LOG,
+            first=earliest(["batch_time", "transfer"]),
+            debut=f"min({struct(['batch_time', *ARRIVAL_ORDER, 'transfer'])})",
+            copies_differ="min(xxhash64(transfer)) != max(xxhash64(transfer))",
+            retracted_at="min(if(removed, batch_time, NULL))",
+            now="max(batch_time)",
+        )
 
     def apply(self, batch: Batch) -> None:
-        keys = list(self._logs.keys)
-        arrived = summarize(batch.rows, keys, retracted="bool_or(retracted)", message="min(message)")
-        known = self._logs.read_near(batch.rows, batch.size, batch.label)
-        paired = checkpoint(arrived.join(known.selectExpr(*keys, "struct(retracted, message) AS old"), keys, "left"))
-        merged = derive(paired, retracted="retracted OR old.retracted IS TRUE", message="least(message, old.message)")
-        self._logs.upsert(merged.drop("old"), batch.label)
-
-        effects = """inline(array(
-            struct(if(retracted, NULL, message.transfer) AS transfer, 1 AS weight),
-            struct(if(old.retracted, NULL, old.message.transfer) AS transfer, -1 AS weight)))"""
-        sides = wallet_legs(merged.selectExpr(effects).where("transfer IS NOT NULL").select("transfer.*", "weight"))
-        change = exact.total("change", weight="weight")
-        changes = checkpoint(summarize(derive(sides, wallet="address"), self.table.keys, balance=change))
-        both = self.table.read_touched(changes, 4 * batch.size, batch.label).unionByName(changes)
-        balances = summarize(both, self.table.keys, balance=exact.total("balance"))
-        self.table.upsert(balances, batch.label, delete_where="balance = '0'")
+        counted_before = "debut.batch_time < now AND (retracted_at < now) IS NOT TRUE"
+        effects = f"""inline(array(
+            struct(if(retracted_at IS NULL, first.transfer, NULL) AS transfer, 1 AS weight),
+            struct(if({counted_before}, previous, NULL) AS transfer, -1 AS weight)))"""
+        moves = self._with_previous(batch).selectExpr(effects).where("transfer IS NOT NULL")
+        sides = derive(wallet_legs(moves.select("transfer.*", "weight")), wallet="address")
+        changes = summarize(sides, self.table.keys, balance=exact.total("change", weight="weight"))
+        self.table.upsert(changes.where("balance != '0'"), batch.label, add_where="true")
+
+    def _with_previous(self, batch: Batch) -> DataFrame:
+        """Add the transfer of the message that was each log's first before this batch.
+
+        The state has lost it only if a copy that differs has overtaken it for the second time. So those few
+        logs that such a copy overtakes are noted in a table, which no other batch opens.
+        """
+        is_disputed = "copies_differ AND first.batch_time = now AND debut.batch_time < now"
+        disputed = batch.rows.where(is_disputed)
+        if disputed.isEmpty():
+            return derive(batch.rows, previous="first.transfer")
+        self._disputed.upsert(disputed.selectExpr(*self._LOG, "struct(first.transfer) AS counted"), batch.label)
+        previous = f"""CASE WHEN NOT ({is_disputed}) THEN first.transfer
+            WHEN counted IS NULL THEN debut.transfer ELSE counted.transfer END"""
+        return derive(batch.rows.join(self._disputed.read(batch.label), list(self._LOG), "left"), previous=previous)
 
 
 class WalletAlerts(StreamJob):

@@ -1,37 +1,35 @@
 """Live views of the topic's traffic: counts per window, bursts of activity, and a duplicate-free feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlog.functions import clock
-from chainlog.operators.groups import derive, summarize
+from chainlog.operators.groups import derive, first_per_key, summarize
 from chainlog.operators.wire import valid_messages
-from chainlog.schemas import LOG_COLUMNS, LOG_KEY, LOG_SCHEMA
-from chainlog.sources.folders import AppendTable, KeyedTable
+from chainlog.schemas import ARRIVAL_ORDER, LOG_COLUMNS, LOG_KEY, LOG_SCHEMA
+from chainlog.sources.folders import AppendTable, Commit, KeyedTable
 from chainlog.streaming.jobs import Batch, StreamJob
 
 
 class WindowCounts(StreamJob):
     """Counts each contract's messages in tumbling windows of message time.
 
-    By default every message counts, however late, and Spark keeps a small state row per contract and
-    window for good. ``max_lateness`` trades messages later than that for bounded state.
+    Every message counts, however late, so Spark keeps a small state row per contract and window for good.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, window: str = "10 minutes", max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, window: str = "10 minutes"):
         super().__init__(f"{folder}/checkpoint")
         self.window = window
-        self.max_lateness = max_lateness
         schema = """contract_address STRING, window_start TIMESTAMP, messages BIGINT, retractions BIGINT,
             first_block BIGINT, last_block BIGINT"""
         self.table = KeyedTable(spark, f"{folder}/counts", schema, ["contract_address", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         logs = derive(valid_messages(stream), contract_address="lower(contract_address)")
-        if self.max_lateness:
-            logs = logs.withWatermark("msg_time", self.max_lateness)
         counts = logs.groupBy("contract_address", F.window("msg_time", self.window)).agg(
             F.count("*").alias("messages"),
             F.count_if("removed").alias("retractions"),
@@ -45,31 +43,52 @@ class WindowCounts(StreamJob):
 
 
 class RecentDuplicateFilter(StreamJob):
-    """Appends valid messages to a table, except copies of a key within ``memory`` of one that was passed on.
+    """Appends valid messages to a table, except copies stamped within ``memory_seconds`` of one that was passed on.
 
-    Keys are forgotten after that time, so state does not grow with history. The price is the
-    watermark's: a message that trails the stream by more than ``memory`` is dropped.
+    A watermark would drop new keys that trail it, and one wrong clock could move it. So there is none, and no
+    state besides the output. Each write is labelled with the times that it spans, and a batch looks only at the
+    writes near its own messages. Older keys are thereby forgotten, whatever the order of arrival.
     """
 
-    _SPREAD = 64
-    # A watermark starts at 1970 and would drop what is stamped earlier, so it follows the time since year 1.
-    _CLOCK = "timestamp_micros(unix_micros(msg_time) - unix_micros(TIMESTAMP '0001-01-01 00:00:00Z'))"
+    _MAX_STRETCHES = 1000
 
-    def __init__(self, spark: SparkSession, folder: str, memory: str = "10 minutes"):
+    def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = 600):
         super().__init__(f"{folder}/checkpoint")
-        self.memory = memory
+        self._memory = memory_seconds * clock.MICROS_PER_SECOND
         schema = f"msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, {LOG_SCHEMA}"
         self.table = AppendTable(spark, f"{folder}/logs", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        logs = valid_messages(stream).select("msg_partition", "msg_offset", "msg_time", *LOG_COLUMNS)
-        # Streaming deduplication has no map-side step, so a salted pass first thins out a flood of one key.
-        salted = derive(logs, salt=f"pmod(xxhash64(msg_partition, msg_offset), {self._SPREAD})", clock=self._CLOCK)
-        thinned = salted.withWatermark("clock", self.memory).dropDuplicatesWithinWatermark([*LOG_KEY, "salt"])
-        return thinned.dropDuplicatesWithinWatermark(list(LOG_KEY)).drop("salt", "clock")
+        return valid_messages(stream).select("msg_partition", "msg_offset", "msg_time", *LOG_COLUMNS)
 
     def apply(self, batch: Batch) -> None:
-        self.table.append(batch.rows, batch.label)
+        stretches = self._stretches(batch.rows)
+        label = f"{batch.label}_{stretches[0][0]}_{stretches[-1][1]}"
+        firsts = first_per_key(batch.rows, LOG_KEY, ARRIVAL_ORDER).alias("copy")
+        earlier = self.remembered(stretches, without=label).alias("passed")
+        same_key = " AND ".join(f"copy.{name} = passed.{name}" for name in LOG_KEY)
+        close = f"abs(unix_micros(copy.msg_time) - unix_micros(passed.msg_time)) < {self._memory}"
+        self.table.append(firsts.join(earlier, F.expr(f"{same_key} AND {close}"), "left_anti"), label)
+
+    def remembered(self, stretches: Sequence[tuple[int, int]], without: str | None = None) -> DataFrame:
+        """The messages of the writes that come within the memory of some stretches of time, in microseconds."""
+
+        def is_near(write: Commit) -> bool:
+            first, last = map(int, write.label.split("_")[-2:])
+            return any(first - self._memory < end and start < last + self._memory for start, end in stretches)
+
+        return self.table.read_commits(list(filter(is_near, self.table.commits(without))))
+
+    def _stretches(self, messages: DataFrame) -> list[tuple[int, int]]:
+        """The times that a batch covers. They are several, so that one stray stamp does not span all history."""
+        times = messages.selectExpr("unix_micros(msg_time) AS time")
+        first, last = times.selectExpr("min(time)", "max(time)").first()
+        if last - first <= self._memory:
+            return [(first, last)]
+        length = max(self._memory, (last - first) // self._MAX_STRETCHES + 1)
+        parts = derive(times, part=f"(time - {first}) DIV {length}")
+        spans = summarize(parts, ["part"], first="min(time)", last="max(time)")
+        return sorted((span.first, span.last) for span in spans.collect())
 
 
 class ContractSessions(StreamJob):

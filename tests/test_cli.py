@@ -1,12 +1,18 @@
 """The command line, on a deployment that lives in folders."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import chainlog
 from chainlog.cli import main
 from chainlog.protocol import TRANSFER
 from chainlog.settings import Deployment, database_from_environment
+from chainlog.sources.database import Database
 from chainlog.sources.topic import KafkaTopic
 from chainlog.streaming.feed_match import FeedMatch
 from chainlog.streaming.traffic import WindowCounts
@@ -30,13 +36,20 @@ def landed(tmp_path):
 
 @pytest.fixture
 def site(spark, tmp_path, monkeypatch):
-    for name in ("KAFKA_BOOTSTRAP_SERVERS", "KAFKA_TOPIC", "POSTGRES_HOST", "EVENTS_JDBC_URL"):
+    for name in ("KAFKA_BOOTSTRAP_SERVERS", "KAFKA_TOPIC", "POSTGRES_HOST", "EVENTS_JDBC_URL", "CATALOG_LOCATION"):
         monkeypatch.delenv(name, raising=False)
     for part in ("topic", "events", "quarantine", "checkpoint"):
         monkeypatch.setenv(f"{part.upper()}_LOCATION", str(tmp_path / part))
+    spark.sql("DROP TABLE IF EXISTS raw.events")
     return Deployment(spark)
 
 
+def in_own_process(folder, *arguments):
+    environment = os.environ | {"PYTHONPATH": str(Path(chainlog.__file__).parents[1])}
+    command = [sys.executable, "-m", "chainlog", *arguments]
+    return subprocess.run(command, env=environment, cwd=folder, capture_output=True, text=True, check=True).stdout
+
+
 def test_from_the_feeds_to_the_staging_view(spark, site, landed):
     watched = ["--address", address(0xAA), "--topics", json.dumps([TRANSFER, None])]
     main(["publish-subscriptions", landed, *watched, "--once"])
@@ -53,6 +66,32 @@ def test_from_the_feeds_to_the_staging_view(spark, site, landed):
     assert site.topic("history").read().count() == 2
 
 
+def test_the_staging_view_follows_a_database_table(spark, site, landed, monkeypatch, caplog):
+    monkeypatch.setenv("EVENTS_JDBC_URL", Database.embedded(spark).url)
+    monkeypatch.delenv("EVENTS_LOCATION")
+    for _ in range(2):
+        main(["publish-view"])
+    assert "the catalog ends with this process" in caplog.text
+    assert spark.table("raw_staging.transfers").isEmpty()
+    main(["backfill", landed])
+    assert_rows(spark.table("raw_staging.transfers").select("amount"), [("44",), ("5",)])
+
+
+def test_without_a_lasting_catalog_a_query_publishes_the_view_first(spark, site, landed, capsys):
+    main(["backfill", landed])
+    spark.sql("DROP VIEW IF EXISTS raw_staging.transfers")
+    main(["sql", "SELECT sum(int(amount)) FROM raw_staging.transfers"])
+    assert " 49|" in capsys.readouterr().out
+
+
+def test_a_lasting_catalog_serves_a_second_process(site, landed, tmp_path, monkeypatch):
+    main(["backfill", landed])
+    monkeypatch.setenv("CATALOG_LOCATION", str(tmp_path / "catalog"))
+    in_own_process(tmp_path, "publish-view", "--schema", "kept")
+    query = f"SELECT sum(int(amount)) + int(kept.decode_uint256('{word(100)}')) AS total FROM kept.transfers"
+    assert " 149|" in in_own_process(tmp_path, "sql", query)
+
+
 def test_importing_redriving_and_compacting(site, landed):
     for command in (["import-events", landed], ["backfill", landed], ["redrive"], ["consume", "--once"], ["compact"]):
         main(command)

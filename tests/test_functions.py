@@ -119,12 +119,20 @@ def test_only_one_standard_value_is_json(evaluate):
     texts = ["null", " 1e5\n", '""', "[]", '{"a":1,"a":{"b":1,"b":2}}', '"\\ud83d\\ude00"', "-0.0", "true"]
     texts += [None, "", " ", "1 2", "1,2", "1]", "{}{}", "{} x", "[1,]", "{'a':1}", "NaN", "01", "+1", '"\t"', '"\\q"']
     texts += ["// c\n1", "{a:1}", '"open', "tru", '1,"0"]', "1."]
+    texts += ['{"a":1.5,2.5:1}', "[01.5]", "[1.5.2]", "[1.5 2]", "[1e]", "[-.5,1.5]", '[1.5,"open', "9" * 1100]
     check(evaluate, strict_json.is_json("x"), {text: load_json(text) is not BROKEN for text in texts})
 
 
+def test_the_limits_of_the_parser_are_the_stated_ones(evaluate):
+    deepest, longest = "[" * strict_json.MAX_DEPTH + "]" * strict_json.MAX_DEPTH, "n" * strict_json.MAX_NAME_LENGTH
+    texts = [deepest, f"[{deepest}]", f'{{"{longest}":1}}', f'{{"{longest}nn":1}}']
+    assert evaluate(strict_json.is_json("x"), texts) == [True, False, True, False]
+
+
 def test_marked_values_keep_their_type(evaluate):
-    values = ['"[1]"', "[1]", '"null"', "null", '"a\\"b\\\\"', '{"s":"s"}', "true", "-1", '""', f'"{"ab" * 80_000}"']
-    elements = strict_json.parse_array(strict_json.mark_strings("x"))
+    values = ['"[1]"', "[1]", '"null"', "null", '"a\\"b\\\\"', '{"s":"s"}', "true", "-1.0E+3", '""']
+    values += [f'"{"ab" * 80_000}"']
+    elements = strict_json.parse_array(strict_json.mark_values("x"))
     described = f"transform({elements}, v -> array({strict_json.marked_type('v')}, {strict_json.marked_json('v')}))"
     kinds = ["string", "array", "string", "null", "string", "object", "boolean", "number", "string", "string"]
     assert evaluate(described, [f"[{', '.join(values)}]"]) == [list(map(list, zip(kinds, values, strict=True)))]

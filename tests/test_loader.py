@@ -3,12 +3,17 @@
 import logging
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from chainlog.ingest.loader import ConstraintViolation, Loader, LoadReport, Quarantine, keys_near
+from chainlog.ingest.loader import ConstraintViolation, Loader, LoadReport, Quarantine
+from chainlog.ingest.reorgs import merge_reorganizations
 from chainlog.operators import wire
 from chainlog.schemas import MESSAGE_SCHEMA
+from chainlog.sources import key_index
 from chainlog.sources.database import Database, DatabaseEvents
 from chainlog.sources.event_store import ParquetEvents
 from chainlog.sources.folders import AppendTable
@@ -131,22 +136,75 @@ def test_a_strict_load_fails_before_writing(parquet, quarantine, topic, messages
     assert (parquet.read().count(), quarantine.read().count()) == (1, 0)
 
 
-@pytest.mark.parametrize(("lookback_blocks", "stored"), [(None, 0), (900, 0), (899, 1)])
-def test_only_a_lookback_lets_a_far_moved_log_in_again(parquet, quarantine, messages, lookback_blocks, stored):
-    loader = Loader(parquet, quarantine, lookback_blocks=lookback_blocks)
+def keys_of(spark, *transactions):
+    return spark.createDataFrame(_key_table(transactions))
+
+
+def _key_table(transactions):
+    indexes = pa.array([0] * len(transactions), pa.int32())
+    return pa.table({"transaction_hash": list(map(word, transactions)), "log_index": indexes})
+
+
+def test_a_log_that_moves_far_is_not_stored_again(parquet, quarantine, messages):
+    loader = Loader(parquet, quarantine)
     loader.load(messages(log(1, block=100)), "old")
-    assert loader.load(messages(log(1, block=1000)), "moved").stored == stored
+    assert loader.load(messages(log(1, block=10**9)), "moved").stored == 0
 
 
 def test_a_small_batch_looks_its_hashes_up_in_the_source(parquet, quarantine, messages):
     # The first hash is made up to look like SQL.
     batch = messages(log(1, transactionHash="') OR ${x} \\ é"), log(2))
     Loader(parquet, quarantine).load(batch.union(messages(log(3), first_offset=9)), "all")
-    near = keys_near(parquet.read(), wire.parse_messages(batch), 2)
+    near = parquet.stored_keys(wire.parse_messages(batch), 2)
     assert near.count() == 2
     assert "PushedFilters: [In(transaction_hash" in final_plan(near)
 
 
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_loads(spark, parquet, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "BUCKET_KEYS", 25)
+    (generation,) = (tmp_path / "events").iterdir()
+    for number in range(240):
+        load = generation / f"{number:010d}-1_{number + 1}"
+        load.mkdir()
+        pq.write_table(_key_table([number]), load / "part.parquet")
+        if number % 20 == 19:
+            found = parquet.stored_keys(keys_of(spark, number // 2, number + 1), 2)
+            assert_rows(found, [(word(number // 2), 0)])
+            assert len(found.inputFiles()) <= 6
+    assert parquet.stored_keys(keys_of(spark, *range(3000)), 3000).count() == 240
+
+
+def test_an_indexed_key_is_free_again_once_it_is_retracted(parquet, quarantine, messages, monkeypatch):
+    monkeypatch.setattr(key_index, "MAX_UNINDEXED_LOADS", 1)
+    loader = Loader(parquet, quarantine)
+    loader.load(messages(*map(log, range(9))), "old")
+    loader.load(messages(log(10), log(11)), "new")
+    assert loader.load(messages(log(10)), "copy").stored == 0
+    merge_reorganizations(parquet, messages(log(10, removed=True)))
+    assert loader.load(messages(log(1), log(10), log(11)), "again") == LoadReport(1, {"already_stored": 2})
+
+
+def test_the_database_answers_a_large_batch_without_sending_other_keys(spark, database, quarantine, messages):
+    Loader(database, quarantine).load(messages(*map(log, range(50))), "history")
+    assert_rows(database.stored_keys(keys_of(spark, *range(48, 5000)), 4952), [(word(48), 0), (word(49), 0)])
+    assert database._reader().load(dbtable=database.database.staging_table).isEmpty()
+
+
+def test_the_database_itself_refuses_a_second_copy(database, messages):
+    logs = wire.parse_messages(messages(log(1)))
+    database._insert(logs)
+    with pytest.raises((Py4JJavaError, PySparkException), match="duplicate key"):
+        database._insert(logs)
+    database.append(logs)
+    assert database.read().count() == 1
+
+
+def test_what_postgres_would_refuse_is_quarantined(database, quarantine, messages):
+    database.unstorable = Database("jdbc:postgresql://host/chain").unstorable
+    batch = messages(log(1, data="0x\x00"), log(1), log(2, transactionHash="f" * 3000), log(3, topics=["a", "\x00"]))
+    assert Loader(database, quarantine).load(batch, "batch") == LoadReport(1, {"unstorable": 3})
+
+
 def test_an_insert_that_fails_halfway_is_completed(database, quarantine, messages, monkeypatch):
     insert = database._insert
 

@@ -2,8 +2,10 @@
 
 import json
 import logging
+from decimal import Decimal
 
 from chainlog.ingest.producers import SubscriptionProducer, WebhookProducer
+from chainlog.operators import wire
 from chainlog.operators.filters import LogFilter
 from chainlog.plans import feeds
 from chainlog.schemas import BODY_SCHEMA, FRAME_SCHEMA, MESSAGE_SCHEMA
@@ -12,9 +14,9 @@ from chainlog.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from chainlog.streaming.replay import rehearse_crash
 from tests.brute_force import basics
 from tests.brute_force.ingestion import is_watched
-from tests.support.builders import body, frame, log, notification
+from tests.support.builders import body, frame, log, message, notification
 from tests.support.compare import assert_rows, records
-from tests.support.datasets import frame_of
+from tests.support.datasets import Dataset, frame_of
 
 
 def test_watched_notifications_are_published_whole(spark, data):
@@ -75,7 +77,22 @@ def test_the_subscription_feed_remembers_connections_and_waits_for_late_response
     assert "delivered 1 messages to logs" in caplog.text
 
     later = [frame(1, 2, notification("s", log(5))), frame(3, 0, {"result": "t"})]
-    assert_rows(published_after(*later), [(1, 1), (1, 2), (3, 1)])
+    assert_rows(published_after(*later, *acknowledged, *overtaking), [(1, 1), (1, 2), (3, 1)])
+    assert_rows(producer.held.read().select("connection_id", "frame_no"), [(2, 1), (3, 2)])
+
+
+def test_numbers_pass_unchanged(spark, tmp_path):
+    numbers = ["1234567890.123456789012345678", "1e400", "1e3", "-0", "1.50", "12345678901234567890.5", "9" * 1100]
+    logs = [f'{{"address":{n},"topics":["#1",{n}],"data":{{"s":[{n},"#2.5",":1.0"]}},"removed":true}}' for n in numbers]
+    frames = [{"result": "s"}, *(f'{{"params":{{"subscription":"s","result":{text}}}}}' for text in logs)]
+    data = Dataset.write(tmp_path, subscription_frames=[frame(1, *pair) for pair in enumerate(frames)])
+    published = records(feeds.subscription_feed_to_topic(spark, data.folder, LogFilter()).orderBy("frame_no"))
+    for row, text in zip(published, logs, strict=True):
+        assert json.loads(row.msg_value, parse_float=Decimal) == json.loads(text, parse_float=Decimal)
+
+    parsed = wire.parse_messages(frame_of(spark, "topic_messages", [message(*pair) for pair in enumerate(logs)]))
+    expected = [(n, f"#1,{n}", f'{{"s":[{n},"#2.5",":1.0"]}}', True) for n in numbers]
+    assert_rows(parsed.select("contract_address", "topics", "raw_data", "removed"), expected)
 
 
 def test_the_webhook_feed_continues_from_its_checkpoint(spark, tmp_path):

@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from chainlog.ingest import feed_checks
+from chainlog.ingest.key_screen import KeyScreen
+from chainlog.ingest.loader import Quarantine
+from chainlog.operators import feeds, wire
 from chainlog.plans import all_jobs
 from chainlog.sources.tables import stream_table
 from chainlog.streaming.traffic import WindowCounts
+from tests.support.builders import frame, log, message, notification, transfer
 from tests.support.compare import final_plan
+from tests.support.datasets import frame_of
 
 JOBS = all_jobs()
 
@@ -58,3 +64,44 @@ def test_the_batches_of_a_stateful_stream_run_adaptively(spark, awkward, tmp_pat
     monkeypatch.setattr(job, "apply", lambda batch: settings.append(batch.rows.sparkSession.conf.get(adaptive)))
     job.catch_up(stream_table(spark, awkward.folder, "topic_messages"))
     assert settings == ["true"]
+
+
+def test_the_quarantine_job_reads_only_parsed_messages(spark, awkward, monkeypatch):
+    plans = []
+
+    def note_plan(quarantine, checked, label):
+        plans.append(checked._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n"))
+
+    monkeypatch.setattr(Quarantine, "take_refused", note_plan)
+    JOBS["quarantine_rejected_messages"](spark, awkward.folder)
+    assert sorted(re.findall(r"^\w*Relation", plans[0], re.MULTILINE)) == ["InMemoryRelation"] * 2 + ["Relation"]
+
+
+@pytest.fixture
+def largest_task_share(configure):
+    """The largest part of a frame's rows that one task gets, with no help from broadcasts or adaptive execution."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    configure(settings | {"spark.sql.shuffle.partitions": "24"})
+
+    def share(rows):
+        sizes = [row["count"] for row in rows.selectExpr("spark_partition_id() AS t").groupBy("t").count().collect()]
+        return max(sizes) / sum(sizes)
+
+    return share
+
+
+@pytest.mark.parametrize("check", [feed_checks.connection_outcomes, feed_checks.refetch_ranges])
+def test_one_long_connection_is_split(spark, largest_task_share, monkeypatch, check):
+    rows = [frame(number if number % 3 else 0, number, notification("s", log(number))) for number in range(1500)]
+    join, joined = feeds.with_responses, []
+    monkeypatch.setattr(feeds, "with_responses", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    check(frame_of(spark, "subscription_frames", rows))
+    assert largest_task_share(*joined) < 1 / 8
+
+
+def test_a_flood_of_one_key_is_split_in_the_key_screen(spark, largest_task_share, tmp_path):
+    screen = KeyScreen(spark, str(tmp_path))
+    screen.rebuild(frame_of(spark, "raw_events", [transfer(number, 1, 2) for number in range(1500)]))
+    messages = [message(number, log(number if number % 3 else 0)) for number in range(1500)]
+    logs = wire.valid_messages(frame_of(spark, "topic_messages", messages))
+    assert largest_task_share(screen.screen(logs).where("maybe_stored")) < 1 / 8

@@ -1,5 +1,6 @@
 """The tables that the library keeps: their commits, their reruns, and the catalog objects over them."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from chainlog.ingest.archive import EventArchive
 from chainlog.ingest.reorgs import merge_reorganizations
 from chainlog.sources import catalog
 from chainlog.sources.event_store import ParquetEvents
+from chainlog.sources.filesystem import FileSystem
 from chainlog.sources.folders import AppendTable, KeyedTable
 from tests.support.builders import address, log, message, payments, transfer, word
 from tests.support.compare import assert_rows, final_plan, records, tuples
@@ -29,15 +31,35 @@ def test_failed_and_repeated_writes_leave_no_rows(spark, tmp_path):
     assert table.read(without="second").count() == 2
 
 
-def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"], snapshot_every=2), {}
-    for number, changes in enumerate([{1: 1, 2: 2, 3: 3}, {2: 0, 4: 4}, {1: 5, 3: 0}, {2: 6}, {9: 0}]):
+def test_a_keyed_table_follows_its_changes_across_merges(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"], fan_in=2), {}
+    batches = [{1: 1, 2: 2, 3: 3}, {2: 0, 4: 4}, {1: 5, 3: 0}, {2: 6}, {9: 0, 1: 0}, {4: 7}, {3: 8}]
+    for number, changes in enumerate(batches):
         before = dict(expected)
         expected = {key: value for key, value in (expected | changes).items() if value}
         table.upsert(spark.createDataFrame(changes.items(), ["key", "value"]), f"b{number}", delete_where="value = 0")
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(without=f"b{number}"), before.items())
-    assert all("-b4/" in file for file in table.read().inputFiles())
+    assert {Path(file).parent.name[-2:] for file in table.read().inputFiles()} == {"b3", "b5", "b6"}
+    assert_rows(table.changes.read_commits(table.changes.commits()[5:6]).select("key"), [(9,), (1,), (4,)])
+
+
+def test_a_keyed_table_adds_to_rows_without_reading_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, n BIGINT", ["key"], {"n": "sum(n)"}, "n = 0", fan_in=2)
+    steps = [("add", 5, 5), ("add", -5, 0), ("add", 2, 2), ("add", 1, 3), ("set", 9, 9), ("add", 1, 10), ("drop", 4, 0)]
+    for number, (action, amount, expected) in enumerate([*steps, ("add", 6, 6)]):
+        change = spark.sql(f"SELECT 1L AS key, {amount}L AS n, '{action}' AS action")
+        table.upsert(change, f"b{number}", delete_where="action = 'drop'", add_where="action = 'add'")
+        assert_rows(table.read(), [(1, expected)] if expected else [])
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    scratch = workspace.materialize(given)
+    file = Path(scratch.inputFiles()[0].removeprefix("file:"))
+    workspace.release(given, scratch)
+    assert given.count() == 3 and not file.exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -73,9 +95,36 @@ def test_merging_reorganizations_keeps_ids_and_can_be_repeated(spark, tmp_path):
     merged = merge_reorganizations(events, messages).select("id", "block_number", "outcome")
     assert_rows(merged, [(2, 77, "updated"), (3, 3, "kept"), (4, 100, "inserted")])
 
-    once = tuples(events.read())
+    once, files = tuples(events.read()), set(tmp_path.rglob("*"))
     merge_reorganizations(events, messages)
     assert_rows(events.read(), once)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_merge_rewrites_only_the_touched_day_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    events = ParquetEvents(spark, str(tmp_path / "a 100% odd name"), "merged.events")
+    events.replace(frame_of(spark, "raw_events", [transfer(block, 1, 2) for block in (1, 7200, 7300, 15_000)]))
+    before, hide = set(events.read().inputFiles()), FileSystem.hide
+    retraction = frame_of(spark, "topic_messages", [message(0, log(7200, removed=True))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "hide", lambda files, path: hide(files, path) or 1 / 0)
+        merge_reorganizations(events, retraction)
+    with pytest.raises(RuntimeError, match="under way"):
+        events.read()
+
+    merge_reorganizations(events, retraction)
+    assert_rows(spark.table("merged.events").select("id"), [(1,), (7300,), (15_000,)])
+    assert {Path(file).parent.name for file in before ^ set(events.read().inputFiles())} == {"block_day=1"}
+
+
+def test_a_foreign_table_is_never_repointed(spark, tmp_path):
+    catalog.create_schema(spark, "theirs")
+    spark.range(7).write.saveAsTable("theirs.events")
+    with pytest.raises(catalog.NameTaken):
+        ParquetEvents(spark, str(tmp_path), "theirs.events")
+    with pytest.raises(catalog.NameTaken):
+        catalog.register_database_events(spark, "theirs.events", {"url": "jdbc:derby:x", "dbtable": "raw.events"})
+    assert spark.table("theirs.events").count() == 7
 
 
 def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, tmp_path):
@@ -84,7 +133,6 @@ def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, tmp_path):
     merge_reorganizations(events, frame_of(spark, "topic_messages", [message(0, log(2, removed=True))]))
     events.append(frame_of(spark, "raw_events", [transfer(50, 1, 2)]))
     assert_rows(events.read().select("id"), [(1,), (3,)])
-    assert all("-50_3/" in file for file in events.read(from_block=2).inputFiles())
 
 
 def test_the_archive_is_replaced_by_a_rerun_and_pruned_by_block(spark, tmp_path):

@@ -84,6 +84,31 @@ def test_a_retraction_undoes_an_earlier_batch(spark, tmp_path, deliver):
     assert deliver(job, message(1, log(1, removed=True)), message(2, log(1))).count() == 0
 
 
+def test_a_differing_copy_may_overtake_the_first_again_and_again(spark, tmp_path, deliver):
+    job = LiveBalances(spark, str(tmp_path))
+    copies = [(9, log(1), ["5", "-5"]), (8, log(1, data="0x"), []), (7, log(1, amount=3), ["3", "-3"])]
+    for seconds, copy, balances in copies:
+        assert_rows(deliver(job, message(seconds, copy)).select("balance"), zip(balances))
+
+
+def test_an_orderly_batch_reads_no_history(spark, tmp_path, monkeypatch):
+    topic, frames, bodies = (
+        AppendTable(spark, str(tmp_path / name), schema)
+        for name, schema in (("topic", MESSAGE_SCHEMA), ("frames", FRAME_SCHEMA), ("bodies", BODY_SCHEMA))
+    )
+    balances, matches = LiveBalances(spark, str(tmp_path / "balances")), FeedMatch(spark, str(tmp_path / "matches"))
+    with monkeypatch.context() as patch:
+        patch.delattr(AppendTable, "read_paths")
+        for number, payload in enumerate([{"result": "s"}, notification("s", log(0))]):
+            topic.append(frame_of(spark, "topic_messages", [message(number, log(number))]), str(number))
+            frames.append(frame_of(spark, "subscription_frames", [frame(1, number, payload)]), str(number))
+            bodies.append(frame_of(spark, "webhook_bodies", [body(number, log(number))]), str(number))
+            balances.catch_up(topic.read_stream())
+            matches.catch_up(both_feeds(frames.read_stream(), bodies.read_stream()))
+    assert_rows(balances.table.read().select("balance"), [("10",), ("-10",)])
+    assert_rows(matches.table.read().select("status"), [("webhook_first",), ("webhook_only",)])
+
+
 def test_a_retraction_counts_only_until_the_log_has_matured(spark, tmp_path, deliver):
     job = ConfirmedLogs(spark, str(tmp_path))
     assert deliver(job, *(message(number, log(number)) for number in (1, 2, 3)), message(4, log(8, 163))).count() == 0
@@ -110,6 +135,17 @@ def test_old_keys_are_forgotten(spark, tmp_path, deliver):
     assert_rows(deliver(job, message(3601, log(1))).select("msg_offset"), [(0,), (3600,), (3601,)])
 
 
+def test_no_clock_makes_a_new_key_late_or_lets_a_close_copy_through(spark, tmp_path, deliver):
+    job, day = RecentDuplicateFilter(spark, str(tmp_path)), 86_400
+    deliver(job, message(0, log(1), 0))
+    deliver(job, message(1, log(2), day))
+    deliver(job, message(2, log(3), 5), message(3, log(1), -599))
+    table = deliver(job, message(4, log(4), -3600, partition=1), message(5, log(2), day + 1))
+    assert_rows(table.select("msg_offset"), [(0,), (1,), (2,), (4,)])
+    later = int(at(2 * day).timestamp() * 1e6)
+    assert not job.remembered([(later, later)]).inputFiles()
+
+
 def test_messages_stamped_before_the_epoch_are_not_taken_for_late(spark, tmp_path, deliver):
     job, epoch = RecentDuplicateFilter(spark, str(tmp_path)), -at(0).timestamp()
     deliver(job, message(0, log(1), epoch - 1))
