@@ -32,15 +32,19 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Remove from each ``text`` the lines that over ``max_ratio`` of its site's pages have, and count them.
+    """Remove from each ``text`` the lines that over ``max_ratio`` of its site's pages have.
 
     ``host`` is the SQL expression that names a page's site, such as ``try_parse_url(url, 'HOST')``. A line
     must also be on ``min_pages`` pages, or a small site would lose everything. Lines end at a line feed
     and are compared without the ASCII white space around them. Blank lines always stay.
 
-    Every row comes back with its columns and ``n_dropped_lines``, which replaces a column of that name.
+    Every row comes back with its columns. If ``count_as`` names one, new or not, it gets the lines dropped.
     Each row is a page, also a repeated one or one whose text is null or empty, which stays as it is. Pages
     without a host form one site. A line at exactly the ratio stays, a text of any length is read
     whole, and a page with nothing but boilerplate becomes empty. An empty table gives no rows.
@@ -52,5 +56,5 @@ def drop_boilerplate(
     pages = derive(pages, hashes=f"transform(lines, line -> xxhash64({_TRIMMED}))")
     pages = derive(pages, unwanted="array_intersect(hashes, coalesce(boilerplate, array()))")
     pages = derive(pages, kept="filter(lines, (line, place) -> NOT array_contains(unwanted, hashes[place]))")
-    dropped = "CAST(coalesce(array_size(lines) - array_size(kept), 0) AS BIGINT)"
-    return unwrap_rows(pages, text=r"array_join(kept, '\n')", n_dropped_lines=dropped)
+    count = {count_as: "bigint(coalesce(array_size(lines) - array_size(kept), 0))"} if count_as else {}
+    return unwrap_rows(pages, text=r"array_join(kept, '\n')", **count)

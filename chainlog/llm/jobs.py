@@ -65,7 +65,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that are boilerplate on its site, which is the document's source."""
-    return drop_boilerplate(read_corpus(spark, data_dir)).select("doc_id", "source", "text", "n_dropped_lines")
+    cleaned = drop_boilerplate(read_corpus(spark, data_dir), count_as="n_dropped_lines")
+    return cleaned.select("doc_id", "source", "text", "n_dropped_lines")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

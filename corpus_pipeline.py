@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines and count ``n_chars`` anew. All rows stay, and null texts stay null."""
-    return derive(drop_boilerplate(docs), n_chars="bigint(length(text))").select(*docs.columns)
+    return derive(drop_boilerplate(docs), n_chars="bigint(length(text))")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
