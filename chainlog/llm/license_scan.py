@@ -33,7 +33,7 @@ EQUIVALENT_SPELLINGS = {
 # A claim has a sign, a year or a placeholder, unlike a line of the terms that happens to begin with "copyright".
 _COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[])|(?:(?<=\()c\)|©)\h*+(?:copyright|\d{4})).*+"
 _LIST_NUMBER = r"(?:\d{1,2}[.)]|[a-z]\))\h"
-_LINE_NOISE = rf"r'(?m)^[^\p{{L}}\p{{N}}©\n]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})'"
+_LINE_NOISE = rf"r'(?dm)^[^\p{{L}}\p{{N}}©\n]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})'"
 _PUNCTUATION = r"r'[^\p{L}\p{N}\n]++'"
 
 
