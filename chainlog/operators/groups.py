@@ -79,7 +79,10 @@ def salted_lookup(
     The rows of a key that outweighs an average partition are dealt out by the SQL expressions ``spread``,
     and the table's rows are copied to each share. There are fewer such keys than partitions, which bounds
     their broadcast. Counting them reads the keys of ``rows`` once more, or those of ``sized_by``.
+    None of this is needed for a table within the session's size limit for broadcasts.
     """
+    if _fits_a_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     partitions = shuffle_partitions(rows.sparkSession)
     sizes = summarize((rows if sized_by is None else sized_by).selectExpr(_digest(keys)), ["_digest"], size="count(*)")
     rows, table = (frame.selectExpr("*", _digest(keys)) for frame in (rows, table))
@@ -109,5 +112,10 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_r
     return history.selectExpr("*", _digest(keys)).join(digests, "_digest", "left_semi").drop("_digest")
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)}) AS _digest"
