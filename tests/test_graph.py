@@ -4,8 +4,6 @@ from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
-import pytest
-
 from chainlog.graph import communities, cycles, forests, pagerank, taint
 from chainlog.operators.directory import reported_as
 from chainlog.sources.tables import read_table
