@@ -9,7 +9,6 @@ place in the order, but any order gives the same join.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlog.llm.batches import offsets_of, run_starts, slices
-from chainlog.operators.groups import shuffle_partitions, summarize
+from chainlog.llm.postings import bucket_postings, stable_order, unpack
+from chainlog.operators.groups import summarize
 from chainlog.workspace import materialize
 
-BUCKET_POSTINGS = 1_000_000
 MAX_HOT_SHINGLES = 1_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -67,13 +66,9 @@ def shared_shingles(texts: DataFrame, width: int, postings: int, hot: np.ndarray
     The corpus has ``postings`` shingles in all. The ``hot`` ones would overfill a bucket, so they are
     counted where they lie and the counts, one for each, are broadcast.
     """
-    buckets = max(-(-postings // BUCKET_POSTINGS), shuffle_partitions(texts.sparkSession))
     hot = np.sort(hot)
-    blocks = texts.mapInArrow(
-        partial(_pack_postings, width=width, buckets=buckets, hot=hot), "bucket BIGINT, codes BINARY, gaps BINARY"
-    )
-    schema = "doc_id BIGINT, frequency BIGINT, anchor BIGINT, shingles BIGINT"
-    shared = blocks.groupBy("bucket").applyInArrow(_count_bucket, schema)
+    buckets = bucket_postings(texts, partial(_cold_postings, width=width, hot=hot), postings)
+    shared = buckets.applyInArrow(_count_bucket, "doc_id BIGINT, frequency BIGINT, anchor BIGINT, shingles BIGINT")
     if not len(hot):
         return shared
     held = materialize(texts.mapInArrow(partial(_hot_postings, width=width, hot=hot), "doc_id BIGINT, shingle BIGINT"))
@@ -93,12 +88,6 @@ def _is_among(shingles: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed.take(np.searchsorted(listed, shingles), mode="clip") == shingles
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` for keys below 2^32, by a plain sort, which is several times faster."""
-    tagged = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
-    return np.sort(tagged).astype(np.uint32)
-
-
 def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         sets = shingle_sets(part["text"], width)
@@ -117,38 +106,16 @@ def _hot_postings(batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray
         yield pa.record_batch({"doc_id": owners[chosen], "shingle": shingles[chosen].view(np.int64)})
 
 
-def _pack_postings(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """A block per slice and bucket. A hash's upper half picks the bucket and its lower half is its code there."""
-    codec = pa.Codec("zstd")
-    for part in slices(batches):
-        part = part.sort_by("doc_id")
-        owners, shingles = _flatten(part, shingle_sets(part["text"], width))
-        homes = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        order = _stable_order(homes)
-        order = order[~_is_among(shingles, hot)[order]]
-        owners, codes, homes = owners[order], shingles[order].astype(np.uint32), homes[order].view(np.int64)
-        starts = run_starts(homes)
-        blocks = [slice(*bounds) for bounds in pairwise([*starts, len(homes)])]
-        gaps = [codec.compress(np.diff(owners[block], prepend=0), asbytes=True) for block in blocks]
-        yield pa.record_batch(
-            {
-                "bucket": homes[starts],
-                "codes": pa.array([codes[block].tobytes() for block in blocks], pa.binary()),
-                "gaps": pa.array(gaps, pa.binary()),
-            }
-        )
+def _cold_postings(part: pa.RecordBatch, width: int, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    owners, shingles = _flatten(part, shingle_sets(part["text"], width))
+    cold = ~_is_among(shingles, hot)
+    return owners[cold], shingles[cold]
 
 
 def _count_bucket(blocks: pa.Table) -> pa.Table:
-    codec = pa.Codec("zstd")
-    codes = [np.frombuffer(block, np.uint32) for block in blocks["codes"].to_pylist()]
-    packed = zip(blocks["gaps"].to_pylist(), codes, strict=True)
-    owners = [np.frombuffer(codec.decompress(gaps, 8 * len(block)), np.int64).cumsum() for gaps, block in packed]
-    codes = np.concatenate(codes)
-    order = _stable_order(codes)
-    owners, starts = np.concatenate(owners)[order], run_starts(codes[order])
+    owners, _, codes = unpack(blocks)
+    order = stable_order(codes)
+    owners, starts = owners[order], run_starts(codes[order])
     counts = np.diff(starts, append=len(codes))
     shared = counts > 1
     postings = {
