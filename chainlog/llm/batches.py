@@ -7,31 +7,53 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of ``text``. Null texts become empty."""
     for batch in batches:
         place = batch.schema.get_field_index("text")
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        for start, end in pairwise([*run_starts(ends // size), len(batch)]):
+        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        even_size = offsets[-1] // max(round(offsets[-1] / size), 1) + 1
+        for start, end in pairwise([*run_starts(offsets[1:] // even_size), len(batch)]):
             part = batch.slice(start, end - start)
             yield part.set_column(place, "text", part["text"].fill_null(""))
+            # Arrow's allocator would otherwise keep what a slice used for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+
+
+def map_batches(docs: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with texts."""
+    _limit_batches(docs)
+    return docs.mapInArrow(function, schema)
 
 
-def map_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column computed from ``text`` by a function of arrays, which is given slices and never a null."""
+def map_text(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column computed from the ``text`` by a function of arrays, which is given slices and never a null."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
 
+    _limit_batches(docs)
     return F.arrow_udf(apply, result_type)("text")
 
 
+def _limit_batches(docs: DataFrame) -> None:
+    """Unless the session has a limit of its own, keep batches near the size of a slice.
+
+    Spark's default allows tens of megabytes, of which an executor holds several copies outside its heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which runs of equal values begin."""
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))

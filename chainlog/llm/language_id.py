@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlog.llm.batches import Terms, map_text, slices, split_words
+from chainlog.llm.batches import Terms, map_batches, map_text, slices, split_words
 from chainlog.operators.groups import derive, summarize
 from chainlog.workspace import materialize
 
@@ -69,7 +69,7 @@ def train_language_filters(docs: DataFrame, min_share: float = 1e-5, min_relativ
     which keeps quoted foreign text out. More than ``MAX_LANGUAGES`` languages are an error.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", "text")
-    counted = labelled.mapInArrow(_count_grams, "lang STRING, gram BIGINT, uses BIGINT")
+    counted = map_batches(labelled, _count_grams, "lang STRING, gram BIGINT, uses BIGINT")
     counts = materialize(summarize(counted, ["lang", "gram"], uses="sum(uses)"))
     volumes = summarize(counts, ["lang"], volume="sum(uses)").orderBy(F.desc("volume"), "lang")
     languages = volumes.limit(MAX_LANGUAGES + 1).toArrow()
@@ -98,17 +98,17 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
     Ties go to the language with the most training text. Rows are judged one by one, repeated or not.
     """
-    verdict = _verdict(filters)
+    verdict = _verdict(docs, filters)
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` gives a score above ``min_score``."""
-    return docs.where(_verdict(filters)["score"] > min_score)
+    return docs.where(_verdict(docs, filters)["score"] > min_score)
 
 
-def _verdict(filters: LanguageFilters) -> Column:
-    return map_text(filters.identify, "lang_pred STRING, score DOUBLE")
+def _verdict(docs: DataFrame, filters: LanguageFilters) -> Column:
+    return map_text(docs, filters.identify, "lang_pred STRING, score DOUBLE")
 
 
 def _letter_code(character: str) -> int:

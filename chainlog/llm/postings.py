@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from chainlog.llm.batches import run_starts, slices
+from chainlog.llm.batches import map_batches, run_starts, slices
 from chainlog.operators.groups import derive, shuffle_partitions
 
 BUCKET_POSTINGS = 1_000_000
@@ -40,7 +40,7 @@ def bucket_postings(texts: DataFrame, extract: Extractor, postings: int) -> Grou
             homes = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             yield from _pack(owners, homes.astype(np.uint32), hashes.astype(np.uint32), spans[0]).to_batches()
 
-    blocks = texts.mapInArrow(first_round, _BLOCKS)
+    blocks = map_batches(texts, first_round, _BLOCKS)
     for span, narrower in pairwise(spans):
         portions = derive(blocks, portion=f"pmod(xxhash64(gaps, codes), {span})").groupBy("bucket", "portion")
         blocks = portions.applyInArrow(_repacker(narrower), _BLOCKS)

@@ -19,7 +19,7 @@ MAX_TRAINING_ROWS = 50_000
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Add the array ``statistics`` of each ``text``, which replaces a column of that name. Null reads as empty."""
-    return docs.withColumn("statistics", map_text(_measure, "ARRAY<FLOAT>"))
+    return docs.withColumn("statistics", map_text(docs, _measure, "ARRAY<FLOAT>"))
 
 
 def train_quality_model(

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlog.llm.batches import offsets_of, run_starts, slices
+from chainlog.llm.batches import map_batches, offsets_of, run_starts, slices
 from chainlog.llm.postings import bucket_postings, stable_order, unpack
 from chainlog.operators.groups import summarize
 from chainlog.workspace import materialize
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarr
 def profile_sets(texts: DataFrame, width: int) -> DataFrame:
     """Each document's ``n_shingles``, a 128-bit ``digest`` of its set, and a ``gauge`` for ``hot_shingles``."""
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, gauge ARRAY<BIGINT>"
-    return texts.mapInArrow(partial(_profile, width=width), schema)
+    return map_batches(texts, partial(_profile, width=width), schema)
 
 
 def hot_shingles(profiles: DataFrame, documents: int) -> np.ndarray:
@@ -71,7 +71,8 @@ def shared_shingles(texts: DataFrame, width: int, postings: int, hot: np.ndarray
     shared = buckets.applyInArrow(_count_bucket, "doc_id BIGINT, frequency BIGINT, anchor BIGINT, shingles BIGINT")
     if not len(hot):
         return shared
-    held = materialize(texts.mapInArrow(partial(_hot_postings, width=width, hot=hot), "doc_id BIGINT, shingle BIGINT"))
+    held = map_batches(texts, partial(_hot_postings, width=width, hot=hot), "doc_id BIGINT, shingle BIGINT")
+    held = materialize(held)
     counts = summarize(held, ["shingle"], frequency="count(*)", anchor="min(doc_id)")
     ranked = held.join(F.broadcast(counts), "shingle").where("frequency > 1")
     return shared.unionByName(summarize(ranked, ["doc_id", "frequency", "anchor"], shingles="count(*)"))

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from chainlog.llm.batches import SLICE_BYTES, offsets_of, slices, split_words
+from chainlog.llm.batches import SLICE_BYTES, map_batches, offsets_of, slices, split_words
 
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 1000
@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
             yield _pieces(part["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
 
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    return map_batches(texts, cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
 
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
