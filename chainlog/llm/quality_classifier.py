@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainlog.llm.batches import map_text
 from chainlog.llm.boosting import BoostedTrees, Boosting, fit_trees
 from chainlog.llm.statistics import text_statistics
-from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.operators.groups import derive, summarize
 from chainlog.workspace import materialize_measured
 
 MAX_TRAINING_ROWS = 50_000
@@ -32,7 +32,7 @@ def train_quality_model(
     Without any label, the model scores everything one half.
     """
     verdicts = summarize(labels.where("quality IN (0, 1)"), ["doc_id"], quality="avg(quality)")
-    labelled = derive(lookup(measured.select("doc_id", "statistics"), verdicts, ["doc_id"]), draw="xxhash64(doc_id)")
+    labelled = derive(measured.select("doc_id", "statistics").join(verdicts, "doc_id"), draw="xxhash64(doc_id)")
     labelled, found = materialize_measured(labelled, rows="count(*)")
     # Thinning first keeps every task from sending ``max_rows`` candidates.
     thinned = labelled.where(f"draw / {2.0**64} + 0.5 <= {2 * max_rows / max(found['rows'], 1)}")
