@@ -101,12 +101,19 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
 
 def _anchor_members(shared: DataFrame, firsts: DataFrame, ratio: Fraction, tile_documents: int) -> DataFrame:
-    """The documents that meet at each ``anchor``, and the number of ``chunks`` that they fill."""
+    """The documents that meet at each ``anchor``, and the number of ``chunks`` that they fill.
+
+    A document stays away if what it has to come is too little even for the anchor's smallest set. That keeps
+    pages which share a long passage and nothing else from being compared with each other.
+    """
     sizes = summarize(firsts.withColumnRenamed("low", "doc_id"), ["doc_id"], n_shingles="min(n_shingles)")
     to_come = "sum(shingles) OVER (PARTITION BY doc_id ORDER BY frequency DESC, anchor DESC)"
     ordered = derive(shared.join(sizes, "doc_id"), to_come=to_come)
     early = ordered.where(f"to_come * {ratio.denominator} >= n_shingles * {ratio.numerator}")
-    routes = materialize(early.select("doc_id", "n_shingles", "anchor").distinct())
+    routes = materialize(summarize(early, ["doc_id", "n_shingles", "anchor"], to_come="max(to_come)"))
+    bounded = salted_lookup(routes, summarize(routes, ["anchor"], smallest="min(n_shingles)"), ["anchor"], "doc_id")
+    least_union = "(n_shingles + smallest - to_come)"
+    routes = materialize(bounded.where(f"to_come * {ratio.denominator} >= {least_union} * {ratio.numerator}"))
     anchors = summarize(routes, ["anchor"], members="count(*)", chunks=_chunks("true", tile_documents))
     return salted_lookup(routes, anchors.where("members > 1").drop("members"), ["anchor"], "doc_id")
 

@@ -9,11 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chainlog.llm import jaccard_join, jobs
+from chainlog.llm import jaccard_join, jobs, postings
 from chainlog.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from chainlog.llm.prefix_tree import merge_similar
 from tests.llm.corpus import cluttered, doc, frame, odd_documents, prose, words_of
-from tests.support.compare import assert_rows, tuples
+from tests.support.compare import assert_rows
 
 
 def merged_by_all_pairs(sets, labels, threshold):
@@ -77,7 +77,8 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
     assert_rows(near_duplicate_groups(cluttered(spark, rows)), expected)
 
 
-def test_crowded_anchors_and_hot_shingles_change_nothing(spark):
+def test_crowded_anchors_hot_shingles_and_further_rounds_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_FAN_OUT", 4)
     random = Random(1)
     rows = [doc(number, edited(prose(number % 2, 70), random.randint(0, 4), random)) for number in range(240)]
     expected = brute_force(rows)
@@ -85,7 +86,7 @@ def test_crowded_anchors_and_hot_shingles_change_nothing(spark):
     assert_rows(near_duplicate_groups(frame(spark, rows), tile_documents=12, hot_documents=1), expected)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+def test_near_copies_take_linear_work_and_a_shared_passage_takes_none(spark, monkeypatch):
     join_tiles, places = jaccard_join._join_tiles, []
 
     def counting(texts, members, *rest):
@@ -94,8 +95,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
     rows = [doc(number, f"{prose('base')} copy{number}") for number in range(1500)]
-    groups = near_duplicate_groups(frame(spark, rows), tile_documents=25)
-    assert tuples(groups.select("component_id").distinct()) == [(0,)]
+    quoting = [doc(-number, f"{prose('passage', 84)} {prose(number, 20, 'bb')}") for number in range(1, 500)]
+    groups = near_duplicate_groups(frame(spark, rows + quoting), tile_documents=25)
+    assert_rows(groups.select("component_id").distinct(), [(-number,) for number in range(500)])
     assert sum(places) <= 2 * len(rows)
 
 
