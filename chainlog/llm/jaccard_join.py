@@ -22,19 +22,15 @@ from chainlog.graph.forests import connected_components
 from chainlog.llm.expressions import unwrap_rows, wrap_rows
 from chainlog.llm.prefix_tree import merge_similar
 from chainlog.llm.shingles import hot_shingles, profile_sets, shared_shingles, shingle_sets
-from chainlog.operators.groups import (
-    MAX_BROADCAST_DIGESTS,
-    derive,
-    first_per_key,
-    narrow_to,
-    salted_lookup,
-    summarize,
-)
+from chainlog.operators.groups import MAX_BROADCAST_DIGESTS, derive, first_per_key, salted_lookup, summarize
 from chainlog.workspace import materialize, materialize_measured
 
 TILE_DOCUMENTS = 500
 HOT_DOCUMENTS = 100_000
 
+# So many places of documents in tiles make a broadcast of some tens of megabytes.
+MAX_BROADCAST_PLACES = 500_000
+
 # In a tile, a longer document counts as one document for every so many shingles.
 _SHINGLES_PER_DOCUMENT = 1000
 _LOAD = f"greatest(n_shingles / {_SHINGLES_PER_DOCUMENT}, 1)"
@@ -68,17 +64,16 @@ def near_duplicate_groups(
     copies = salted_lookup(sets.selectExpr("digest", "doc_id AS high"), copied, ["digest"], "high")
 
     shared = shared_shingles(texts, width, corpus["postings"], hot_shingles(sets, hot_documents))
-    members, routed = materialize_measured(
-        _anchor_members(shared, firsts, ratio, tile_documents), rows="count(*)", crowded="count_if(chunks > 1)"
-    )
-    links = _join_tiles(texts, _first_tiles(members), routed["rows"], width, ratio)
+    members = _anchor_members(shared, firsts, ratio, tile_documents)
+    members, routed = materialize_measured(members, rows="count(*)", crowded="count_if(chunks > 1)")
+    links = _join_tiles(texts, _first_tiles(members), routed["rows"] + routed["crowded"], width, ratio)
     components = connected_components(links.union(copies.where("low != high").select("low", "high")))
     if routed["crowded"]:
         crowded = materialize(_labelled(members.where("chunks > 1"), components))
-        tiles, left = materialize_measured(_remaining_tiles(crowded, tile_documents), rows="count(*)")
-        if left["rows"]:
+        tiles, left = materialize_measured(_remaining_tiles(crowded, tile_documents), places="sum(size(tiles))")
+        if left["places"]:
             known = components.where("component != node").selectExpr("component AS low", "node AS high")
-            components = connected_components(_join_tiles(texts, tiles, left["rows"], width, ratio).union(known))
+            components = connected_components(_join_tiles(texts, tiles, left["places"], width, ratio).union(known))
     return _labelled(profiles, components).selectExpr("doc_id", "n_shingles", "label AS component_id")
 
 
@@ -147,7 +142,7 @@ def _remaining_tiles(members: DataFrame, tile_documents: int) -> DataFrame:
     return chunked.selectExpr("anchor", "doc_id", "label", f"{tiles} AS tiles")
 
 
-def _join_tiles(texts: DataFrame, members: DataFrame, member_rows: int, width: int, ratio: Fraction) -> DataFrame:
+def _join_tiles(texts: DataFrame, members: DataFrame, places: int, width: int, ratio: Fraction) -> DataFrame:
     """Links ``low < high`` that connect the labels of all similar documents in a tile; at most one per document."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -155,7 +150,7 @@ def _join_tiles(texts: DataFrame, members: DataFrame, member_rows: int, width: i
         merged = merge_similar(shingle_sets(tile["text"], width), labels, ratio)
         return pa.table({"low": merged[merged != labels], "high": labels[merged != labels]})
 
-    wanted = narrow_to(texts, members, ["doc_id"], member_rows).join(members, "doc_id")
+    wanted = texts.join(F.broadcast(members) if places <= MAX_BROADCAST_PLACES else members, "doc_id")
     tiles = wanted.selectExpr("anchor", "inline(tiles)", "label", "text")
     return tiles.groupBy("anchor", "one", "other").applyInArrow(link, "low BIGINT, high BIGINT")
 
