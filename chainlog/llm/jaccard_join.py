@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents: an exact Jaccard self-join of word shingles, by prefix trees.
+"""Near-duplicate documents: an exact Jaccard self-join of word shingles, by prefix trees.
 
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Shingles get one order over the corpus, rarest first. The first shingle that two similar sets share
@@ -9,18 +9,19 @@
    dealt into tiles in two different ways, which connects a group of copies in linear time. Whatever then
    lies outside the anchor's largest component is joined with all of its other documents.
 
-No link is lost, but links between documents that are connected already are not looked for.
+Groups lose no link, though none is looked for between documents that are connected already.
 """
 
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chainlog.graph.forests import connected_components
 from chainlog.llm.expressions import unwrap_rows, wrap_rows
-from chainlog.llm.prefix_tree import merge_similar
+from chainlog.llm.prefix_tree import merge_similar, similar_sets
 from chainlog.llm.shingles import hot_shingles, profile_sets, shared_shingles, shingle_sets
 from chainlog.operators.groups import MAX_BROADCAST_DIGESTS, derive, first_per_key, salted_lookup, summarize
 from chainlog.workspace import materialize, materialize_measured
@@ -36,45 +37,96 @@ _SHINGLES_PER_DOCUMENT = 1000
 _LOAD = f"greatest(n_shingles / {_SHINGLES_PER_DOCUMENT}, 1)"
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    width: int = 5,
-    threshold: float = 0.75,
-    tile_documents: int = TILE_DOCUMENTS,
-    hot_documents: int = HOT_DOCUMENTS,
-) -> DataFrame:
-    """For each row its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+class ShingleJoin:
+    """The links within a corpus. Making it reads the corpus and decides which documents have to meet.
 
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles, compared
     by 64-bit hashes, is at least ``threshold``. The last two parameters size the work, not the result.
 
-    Texts of any length are read whole. A null or wordless text has an empty set and no link. A row without
-    an id has no link and a null component. Rows that repeat an id all come back, and share the links
-    of all their texts. An empty table gives no rows, and other columns are ignored.
+    Texts of any length are read whole. A null or wordless text has an empty set and no link, and a row without
+    an id has no link either. Rows that repeat an id share the links of all their texts. An empty table gives
+    no rows, and other columns are ignored.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    profiles, corpus = materialize_measured(profile_sets(texts, width), postings="coalesce(sum(n_shingles), 0)")
-    texts, sets = texts.where("doc_id IS NOT NULL"), profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-
-    firsts = materialize(summarize(sets, ["digest"], low="min(doc_id)", n_shingles="min(n_shingles)", rows="count(*)"))
-    copied = firsts.where("rows > 1").select("digest", "low")
-    copies = salted_lookup(sets.selectExpr("digest", "doc_id AS high"), copied, ["digest"], "high")
-
-    shared = shared_shingles(texts, width, corpus["postings"], hot_shingles(sets, hot_documents))
-    members = _anchor_members(shared, firsts, ratio, tile_documents)
-    members, routed = materialize_measured(members, rows="count(*)", crowded="count_if(chunks > 1)")
-    links = _join_tiles(texts, _first_tiles(members), routed["rows"] + routed["crowded"], width, ratio)
-    components = connected_components(links.union(copies.where("low != high").select("low", "high")))
-    if routed["crowded"]:
-        crowded = materialize(_labelled(members.where("chunks > 1"), components))
-        tiles, left = materialize_measured(_remaining_tiles(crowded, tile_documents), places="sum(size(tiles))")
-        if left["places"]:
-            known = components.where("component != node").selectExpr("component AS low", "node AS high")
-            components = connected_components(_join_tiles(texts, tiles, left["places"], width, ratio).union(known))
-    return _labelled(profiles, components).selectExpr("doc_id", "n_shingles", "label AS component_id")
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.75,
+        tile_documents: int = TILE_DOCUMENTS,
+        hot_documents: int = HOT_DOCUMENTS,
+    ):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
+        self._width = width
+        self._ratio = Fraction(threshold).limit_denominator(1_000_000)
+        self._tile_documents = tile_documents
+        texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+        self._texts = texts.where("doc_id IS NOT NULL")
+        self._profiles, corpus = materialize_measured(profile_sets(texts, width), postings="sum(n_shingles)")
+
+        sets = self._profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
+        firsts = summarize(sets, ["digest"], first="min(doc_id)", n_shingles="min(n_shingles)", rows="count(*)")
+        firsts = materialize(firsts)
+        self._copies = salted_lookup(sets, firsts.where("rows > 1").select("digest", "first"), ["digest"], "doc_id")
+
+        shared = shared_shingles(self._texts, width, corpus["postings"] or 0, hot_shingles(sets, hot_documents))
+        members = _anchor_members(shared, firsts, self._ratio, tile_documents)
+        self._members, self._routed = materialize_measured(
+            members, rows="count(*)", crowded="count_if(chunks > 1)", chunks="coalesce(sum(chunks), 0)"
+        )
+
+    def copies(self) -> DataFrame:
+        """Each ``doc_id`` that has the same set as a smaller one, with the ``first`` of those, which stands for it."""
+        return self._copies.where("doc_id != first").select("doc_id", "first")
+
+    def groups(self) -> DataFrame:
+        """For each row its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+        links = self._spanning_links(_first_tiles(self._members), self._routed["rows"] + self._routed["crowded"])
+        components = connected_components(links.union(self.copies().select("first", "doc_id")))
+        if self._routed["crowded"]:
+            crowded = materialize(_labelled(self._members.where("chunks > 1"), components))
+            tiles = _remaining_tiles(crowded, self._tile_documents)
+            tiles, left = materialize_measured(tiles, places="sum(size(tiles))")
+            if left["places"]:
+                known = components.where("component != node").select("component", "node")
+                components = connected_components(self._spanning_links(tiles, left["places"]).union(known))
+        return _labelled(self._profiles, components).selectExpr("doc_id", "n_shingles", "label AS component_id")
+
+    def links(self) -> DataFrame:
+        """Every link ``low < high`` between documents that are no ``copies``, with its ``similarity``.
+
+        Near copies of one text are all linked, so for a corpus with large groups of them ask for ``groups`` instead.
+        """
+        width, ratio = self._width, self._ratio
+
+        def link(tile: pa.Table) -> pa.Table:
+            ids = tile["label"].to_numpy()
+            found = [(ids[:0], ids[:0], np.empty(0))]
+            for one, others, similarities in similar_sets(shingle_sets(tile["text"], width), ids, ratio):
+                found.append((np.minimum(ids[one], ids[others]), np.maximum(ids[one], ids[others]), similarities))
+            return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["low", "high", "similarity"])
+
+        chunked = derive(self._members, label="doc_id", chunk="pmod(xxhash64(doc_id), chunks)", partners="chunks")
+        tiles = self._tiles(_paired_chunks(chunked), self._routed["chunks"])
+        links = tiles.applyInArrow(link, "low BIGINT, high BIGINT, similarity DOUBLE")
+        return summarize(links, ["low", "high"], similarity="max(similarity)")
+
+    def _spanning_links(self, members: DataFrame, places: int) -> DataFrame:
+        """Links ``low < high`` that connect the labels of all similar documents in a tile; at most one per document."""
+        width, ratio = self._width, self._ratio
+
+        def link(tile: pa.Table) -> pa.Table:
+            labels = tile["label"].to_numpy()
+            merged = merge_similar(shingle_sets(tile["text"], width), labels, ratio)
+            return pa.table({"low": merged[merged != labels], "high": labels[merged != labels]})
+
+        return self._tiles(members, places).applyInArrow(link, "low BIGINT, high BIGINT")
+
+    def _tiles(self, members: DataFrame, places: int) -> GroupedData:
+        """The ``label`` and ``text`` of each member in each of its ``tiles``, of which there are ``places`` in all."""
+        wanted = self._texts.join(F.broadcast(members) if places <= MAX_BROADCAST_PLACES else members, "doc_id")
+        return wanted.selectExpr("anchor", "inline(tiles)", "label", "text").groupBy("anchor", "one", "other")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -82,7 +134,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
     Of rows that repeat such an id, the one with the first text stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, width, threshold).where("doc_id IS NOT NULL")
+    groups = ShingleJoin(docs, width, threshold).groups().where("doc_id IS NOT NULL")
     ids = summarize(groups, ["doc_id"], leads="min(component_id) = doc_id", rows="count(*)")
     surplus, found = materialize_measured(ids.where("rows > 1 OR NOT leads"), ids="count(*)", leading="count_if(leads)")
     if found["ids"] <= MAX_BROADCAST_DIGESTS:
@@ -101,7 +153,7 @@ def _anchor_members(shared: DataFrame, firsts: DataFrame, ratio: Fraction, tile_
     A document stays away if what it has to come is too little even for the anchor's smallest set. That keeps
     pages which share a long passage and nothing else from being compared with each other.
     """
-    sizes = summarize(firsts.withColumnRenamed("low", "doc_id"), ["doc_id"], n_shingles="min(n_shingles)")
+    sizes = summarize(firsts.withColumnRenamed("first", "doc_id"), ["doc_id"], n_shingles="min(n_shingles)")
     to_come = "sum(shingles) OVER (PARTITION BY doc_id ORDER BY frequency DESC, anchor DESC)"
     ordered = derive(shared.join(sizes, "doc_id"), to_come=to_come)
     early = ordered.where(f"to_come * {ratio.denominator} >= n_shingles * {ratio.numerator}")
@@ -136,23 +188,16 @@ def _remaining_tiles(members: DataFrame, tile_documents: int) -> DataFrame:
     chunked = derive(
         salted_lookup(marked, layout.where("strays > 0"), ["anchor"], "doc_id"),
         chunk="if(stray, pmod(xxhash64(doc_id), strays), strays + pmod(xxhash64(doc_id), others))",
-        partners="sequence(0, strays + if(stray, others, 0) - 1)",
+        partners="strays + if(stray, others, 0)",
     )
-    tiles = "transform(partners, partner -> struct(least(chunk, partner) AS one, greatest(chunk, partner) AS other))"
-    return chunked.selectExpr("anchor", "doc_id", "label", f"{tiles} AS tiles")
-
+    return _paired_chunks(chunked)
 
-def _join_tiles(texts: DataFrame, members: DataFrame, places: int, width: int, ratio: Fraction) -> DataFrame:
-    """Links ``low < high`` that connect the labels of all similar documents in a tile; at most one per document."""
 
-    def link(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        merged = merge_similar(shingle_sets(tile["text"], width), labels, ratio)
-        return pa.table({"low": merged[merged != labels], "high": labels[merged != labels]})
-
-    wanted = texts.join(F.broadcast(members) if places <= MAX_BROADCAST_PLACES else members, "doc_id")
-    tiles = wanted.selectExpr("anchor", "inline(tiles)", "label", "text")
-    return tiles.groupBy("anchor", "one", "other").applyInArrow(link, "low BIGINT, high BIGINT")
+def _paired_chunks(chunked: DataFrame) -> DataFrame:
+    """Put each document into the tiles that its ``chunk`` forms with the first ``partners`` chunks of its anchor."""
+    tile = "struct(least(chunk, partner) AS one, greatest(chunk, partner) AS other)"
+    tiles = f"transform(sequence(0, partners - 1), partner -> {tile})"
+    return chunked.selectExpr("anchor", "doc_id", "label", f"{tiles} AS tiles")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlog.llm.boilerplate import drop_boilerplate
 from chainlog.llm.expressions import word_count
-from chainlog.llm.jaccard_join import near_duplicate_groups
+from chainlog.llm.jaccard_join import ShingleJoin
 from chainlog.llm.language_id import identify_languages, train_language_filters
 from chainlog.llm.license_scan import scan_licenses
 from chainlog.llm.mixing import cycled_weights, mix_sources
@@ -60,7 +60,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
-    return near_duplicate_groups(read_corpus(spark, data_dir))
+    return ShingleJoin(read_corpus(spark, data_dir)).groups()
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

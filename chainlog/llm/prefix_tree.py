@@ -6,7 +6,7 @@ takes all sets along as probes, each with its overlap so far, so a shared edge i
 all the sets below it. A probe leaves a subtree as soon as the lengths that remain cannot lift it to the threshold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -17,10 +17,24 @@ from chainlog.llm.batches import offsets_of
 
 def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Give each set the smallest label that it reaches over equal labels and similarities of at least ``threshold``."""
+    labels = labels.copy()
+    for member, partners, _ in similar_sets(sets, labels, threshold):
+        linked = labels[np.append(partners, member)]
+        labels[np.isin(labels, linked)] = linked.min()
+    return labels
+
+
+def similar_sets(
+    sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield every pair of similar sets with different labels once, as a position, partners and similarities.
+
+    The caller may merge ``labels`` on the way, which spares the walk the pairs that are connected already.
+    """
     paths, elements = _shared_paths(sets)
-    order = sorted(range(len(sets)), key=lambda member: paths[member].astype(">u4").tobytes())
+    order = np.array(sorted(range(len(sets)), key=lambda member: paths[member].astype(">u4").tobytes()))
     tree = _PrefixTree([paths[member] for member in order], elements)
-    sizes, labels = np.array([len(sets[member]) for member in order]), labels[order]
+    sizes = np.array([len(sets[member]) for member in order])
 
     def suffices(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
@@ -29,10 +43,11 @@ def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fra
     while pending:
         first, end, depth, probes, overlap = pending.pop()
         reachable = overlap + tree.remaining(first, end, depth, probes)
-        # Each pair is met once, with its earlier set as the probe, and not at all if it is connected already.
+        # Each pair is met once, with its earlier set as the probe.
         alive = (probes < end - 1) & suffices(reachable, sizes[probes] + sizes[first:end].min())
-        if (labels[first:end] == labels[first]).all():
-            alive &= labels[probes] != labels[first]
+        below = labels[order[first:end]]
+        if (below == below[0]).all():
+            alive &= labels[order[probes]] != below[0]
         if not alive.any():
             continue
         fork, children = tree.branch(first, end)
@@ -40,9 +55,9 @@ def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fra
         overlap = overlap[alive] + tree.overlap(tree.paths[first][depth:fork], probes)
         pending.extend((*child, fork, probes, overlap) for child in reversed(children))
         if not children:
-            linked = labels[np.append(probes[suffices(overlap, sizes[probes] + sizes[first])], first)]
-            labels[np.isin(labels, linked)] = linked.min()
-    return labels[np.argsort(order)]
+            both_sizes = sizes[probes] + sizes[first]
+            similar = suffices(overlap, both_sizes)
+            yield order[first], order[probes[similar]], (overlap / (both_sizes - overlap))[similar]
 
 
 def _shared_paths(sets: Sequence[np.ndarray]) -> tuple[list[np.ndarray], int]:

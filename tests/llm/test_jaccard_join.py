@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chainlog.llm import jaccard_join, jobs, postings
-from chainlog.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from chainlog.llm import jobs, postings
+from chainlog.llm.jaccard_join import ShingleJoin, drop_near_duplicates
 from chainlog.llm.prefix_tree import merge_similar
 from tests.llm.corpus import cluttered, doc, frame, odd_documents, prose, words_of
 from tests.support.compare import assert_rows
@@ -74,7 +74,7 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
     rows += [*odd_documents(), doc(2**63 - 1, prose("nameless")), doc(-(2**63), prose("nameless") + " tail")]
     expected = brute_force(rows)
     assert [component for _, _, component in expected[:12]] == [10, 10, 12, 13, 14, 14, 14, 20, 20, 22, 23, 24]
-    assert_rows(near_duplicate_groups(cluttered(spark, rows)), expected)
+    assert_rows(ShingleJoin(cluttered(spark, rows)).groups(), expected)
 
 
 def test_crowded_anchors_hot_shingles_and_further_rounds_change_nothing(spark, monkeypatch):
@@ -83,20 +83,27 @@ def test_crowded_anchors_hot_shingles_and_further_rounds_change_nothing(spark, m
     rows = [doc(number, edited(prose(number % 2, 70), random.randint(0, 4), random)) for number in range(240)]
     expected = brute_force(rows)
     assert 10 < len({component for *_, component in expected}) < 200
-    assert_rows(near_duplicate_groups(frame(spark, rows), tile_documents=12, hot_documents=1), expected)
+    join = ShingleJoin(frame(spark, rows), tile_documents=12, hot_documents=1)
+    assert_rows(join.groups(), expected)
+
+    sets = [shingles_of(row["text"], 5) for row in rows]
+    firsts = [sets.index(shingles) for shingles in sets]
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(set(firsts)), 2)]
+    assert_rows(join.copies(), [(doc_id, first) for doc_id, first in enumerate(firsts) if doc_id != first])
+    assert_rows(join.links(), [pair for pair in pairs if pair[2] >= 0.75])
 
 
 def test_near_copies_take_linear_work_and_a_shared_passage_takes_none(spark, monkeypatch):
-    join_tiles, places = jaccard_join._join_tiles, []
+    tiles, places = ShingleJoin._tiles, []
 
-    def counting(texts, members, *rest):
+    def counting(join, members, *rest):
         places.append(members.selectExpr("sum(size(tiles))").first()[0])
-        return join_tiles(texts, members, *rest)
+        return tiles(join, members, *rest)
 
-    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    monkeypatch.setattr(ShingleJoin, "_tiles", counting)
     rows = [doc(number, f"{prose('base')} copy{number}") for number in range(1500)]
     quoting = [doc(-number, f"{prose('passage', 84)} {prose(number, 20, 'bb')}") for number in range(1, 500)]
-    groups = near_duplicate_groups(frame(spark, rows + quoting), tile_documents=25)
+    groups = ShingleJoin(frame(spark, rows + quoting), tile_documents=25).groups()
     assert_rows(groups.select("component_id").distinct(), [(-number,) for number in range(500)])
     assert sum(places) <= 2 * len(rows)
 
@@ -110,4 +117,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
-        near_duplicate_groups(frame(spark, []), threshold=0)
+        ShingleJoin(frame(spark, []), threshold=0)
