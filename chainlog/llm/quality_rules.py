@@ -8,12 +8,12 @@ of tests and need no correction; the level is divided by strata times rules (Bon
 cutoffs then hold at once, and the one that makes the fewest mistakes on the holdout is used.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from chainlog.functions.expressions import let, text_literal
+from chainlog.functions.expressions import text_literal
 from chainlog.llm.expressions import WORD, group_key, words
 from chainlog.operators.groups import derive, lookup, salted_lookup, summarize
 from chainlog.workspace import materialize
@@ -56,17 +56,15 @@ def count_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """
     texts = docs.selectExpr("doc_id", f"{group_key(stratum)} AS stratum", "coalesce(text, '') AS text")
     split = derive(texts, words=words("text"), lines=rf"filter(split(text, '\n'), line -> line RLIKE {WORD})")
-    run = "struct(concat_ws(' ', words[place], words[place + 1], third) AS phrase, place AS start)"
-    runs = f"sort_array(transform(slice(words, 3, size(words)), (third, place) -> {run}))"
-    repeated = "filter(runs, (run, rank) -> run.phrase IN (get(runs, rank - 1).phrase, get(runs, rank + 1).phrase))"
-    covered = f"flatten(transform({repeated}, run -> array(run.start, run.start + 1, run.start + 2)))"
+    split = _with_repeated_runs(split)
+    covered = "flatten(transform(repeated_runs, start -> array(start, start + 1, start + 2)))"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": "length(text) - length(regexp_replace(text, '[#*$%&|<>]+', ''))",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": let("runs", runs, f"size(array_distinct({covered}))"),
+        "n_repeat_words": f"size(array_distinct({covered}))",
     }
     counted = split.selectExpr("doc_id", "stratum", *(f"bigint({count}) AS {name}" for name, count in counts.items()))
     repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -81,7 +79,7 @@ def calibrate_cutoffs(signals: DataFrame, labels: DataFrame, policy: RiskPolicy
     that catches nothing has no row. Neither has a stratum with too few labels to certify anything.
     """
     verdicts = summarize(labels.where("quality IN (0, 1)"), ["doc_id"], is_good="max(quality) = 1")
-    holdout = lookup(signals.where("NOT base_failed"), verdicts, ["doc_id"])
+    holdout = signals.where("NOT base_failed").join(verdicts, "doc_id")
     placed = holdout.selectExpr("stratum", "is_good", f"explode({_steps(policy)}) AS (rule, step)")
     histogram = summarize(placed, ["stratum", "rule", "step"], goods="count_if(is_good)", bads="count_if(NOT is_good)")
     from_here_up = "OVER (PARTITION BY stratum, rule ORDER BY step DESC)"
@@ -138,6 +136,25 @@ def apply_quality_rules(
     return derive(judged, kept="NOT base_failed AND size(broken_rules) = 0")
 
 
+def _with_repeated_runs(split: DataFrame) -> DataFrame:
+    """Add ``repeated_runs``, the places in ``words`` where a run of three starts that occurs more than once.
+
+    Numbers sort much faster than text. So each run is first a number, a hash above its place, and only
+    the runs that share a hash are compared word by word.
+    """
+
+    def repeats(name: str, key: Callable[[str], str]) -> str:
+        neighbours = ", ".join(key(f"get({name}, rank {step})") for step in ("- 1", "+ 1"))
+        return f"filter({name}, (item, rank) -> {key('item')} IN ({neighbours}))"
+
+    run = "words[place], words[place + 1], words[place + 2]"
+    tags = f"transform(slice(words, 3, size(words)), (third, place) -> shiftleft(xxhash64({run}), 32) | place)"
+    suspects = f"transform({repeats('tags', 'shiftright({}, 32)'.format)}, tag -> int(tag & {2**31 - 1}))"
+    phrases = f"transform({suspects}, place -> struct(concat_ws(' ', {run}) AS phrase, place AS start))"
+    compared = derive(derive(split, tags=f"sort_array({tags})"), phrases=f"sort_array({phrases})")
+    return derive(compared, repeated_runs=f"{repeats('phrases', '{}.phrase'.format)}.start")
+
+
 def _steps(policy: RiskPolicy) -> str:
     """A map from each rule to the lowest cutoff, in steps, that a document passes."""
     steps = (
