@@ -16,8 +16,8 @@ from chainlog.functions.expressions import let
 _STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
-# Finds every number that the parser would round, respell or find too long, and some text inside strings.
-_FRAGILE_NUMBER = r"r'(?:\A|[:,\[])\s*+(?:-0|-?\d++[.eE]|-?\d{100})'"
+# Finds every inner number that the parser would round, respell or find too long, and some text inside strings.
+_FRAGILE_NUMBER = r"r'[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{100})'"
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"?|[^"\d-]++)*+)'
 _NUMBER = r"(-?(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 
@@ -43,7 +43,9 @@ def _parse_sealed(text: str, kind: str, seal_prefix: str, seal_suffix: str, seal
 
 def is_json(text: str) -> str:
     """Whether the text is one JSON value of any kind. Never null."""
-    return let("document", _quote_numbers(text), f"{_parse_sealed('document', 'STRING', '', '', '')} IS NOT NULL")
+    as_it_is = f"{_parse_sealed(text, 'STRING', '', '', '')} IS NOT NULL"
+    but_for_long_numbers = let("document", _quote_numbers(text), _parse_sealed("document", "STRING", "", "", ""))
+    return f"({as_it_is} OR {but_for_long_numbers} IS NOT NULL)"
 
 
 def parse_object(text: str, members: Mapping[str, str]) -> str:
@@ -58,14 +60,20 @@ def parse_object(text: str, members: Mapping[str, str]) -> str:
 def parse_exact_object(text: str, members: Mapping[str, str]) -> str:
     """``parse_object`` for scalars and string arrays, in which a number that is read as text keeps its spelling.
 
-    Only the rare documents with a fragile number take the detour over ``mark_values``.
+    Text that starts with ``0x`` was no number, which settles nearly every log. Of the others, those with
+    a fragile number are read a second time, through ``mark_values``.
     """
     plain = ", ".join(f"parsed.{name} AS {name}" for name in members)
     restored = ", ".join(f"{_unmark_as(f'parsed.{MARK}{name}', kind)} AS {name}" for name, kind in members.items())
     parsed = parse_object("document", {**members, **{MARK + name: kind for name, kind in members.items()}})
-    chosen = f"CASE WHEN parsed IS NULL THEN NULL WHEN fragile THEN struct({restored}) ELSE struct({plain}) END"
-    document = f"if(fragile, {mark_values(text)}, {text})"
-    return let("fragile", f"{text} RLIKE {_FRAGILE_NUMBER}", let("document", document, let("parsed", parsed, chosen)))
+    chosen = f"CASE WHEN parsed IS NULL THEN NULL WHEN again THEN struct({restored}) ELSE struct({plain}) END"
+    reading = let("document", f"if(again, {mark_values(text)}, {text})", let("parsed", parsed, chosen))
+
+    is_hex = {"STRING": "startswith(found.{}, '0x')", "ARRAY<STRING>": "forall(found.{}, one -> startswith(one, '0x'))"}
+    all_hex = " AND ".join(is_hex[kind].format(name) for name, kind in members.items() if kind in is_hex)
+    settled = f"found IS NOT NULL AND ({all_hex}) IS NOT FALSE OR {text} NOT RLIKE {_FRAGILE_NUMBER}"
+    unread = f"CAST(NULL AS STRUCT<{', '.join(f'{name}: {kind}' for name, kind in members.items())}>)"
+    return f"aggregate(array(false, true), {unread}, (found, again) -> if(again AND ({settled}), found, {reading}))"
 
 
 def parse_array(text: str) -> str:
@@ -80,13 +88,13 @@ def parse_members(text: str) -> str:
 
 def mark_values(text: str) -> str:
     """Start every string of a document with ``MARK``, so that values read as text keep their type and spelling."""
-    return let("marked", f"""regexp_replace({text}, r'"{_STRING_REST}', '"{MARK}$1')""", _quote_numbers("marked"))
+    strings = f"""regexp_replace({text}, r'"{_STRING_REST}', '"{MARK}$1')"""
+    return let("marked", strings, f"if(marked RLIKE {_FRAGILE_NUMBER}, {_quote_numbers('marked')}, marked)")
 
 
 def _quote_numbers(text: str) -> str:
-    """If any number is fragile, turn all into strings with a mark of their own. Broken JSON stays broken."""
-    quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"{_NUMBER_MARK}$2"')"""
-    return f"if({text} RLIKE {_FRAGILE_NUMBER}, {quoted}, {text})"
+    """Turn all numbers into strings with a mark of their own. Broken JSON stays broken."""
+    return f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"{_NUMBER_MARK}$2"')"""
 
 
 def marked_type(value: str) -> str:
