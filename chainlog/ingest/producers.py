@@ -46,11 +46,12 @@ class SubscriptionProducer(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         frames = FrameBatch(batch)
-        self.connections.upsert(frames.changed_responses(), batch.label)
-        _log_refusals(frames.changed_responses())
+        if frames.changed_responses is not None:
+            self.connections.upsert(frames.changed_responses, batch.label)
+            _log_refusals(frames.changed_responses)
 
         candidates = derive(frames.rows, was_held="false")
-        if frames.has_corrections():
+        if frames.has_corrections:
             held = self.held.read(batch.label, frames.on_corrected)
             candidates = candidates.unionByName(derive(held, was_held="true"))
         paired = frames.with_responses(candidates)

@@ -10,14 +10,14 @@ Those corrections number at most two per range, whatever the data.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chainlog.functions import exact
 from chainlog.functions.expressions import struct
 from chainlog.operators.groups import derive, shuffle_partitions, summarize
-from chainlog.workspace import checkpoint
+from chainlog.workspace import checkpoint, checkpoint_measured
 
 POSITION = "_position"
 
@@ -124,10 +124,9 @@ def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds
         else:
             simple[name] = fold
 
-    counted, order = Observation(), [*order, POSITION]
-    distinct = frame.withColumn(POSITION, F.monotonically_increasing_id())
-    rows = checkpoint(distinct.observe(counted, F.expr("count(*) AS rows")))
-    bounds = _range_bounds(rows, counted.get["rows"], [*keys, *order])
+    order = [*order, POSITION]
+    rows, counted = checkpoint_measured(frame.withColumn(POSITION, F.monotonically_increasing_id()), rows="count(*)")
+    bounds = _range_bounds(rows, counted["rows"], [*keys, *order])
     in_range = _bounds_below(bounds, F.struct(*keys, *order), _range_count(rows))
     # A group is split only if a bound lies within it.
     split_groups = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(bounds)).select(*keys)

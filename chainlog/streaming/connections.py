@@ -7,11 +7,10 @@ from chainlog.operators import feeds
 from chainlog.operators.groups import narrow_to, salted_lookup, summarize
 from chainlog.streaming.first_copies import IS_NEW, with_batch_time
 from chainlog.streaming.jobs import Batch
+from chainlog.workspace import checkpoint_measured
 
 MAX_BROADCAST_CONNECTIONS = 100_000
 
-_IS_CORRECTED = "is_changed AND NOT is_new"
-
 
 def with_lowest_frames(rows: DataFrame, frames: DataFrame) -> DataFrame:
     """For a stream in update mode: the rows, and a further one for every connection that has frames in a batch.
@@ -20,42 +19,46 @@ def with_lowest_frames(rows: DataFrame, frames: DataFrame) -> DataFrame:
     response, so a later batch may bring a lower one.
     """
     lowest = "min(struct(frame_no, batch_time, subscriber_id, received_at, frame))"
+    is_changed = f"{lowest}.batch_time = max(batch_time)"
     connections = summarize(
         with_batch_time(frames),
         ["connection_id"],
         lowest=lowest,
-        is_changed=f"{lowest}.batch_time = max(batch_time)",
-        is_new=IS_NEW,
+        is_changed=is_changed,
+        is_corrected=f"{is_changed} AND NOT {IS_NEW}",
     )
     return rows.unionByName(connections, allowMissingColumns=True)
 
 
 class FrameBatch:
-    """A batch of ``with_lowest_frames``, taken apart into the ``rows`` and their connections' ``responses``."""
+    """A batch of ``with_lowest_frames``, taken apart into the ``rows`` and their connections' responses.
+
+    ``changed_responses`` are those that the batch brought, or ``None``. It ``has_corrections`` if one of them came
+    after other frames of its connection; only then do earlier batches matter.
+    """
 
     def __init__(self, batch: Batch):
-        self.rows = batch.rows.where("lowest IS NULL").drop("lowest", "is_changed", "is_new")
-        first = batch.rows.where("lowest IS NOT NULL").select("connection_id", "lowest.*", "is_changed", "is_new")
-        self.responses = feeds.read_responses(first, "is_changed")
-        self._corrected = first.where(_IS_CORRECTED).select("connection_id")
-        self._connections, self._corrections = first.selectExpr("count(*)", f"count_if({_IS_CORRECTED})").first()
+        marks = ("is_changed", "is_corrected")
+        self.rows = batch.rows.where("lowest IS NULL").drop("lowest", *marks)
+        first = batch.rows.where("lowest IS NOT NULL").select("connection_id", "lowest.*", *marks)
+        self._responses, self._counts = checkpoint_measured(
+            feeds.read_responses(first, *marks),
+            connections="count(*)",
+            changed="count_if(is_changed)",
+            corrected="count_if(is_corrected)",
+        )
+        self.changed_responses = self._responses.where("is_changed").drop(*marks) if self._counts["changed"] else None
+        self.has_corrections = self._counts["corrected"] > 0
 
     def with_responses(self, rows: DataFrame) -> DataFrame:
         """Join rows on the batch's connections to their responses, without a shuffle if those are few."""
-        answers = self.responses.select("connection_id", "response_no", "subscription_id")
-        if self._connections <= MAX_BROADCAST_CONNECTIONS:
+        answers = self._responses.select("connection_id", "response_no", "subscription_id")
+        if self._counts["connections"] <= MAX_BROADCAST_CONNECTIONS:
             return rows.join(F.broadcast(answers), "connection_id")
         return feeds.with_responses(rows, answers)
 
-    def changed_responses(self) -> DataFrame:
-        """The responses that this batch brought."""
-        return self.responses.where("is_changed").drop("is_changed")
-
-    def has_corrections(self) -> bool:
-        """Whether a response came after other frames of its connection. Only then do earlier batches matter."""
-        return self._corrections > 0
-
     def on_corrected(self, history: DataFrame) -> DataFrame:
-        """The rows of a history that belong to such connections."""
-        nearby = narrow_to(history, self._corrected, ["connection_id"], self._corrections)
-        return salted_lookup(nearby, self._corrected, ["connection_id"], "frame_no", "left_semi")
+        """The rows of a history that belong to the corrected connections."""
+        corrected = self._responses.where("is_corrected").select("connection_id")
+        nearby = narrow_to(history, corrected, ["connection_id"], self._counts["corrected"])
+        return salted_lookup(nearby, corrected, ["connection_id"], "frame_no", "left_semi")

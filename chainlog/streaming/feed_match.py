@@ -56,10 +56,11 @@ class FeedMatch(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         frames = FrameBatch(batch)
-        self._connections.upsert(frames.changed_responses(), batch.label)
+        if frames.changed_responses is not None:
+            self._connections.upsert(frames.changed_responses, batch.label)
         self._sightings.append(frames.rows, batch.label)
         deliveries = derive(_deliveries(frames.rows, frames.with_responses), is_complete="false")
-        if frames.has_corrections():
+        if frames.has_corrections:
             deliveries = deliveries.unionByName(derive(self._judged_anew(frames, batch.label), is_complete="true"))
         matches = summarize(deliveries, LOG_KEY, **_EARLIEST, is_complete="bool_or(is_complete)")
         self.table.upsert(matches, batch.label, add_where="NOT is_complete")

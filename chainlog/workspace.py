@@ -59,6 +59,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_measured(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``checkpoint``, and the values of some SQL aggregates taken during the same pass."""
+    observation = Observation()
+    return checkpoint(frame.observe(observation, *named_columns(aggregates))), observation.get
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame to a scratch table, which is removed when the application ends, and read it back.
 
