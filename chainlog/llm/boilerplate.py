@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from chainlog.functions.expressions import let
 from chainlog.llm.expressions import group_key, unwrap_rows, wrap_rows
 from chainlog.operators.groups import derive, salted_lookup, summarize
 from chainlog.workspace import materialize
@@ -13,6 +14,11 @@ _LINES = r"split(text, '\n')"
 _TRIMMED = r"btrim(line, ' \t\u000B\u000C\r')"
 _LINE_HASH = f"nullif(xxhash64({_TRIMMED}), xxhash64(''))"
 
+# A binary search of a site's sorted ``boilerplate``. A linear one would be quadratic on copies of a long page.
+_STRIDES = "transform(sequence(int(log2(count(*))), 0, -1), power -> shiftleft(1, power))"
+_ADVANCE = "(low, stride) -> if(get(boilerplate, low + stride) <= line_hash, low + stride, low)"
+_IS_LISTED = f"get(boilerplate, aggregate(strides, 0, {_ADVANCE})) <=> line_hash"
+
 
 def boilerplate_lines(
     docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
@@ -50,11 +56,10 @@ def drop_boilerplate(
     whole, and a page with nothing but boilerplate becomes empty. An empty table gives no rows.
     """
     lines = boilerplate_lines(docs, host, max_ratio, min_pages)
-    by_site = materialize(summarize(lines, ["site"], boilerplate="collect_list(line_hash)"))
-    pages = salted_lookup(wrap_rows(docs, site=group_key(host)), by_site, ["site"], "row.doc_id", "left")
+    by_site = summarize(lines, ["site"], boilerplate="sort_array(collect_list(line_hash))", strides=_STRIDES)
+    pages = salted_lookup(wrap_rows(docs, site=group_key(host)), materialize(by_site), ["site"], "row.doc_id", "left")
     pages = derive(derive(pages, text="row.text"), lines=_LINES)
-    pages = derive(pages, hashes=f"transform(lines, line -> xxhash64({_TRIMMED}))")
-    pages = derive(pages, unwanted="array_intersect(hashes, coalesce(boilerplate, array()))")
-    pages = derive(pages, kept="filter(lines, (line, place) -> NOT array_contains(unwanted, hashes[place]))")
+    is_boilerplate = let("line_hash", f"xxhash64({_TRIMMED})", _IS_LISTED)
+    pages = derive(pages, kept=f"filter(lines, line -> NOT {is_boilerplate})")
     count = {count_as: "bigint(coalesce(array_size(lines) - array_size(kept), 0))"} if count_as else {}
     return unwrap_rows(pages, text=r"array_join(kept, '\n')", **count)

@@ -31,6 +31,16 @@ def test_a_small_site_keeps_its_lines_and_hosts_come_from_any_expression(spark):
     assert line.site.endswith("big.example") and (line.pages, line.ratio) == (4, 1)
 
 
+def test_every_listed_line_is_found_however_many_a_site_has(spark):
+    rows = []
+    for count in (*range(1, 10), 16, 17, 150_000):
+        shared = "\n".join(f"line {number}" for number in range(count))
+        rows += [doc(len(rows) + page, f"head {page}\n{shared}\nfoot {page}", source=str(count)) for page in range(4)]
+    cleaned = drop_boilerplate(frame(spark, rows), count_as="n_dropped_lines")
+    expected = [(f"head {row['doc_id'] % 4}\nfoot {row['doc_id'] % 4}", int(row["source"])) for row in rows]
+    assert_rows(cleaned.select("text", "n_dropped_lines"), expected)
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(spark):
     docs = cluttered(spark, odd_documents())
     assert_rows(drop_boilerplate(docs), tuples(docs))
