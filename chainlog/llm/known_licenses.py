@@ -50,6 +50,40 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <http://unlicense.org/>
+"""
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at
@@ -64,14 +98,31 @@ _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
+_GNU_HEADER = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details.
+
+You should have received a copy of the GNU {kind} Public License along with this program. If not, see
+<http://www.gnu.org/licenses/>.
+"""
 TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC.format(condition=_ISC_CONDITION),
     "0BSD": _ISC.format(condition=""),
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "Zlib": _ZLIB,
+    "Unlicense": _UNLICENSE,
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MPL_HEADER,
+    "GPL-2.0-or-later": _GNU_HEADER.format(kind="General", version=2),
+    "GPL-3.0-or-later": _GNU_HEADER.format(kind="General", version=3),
+    "LGPL-3.0-or-later": _GNU_HEADER.format(kind="Lesser General", version=3),
+    "AGPL-3.0-or-later": _GNU_HEADER.format(kind="Affero General", version=3),
 }
 
 # The names that licences go by, besides their identifiers.
@@ -88,7 +139,7 @@ _NAMES = {
     "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "LGPLv3"),
     "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
-    "Unlicense": (),
+    "Zlib": ("zlib License",),
 }
 
 # The terms that Creative Commons licences are made of, their combinations and their versions.
@@ -105,7 +156,8 @@ _RESERVATION = "All rights reserved."
 
 def known_wordings() -> list[tuple[str, str]]:
     """Pairs of a licence and a wording: its text under the usual headings, or a notice that names it."""
-    names = {identifier: (identifier, *others) for identifier, others in (_NAMES | _commons_names()).items()}
+    aliases = dict.fromkeys(TEXTS, ()) | _NAMES | _commons_names()
+    names = {identifier: (identifier, *others) for identifier, others in aliases.items()}
     wordings = [("LicenseRef-All-Rights-Reserved", _RESERVATION)]
     for identifier, text in TEXTS.items():
         titles = ("", *(f"{article} {name}" for article, name in product(("", "The"), names[identifier])))

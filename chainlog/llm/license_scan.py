@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlog.llm.known_licenses import known_wordings
 from chainlog.operators.groups import derive, summarize
+from chainlog.workspace import materialize
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
@@ -49,22 +50,23 @@ def scan_licenses(docs: DataFrame, wordings: Sequence[tuple[str, str]] | None =
     """For each document the ``digest`` of its canonical ``text``, and the licences that it is or carries.
 
     ``license`` names the licence that the entire text is, if any. ``licenses`` lists, sorted, that one and
-    those that an entire paragraph or line is, as the notice under an article would be. ``wordings``, pairs of a
-    licence and a text, replaces the built-in ones; their SHA-256 digests are broadcast, and texts are never
-    shuffled. If several licences have one wording, all are listed and ``license`` is the first.
+    those that an entire line, paragraph or run of paragraphs is, as the notice under an article or the header of
+    a source file would be. ``wordings``, pairs of a licence and a text, replaces the built-in ones; their SHA-256
+    digests are broadcast, and texts are never shuffled. If several licences have one wording, all are
+    listed and ``license`` is the first.
 
     A null text has a null digest, and neither it nor one without letters or digits has a licence. Rows equal
     in ``doc_id``, null or not, and in digest give one row. An empty table gives none; other columns are ignored.
     """
     rows = [{"name": name, "text": text} for name, text in (known_wordings() if wordings is None else wordings)]
     table = pa.Table.from_pylist(rows, pa.schema({"name": pa.string(), "text": pa.string()}))
-    known = docs.sparkSession.createDataFrame(table).selectExpr("name", f"{_digest(canonical_lines('text'))} AS unit")
-    known = known.where(f"unit != {_digest(repr(''))}")
+    listed = materialize(_canonical(docs.sparkSession.createDataFrame(table), "name").where("size(paragraphs) > 0"))
+    known = listed.selectExpr("name", f"{_digest('canonical')} AS unit")
 
-    canonical = docs.selectExpr("doc_id", f"{canonical_lines('text')} AS canonical")
-    paragraphs = r"filter(split(canonical, '\n\n'), part -> part != canonical AND contains(part, '\n'))"
-    parts = rf"transform(concat({paragraphs}, split(canonical, '\n')), part -> {_digest('part')})"
-    digested = derive(canonical, digest=_digest("canonical"), parts=parts)
+    paragraphs = r"filter(paragraphs, part -> contains(part, '\n'))"
+    parts = rf"concat(split(canonical, '\n'), {paragraphs}, {_paragraph_runs(listed)})"
+    digests = f"transform({parts}, part -> {_digest('part')})"
+    digested = derive(_canonical(docs, "doc_id"), digest=_digest("canonical"), parts=digests)
     units = digested.selectExpr("doc_id", "digest", "explode_outer(array_prepend(parts, digest)) AS unit")
     return summarize(
         units.join(F.broadcast(known), "unit", "left").where("name IS NOT NULL OR unit <=> digest"),
@@ -74,5 +76,27 @@ def scan_licenses(docs: DataFrame, wordings: Sequence[tuple[str, str]] | None =
     )
 
 
+def _canonical(texts: DataFrame, key: str) -> DataFrame:
+    """The ``canonical`` lines of each text, and those of its ``paragraphs`` that are not empty."""
+    canonical = texts.selectExpr(key, f"{canonical_lines('text')} AS canonical")
+    return derive(canonical, paragraphs=r"array_remove(split(btrim(canonical, '\n'), '\n\n+'), '')")
+
+
+def _paragraph_runs(listed: DataFrame) -> str:
+    """The runs of a text's ``paragraphs`` that open as a listed wording does and have no more than the longest."""
+    several = listed.where("size(paragraphs) > 1")
+    openings, longest = several.selectExpr(f"collect_set({_tag('paragraphs[0]')})", "max(size(paragraphs))").first()
+    if not openings:
+        return "array()"
+    run = "concat_ws('', transform(sequence(first, last), place -> get(paragraphs, place)))"
+    runs = f"transform(sequence(first + 1, first + {longest - 1}), last -> {run})"
+    opens = f"{_tag('opening')} IN ({', '.join(f'{tag}L' for tag in sorted(openings))})"
+    return f"flatten(transform(paragraphs, (opening, first) -> if({opens}, {runs}, array())))"
+
+
+def _tag(lines: str) -> str:
+    return rf"xxhash64(replace({lines}, '\n', ''))"
+
+
 def _digest(lines: str) -> str:
     return rf"sha2(replace({lines}, '\n', ''), 256)"

@@ -42,6 +42,18 @@ def test_notices_are_found_as_lines_and_paragraphs(spark):
     assert scanned(spark, texts) == [(None, ["MIT", "MPL-2.0"]), ("MIT", ["MIT"]), ("CC-BY-SA-4.0", ["CC-BY-SA-4.0"])]
 
 
+def test_a_wording_of_several_paragraphs_is_found_within_a_longer_text(spark):
+    def source_file(text):
+        # The holder and the code are made up.
+        header = textwrap.indent(f"Copyright 2024 Example Holder\n{text}", "# ", lambda line: True)
+        return f"#!/bin/sh\n\n{header}\necho one\n\necho two\n"
+
+    assert scanned(spark, map(source_file, TEXTS.values())) == [(None, [name]) for name in TEXTS]
+    amended = TEXTS["MIT"].replace("\n\nTHE SOFTWARE", "\n\nNot for resale.\n\nTHE SOFTWARE")
+    bundled = f"{prose(1)}\n{TEXTS['BSD-3-Clause']}\n\n{TEXTS['Zlib']}"
+    assert scanned(spark, [source_file(amended), bundled]) == [(None, []), (None, ["BSD-3-Clause", "Zlib"])]
+
+
 def test_own_wordings_replace_the_known_ones(spark):
     wordings = [("B", "Use freely."), ("A", "use, freely"), ("blank", " - ")]
     assert scanned(spark, ["USE FREELY", TEXTS["MIT"], ""], wordings) == [("A", ["A", "B"]), (None, []), (None, [])]
