@@ -1,7 +1,8 @@
 """From a table of documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns of the documents. Stages hand over through Parquet tables in ``spark.checkpoint.dir``.
+return the columns of the documents. Stages hand over through Parquet tables in ``spark.checkpoint.dir``,
+of which two exist at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from chainlog.llm.language_id import keep_identified, train_language_filters
 from chainlog.llm.mixing import cycled_weights, mixed_corpus
 from chainlog.llm.tables import read_corpus
 from chainlog.operators.groups import derive
-from chainlog.workspace import materialize
+from chainlog.workspace import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the place of every packed piece."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs

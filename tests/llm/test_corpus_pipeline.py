@@ -2,7 +2,10 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -32,6 +35,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in outputs["packing"] if row.piece == 0) == ids["source_mix"]
 
 
+def test_a_run_keeps_its_input_and_no_table_between_stages(spark, tmp_path, monkeypatch):
+    handed_over = []
+
+    def drop_first(spark, docs, sf_dir):
+        handed_over.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs.where(f"doc_id >= {len(handed_over)}")
+
+    rows = [doc(number, prose(number)) for number in range(4)]
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 3)
+    assert [row.doc_id for row in records(corpus_pipeline.run(spark, str(tmp_path)))] == [3]
+    assert [path.exists() for path in handed_over] == [True, False, False]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS, "embeddings": EMBEDDINGS}.items():
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
