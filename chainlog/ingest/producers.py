@@ -40,7 +40,8 @@ class SubscriptionProducer(StreamJob):
         self.held = KeyedTable(spark, f"{folder}/held", schema, feeds.FRAME_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        wanted = wire.parse_logs(feeds.parse_notifications(stream), "log").where(self.log_filter.condition())
+        promising = stream.where(self.log_filter.screen("frame"))
+        wanted = wire.parse_logs(feeds.parse_notifications(promising), "log").where(self.log_filter.condition())
         notifications = wanted.where("claimed_id IS NOT NULL").select(*_NOTIFICATION)
         return with_lowest_frames(notifications.dropDuplicates(list(feeds.FRAME_KEY)), stream)
 

@@ -37,6 +37,17 @@ class LogFilter:
                 keep &= F.expr(f"lower(get({topic_array}, {index}))").isin(_lowered(position))
         return keep
 
+    def screen(self, json_text: str) -> Column:
+        """A cheap predicate on unparsed JSON, which holds for every text with a log that passes the filter.
+
+        Unless a text has escapes, such a log's address stands between two of its quotes.
+        """
+        addresses = _lowered(self.addresses or ())
+        if not addresses or not all(address and address.startswith("0x") for address in addresses):
+            return F.lit(True)
+        text = F.expr(json_text)
+        return text.contains("\\") | F.exists(F.split(F.lower(text), '"'), lambda part: part.isin(addresses))
+
 
 def _lowered(alternatives: Alternatives) -> list[str | None]:
     values = [alternatives] if isinstance(alternatives, str) else alternatives

@@ -95,6 +95,16 @@ def test_numbers_pass_unchanged(spark, tmp_path):
     assert_rows(parsed.select("contract_address", "topics", "raw_data", "removed"), expected)
 
 
+def test_the_screen_spares_only_texts_that_cannot_pass(spark):
+    addresses = ['"0xab"', '"0XAB"', r'"0x\u0061b"', '"0xabc"', '" 0xab"', "5", "null"]
+    texts = spark.createDataFrame([(f'{{"address": {address}}}',) for address in addresses], "text STRING")
+    logs = wire.parse_logs(texts, "text")
+    for log_filter, screened, passing in [(LogFilter("0xAb"), 3, 3), (LogFilter(["0xab", "5"]), 7, 4)]:
+        promising = logs.where(log_filter.screen("text"))
+        assert promising.count() == screened
+        assert promising.where(log_filter.condition()).count() == logs.where(log_filter.condition()).count() == passing
+
+
 def test_the_webhook_feed_continues_from_its_checkpoint(spark, tmp_path):
     landed = AppendTable(spark, str(tmp_path / "bodies"), BODY_SCHEMA)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
