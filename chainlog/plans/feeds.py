@@ -15,7 +15,7 @@ from chainlog.sources.event_store import ParquetEvents
 from chainlog.sources.folders import unique_label
 from chainlog.sources.tables import read_table, stream_table
 from chainlog.sources.topic import FolderTopic
-from chainlog.streaming.replay import arrivals
+from chainlog.streaming.replay import arrivals, follow
 from chainlog.workspace import new_folder
 
 # Transfer logs of the three watched token contracts.
@@ -92,8 +92,7 @@ def subscription_feed_to_topic(
     folder = new_folder(spark, "subscriptions")
     topic = FolderTopic(spark, f"{folder}/topic")
     producer = SubscriptionProducer(spark, folder, topic, log_filter)
-    for frames in arrivals(read_table(spark, data_dir, "subscription_frames"), "frame_no", f"{folder}/frames"):
-        producer.catch_up(frames)
+    follow(producer, arrivals(read_table(spark, data_dir, "subscription_frames"), "frame_no", f"{folder}/frames"))
     published = _as_text(wire.parse_messages(topic.read("connection_id BIGINT", "frame_no BIGINT")))
     return published.select(*feeds.FRAME_KEY, "msg_topic", "msg_value", "transaction_hash", "raw_data")
 

@@ -12,6 +12,7 @@ from chainlog.streaming.jobs import StreamJob
 
 MIN_SLICES = 3
 SLICE_ROWS = 500_000_000
+MIN_FILE_ROWS = 2_000
 
 
 def slice_count(*archives: DataFrame) -> int:
@@ -23,22 +24,35 @@ def arrivals(archive: DataFrame, order_column: str, folder: str, slices: int | N
     """Land an archive in a folder, one period of about equal size at a time, and yield the folder's stream after each.
 
     Periods are ranges of a timestamp or integer column. All are written in a single pass and only become
-    visible in turn. Some may be empty.
+    visible in turn. Some may be empty. A period has a file for each core, even if the archive is a single one.
     """
     slices = slices or slice_count(archive)
     place = f"unix_micros({order_column})" if (order_column, "timestamp") in archive.dtypes else order_column
     fractions = ", ".join(f"{step / slices}D" for step in range(1, slices + 1))
-    ends = archive.selectExpr(f"percentile_approx({place}, array({fractions}))").first()[0] or []
-    period = f"array_size(filter(array({', '.join(f'{end}L' for end in ends[:-1])}), cut -> cut < {place}))"
+    rows, ends = archive.selectExpr("count(*)", f"percentile_approx({place}, array({fractions}))").first()
+    cuts = ", ".join(f"{end}L" for end in (ends or [])[:-1])
+    periods = derive(archive, period=f"array_size(filter(array({cuts}), cut -> cut < {place}))")
+    file_rows = max(math.ceil(rows / slices / archive.sparkSession.sparkContext.defaultParallelism), MIN_FILE_ROWS)
 
     landing = AppendTable(archive.sparkSession, folder, archive.schema.toDDL())
     pending = landing.pending_path()
-    derive(archive, period=period).write.partitionBy("period").parquet(pending)
+    periods.write.option("maxRecordsPerFile", file_rows).partitionBy("period").parquet(pending)
     for number in range(slices):
         landing.commit(f"{pending}/period={number}", f"period-{number}")
         yield landing.read_stream()
 
 
+def follow(job: StreamJob, periods: Iterator[DataFrame]) -> None:
+    """Run a job over ``arrivals`` with a batch for each period, in one query that keeps its state loaded."""
+    query = job.start(next(periods), interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        for _ in periods:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def replay_messages(job: StreamJob, messages: DataFrame, folder: str) -> None:
     """Run a job over archived messages in arrival order, restarting it from its checkpoint for every period."""
     for stream in arrivals(messages, "msg_time", folder):
