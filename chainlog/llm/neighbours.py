@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlog.llm.batches import run_starts
 from chainlog.llm.cross_polytope import CrossPolytopeHash
 from chainlog.operators.groups import derive, first_per_key, lookup, summarize, top_per_key
 from chainlog.workspace import materialize, materialize_measured
@@ -25,6 +26,7 @@ CELL_VECTORS = 2048
 TUNING_QUERIES = 200
 
 _MIN_TABLE_BITS = 5
+_BLOCK_VALUES = 1 << 16
 _MATCHES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _log = logging.getLogger(__name__)
 
@@ -171,26 +173,45 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest entries. One matrix product rules out those that rounding cannot bring that close."""
-    matches = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
-    if len(queries) and len(entries):
-        asked, stored = _matrix(queries["embedding"]), _matrix(entries["embedding"])
-        width = max(asked.shape[1], stored.shape[1])
-        asked, stored = (np.pad(side, [(0, 0), (0, width - side.shape[1])]) for side in (asked, stored))
-        ids, squares = entries["vec_id"].to_numpy(), (stored**2).sum(axis=1)
-        # The query's own row and rows that repeat an id must not take the places of others.
-        wanted = min(k + 1 + len(ids) - len(set(ids.tolist())), len(ids))
-        estimates = squares - 2 * asked @ stored.T
-        rounding = 1e-12 * (squares.max() + (asked**2).sum(axis=1))
-        limits = np.partition(estimates, wanted - 1, axis=1)[:, wanted - 1] + rounding
-        for query_id, query, far in zip(queries["vec_id"].to_numpy(), asked, estimates > limits[:, None], strict=True):
-            near = np.flatnonzero(~far & (ids != query_id))
-            distances = np.sqrt(((stored[near] - query) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], distances))[:wanted]
-            matches["query_id"].append(np.full(len(best), query_id))
-            matches["vec_id"].append(ids[near[best]])
-            matches["score"].append(distances[best])
-    return pa.table({name: np.concatenate(parts) for name, parts in matches.items()})
+    """Each query's ``k`` nearest entries, by exact distance."""
+    query_ids, ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
+    if not len(queries) or not len(entries):
+        return pa.table({"query_id": query_ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
+    asked, stored = _matrix(queries["embedding"]), _matrix(entries["embedding"])
+    width = max(asked.shape[1], stored.shape[1])
+    asked, stored = (np.pad(side, [(0, 0), (0, width - side.shape[1])]) for side in (asked, stored))
+    # The query's own row and rows that repeat an id must not take the places of others.
+    wanted = k + 1 + len(ids) - len(np.unique(ids))
+    eligible = _first_copies(stored, ids, wanted)
+    ids, stored = ids[eligible], stored[eligible]
+
+    askers, near = np.nonzero(_shortlist(asked, stored, wanted) & (query_ids[:, None] != ids))
+    blocks = np.array_split(np.arange(len(near)), len(near) * width // _BLOCK_VALUES + 1)
+    scores = np.concatenate([np.linalg.norm(stored[near[block]] - asked[askers[block]], axis=1) for block in blocks])
+    order = np.lexsort((ids[near], scores, askers))
+    best = order[_places_in_runs(askers[order]) < wanted]
+    return pa.table({"query_id": query_ids[askers[best]], "vec_id": ids[near[best]], "score": scores[best]})
+
+
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, wanted: int) -> np.ndarray:
+    """The rows that are among the ``wanted`` first by id of equal vectors. Later ones lose every tie."""
+    spellings = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    kinds = np.unique(spellings, return_inverse=True)[1]
+    order = np.lexsort((ids, kinds))
+    return order[_places_in_runs(kinds[order]) < wanted]
+
+
+def _shortlist(asked: np.ndarray, stored: np.ndarray, wanted: int) -> np.ndarray:
+    """By query, which entries one matrix product puts among the ``wanted`` nearest, or within rounding of them."""
+    squares, last = (stored**2).sum(axis=1), min(wanted, len(stored)) - 1
+    estimates = squares - 2 * asked @ stored.T
+    rounding = 1e-12 * (squares.max() + (asked**2).sum(axis=1))
+    return estimates <= (np.partition(estimates, last, axis=1)[:, last] + rounding)[:, None]
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    starts = run_starts(values)
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
 
 
 def _matrix(lists: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
