@@ -33,23 +33,40 @@ def find_roots(parents: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Name every ``node`` of the links ``low < high`` by the smallest node connected to it, its ``component``.
 
-    Every node joins the tree of its smallest smaller neighbour, and each tree then shrinks to its
-    root. Two such passes at least halve the nodes, however long the chains are.
+    Every node joins the tree of its smallest neighbour, and each tree then shrinks to its root. Each
+    such pass at least halves the nodes, however long the chains are.
     """
-    links = materialize(links.distinct())
-    merges = []
+    links, levels = materialize(links.distinct()), []
     while True:
-        merged = find_roots(summarize(links, ["high"], parent="min(low)").withColumnRenamed("high", "node"))
-        merges.append(merged.selectExpr("node", "root AS parent"))
-        for end in ("low", "high"):
-            renamed = lookup(links, merged.selectExpr(f"node AS {end}", "root"), [end], "left")
-            links = derive(renamed, **{end: f"coalesce(root, {end})"}).drop("root")
-        between = links.where("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-        links, left = materialize_measured(between.distinct(), links="count(*)")
+        trees = _neighbour_trees(links)
+        levels.append(trees.union(trees.selectExpr("root AS node", "root").distinct()))
+        between = _at_roots(_at_roots(links, "low", trees), "high", trees).where("low != high")
+        shrunk = between.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
+        shrunk, left = materialize_measured(shrunk, links="count(*)")
+        release(links)
+        links = shrunk
         if not left["links"]:
-            break
-    members = find_roots(reduce(DataFrame.union, merges)).selectExpr("node", "root AS component")
-    return members.union(members.select("component").distinct().selectExpr("component AS node", "component"))
+            members = reduce(lambda later, level: _at_roots(level, "root", later), reversed(levels))
+            return materialize(members.selectExpr("node", "root AS component"))
+
+
+def _neighbour_trees(links: DataFrame) -> DataFrame:
+    """Tie every ``node`` to its smallest neighbour, and give all but the smallest of each tree that one as ``root``.
+
+    A node's parent is that neighbour or the neighbour's own smallest, which is never larger than the node itself.
+    """
+    ends = links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+    smallest = materialize(summarize(ends, ["node"], neighbour="min(neighbour)"))
+    two_steps = lookup(smallest, smallest.selectExpr("node AS neighbour", "neighbour AS beyond"), ["neighbour"])
+    trees = find_roots(two_steps.selectExpr("node", "least(neighbour, beyond) AS parent").where("parent != node"))
+    release(smallest)
+    return trees.select("node", "root")
+
+
+def _at_roots(rows: DataFrame, column: str, trees: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots. Those in none of the trees stay."""
+    found = lookup(rows, trees.selectExpr(f"node AS {column}", "root AS replacement"), [column], "left")
+    return derive(found, **{column: f"coalesce(replacement, {column})"}).drop("replacement")
 
 
 def wallet_networks(events: DataFrame) -> DataFrame:

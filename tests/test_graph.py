@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 from chainlog.graph import communities, cycles, forests, pagerank, taint
 from chainlog.operators.directory import reported_as
@@ -26,6 +27,25 @@ def test_long_chains_and_stars_are_traced_to_their_ends(spark, tmp_path):
     assert_rows(forests.funding_families(events_of(spark, data)), brute_force.first_funder_roots(data))
 
 
+def test_a_hub_joins_its_partners_in_one_pass_whatever_its_name(spark, monkeypatch):
+    passes = Mock(wraps=forests.find_roots)
+    monkeypatch.setattr(forests, "find_roots", passes)
+    links = spark.range(50).selectExpr("id AS low", "99L AS high")
+    assert_rows(forests.connected_components(links), [(node, 0) for node in [*range(50), 99]])
+    assert passes.call_count == 1
+
+
+def test_components_of_a_sparse_random_graph(spark):
+    random = Random(3)
+    links = [sorted(random.sample(range(600), 2)) for _ in range(450)]
+    names = {node: node for link in links for node in link}
+    for link in links:
+        kept, dropped = sorted(names[node] for node in link)
+        names = {node: kept if name == dropped else name for node, name in names.items()}
+    found = forests.connected_components(spark.createDataFrame(links, "low BIGINT, high BIGINT"))
+    assert_rows(found, list(names.items()))
+
+
 def test_linked_rings_are_told_apart(spark, tmp_path):
     rings = [range(1, 9), range(20, 23), range(30, 32), range(40, 44)]
     arrows = [pair for ring in rings for pair in pairwise([*ring, ring[0]])]
