@@ -31,7 +31,7 @@ patterns = st.recursive(
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -88,6 +88,13 @@ def test_odd_rows_ties_and_near_misses(spark):
         assert [tuple(span.values()) for span in row.secrets] == plain_spans(row.text)
 
 
+def test_an_assignment_is_spanned_from_its_name_but_measured_by_its_value(spark):
+    texts = ["😀 token = '12345678'", "password = 1234567", "secret:" + "a" * 32]
+    found = records(find_secrets(cluttered(spark, [doc(*pair) for pair in enumerate(texts)])).select("text", "secrets"))
+    spans = {row.text: [tuple(span.values()) for span in row.secrets] for row in found}
+    assert [spans[text] for text in texts] == [[("assign", 2, 19)], [], [("assign", 0, 39), ("hex", 7, 39)]]
+
+
 def test_each_published_format_is_found(spark):
     samples = {
         "private_key": "-----BEGIN TEST PRIVATE KEY-----",
