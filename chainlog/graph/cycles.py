@@ -4,52 +4,93 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainlog.operators.decoding import payments, transfers
 from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.operators.ordered import POSITION, with_positions
 from chainlog.workspace import materialize, materialize_measured, release
 
+# Up to this many changed ranks, some tens of megabytes, travel to the arrows, which then need no shuffle.
+MAX_BROADCAST_RANKS = 500_000
+
+# Trimming is cheaper than splitting, and goes on for as long as it leaves less than this share of the arrows.
+_TRIMMED_SHARE = 0.8
+
+# Once no more than this share of the ranks changes in a pass, mostly long, thin paths are still being followed.
+_TRICKLE_SHARE = 0.1
+
 
 def circular_groups(events: DataFrame) -> DataFrame:
     """Per token, the wallets that can all reach each other by payments, named by the smallest of them."""
-    flows = summarize(payments(transfers(events)), ["token", "sender", "recipient"], transfers="count(*)")
-    arrows = materialize(flows.selectExpr("sender || token AS source", "recipient || token AS target", "transfers"))
+    packed = (f"unhex(substr({party}, 3)) AS {party}" for party in ("sender", "recipient"))
+    moves = payments(transfers(events)).selectExpr("token", *packed)
+    wallets = materialize(moves.selectExpr("token", "explode(array(sender, recipient)) AS address").distinct())
+    # Numbers are a tenth the size of a token and an address, and the search shuffles them many times.
+    seed = next(seed for seed in count() if _numbers_differ(wallets, seed))
+    flows = derive(moves, source=_number("sender", seed), target=_number("recipient", seed))
+    arrows = materialize(summarize(flows, ["source", "target"], transfers="count(*)"))
     members = materialize(strong_components(arrows.drop("transfers")))
+
     inside = _with_ends(arrows, members.withColumnRenamed("leader", "label")).where("source_label = target_label")
-    groups = summarize(
-        inside.withColumnRenamed("source_label", "leader"),
-        ["leader"],
-        group_size="count(DISTINCT source)",
-        group_transfers="sum(transfers)",
-    )
-    return lookup(members, groups, ["leader"]).selectExpr(
-        "substr(node, 43) AS token",
-        "left(node, 42) AS address",
-        "left(leader, 42) AS group_id",
-        "group_size",
-        "group_transfers",
+    named = derive(wallets, node=_number("address", seed)).join(members, "node")
+    named = materialize(named.selectExpr("token", "'0x' || lower(hex(address)) AS address", "leader"))
+    traffic = summarize(inside.withColumnRenamed("source_label", "leader"), ["leader"], transfers="sum(transfers)")
+    groups = summarize(named, ["leader"], group_id="min(address)", group_size="count(*)").join(traffic, "leader")
+    return lookup(named, groups, ["leader"]).selectExpr(
+        "token", "address", "group_id", "group_size", "transfers AS group_transfers"
     )
 
 
+def _number(address: str, seed: int) -> str:
+    return f"xxhash64({seed}, token, {address})"
+
+
+def _numbers_differ(wallets: DataFrame, seed: int) -> bool:
+    """Whether this seed gives every wallet of every token a number of its own."""
+    numbered = derive(wallets, node=_number("address", seed))
+    return summarize(numbered, ["node"], wallets="count(*)").where("wallets > 1").isEmpty()
+
+
 def strong_components(arrows: DataFrame) -> DataFrame:
     """Every ``node`` on a cycle of the ``source``-``target`` arrows, with the smallest of its component as ``leader``.
 
-    The graph is trimmed and split by joins until no arrow is left, so no token has to fit into a task.
+    Nodes are BIGINT. A short search finds the dense cores of the components, and each shrinks to one node, which
+    spares them the many passes that long paths take. What remains is trimmed and split by joins until no arrow is
+    left, so no token has to fit into a task.
     """
-    found = [arrows.selectExpr("source AS node", "source AS leader").limit(0)]
-    for attempt in count():
-        arrows, left = materialize_measured(_trim(arrows), arrows="count(*)")
-        if not left["arrows"]:
-            return reduce(DataFrame.unionByName, found)
-        settled, arrows = _split(arrows, seed=attempt)
+    arrows = _trim(arrows)
+    cores = _cores(arrows)
+    shrunk = _at_leaders(_at_leaders(arrows, "source", cores), "target", cores)
+    arrows, found = materialize(shrunk.where("source != target").distinct()), []
+    while not (arrows := _trim(arrows)).isEmpty():
+        settled, arrows = _split(arrows, seed=len(found))
         found.append(settled)
+    if not found:
+        return cores
+    rest = materialize(reduce(DataFrame.unionByName, found))
+    return rest.unionByName(_at_leaders(cores, "leader", rest)).distinct()
 
 
 def _trim(arrows: DataFrame) -> DataFrame:
     """Drop the arrows of nodes that only send or only receive, which in a token's graph are most."""
-    ends = arrows.selectExpr("posexplode(array(source, target)) AS (side, node)")
-    through = summarize(ends, ["node"], label="min(side) < max(side)").where("label")
-    return _with_ends(arrows, materialize(through)).select("source", "target")
+    before = arrows.count()
+    while before:
+        ends = arrows.selectExpr("posexplode(array(source, target)) AS (side, node)")
+        through = materialize(summarize(ends, ["node"], label="min(side) < max(side)").where("label"))
+        arrows, left = materialize_measured(_with_ends(arrows, through).select("source", "target"), arrows="count(*)")
+        release(through)
+        if left["arrows"] >= _TRIMMED_SHARE * before:
+            break
+        before = left["arrows"]
+    return arrows
+
+
+def _cores(arrows: DataFrame) -> DataFrame:
+    """Parts of components, as ``node`` and ``leader``. Busy nodes rank best, since they reach most in few passes."""
+    nodes = summarize(arrows.selectExpr("explode(array(source, target)) AS node"), ["node"], quietness="-count(*)")
+    ranked = with_positions(nodes, ["quietness", "node"]).selectExpr("node", f"{POSITION} AS best")
+    return materialize(_on_cycles(_best_ranks(arrows, ranked, until_share=_TRICKLE_SHARE)))
 
 
 def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -59,37 +100,40 @@ def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     best-ranked descendant, so arrows between nodes that differ in these lie on no cycle. Where the two
     are one node, they are that node's component.
     """
-    best = summarize(
-        _best_reaching(arrows, seed),
-        ["node"],
-        ancestor="min(best.node) FILTER (WHERE forward)",
-        descendant="min(best.node) FILTER (WHERE NOT forward)",
-    )
-    best = materialize(best)
-    closed = best.where("ancestor = descendant")
-    leaders = summarize(closed, ["ancestor"], leader="min(node)", nodes="count(*)").where("nodes > 1")
+    # The hash maps BIGINT values one to one, so a rank stands for its node.
+    rank = f"xxhash64({seed}, node)"
+    nodes = arrows.selectExpr("explode(array(source, target)) AS node").distinct()
+    best = _best_ranks(arrows, derive(nodes, best=rank), rank)
     unsettled = best.where("ancestor != descendant").selectExpr("node", "xxhash64(ancestor, descendant) AS label")
     remaining = _with_ends(arrows, unsettled).where("source_label = target_label")
-    return (
-        lookup(closed, leaders, ["ancestor"]).select("node", "leader"),
-        materialize(remaining.select("source", "target")),
-    )
+    return _on_cycles(best), materialize(remaining.select("source", "target"))
+
+
+def _on_cycles(best: DataFrame) -> DataFrame:
+    """The nodes that reach and are reached by the same node, with the smallest of each such set as ``leader``."""
+    closed = best.where("ancestor = descendant")
+    leaders = summarize(closed, ["ancestor"], leader="min(node)", nodes="count(*)").where("nodes > 1")
+    return lookup(closed, leaders, ["ancestor"]).select("node", "leader")
 
 
-def _best_reaching(arrows: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``best``-ranked one that reaches it, along the arrows (``forward``) and against them.
+def _best_ranks(arrows: DataFrame, ranked: DataFrame, rank: str | None = None, until_share: float = 0) -> DataFrame:
+    """Each node's best ``ancestor`` and ``descendant`` rank, as known when a pass changes at most that share of them.
 
-    Besides its neighbours' best, a node adopts that of its own best, which carries ranks far along long paths.
+    Nodes start with their own rank as ``best``. Given the SQL expression for that ``rank``, a node adopts not only
+    its neighbours' best but that of its own best, which carries ranks far along long paths.
     """
-    steps = arrows.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, node, onward)")
-    nodes = arrows.selectExpr("explode(array(source, target)) AS node").distinct()
-    ranked = derive(nodes, best=f"struct(xxhash64({seed}, node) AS rank, node)", improved="true")
-    state = materialize(derive(ranked, forward="explode(array(true, false))"))
-    key = ["forward", "node"]
-    while True:
-        shortcuts = state.where("best.node != node").selectExpr("forward", "best.node AS node", "node AS onward")
-        passed = lookup(steps, state.where("improved"), key).unionByName(lookup(shortcuts, state, key))
-        offers = passed.selectExpr("forward", "onward AS node", "best AS offer")
+    key, route = ["forward", "node"], ["forward", "via"]
+    steps = arrows.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, via, node)")
+    state = derive(derive(ranked, improved="true"), forward="explode(array(true, false))")
+    state, progress = materialize_measured(state, improved="count(*)")
+    enough = until_share * progress["improved"]
+    while progress["improved"] > enough:
+        news = state.where("improved")
+        news = F.broadcast(news) if progress["improved"] <= MAX_BROADCAST_RANKS else news
+        offers = steps.join(news.selectExpr("forward", "node AS via", "best AS offer"), route)
+        for followers, followed in [(state, news), (news, state)] if rank else []:
+            known = followed.selectExpr("forward", f"{rank} AS via", "best AS offer").where("offer < via")
+            offers = offers.unionByName(followers.selectExpr("forward", "best AS via", "node").join(known, route))
         chosen = summarize(state.unionByName(offers, allowMissingColumns=True), key, old="min(best)", new="min(offer)")
         earlier = state
         state, progress = materialize_measured(
@@ -97,8 +141,16 @@ def _best_reaching(arrows: DataFrame, seed: int) -> DataFrame:
             improved="count_if(improved)",
         )
         release(earlier)
-        if not progress["improved"]:
-            return state
+    sides = {"ancestor": "min(best) FILTER (WHERE forward)", "descendant": "min(best) FILTER (WHERE NOT forward)"}
+    best = materialize(summarize(state, ["node"], **sides))
+    release(state)
+    return best
+
+
+def _at_leaders(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their leaders. Those that have none stay."""
+    found = lookup(rows, members.selectExpr(f"node AS {column}", "leader AS replacement"), [column], "left")
+    return derive(found, **{column: f"coalesce(replacement, {column})"}).drop("replacement")
 
 
 def _with_ends(arrows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -55,6 +55,29 @@ def test_linked_rings_are_told_apart(spark, tmp_path):
     assert_rows(cycles.circular_groups(events_of(spark, data)), brute_force.circular_flow_groups(data))
 
 
+def test_a_dense_core_sits_out_the_passes_that_a_long_ring_takes(spark, monkeypatch):
+    random, core, write, states = Random(4), range(3000), cycles.materialize_measured, []
+    arrows = [pair for _ in range(4) for pair in pairwise(random.sample(core, len(core)))]
+    arrows += pairwise([7, *range(5000, 5040), 9])
+
+    def counting(frame, **aggregates):
+        table, found = write(frame, **aggregates)
+        states.extend([table.count()] if "improved" in found else [])
+        return table, found
+
+    monkeypatch.setattr(cycles, "materialize_measured", counting)
+    found = cycles.strong_components(spark.createDataFrame(arrows, "source BIGINT, target BIGINT"))
+    assert_rows(found, [(node, 0) for node in [*core, *range(5000, 5040)]])
+    assert states[-1] < states[0] / 10
+
+
+def test_wallets_whose_numbers_collide_are_told_apart(spark, monkeypatch):
+    number = cycles._number
+    monkeypatch.setattr(cycles, "_number", lambda address, seed: number(address, seed) if seed else "0L")
+    found = cycles.circular_groups(frame_of(spark, "raw_events", builders.payments([(1, 2), (2, 1), (2, 3)])))
+    assert_rows(found.drop("token"), [(builders.address(wallet), builders.address(1), 2, 2) for wallet in (1, 2)])
+
+
 def test_pagerank_with_hubs_cut_into_shards(spark, awkward):
     assert_rows(pagerank.pagerank(events_of(spark, awkward), shard_edges=3), brute_force.wallet_pagerank(awkward))
 
