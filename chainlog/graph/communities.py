@@ -4,21 +4,16 @@ This is the Louvain method (Blondel et al., 2008) with all nodes moving at once.
 every edge in both directions, as ``node``, ``neighbour`` and ``weight``.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 
-from chainlog.operators.decoding import legs, payments, transfers
-from chainlog.operators.directory import flag_members
-from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.graph.sweeps import SHARD_EDGES, settle
+from chainlog.operators.decoding import payments, transfers
+from chainlog.operators.groups import lookup, summarize
 from chainlog.operators.ordered import number_rows
-from chainlog.workspace import materialize, materialize_measured, release
+from chainlog.workspace import materialize
 
 HUB_PARTNERS = 100
 
-# Modularity is a sum of doubles, so a change this small is rounding.
-_ROUNDING = 1e-12
-
 
 def wallet_communities(events: DataFrame, hub_partners: int = HUB_PARTNERS) -> DataFrame:
     """Give every wallet a ``community``, named by its smallest address, with ``community_size`` and ``is_hub``.
@@ -28,38 +23,44 @@ def wallet_communities(events: DataFrame, hub_partners: int = HUB_PARTNERS) -> D
     own, with the wallets that deal with hubs only, and most with this one.
     ``internal_share`` is the part of a wallet's payments that stays inside its community.
     """
-    sides = legs(payments(transfers(events))).selectExpr("address AS node", "counterparty AS neighbour")
-    dealings = materialize(summarize(sides, sides.columns, payments="count(*)"))
-    partners = summarize(dealings, ["node"], partners="count(*)")
-    hubs = partners.where(f"partners > {hub_partners}").selectExpr("node AS address")
-    # Numbers are a fifth the size of addresses, and the search shuffles them many times.
-    numbers = number_rows(partners.select("node"), ["node"], "label")
-    numbered = _with_labels(flag_members(dealings, hubs, is_hub="node", with_hub="neighbour"), numbers).selectExpr(
-        "node AS address", "label AS node", "neighbour_label AS neighbour", "payments", "is_hub", "with_hub"
+    pairs = payments(transfers(events)).selectExpr(
+        "unhex(substr(least(sender, recipient), 3)) AS low", "unhex(substr(greatest(sender, recipient), 3)) AS high"
     )
-    dealings = materialize(numbered)
+    pairs = materialize(summarize(pairs, pairs.columns, payments="count(*)"))
+    sides = pairs.selectExpr("explode(array(low, high)) AS address")
+    wallets = summarize(sides, ["address"], is_hub=f"count(*) > {hub_partners}")
+    # Numbers are a fraction of the size of addresses, and the search shuffles them many times.
+    wallets = materialize(number_rows(wallets, ["address"], "node"))
+    for end, number in (("low", "node"), ("high", "neighbour")):
+        numbers = wallets.selectExpr(f"address AS {end}", f"node AS {number}", f"is_hub AS {end}_is_hub")
+        pairs = lookup(pairs, numbers, [end]).drop(end)
+    pairs = materialize(pairs)
+    both_ways = "stack(2, node, neighbour, low_is_hub, high_is_hub, neighbour, node, high_is_hub, low_is_hub)"
+    dealings = pairs.selectExpr(f"{both_ways} AS (node, neighbour, is_hub, with_hub)", "payments")
 
     # The logarithm keeps two bots that trade all day from outweighing everything around them.
     graph = dealings.where("NOT is_hub AND NOT with_hub").selectExpr("node", "neighbour", "1 + ln(payments) AS weight")
-    closest = "min_by(neighbour, struct(-payments, neighbour))"
-    wallets = summarize(dealings, ["address", "node", "is_hub"], closest=closest)
-    placed = wallets.join(louvain(materialize(graph)), "node", "left")
-    labels = materialize(placed.selectExpr("address", "node", "coalesce(label, if(is_hub, node, closest)) AS label"))
+    closest = summarize(dealings.where("with_hub"), ["node"], closest="min_by(neighbour, struct(-payments, neighbour))")
+    placed = wallets.join(closest, "node", "left").join(louvain(graph), "node", "left")
+    label = "coalesce(label, if(is_hub, node, closest)) AS label"
+    labels = materialize(placed.selectExpr("'0x' || lower(hex(address)) AS address", "node", "is_hub", label))
 
     names = summarize(labels, ["label"], community="min(address)", community_size="count(*)")
-    cohesion = summarize(
-        _with_labels(dealings, labels.drop("address")),
-        ["address", "label", "is_hub"],
-        internal_share="sum(if(label = neighbour_label, payments, 0)) / sum(payments)",
+    sides = _with_labels(pairs, labels.select("node", "label")).selectExpr(
+        "explode(array(node, neighbour)) AS node", "payments", "label = neighbour_label AS internal"
     )
-    named = lookup(cohesion, names, ["label"])
+    cohesion = summarize(sides, ["node"], internal_share="sum(if(internal, payments, 0)) / sum(payments)")
+    named = lookup(labels.join(cohesion, "node"), names, ["label"])
     return named.select("address", "community", "community_size", "is_hub", "internal_share")
 
 
-def louvain(graph: DataFrame) -> DataFrame:
-    """A ``label`` for every ``node``. Communities shrink to single nodes, level by level, while modularity rises."""
+def louvain(graph: DataFrame, shard_edges: int = SHARD_EDGES) -> DataFrame:
+    """A ``label`` for every ``node``. Communities shrink to single nodes, level by level, while modularity rises.
+
+    Nodes are serial numbers. A task works on about ``shard_edges`` edges at most.
+    """
     membership = graph.selectExpr("node", "node AS label").distinct()
-    while (labels := _settle(graph)) is not None:
+    while (labels := settle(graph, shard_edges)) is not None:
         relabelled = lookup(membership, labels.selectExpr("node AS label", "label AS merged"), ["label"])
         membership = relabelled.selectExpr("node", "merged AS label")
         shrunk = _with_labels(graph, labels).selectExpr("label AS node", "neighbour_label AS neighbour", "weight")
@@ -67,53 +68,6 @@ def louvain(graph: DataFrame) -> DataFrame:
     return membership
 
 
-def _settle(graph: DataFrame) -> DataFrame | None:
-    """Sweep from single nodes until neither direction raises modularity. Return the labels, unless it never rose.
-
-    Moves that each gain can lose together, so a sweep that does not raise modularity is undone.
-    """
-    singles = derive(summarize(graph, ["node"], strength="sum(weight)"), label="node")
-    singles, measured = materialize_measured(singles, total="sum(strength)")
-    if not (total := measured["total"]):
-        return None
-    start, highest = _weigh_moves(graph, singles, total)
-    best, failures = start, 0
-    for direction in cycle(["to_larger", "to_smaller"]):
-        moved, modularity = _weigh_moves(graph, best.selectExpr("node", "strength", f"{direction} AS label"), total)
-        if modularity > highest + _ROUNDING:
-            release(best)
-            best, highest, failures = moved, modularity, 0
-        else:
-            release(moved)
-            failures += 1
-        if failures == 2:
-            return None if best is start else best.select("node", "label")
-
-
-def _weigh_moves(graph: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """Where each node would add most to modularity; and the present modularity, but for what loops always add.
-
-    A sweep takes only the moves ``to_larger`` communities or only those ``to_smaller``, so no two nodes swap places.
-    """
-    volumes = summarize(nodes, ["label"], volume="round(sum(strength), 6)")
-    homes = lookup(nodes, volumes, ["label"]).selectExpr("node", "strength", "struct(volume, label) AS home")
-    around = homes.selectExpr("node AS neighbour", "home AS option")
-    ties = lookup(graph.where("node != neighbour"), around, ["neighbour"]).select("node", "option", "weight")
-    options = summarize(ties.union(homes.selectExpr("node", "home", "0D")), ["node", "option"], tie="sum(weight)")
-    weighed = derive(lookup(options, homes, ["node"]), stays="option.label = home.label", label="home.label")
-    gain = f"tie - strength * (option.volume - if(stays, strength, 0)) / {total}D"
-    best = f"max_by(option.label, struct(round({gain}, 9), stays, option))"
-    moves = summarize(
-        weighed,
-        ["node", "strength", "label"],
-        to_larger=f"{best} FILTER (WHERE stays OR option > home)",
-        to_smaller=f"{best} FILTER (WHERE stays OR option < home)",
-        part=f"sum(tie - strength * home.volume / {total}D) FILTER (WHERE stays)",
-    )
-    moves, measured = materialize_measured(moves, modularity=f"sum(part) / {total}D")
-    return moves, measured["modularity"]
-
-
 def _with_labels(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with the ``label`` of their node and the ``neighbour_label``."""
     around = labels.selectExpr("node AS neighbour", "label AS neighbour_label")

@@ -51,6 +51,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a SQL setting of the session for the length of a block."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, so that every later use sees the same rows."""
     spark = frame.sparkSession

@@ -5,13 +5,13 @@ from itertools import combinations, pairwise
 from random import Random
 from unittest.mock import Mock
 
-from chainlog.graph import communities, cycles, forests, pagerank, taint
+from chainlog.graph import communities, cycles, forests, pagerank, sweeps, taint
 from chainlog.operators.directory import reported_as
 from chainlog.sources.tables import read_table
 from tests.brute_force import basics, louvain
 from tests.brute_force import wallets as brute_force
 from tests.support import builders
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, records, tuples
 from tests.support.datasets import Dataset, frame_of
 
 
@@ -119,6 +119,19 @@ def test_a_hub_does_not_merge_planted_communities(spark):
     )
 
 
+def test_sweeps_leave_the_edges_in_place_and_agree_for_any_number_of_shards(spark, monkeypatch):
+    random, write = Random(5), Mock(wraps=sweeps.materialize_measured)
+    links = [(*pair, float(random.randint(1, 3))) for pair in random.sample(list(combinations(range(0, 40, 2), 2)), 29)]
+    edges = [*links, *((b, a, weight) for a, b, weight in links), (2, 2, 4.0), (50, 50, 2.0)]
+    graph = spark.createDataFrame(edges, "node BIGINT, neighbour BIGINT, weight DOUBLE")
+    monkeypatch.setattr(sweeps, "materialize_measured", write)
+    labels = tuples(sweeps.settle(graph))
+    assert 1 < len({label for _, label in labels}) < len(labels) == len({edge[0] for edge in edges})
+    assert_rows(sweeps.settle(graph, shard_edges=6), labels)
+    plan = write.call_args.args[0]._jdf.queryExecution().executedPlan()
+    assert "hashpartitioning" not in plan.toString()
+
+
 def test_communities_are_nearly_as_modular_as_a_sequential_search_makes_them(spark, sample):
     rows = {row.address: row for row in records(communities.wallet_communities(events_of(spark, sample)))}
     payments = [move.parties for move in basics.payments(sample)]
