@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlog.operators.groups import derive, salted_lookup, summarize
-from chainlog.schemas import LOG_KEY
+from chainlog.operators.groups import salted_lookup, summarize
+from chainlog.operators.screening import KEYS_PER_CELL, locate
 from chainlog.sources.folders import CommitFolder
 
-_KEYS_PER_CELL = 4
-_BITS_PER_KEY = 6
-
 
 class KeyScreen:
     """A blocked Bloom filter that is itself a table, so it grows with the keys and never sits on one machine.
@@ -22,22 +19,14 @@ class KeyScreen:
 
     def rebuild(self, events: DataFrame) -> None:
         """Summarize the keys of all events. The version's label records the number of cells."""
-        cells = events.count() // _KEYS_PER_CELL + 1
-        summary = summarize(_locate(events, cells), ["cell"], bits="bit_or(pattern)")
+        cells = events.count() // KEYS_PER_CELL + 1
+        summary = summarize(locate(events, cells), ["cell"], bits="bit_or(pattern)")
         with self._versions.committing(str(cells)) as folder:
             summary.sortWithinPartitions("cell").write.option("parquet.writer.version", "v2").parquet(folder)
 
     def screen(self, logs: DataFrame) -> DataFrame:
         """Add to messages ``maybe_stored``, which is false only for keys that are certainly not stored."""
         summary = self.spark.read.schema("cell BIGINT, bits BIGINT").parquet(self._versions.current_path())
-        located = _locate(logs, int(self._versions.latest().label))
+        located = locate(logs, int(self._versions.latest().label))
         probed = salted_lookup(located, summary, ["cell"], "msg_partition, msg_offset", "left")
         return probed.selectExpr(*logs.columns, "(bits & pattern) <=> pattern AS maybe_stored")
-
-
-def _locate(logs: DataFrame, cells: int) -> DataFrame:
-    """Add each key's ``cell`` and the ``pattern`` of its bits there, from two independent hashes."""
-    key = ", ".join(LOG_KEY)
-    places = (f"CAST(shiftright(xxhash64('bits', {key}), {6 * bit}) & 63 AS INT)" for bit in range(_BITS_PER_KEY))
-    pattern = " | ".join(f"shiftleft(1L, {place})" for place in places)
-    return derive(logs, cell=f"pmod(xxhash64({key}), {cells})", pattern=pattern)

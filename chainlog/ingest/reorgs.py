@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from chainlog.functions.clock import MICROS_PER_SECOND
 from chainlog.functions.expressions import struct
 from chainlog.operators.constraints import as_new_events
-from chainlog.operators.groups import derive, lookup, narrow_to, summarize
+from chainlog.operators.groups import derive, lookup, summarize
+from chainlog.operators.screening import sift, sparse_join
 from chainlog.operators.wire import valid_messages
 from chainlog.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, LOG_COLUMNS, LOG_KEY
 from chainlog.sources.event_store import ParquetEvents
-from chainlog.workspace import checkpoint, materialize_measured
+from chainlog.workspace import checkpoint, materialize_measured, release
 
 _CONTENT = tuple(name for name in LOG_COLUMNS if name not in LOG_KEY)
 
@@ -56,19 +57,24 @@ def merge_reorganizations(table: ParquetEvents, messages: DataFrame) -> DataFram
     """Delete retracted logs from the table and upsert the live ones; return it with each row's ``outcome``.
 
     Stored rows keep their id and ingestion time. One scan finds the files with a row that really changes, and
-    only those are rewritten, so repeating a merge writes nothing.
+    only those are rewritten, so repeating a merge writes nothing. Logs that are only stored, or only on the topic,
+    are sifted out before every join.
     """
-    key, content = list(LOG_KEY), struct(_CONTENT)
-    versions, found = materialize_measured(surviving_versions(messages), keys="count(*)")
-    stored = narrow_to(table.read_for_correction(), versions, key, found["keys"])
-    paired = versions.join(stored.selectExpr(*key, "id", "ingested_at", "file", f"{content} AS stored"), key, "left")
-    changes, found = materialize_measured(
-        derive(paired, differs=f"NOT if(is_live, {content}, NULL) <=> stored").drop("stored"), rows="count_if(differs)"
+    content, highest_id = struct(_CONTENT), table.highest_id()
+    versions, found = materialize_measured(surviving_versions(messages), rows="count(*)")
+    stored, _ = sift(table.read_for_correction(), versions, found["rows"])
+    stored, found = materialize_measured(
+        stored.selectExpr(*LOG_KEY, "id", "ingested_at", "file", f"{content} AS stored"), rows="count(*)"
     )
-    if found["rows"]:
-        outdated = changes.where("differs AND id IS NOT NULL")
-        inserted = as_new_events(changes.where("is_live AND id IS NULL"), table.highest_id())
+    paired = sparse_join(versions, stored, found["rows"])
+    paired = derive(paired, differs=f"NOT if(is_live, {content}, NULL) <=> stored").drop("stored")
+    paired, found = materialize_measured(paired, rows="count(*)", outdated="count_if(differs)")
+    updates = paired.selectExpr(*LOG_KEY, "'updated' AS outcome")
+    new = sparse_join(versions.where("is_live"), updates, found["rows"], "left_anti")
+    if found["outdated"] or not new.isEmpty():
+        outdated, inserted = paired.where("differs"), as_new_events(new, highest_id)
         table.correct(outdated, outdated.where("is_live").select(*EVENT_COLUMNS).unionByName(inserted))
+    release(versions, stored)
 
-    outcomes = changes.selectExpr(*key, "if(id IS NULL, 'inserted', 'updated') AS outcome")
-    return derive(table.read().join(outcomes, key, "left"), outcome="coalesce(outcome, 'kept')")
+    merged = sparse_join(table.read(), updates, found["rows"], "left")
+    return derive(merged, outcome=f"coalesce(outcome, if(id > {highest_id}, 'inserted', 'kept'))")

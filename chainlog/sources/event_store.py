@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from chainlog.functions import clock
 from chainlog.operators.constraints import as_new_events
 from chainlog.operators.groups import derive, named_columns
+from chainlog.operators.screening import sift
 from chainlog.schemas import CHAIN_ORDER, EVENT_COLUMNS, EVENT_SCHEMA, LOG_KEY
 from chainlog.sources import catalog
 from chainlog.sources.filesystem import FileSystem
 from chainlog.sources.folders import AppendTable, CommitFolder, unique_label
 from chainlog.sources.key_index import KeyIndex, Load
+from chainlog.workspace import configured
 
 _CORRECTION = "_correction-"
 
+# A task that may keep the files of this many days open sorts its rows by day only if it meets more.
+_OPEN_DAYS = 16
+
 
 class ParquetEvents:
     """An events table in a folder, created if absent, and listed in the catalog if it is given a name.
@@ -67,10 +72,9 @@ class ParquetEvents:
 
     def replace(self, events: DataFrame) -> None:
         """Make complete rows, ids included, the table's whole content. No file holds more than one block day."""
-        days = derive(events.select(*EVENT_COLUMNS), block_day=clock.block_day()).hint("rebalance", "block_day")
         with self._generations.committing(unique_label()) as folder:
             generation = CommitFolder(self.spark, folder)
-            load, rows = generation.pending_path(), days.sortWithinPartitions("block_day", *CHAIN_ORDER)
+            load, rows = generation.pending_path(), _gather_days(events)
             generation.commit(load, _write_load(rows, load, self._for_writing().high_ids(), ["block_day"]))
         self.register()
 
@@ -89,13 +93,16 @@ class ParquetEvents:
         then decides the correction. Hiding the files and showing the new load can be done again after a crash.
         """
         current = self._for_writing()
-        files, folder = outdated.select("file").distinct(), current.pending_path()
-        paths = [unquote(row.file) for row in files.collect()]
-        kept = current.read_paths(paths).join(outdated.select(*LOG_KEY), list(LOG_KEY), "left_anti")
-        rows = kept.unionByName(events.select(*EVENT_COLUMNS)).select(*EVENT_COLUMNS)
-        days = derive(rows, block_day=clock.block_day()).orderBy("block_day", *CHAIN_ORDER)
-        label = _write_load(days, folder, current.high_ids(), ["block_day"])
-        files.write.parquet(f"{folder}/_replaces/files")
+        files, folder = outdated.groupBy("file").count(), current.pending_path()
+        sizes = dict(files.collect())
+        paths = [unquote(file) for file in sizes]
+        # Most rows of a file stay, and are copied in the order that they have.
+        suspects, others = sift(current.read_paths(paths), outdated, sum(sizes.values()))
+        cleared = suspects.join(outdated.select(*LOG_KEY), list(LOG_KEY), "left_anti")
+        days = _with_day(others).union(_gather_days(cleared.unionByName(events.select(*EVENT_COLUMNS))))
+        with configured(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_DAYS):
+            label = _write_load(days, folder, current.high_ids(), ["block_day"])
+        files.select("file").write.parquet(f"{folder}/_replaces/files")
         homes = {f"{current.path}/{path.rpartition(current.name)[2].split('/')[1]}" for path in paths}
         changed = [str(load.number) for load in current.loads if load.path in homes][:1]
         FileSystem(self.spark, folder).rename(folder, f"{current.path}/{_CORRECTION}{'_'.join([label, *changed])}")
@@ -144,10 +151,20 @@ class _Generation(AppendTable):
         return ids
 
 
+def _with_day(events: DataFrame) -> DataFrame:
+    return derive(events.select(*EVENT_COLUMNS), block_day=clock.block_day())
+
+
+def _gather_days(events: DataFrame) -> DataFrame:
+    """The events with their ``block_day``, each day in few partitions and in chain order there."""
+    return _with_day(events).hint("rebalance", "block_day").sortWithinPartitions("block_day", *CHAIN_ORDER)
+
+
 def _write_load(events: DataFrame, folder: str, high_ids: Sequence[int], partition_by: Sequence[str] = ()) -> str:
     """Write events and return their label as a load."""
     written = Observation()
     highest_id = f"array_max(array({', '.join(['max(id)', *map(str, high_ids)])}))"
     measured = events.observe(written, *named_columns({"rows": "count(*)", "id": f"coalesce({highest_id}, 0)"}))
-    measured.write.partitionBy(*partition_by).parquet(folder)
+    # Unlike the default codec, Zstandard packs hex digits into about half a byte each.
+    measured.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return "{rows}_{id}".format(**written.get)

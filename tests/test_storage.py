@@ -1,5 +1,6 @@
 """The tables that the library keeps: their commits, their reruns, and the catalog objects over them."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,9 @@ from chainlog import workspace
 from chainlog.analytics.balances import BalanceTable
 from chainlog.ingest.archive import EventArchive
 from chainlog.ingest.reorgs import merge_reorganizations
-from chainlog.sources import catalog
+from chainlog.operators import screening
+from chainlog.schemas import LOG_KEY
+from chainlog.sources import catalog, event_store
 from chainlog.sources.event_store import ParquetEvents
 from chainlog.sources.filesystem import FileSystem
 from chainlog.sources.folders import AppendTable, KeyedTable
@@ -117,6 +120,32 @@ def test_a_merge_rewrites_only_the_touched_day_and_survives_a_crash(spark, tmp_p
     assert {Path(file).parent.name for file in before ^ set(events.read().inputFiles())} == {"block_day=1"}
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, tmp_path, configure, monkeypatch, capsys):
+    events, write = ParquetEvents(spark, str(tmp_path)), event_store._write_load
+    events.replace(frame_of(spark, "raw_events", payments([(1, 2)] * 900)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def explained(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(event_store, "_write_load", lambda rows, *rest: write(explained(rows), *rest))
+    logs = [log(1, removed=True), log(2), log(901)]
+    merged = merge_reorganizations(events, frame_of(spark, "topic_messages", [message(*p) for p in enumerate(logs)]))
+    assert_rows(explained(merged).groupBy("outcome").count(), [("kept", 898), ("updated", 1), ("inserted", 1)])
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^,)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 50
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_join_is_exact_when_its_filter_is_overfull(spark, monkeypatch, how):
+    monkeypatch.setattr(screening, "MAX_BROADCAST_CELLS", 2)
+    logs = spark.range(300).selectExpr("nullif(string(id % 200), '7') AS transaction_hash", "0 AS log_index", "id")
+    batch = logs.where("id % 7 = 0").withColumnRenamed("id", "partner")
+    assert_rows(screening.sparse_join(logs, batch, 43, how), tuples(logs.join(batch, list(LOG_KEY), how)))
+
+
 def test_a_foreign_table_is_never_repointed(spark, tmp_path):
     catalog.create_schema(spark, "theirs")
     spark.range(7).write.saveAsTable("theirs.events")
