@@ -59,8 +59,10 @@ def wallet_features(events: DataFrame) -> DataFrame:
     partners = own.selectExpr(
         "address AS counterparty", "ln(sent + received) AS busyness", "sent_share AS partner_sent_share"
     )
+    # Days have no counterparty. Without a salt, those of all wallets would meet in the task of the null key.
+    dealings = derive(facets.where("token IS NULL"), salt="if(counterparty IS NULL, hash(address), 0)")
     company = summarize(
-        lookup(facets.where("token IS NULL"), partners, ["counterparty"], "left"),
+        lookup(dealings, derive(partners, salt="0"), ["counterparty", "salt"], "left"),
         ["address"],
         active_days="count(block_day)",
         payees="count_if(counterparty IS NOT NULL AND sent > 0)",

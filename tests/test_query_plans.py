@@ -7,6 +7,7 @@ import pytest
 from chainlog.ingest import feed_checks
 from chainlog.ingest.key_screen import KeyScreen
 from chainlog.ingest.loader import Quarantine
+from chainlog.models import features
 from chainlog.operators import feeds, wire
 from chainlog.plans import all_jobs
 from chainlog.sources.tables import stream_table
@@ -99,6 +100,14 @@ def test_one_long_connection_is_split(spark, largest_task_share, monkeypatch, ch
     assert largest_task_share(*joined) < 1 / 8
 
 
+def test_the_active_days_of_all_wallets_do_not_meet_in_one_task(spark, largest_task_share, monkeypatch):
+    events = [transfer(number, number, number + 1) for number in range(1, 1500)]
+    join, joined = features.lookup, []
+    monkeypatch.setattr(features, "lookup", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    assert features.wallet_features(frame_of(spark, "raw_events", events)).where("active_days = 1").count() == 1500
+    assert largest_task_share(joined[-1]) < 1 / 8
+
+
 def test_a_flood_of_one_key_is_split_in_the_key_screen(spark, largest_task_share, tmp_path):
     screen = KeyScreen(spark, str(tmp_path))
     screen.rebuild(frame_of(spark, "raw_events", [transfer(number, 1, 2) for number in range(1500)]))
